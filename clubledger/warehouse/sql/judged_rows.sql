@@ -1,0 +1,5 @@
+-- The verdicts on all three exports.
+-- uses: judged_users, judged_subscriptions, judged_workouts
+SELECT 'raw_users' AS table_name, raw_values, column_names, verdicts FROM judged_users
+UNION ALL SELECT 'raw_subscriptions', raw_values, column_names, verdicts FROM judged_subscriptions
+UNION ALL SELECT 'raw_workouts', raw_values, column_names, verdicts FROM judged_workouts
