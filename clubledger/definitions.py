@@ -5,9 +5,20 @@ so share no logic with the Spark code. A statement may build on others by naming
 """
 
 import re
+from datetime import date
 from functools import cache
 from pathlib import Path
 
+from clubledger.config import SNAPSHOT
+
+# Stand-ins that run a statement on what staging accepts, or on the bills after the billing feed.
+STAGED_ROWS = {
+    "gym_users": "stg_users",
+    "gym_subscriptions": "accepted_subscriptions",
+    "gym_workouts": "accepted_workouts",
+}
+MERGED_BILLS = {"gym_subscriptions": "merge_subscriptions"}
+
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
@@ -21,10 +32,16 @@ def defined_names() -> list[str]:
     return list(_statements())
 
 
-def definition(name: str) -> str:
-    """A self-contained DuckDB query over the input tables, registered under their names."""
-    parts = ",\n".join(f"{part} AS (\n{_statements()[part]})" for part in dict.fromkeys(_with_dependencies(name)))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+def definition(name: str, snapshot: date = SNAPSHOT, **stand_ins: str) -> str:
+    """A self-contained DuckDB query over the input tables, registered under their names.
+
+    Each of ``stand_ins`` names an input table and the statement whose result is to be read in its place.
+    """
+    parts = [f"{table}_stand_in AS (\n{definition(source)})" for table, source in stand_ins.items()]
+    parts += [f"{table} AS (SELECT * FROM {table}_stand_in)" for table in stand_ins]
+    for part in dict.fromkeys(_with_dependencies(name)):
+        parts.append(f"{part} AS (\n{_statements()[part].replace(SNAPSHOT.isoformat(), snapshot.isoformat())})")
+    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 
 def _with_dependencies(name: str) -> list[str]:

@@ -15,10 +15,10 @@ def with_dense_keys(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
 
     ``stored`` must be a scan of whole Parquet files, such as ``materialize`` returns. Each file is given a range
     of keys, and a row's key is its position in the file. No row is shuffled, and a retried task assigns the
-    same keys again.
+    same keys again. Rows that were sorted when they were stored are numbered in that order.
     """
     placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.max("_row").alias("last")).collect()
+    files = sorted(placed.groupBy("_file").agg(F.count("*").alias("size"), F.max("_row").alias("last")).collect())
     if any(file.size != file.last + 1 for file in files):
         raise ValueError("Dense keys need whole files: materialize the rows after filtering them")
 

@@ -3,6 +3,7 @@
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _DIALECT = {
     "header": True,
@@ -14,8 +15,9 @@ _DIALECT = {
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write ``rows`` as a folder of CSV files, replacing an earlier export."""
-    rows.write.options(**_DIALECT).csv(folder, mode="overwrite")
+    """Write ``rows`` as a new folder of CSV files. Arrays are written as JSON text."""
+    arrays = {name: F.to_json(name) for name, kind in rows.dtypes if kind.startswith("array")}
+    rows.withColumns(arrays).write.options(**_DIALECT).csv(folder)
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
