@@ -86,6 +86,7 @@ def membership_survival(subscriptions: DataFrame, users: DataFrame, snapshot: da
     length = months_apart("start_date", F.coalesce("end_date", F.lit(snapshot)))
     lengths = (
         member_spans(subscriptions, users, snapshot)
+        .where(F.col("start_date") <= snapshot)
         .groupBy("branch_id", "plan", length.alias("length"))
         .agg(F.count("end_date").alias("ended"), F.count_if(F.col("end_date").isNull()).alias("censored"))
     )

@@ -65,7 +65,7 @@ def number_runs(spans: DataFrame, keys: Sequence[str], start: str, end: str, gap
     return spans.withColumn("_opens_run", opens_run).withColumn("run", run.cast("int")).drop("_opens_run")
 
 
-def merge_day_spans(spans: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
+def merge_day_spans(spans: DataFrame, keys: Sequence[str], /, **totals: Column) -> DataFrame:
     """Merge overlapping and back-to-back ``start_date`` to ``end_date`` spans into numbered runs.
 
     Each of ``totals`` is summed over the spans of a run. Spans that start on one day are combined before the
