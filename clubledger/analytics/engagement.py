@@ -11,7 +11,14 @@ from clubledger.functions.text import hour_of_day, normalise
 from clubledger.operators.joins import salted_join
 from clubledger.operators.timelines import month_over_month
 from clubledger.warehouse.core import activity_by_month
-from clubledger.warehouse.memberships import covers, member_spans, training_days, with_branch
+from clubledger.warehouse.memberships import (
+    covers,
+    member_spans,
+    trained_between,
+    training_days,
+    training_months,
+    with_branch,
+)
 
 ROLLING_DAYS = (1, 7, 30)
 
@@ -93,18 +100,23 @@ def growth_accounting(workouts: DataFrame, users: DataFrame, snapshot: date) ->
 
 def class_demand_by_hour(workouts: DataFrame, users: DataFrame) -> DataFrame:
     """Workouts, distinct users and distinct days for each branch, weekday (Monday is 1), hour and class type."""
+    classes = workouts.select(
+        "user_id",
+        "workout_date",
+        (F.weekday("workout_date") + 1).alias("weekday"),
+        hour_of_day(F.col("workout_time")).alias("hour"),
+        normalise("workout_type").alias("class_type"),
+    )
+    slot = ["branch_id", "weekday", "hour", "class_type"]
     return (
-        salted_join(workouts, users.select("user_id", "branch_id"), ["user_id"], "left")
-        .groupBy(
-            "branch_id",
-            (F.weekday("workout_date") + 1).alias("weekday"),
-            hour_of_day(F.col("workout_time")).alias("hour"),
-            normalise("workout_type").alias("class_type"),
-        )
+        salted_join(classes, users.select("user_id", "branch_id"), ["user_id"], "left")
+        .groupingSets([[*slot, "user_id"], [*slot, "workout_date"]], *slot, "user_id", "workout_date")
+        .agg(F.count("*").alias("workouts"))
+        .groupBy(*slot)
         .agg(
-            F.count("*").alias("workouts"),
-            F.count_distinct("user_id").alias("users"),
-            F.count_distinct("workout_date").alias("days"),
+            F.sum(F.when(F.col("workout_date").isNotNull(), F.col("workouts"))).alias("workouts"),
+            F.count("user_id").alias("users"),
+            F.count("workout_date").alias("days"),
         )
     )
 
@@ -122,11 +134,14 @@ def activation_funnel(users: DataFrame, subscriptions: DataFrame, workouts: Data
         .groupBy("user_id", month_start("signup_date").alias("signup_month"), "branch_id")
         .agg(F.min(F.when(in_time, F.col("start_date"))).alias("first_day"))
     )
-    day = F.datediff("workout_date", "first_day")
+    first_day = F.col("first_day")
     return (
-        subscribed.join(training_days(workouts), "user_id", "left")
+        subscribed.join(training_months(workouts), "user_id", "left")
         .groupBy(*subscribed.columns)
-        .agg(F.bool_or(day.between(0, 14)).alias("activated"), F.bool_or(day.between(60, 89)).alias("returned"))
+        .agg(
+            F.bool_or(first_day.isNotNull() & trained_between(first_day, first_day + 14)).alias("activated"),
+            F.bool_or(trained_between(first_day + 60, first_day + 89)).alias("returned"),
+        )
         .groupBy("signup_month", "branch_id")
         .agg(
             F.count("*").alias("signups"),

@@ -13,8 +13,8 @@ from clubledger.operators.joins import is_heavy
 from clubledger.operators.timelines import max_before, with_running
 from clubledger.warehouse.memberships import member_spans, paid_spans, with_branch
 
-# Bill ids are unique, so a block of ids that agree above these bits holds about a million bills at most.
-_ID_BLOCK_BITS = 20
+# A heavy user's bills are ordered in blocks of one day and one of this many equal ranges of ids.
+_ID_RANGES = 1024
 
 
 def plan_tier(plan: str) -> Column:
@@ -35,11 +35,12 @@ def plan_transitions(subscriptions: DataFrame) -> DataFrame:
     """Per month, how often a user's next bill is for another plan, and what that does to the price."""
     bills = subscriptions.where(F.col("user_id").isNotNull() & F.col("plan").isin(*PLANS))
     order = ["start_date", "subscription_id"]
+    ids = subscriptions.select(F.array(F.min("subscription_id") - 0.5, F.max("subscription_id") + 0.5)).scalar()
     followed = with_running(
         bills,
         "user_id",
         order,
-        block=F.struct("start_date", F.shiftright("subscription_id", _ID_BLOCK_BITS)),
+        block=F.struct("start_date", F.width_bucket("subscription_id", ids[0], ids[1], _ID_RANGES)),
         heavy=is_heavy(bills, "user_id"),
         before=max_before(F.struct(*order, "plan", "price")),
     )

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from clubledger.functions.dates import month_start
 from clubledger.functions.numbers import money, percent
 from clubledger.operators.intervals import number_runs
-from clubledger.warehouse.memberships import memberships, with_branch
+from clubledger.sources.scratch import materialize
+from clubledger.warehouse.memberships import memberships, training_months, with_branch
 
 
 def workout_streaks(workouts: DataFrame, snapshot: date) -> DataFrame:
@@ -38,11 +39,8 @@ def top_users_by_branch(workouts: DataFrame, users: DataFrame, places: int = 10)
 
     Spark keeps only the leaders of every task before it shuffles for the ranking, so a large branch costs no more.
     """
-    day_bit = F.expr("shiftleft(1L, day(workout_date))")
-    monthly = workouts.groupBy("user_id", month_start("workout_date").alias("month")).agg(
-        F.bit_count(F.bit_or(day_bit)).alias("training_days"), F.count("*").alias("workouts")
-    )
-    monthly, group = with_branch(monthly, users), ["month", "branch_id"]
+    monthly = materialize(with_branch(training_months(workouts), users)).withColumn("training_days", F.bit_count("days"))
+    group = ["month", "branch_id"]
     best_first = Window.partitionBy(*group).orderBy(F.desc("training_days"), F.desc("workouts"), "user_id")
     leaders = monthly.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= places)
     totals = monthly.groupBy(*group).agg(F.sum("workouts").alias("all_workouts"))

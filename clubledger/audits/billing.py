@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from clubledger.operators.frames import stack
 from clubledger.operators.intervals import merge_day_spans
-from clubledger.operators.joins import salted_join
+from clubledger.operators.joins import is_heavy
+from clubledger.operators.timelines import max_before, min_after, with_running
 from clubledger.warehouse.memberships import covers, paid_spans
 
+_PLACES_PER_DAY = 64
+
 
 def overlapping_plans(subscriptions: DataFrame, snapshot: date) -> DataFrame:
     """Users who paid for two or more different plans on the same day: on how many days, when, and how many plans."""
@@ -35,31 +38,32 @@ def overlapping_plans(subscriptions: DataFrame, snapshot: date) -> DataFrame:
 def unpaid_workouts(workouts: DataFrame, subscriptions: DataFrame) -> DataFrame:
     """The workouts that no bill covers, with the reason and the day up to which the user had paid.
 
-    Training days and bill starts are merged into one timeline per user, of one row per day at most, so no
-    workout is ever compared with every bill of its user.
+    Workouts and bill starts are merged into one timeline per user, so no workout is compared with every bill.
     """
-    day, paid_until = F.col("workout_date"), F.col("paid_until")
-    bills = subscriptions.where(F.col("user_id").isNotNull() & covers("start_date")).select(
-        "user_id", F.col("start_date").alias("workout_date"), F.coalesce("end_date", F.lit(date.max)).alias("paid_to")
+    day, paid_until, next_start = F.col("workout_date"), F.col("paid_until"), F.col("next_start")
+    bills = (
+        subscriptions.where(F.col("user_id").isNotNull() & covers("start_date"))
+        .groupBy("user_id", "start_date")
+        .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("paid_to"))
+        .withColumns({"workout_date": F.col("start_date"), "place": F.lit(-1)})
     )
-    timeline = (
-        stack([bills, workouts.select("user_id", "workout_date", F.lit(True).alias("trained"))])
-        .groupBy("user_id", "workout_date")
-        .agg(F.max("paid_to").alias("paid_to"), F.bool_or("trained").alias("trained"))
+    # Within a day the bills come first. The workouts may follow in any order, which lets a crowded day be split.
+    placed = workouts.select("workout_id", "user_id", day, F.pmod(F.hash("workout_id"), _PLACES_PER_DAY).alias("place"))
+    timeline = with_running(
+        stack([bills, placed]),
+        "user_id",
+        ["workout_date", "place"],
+        block=F.struct("workout_date", "place"),
+        heavy=is_heavy(workouts, "user_id"),
+        paid_until=max_before(F.col("paid_to")),
+        next_start=min_after(F.col("start_date")),
     )
-    so_far = Window.partitionBy("user_id").orderBy("workout_date")
-    ever = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     reason = (
         F.when(F.col("user_id").isNull(), "no_user")
-        .when(F.col("last_paid").isNull(), "never_subscribed")
+        .when(paid_until.isNull() & next_start.isNull(), "never_subscribed")
         .when(paid_until.isNull(), "before_first")
-        .when(F.col("last_paid") < day, "after_last")
+        .when(next_start.isNull(), "after_last")
         .otherwise("in_gap")
     )
-    unpaid_days = (
-        timeline.withColumns({"paid_until": F.max("paid_to").over(so_far), "last_paid": F.max("paid_to").over(ever)})
-        .where(F.col("trained") & (paid_until.isNull() | (paid_until < day)))
-        .select("user_id", "workout_date", reason.alias("reason"), "paid_until")
-    )
-    keys = ["user_id", "workout_date"]
-    return salted_join(workouts.select("workout_id", *keys), unpaid_days, keys)
+    unpaid = timeline.where(F.col("workout_id").isNotNull() & (paid_until.isNull() | (paid_until < day)))
+    return unpaid.select("workout_id", "user_id", day, reason.alias("reason"), paid_until)

@@ -1,20 +1,26 @@
 """Records that stand for the same thing: rows loaded twice, and accounts of one person."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.functions.text import normalise
 from clubledger.operators.components import connected_components
-from clubledger.operators.joins import salted_join
+from clubledger.operators.joins import is_heavy, salted_join
 from clubledger.sources.scratch import materialize
 
 
 def repeated_rows(name: str, table: DataFrame, key: str) -> DataFrame:
-    """Every row that equals one with a lower ``key`` in all other columns, with the key to keep instead."""
+    """Every row that equals one with a lower ``key`` in all other columns, with the key to keep instead.
+
+    Ordinary groups of copies need just one shuffle. A group too big for one task is aggregated and joined back.
+    """
     content = [column for column in table.columns if column != key]
-    groups = table.groupBy(*content).agg(F.min(key).alias("kept_id"), F.count("*").alias("copies"))
+    totals, heavy = {"kept_id": F.min(key), "copies": F.count("*")}, is_heavy(table, *content)
+    same_content = Window.partitionBy(*content)
+    in_small_groups = table.where(~heavy).withColumns({alias: total.over(same_content) for alias, total in totals.items()})
+    big_groups = table.where(heavy).groupBy(*content).agg(*(total.alias(alias) for alias, total in totals.items()))
     return (
-        salted_join(table, groups.where(F.col("copies") > 1), content)
+        in_small_groups.unionByName(salted_join(table.where(heavy), big_groups, content, heavy=heavy))
         .where(F.col(key) != F.col("kept_id"))
         .select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "kept_id", "copies")
     )

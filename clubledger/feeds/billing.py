@@ -34,8 +34,8 @@ class StoredSubscriptions:
 
     def merge(self, changes: DataFrame, users: DataFrame, version: int | None = None) -> DataFrame:
         """Apply inserts, updates and deletes, quarantine invalid ones, and return the changes that took effect."""
-        judged = materialize(_judge(changes, users))
-        accepted = judged.where(rules.is_clean(_CHANGE_FIELDS)).withColumn("deleted", F.col("op") == "delete")
+        checked = materialize(_check(changes, users))
+        accepted = checked.where(rules.is_clean(_CHANGE_FIELDS)).withColumn("deleted", F.col("op") == "delete")
 
         def apply_accepted() -> DataFrame:
             stored = self.table.read(before=version)
@@ -43,7 +43,7 @@ class StoredSubscriptions:
             self.table.upsert(applied, version)
             return applied
 
-        return in_parallel(users.sparkSession, apply_accepted, lambda: self.quarantine.add(judged, _CHANGE_FIELDS))[0]
+        return in_parallel(users.sparkSession, apply_accepted, lambda: self.quarantine.add(checked, _CHANGE_FIELDS))[0]
 
     def read(self) -> DataFrame:
         return self.table.read().where(~F.col("deleted")).select(*column_names(SUBSCRIPTIONS))
@@ -98,8 +98,8 @@ class PublishedChurn:
         self.table.replace(reporting.churn_monthly(core.opening_memberships(*inputs), core.lost_memberships(*inputs)))
 
 
-def _judge(changes: DataFrame, users: DataFrame) -> DataFrame:
+def _check(changes: DataFrame, users: DataFrame) -> DataFrame:
     """A delete needs nothing but its id. Any other change must be a bill that staging would accept."""
-    judged = rules.judge_user_ids(rules.judge_typed(changes, _CHANGE_FIELDS), users)
+    checked = rules.check_user_ids(rules.check_typed(changes, _CHANGE_FIELDS), users)
     carries_bill = ~F.col("op").eqNullSafe("delete")
-    return judged.withColumns({field.verdict: F.when(carries_bill, F.col(field.verdict)) for field in _CHANGE_FIELDS})
+    return checked.withColumns({field.breach_column: F.when(carries_bill, F.col(field.breach_column)) for field in _CHANGE_FIELDS})

@@ -23,9 +23,9 @@ class Quarantine:
             store, f"quarantine/{feed}", f"{INPUT_TABLES[feed]}, bad_columns array<string>", [key]
         )
 
-    def add(self, judged: DataFrame, fields: Sequence[rules.Field]) -> None:
-        """Keep those of the judged rows that break a rule."""
-        rejected = judged.where(~rules.is_clean(fields)).distinct()
+    def add(self, checked: DataFrame, fields: Sequence[rules.Field]) -> None:
+        """Keep those of the checked rows that break a rule."""
+        rejected = checked.where(~rules.is_clean(fields)).distinct()
         self.table.upsert(rejected.withColumn("bad_columns", rules.breaches(fields)["column_name"]))
 
 

@@ -40,8 +40,8 @@ class StoredWorkouts:
         typed = feed.withColumns(
             {"workout_date": F.col("checked_in_at").cast("date"), "workout_time": time_of_day("checked_in_at")}
         )
-        judged = materialize(rules.judge_user_ids(rules.judge_typed(typed, rules.WORKOUT_FIELDS), users))
-        arrived, stored = judged.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT), self.read()
+        checked = materialize(rules.check_user_ids(rules.check_typed(typed, rules.WORKOUT_FIELDS), users))
+        arrived, stored = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT), self.read()
 
         def find_missing() -> DataFrame:
             months = [month for (month,) in arrived.select(month_start("workout_date")).distinct().collect()]
@@ -52,11 +52,11 @@ class StoredWorkouts:
             self.store.spark,
             find_missing,
             lambda: _highest_id(stored),
-            lambda: self.quarantine.add(judged, rules.WORKOUT_FIELDS),
+            lambda: self.quarantine.add(checked, rules.WORKOUT_FIELDS),
         )
         new = with_dense_keys(missing, "workout_id", after=highest_id)
         self.store.append(self.name, new.withColumn("month", month_start("workout_date")), "month")
-        return new.select(*column_names(WORKOUTS))
+        return self.read().where(F.col("workout_id") > highest_id).select(*column_names(WORKOUTS))
 
     def read(self) -> DataFrame:
         return self.store.read(self.name, f"{WORKOUTS}, month date")

@@ -25,12 +25,12 @@ class StoredUsers:
 
     def merge(self, changes: DataFrame) -> None:
         """Apply changes, each a user's whole new record, and quarantine those that break a staging rule."""
-        judged = rules.judge_typed(changes, rules.USER_FIELDS)
-        accepted = judged.where(rules.is_clean(rules.USER_FIELDS)).select(*self.table.columns)
+        checked = rules.check_typed(changes, rules.USER_FIELDS)
+        accepted = checked.where(rules.is_clean(rules.USER_FIELDS)).select(*self.table.columns)
         in_parallel(
             changes.sparkSession,
             lambda: self.table.upsert(winning_changes(accepted, self.table.read(), "user_id")),
-            lambda: self.quarantine.add(judged, rules.USER_FIELDS),
+            lambda: self.quarantine.add(checked, rules.USER_FIELDS),
         )
 
     def read(self) -> DataFrame:

@@ -50,4 +50,7 @@ def hour_of_day(time: Column) -> Column:
 def normalise(text: Column | str) -> Column:
     """Text without outer spaces and with A-Z in lower case; null if nothing is left. Other letters stay."""
     trimmed = F.trim(text)
-    return F.when(trimmed != "", F.translate(trimmed, ascii_uppercase, ascii_lowercase))
+    # For pure ASCII, lower gives the same result much faster.
+    is_ascii = F.length(trimmed) == F.octet_length(trimmed)
+    folded = F.when(is_ascii, F.lower(trimmed)).otherwise(F.translate(trimmed, ascii_uppercase, ascii_lowercase))
+    return F.when(trimmed != "", folded)

@@ -8,10 +8,10 @@ from clubledger.functions.text import hour_of_day
 from clubledger.sources.scratch import materialize
 from clubledger.warehouse.memberships import covers
 
-# Each signal counts a kind of event, and is judged against the number of chances the account had to show it.
+# Each signal counts a kind of event, and is checked against the number of chances the account had to show it.
 SIGNALS = {
     "same_day_checkins": "training_days",
-    "repeated_checkins": "workouts",
+    "same_hour_checkins": "workouts",
     "quiet_hour_checkins": "workouts",
     "checkins_before_signup": "workouts",
     "unbilled_checkins": "workouts",
@@ -56,13 +56,13 @@ def score_accounts(workouts: DataFrame, subscriptions: DataFrame, users: DataFra
 
 def account_signals(workouts: DataFrame, subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """One row per user with the counts named in :data:`SIGNALS`."""
-    hour = hour_of_day(F.col("workout_time"))
-    per_hour = dict(workouts.groupBy(hour).count().collect())
-    quiet_hours = [each for each in range(24) if per_hour.get(each, 0) < QUIET_SHARE * sum(per_hour.values())]
-    days = workouts.groupBy("user_id", "workout_date").agg(
+    timed = workouts.withColumn("hour", hour_of_day(F.col("workout_time")))
+    per_hour = dict(timed.groupBy("hour").count().collect())
+    quiet_hours = [hour for hour in range(24) if per_hour.get(hour, 0) < QUIET_SHARE * sum(per_hour.values())]
+    days = timed.groupBy("user_id", "workout_date").agg(
         F.count("*").alias("checkins"),
-        F.count_distinct("workout_time").alias("times"),
-        F.count_if(hour.isin(quiet_hours)).alias("quiet"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1, zeroifnull(hour))"))).alias("hours"),
+        F.count_if(F.col("hour").isin(quiet_hours)).alias("quiet"),
     )
     billing = subscriptions.groupBy("user_id").agg(
         F.count("*").alias("bills"),
@@ -80,8 +80,8 @@ def account_signals(workouts: DataFrame, subscriptions: DataFrame, users: DataFr
         .agg(
             F.sum(checkins).alias("workouts"),
             F.count(checkins).alias("training_days"),
-            F.sum(F.col("times") - 1).alias("same_day_checkins"),
-            F.sum(checkins - F.col("times")).alias("repeated_checkins"),
+            F.sum(F.col("hours") - 1).alias("same_day_checkins"),
+            F.sum(checkins - F.col("hours")).alias("same_hour_checkins"),
             F.sum("quiet").alias("quiet_hour_checkins"),
             F.sum(F.when(F.col("workout_date") < F.col("signup_date"), checkins)).alias("checkins_before_signup"),
             F.sum(F.when(covers("workout_date"), 0).otherwise(checkins)).alias("unbilled_checkins"),

@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     passes: list[DataFrame] = []
     while not links.isEmpty():
         candidates = links.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-        lowest = F.min_by("candidate", F.xxhash64(F.lit(len(passes)), "candidate"))
+        lowest = F.min_by("candidate", _priority(len(passes)))
         merges = materialize(candidates.groupBy("node").agg(lowest.alias("component")))
         passes.append(merges)
 
@@ -35,6 +35,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def _priority(pass_number: int) -> Column:
+    """Stars around their lowest id fold in the first pass. Each later hash serves twice, which folds any star."""
+    return F.xxhash64(F.lit((pass_number + 1) // 2), "candidate") if pass_number else F.col("candidate")
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     forth = F.struct("node", "neighbour")
     back = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))

@@ -56,7 +56,12 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str, database: s
     warehouse = Warehouse.from_staging(spark, data_dir, output)
     warehouse.store.require(*(table.name for table in CORE))
     warehouse.build([report.name for report in REPORTS if not report.is_view])
-    return _publish(warehouse, database)
+    published = warehouse.publish(database)
+    manifest = stack(
+        summarise(report.name, spark.table(published[report.name]), kind="view" if report.is_view else "table")
+        for report in REPORTS
+    )
+    return warehouse.store.write("manifests/reporting", manifest.hint("rebalance"))
 
 
 def build_reporting_layer(
@@ -66,16 +71,7 @@ def build_reporting_layer(
     snapshot: date = SNAPSHOT,
     database: str | None = None,
 ) -> DataFrame:
-    """Store the core layer and publish the six reports on it in one run."""
+    """Store the core layer and then publish the six reports on it."""
     warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
-    warehouse.build([dataset.name for dataset in (*CORE, *REPORTS) if not dataset.is_view])
-    return _publish(warehouse, database)
-
-
-def _publish(warehouse: Warehouse, database: str | None) -> DataFrame:
-    published, spark = warehouse.publish(database), warehouse.store.spark
-    manifest = stack(
-        summarise(report.name, spark.table(published[report.name]), kind="view" if report.is_view else "table")
-        for report in REPORTS
-    )
-    return warehouse.store.write("manifests/reporting", manifest.hint("rebalance"))
+    warehouse.build([table.name for table in CORE])
+    return publish_reports(spark, data_dir, warehouse.store.root.uri, database)

@@ -45,11 +45,11 @@ def month_overlap(workouts: DataFrame) -> DataFrame:
         .agg(F.hll_sketch_agg("user_id", LOG2_REGISTERS).alias("users"))
     )
     pairs = (
-        months.toDF("first_month", "first")
-        .withColumn("last_month", months.select(F.max("month")).scalar())
+        months.select(F.col("month").alias("first_month"), months.select(F.max("month")).scalar().alias("last_month"))
         .withColumn("months_apart", each_step(F.lit(1), months_apart("first_month", "last_month")))
         .withColumn("second_month", F.add_months("first_month", "months_apart"))
         .join(months.toDF("second_month", "second"), "second_month")
+        .join(months.toDF("first_month", "first"), "first_month")
     )
     return pairs.select(
         "first_month",

@@ -1,6 +1,6 @@
 """A folder of named Parquet tables."""
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from clubledger.sources.paths import SharedPath
@@ -39,22 +39,17 @@ class TableStore:
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table and return it as read back."""
-        writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "static")
-        writer.parquet((self.root / name).uri, mode="overwrite")
+        self._save(name, _gathered(rows, partition_by), "overwrite", partition_by)
         self._schemas[name] = rows.schema
         return self._scan(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows and leave the existing files as they are."""
-        self._writer(rows, partition_by).parquet((self.root / name).uri, mode="append")
+        self._save(name, rows, "append", partition_by)
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        if self.has(name):
-            writer = self._writer(rows, partition_by).option("partitionOverwriteMode", "dynamic")
-            writer.parquet((self.root / name).uri, mode="overwrite")
-        else:
-            self.write(name, rows, partition_by)
+        self._save(name, _gathered(rows, partition_by), "overwrite", partition_by, keep_others=self.has(name))
 
     def read_all(self, names: list[str], schema: StructType | str) -> DataFrame:
         """Read several tables of one schema as one."""
@@ -69,8 +64,14 @@ class TableStore:
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet((self.root / name).uri)
 
-    @staticmethod
-    def _writer(rows: DataFrame, partition_by: str | None) -> DataFrameWriter:
-        # Rebalancing gathers each partition into few files, yet splits a large one over many tasks.
-        writer = rows.hint("rebalance", partition_by).write.partitionBy(partition_by) if partition_by else rows.write
-        return writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+    def _save(self, name: str, rows: DataFrame, mode: str, partition_by: str | None, keep_others: bool = False) -> None:
+        options = {
+            "partitionOverwriteMode": "dynamic" if keep_others else "static",
+            "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+        }
+        rows.write.options(**options).parquet((self.root / name).uri, mode, partition_by)
+
+
+def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:
+    """Bring each partition into few files. Unlike repartitioning, rebalancing splits a large one over many tasks."""
+    return rows.hint("rebalance", partition_by) if partition_by else rows

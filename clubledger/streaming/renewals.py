@@ -46,7 +46,9 @@ class RenewalActivation(TableStream):
         self.checkins.upsert(new_checkins, version)
 
         spans = new_checkins.groupBy("user_id").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
-        reached = salted_join(self.table.read(before=version), spans, ["user_id"]).where(
+        earliest_reached = new_checkins.select(F.min("moment") - FIRST_WEEK).scalar()
+        stored = self.table.read(before=version).where(F.col("changed_at") > earliest_reached)
+        reached = salted_join(stored, spans, ["user_id"]).where(
             (F.col("changed_at") <= F.col("last")) & (F.col("first") < F.col("changed_at") + FIRST_WEEK)
         )
         bills = materialize(batch.where(F.col("change_id").isNotNull()).select(*_BILL).union(reached.select(*_BILL)))

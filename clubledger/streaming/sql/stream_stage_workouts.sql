@@ -1,7 +1,7 @@
--- uses: judged_workouts
+-- uses: checked_workouts
 SELECT 'staged' AS outcome, workout_date, count(*) AS row_count, count(DISTINCT user_id) AS users
-FROM judged_workouts
-WHERE list_count(verdicts) = 0
+FROM checked_workouts
+WHERE list_count(findings) = 0
 GROUP BY workout_date
 UNION ALL
-SELECT 'rejected', NULL, count(*), NULL FROM judged_workouts WHERE list_count(verdicts) > 0 HAVING count(*) > 0
+SELECT 'rejected', NULL, count(*), NULL FROM checked_workouts WHERE list_count(findings) > 0 HAVING count(*) > 0

@@ -47,6 +47,7 @@ class VisitSessions(TableStream):
         reach = batch.groupBy("user_id").agg((earliest - _GAP).alias("after"), (latest + _GAP).alias("until"))
         reopened = (
             self.by_class.read(before=version)
+            .where(F.col("visit_end") > batch.select(earliest - _GAP).scalar())
             .join(reach, "user_id")
             .where((F.col("visit_end") > F.col("after")) & (F.col("visit_start") < F.col("until")))
             .select(*self.by_class.columns, _slot("visit_start").alias("slot"), F.col("visit_start").alias("stored_as"))

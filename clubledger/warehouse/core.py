@@ -18,7 +18,7 @@ from clubledger.functions.dates import (
     next_month_start,
 )
 from clubledger.operators.intervals import roll_forward
-from clubledger.warehouse.memberships import member_workouts, with_branch
+from clubledger.warehouse.memberships import trained_between, training_months, with_branch
 
 MONTHLY = ["month", "branch_id", "plan"]
 COHORT = ["cohort", "branch_id", "plan"]
@@ -58,8 +58,13 @@ def monthly_active_users(
     workouts: DataFrame, memberships: DataFrame, users: DataFrame, calendar: DataFrame, during_month: DataFrame
 ) -> DataFrame:
     """Users who trained under a running membership, per month, branch and plan, beside the memberships held."""
-    per_user = member_workouts(workouts, with_branch(memberships, users, "left"))
-    trained = per_user.groupBy(*MONTHLY).agg(F.count("*").alias("active_users"))
+    trained = (
+        training_months(workouts)
+        .join(with_branch(memberships, users, "left"), "user_id")
+        .where(trained_between("start_date", "end_date"))
+        .groupBy(*MONTHLY)
+        .agg(F.count("*").alias("active_users"))
+    )
     return trained.join(calendar, "month", "left_semi").join(during_month, MONTHLY, "left")
 
 

@@ -53,6 +53,25 @@ def training_days(workouts: DataFrame) -> DataFrame:
     return workouts.groupBy("user_id", "workout_date").agg(F.count("*").alias("workouts"))
 
 
+def training_months(workouts: DataFrame) -> DataFrame:
+    """Workouts per user and month, with a bit in ``days`` for each day trained; the lowest bit is the 1st.
+
+    This is several times smaller than :func:`training_days`, and enough to tell whether a user trained in any span.
+    """
+    return workouts.groupBy("user_id", month_start("workout_date").alias("month")).agg(
+        F.count("*").alias("workouts"), F.bit_or(F.expr("shiftleft(1L, day(workout_date) - 1)")).alias("days")
+    )
+
+
+def trained_between(first: Day, last: Day) -> Column:
+    """Whether a row of :func:`training_months` has a day from ``first`` through ``last``. Null sets no limit."""
+    low = F.greatest(F.datediff(day_column(first), "month"), F.lit(0))
+    high = F.least(F.datediff(day_column(last), "month"), F.lit(30))
+    one = F.lit(1).cast("bigint")
+    wanted = F.call_function("shiftleft", one, high + 1) - F.call_function("shiftleft", one, low)
+    return F.when(low <= high, F.col("days").bitwiseAND(wanted) != 0).otherwise(False)
+
+
 def member_workouts(workouts: DataFrame, spans: DataFrame) -> DataFrame:
     """Workouts per user, month, branch and plan. A workout counts under each of ``spans`` that covers its day."""
     return (

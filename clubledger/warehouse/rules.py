@@ -33,7 +33,7 @@ class Field:
     empty_is_null: bool = False
 
     @property
-    def verdict(self) -> str:
+    def breach_column(self) -> str:
         """The name of the column that holds the rule this field breaks, or null."""
         return f"{self.name}_breach"
 
@@ -81,23 +81,23 @@ WORKOUT_FIELDS = (
 
 
 def is_clean(fields: Sequence[Field]) -> Column:
-    """Whether none of the fields' verdicts names a rule."""
-    return F.coalesce(*(field.verdict for field in fields)).isNull()
+    """Whether none of the fields' findings names a rule."""
+    return F.coalesce(*(field.breach_column for field in fields)).isNull()
 
 
 def breaches(fields: Sequence[Field]) -> Column:
-    """The verdicts as an array of ``(column_name, rule)``, in column order and without the clean fields."""
-    found = (F.struct(F.lit(field.name).alias("column_name"), F.col(field.verdict).alias("rule")) for field in fields)
+    """The findings as an array of ``(column_name, rule)``, in column order and without the clean fields."""
+    found = (F.struct(F.lit(field.name).alias("column_name"), F.col(field.breach_column).alias("rule")) for field in fields)
     return F.filter(F.array(*found), lambda breach: breach["rule"].isNotNull())
 
 
-def judge_typed(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
-    """Add a verdict for every field of rows that are already typed."""
-    return rows.withColumns({field.verdict: field.breach() for field in fields})
+def check_typed(rows: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Add a finding for every field of rows that are already typed."""
+    return rows.withColumns({field.breach_column: field.breach() for field in fields})
 
 
-def judge_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
-    """Mark the judged rows whose ``user_id`` is neither null nor one of ``users``."""
+def check_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
+    """Mark the checked rows whose ``user_id`` is neither null nor one of ``users``."""
     known = users.select("user_id", F.lit(True).alias("_known"))
     unknown = F.col("user_id").isNotNull() & F.col("_known").isNull()
     return (

@@ -1,3 +1,3 @@
 -- The staged bills without their keys, whose order is free.
--- uses: judged_subscriptions
-SELECT user_id, plan, start_date, end_date, price FROM judged_subscriptions WHERE list_count(verdicts) = 0
+-- uses: checked_subscriptions
+SELECT user_id, plan, start_date, end_date, price FROM checked_subscriptions WHERE list_count(findings) = 0

@@ -1,3 +1,3 @@
 -- The staged workouts without their keys, whose order is free.
--- uses: judged_workouts
-SELECT user_id, workout_date, workout_time, workout_type FROM judged_workouts WHERE list_count(verdicts) = 0
+-- uses: checked_workouts
+SELECT user_id, workout_date, workout_time, workout_type FROM checked_workouts WHERE list_count(findings) = 0

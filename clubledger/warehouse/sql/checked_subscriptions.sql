@@ -20,5 +20,5 @@ SELECT *, TRY_CAST(amount AS DECIMAL(10, 2)) AS price,
            CASE WHEN raw_values[4] IS NULL THEN 'not_null' WHEN start_date IS NULL THEN 'type' END,
            if(raw_values[5] <> '' AND end_date IS NULL, 'type', NULL),
            if(raw_values[6] IS NOT NULL AND (amount IS NULL OR abs(amount) >= 100000000), 'type', NULL)
-       ] AS verdicts
+       ] AS findings
 FROM typed

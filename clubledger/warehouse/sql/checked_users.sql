@@ -20,6 +20,6 @@ SELECT *,
            CASE WHEN raw_values[5] IS NULL THEN 'not_null' WHEN branch_id IS NULL THEN 'type' END,
            CASE WHEN gender IS NULL THEN 'not_null' WHEN length(gender) > 10 THEN 'length' END,
            CASE WHEN age_group IS NULL THEN 'not_null' WHEN length(age_group) > 10 THEN 'length' END
-       ] AS verdicts
+       ] AS findings
 FROM typed
 WINDOW same_id AS (PARTITION BY user_id)

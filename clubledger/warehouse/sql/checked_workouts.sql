@@ -18,5 +18,5 @@ SELECT *,
            CASE WHEN raw_values[3] IS NULL THEN 'not_null' WHEN workout_date IS NULL THEN 'type' END,
            CASE WHEN raw_values[4] IS NULL THEN 'not_null' WHEN workout_time IS NULL THEN 'type' END,
            if(length(workout_type) > 50, 'length', NULL)
-       ] AS verdicts
+       ] AS findings
 FROM typed

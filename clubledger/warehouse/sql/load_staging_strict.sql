@@ -1,9 +1,9 @@
--- uses: judged_rows
+-- uses: checked_rows
 WITH tallies AS (
-    SELECT replace(table_name, 'raw_', 'stg_') AS table_name, count(verdicts) AS raw_rows,
-           count(*) FILTER (list_count(verdicts) > 0) AS bad_rows
+    SELECT replace(table_name, 'raw_', 'stg_') AS table_name, count(findings) AS raw_rows,
+           count(*) FILTER (list_count(findings) > 0) AS bad_rows
     FROM unnest(['raw_users', 'raw_subscriptions', 'raw_workouts']) AS exports(table_name)
-    LEFT JOIN judged_rows USING (table_name)
+    LEFT JOIN checked_rows USING (table_name)
     GROUP BY ALL
 )
 SELECT *,

@@ -1,4 +1,4 @@
--- uses: judged_rows
-SELECT table_name, raw_values, list_where(column_names, [rule IS NOT NULL FOR rule IN verdicts]) AS bad_columns
-FROM judged_rows
-WHERE list_count(verdicts) > 0
+-- uses: checked_rows
+SELECT table_name, raw_values, list_where(column_names, [rule IS NOT NULL FOR rule IN findings]) AS bad_columns
+FROM checked_rows
+WHERE list_count(findings) > 0

@@ -1,2 +1,2 @@
--- uses: judged_users
-SELECT user_id, name, email, signup_date, branch_id, gender, age_group FROM judged_users WHERE list_count(verdicts) = 0
+-- uses: checked_users
+SELECT user_id, name, email, signup_date, branch_id, gender, age_group FROM checked_users WHERE list_count(findings) = 0

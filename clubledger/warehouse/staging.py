@@ -38,7 +38,7 @@ TABLES = (USERS, SUBSCRIPTIONS, WORKOUTS)
 
 
 class CheckedExport:
-    """Every row of an export with its original text, its typed values and a verdict on each field."""
+    """Every row of an export with its original text, its typed values and a finding on each field."""
 
     def __init__(self, table: StagingTable, rows: DataFrame):
         self.table = table
@@ -81,8 +81,8 @@ class CheckedExport:
 
     @cached_property
     def _sorted_out(self) -> DataFrame:
-        judged = self.rows.withColumn("accepted", rules.is_clean(self.table.fields))
-        return materialize(judged.withColumn("raw_values", F.when(~F.col("accepted"), F.col("raw_values"))), "accepted")
+        checked = self.rows.withColumn("accepted", rules.is_clean(self.table.fields))
+        return materialize(checked.withColumn("raw_values", F.when(~F.col("accepted"), F.col("raw_values"))), "accepted")
 
     def _describe(self, bad_rows: DataFrame) -> DataFrame:
         return bad_rows.select(
@@ -93,7 +93,7 @@ class CheckedExport:
 
 
 def check_users(raw_users: DataFrame) -> CheckedExport:
-    """Judge the user export. Of identical rows with one id a single copy passes; if they differ, none does."""
+    """Check the user export. Of identical rows with one id a single copy passes; if they differ, none does."""
     numbered = materialize(raw_users.withColumn("row_number", F.monotonically_increasing_id()))
     rows = _parse(USERS, numbered, "row_number")
     repeated = (
@@ -105,10 +105,10 @@ def check_users(raw_users: DataFrame) -> CheckedExport:
         .where(F.col("copies") > 1)
     )
     surplus = F.col("copies").isNotNull() & ~F.col("row_number").eqNullSafe(F.col("spared_row"))
-    judged = salted_join(rows, repeated, ["user_id"], "left").withColumn(
+    checked = salted_join(rows, repeated, ["user_id"], "left").withColumn(
         "user_id_breach", F.when(surplus, "unique").otherwise(F.col("user_id_breach"))
     )
-    return CheckedExport(USERS, judged.drop("row_number", "copies", "spared_row"))
+    return CheckedExport(USERS, checked.drop("row_number", "copies", "spared_row"))
 
 
 def accepted_user_ids(raw_users: DataFrame) -> DataFrame:
@@ -123,12 +123,12 @@ def accepted_user_ids(raw_users: DataFrame) -> DataFrame:
 
 
 def check_records(table: StagingTable, raw: DataFrame, users: DataFrame) -> CheckedExport:
-    """Judge the billing or check-in export, whose rows may only name one of ``users``, or nobody."""
-    return CheckedExport(table, rules.judge_user_ids(_parse(table, raw), users))
+    """Check the billing or check-in export, whose rows may only name one of ``users``, or nobody."""
+    return CheckedExport(table, rules.check_user_ids(_parse(table, raw), users))
 
 
 def check_exports(raw: Mapping[str, DataFrame]) -> list[CheckedExport]:
-    """Judge all three exports, given by raw table name. Users come first in the result."""
+    """Check all three exports, given by raw table name. Users come first in the result."""
     raw_users = raw[USERS.raw_name]
     users = accepted_user_ids(raw_users)
     return in_parallel(
@@ -169,6 +169,6 @@ def _parse(table: StagingTable, raw: DataFrame, *carried: str) -> DataFrame:
     return typed.withColumns(
         {
             "raw_values": F.array(*(f"text.{name}" for name in raw_columns)),
-            **{field.verdict: field.breach(F.col(f"text.{field.name}")) for field in table.fields},
+            **{field.breach_column: field.breach(F.col(f"text.{field.name}")) for field in table.fields},
         }
     ).drop("text")
