@@ -11,8 +11,10 @@ from clubledger.functions.numbers import percent
 from clubledger.operators.intervals import roll_forward
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
-from clubledger.warehouse.core import activity_by_month
-from clubledger.warehouse.memberships import as_of, member_spans, memberships
+from clubledger.warehouse.core import MONTHLY, activity_by_month
+from clubledger.warehouse.memberships import as_of, covers, member_spans, memberships
+
+SWITCH_DAYS = 30
 
 
 def membership_roll_forward(subscriptions: DataFrame, users: DataFrame, snapshot: date) -> DataFrame:
@@ -32,6 +34,39 @@ def churn_by_demographics(subscriptions: DataFrame, users: DataFrame, snapshot:
     )
 
 
+def churn_net_of_switches(subscriptions: DataFrame, users: DataFrame, snapshot: date) -> DataFrame:
+    """Monthly churn per branch and plan, and the ``exit_churn`` that remains without those who only changed plan.
+
+    A lost membership has ``switched`` if a bill for another plan covers one of the 30 days after its end.
+    """
+    bills = (
+        subscriptions.where(covers("start_date"))
+        .groupBy("user_id", F.col("plan").alias("other_plan"), F.col("start_date").alias("paid_from"))
+        .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("paid_to"))
+    )
+    takes_over = (
+        ~F.col("other_plan").eqNullSafe(F.col("plan"))
+        & (F.col("paid_from") <= F.date_add("end_date", SWITCH_DAYS))
+        & (F.col("paid_to") > F.col("end_date"))
+    )
+    spans = (
+        member_spans(subscriptions, users, snapshot)
+        .join(bills, "user_id", "left")
+        .groupBy("user_id", "branch_id", "plan", "start_date", "end_date")
+        .agg(F.bool_or(takes_over).alias("switches"))
+    )
+    monthly = (
+        roll_forward(spans, ["branch_id", "plan", "switches"], "start_date", "end_date", snapshot)
+        .groupBy(*MONTHLY)
+        .agg(
+            F.sum("opening").alias("opening"),
+            F.sum("lost").alias("lost"),
+            F.sum(F.when(F.col("switches"), F.col("lost")).otherwise(0)).alias("switched"),
+        )
+    )
+    return _with_churn(monthly).withColumn("exit_churn", percent("lost - switched", "opening"))
+
+
 def months_at_risk(spans: DataFrame, workouts: DataFrame, snapshot: date) -> DataFrame:
     """One row for each month that a membership is carried into, up to the snapshot's.
 

@@ -56,6 +56,12 @@ def churn_by_engagement(spark: SparkSession, data_dir: str, snapshot: date = SNA
     return churn.churn_by_engagement(data.subscriptions, data.workouts, data.users, snapshot)
 
 
+def churn_net_of_switches(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Separate members who left from those who changed plan, whom the standard churn report also counts as lost."""
+    data = Inputs(spark, data_dir)
+    return churn.churn_net_of_switches(data.subscriptions, data.users, snapshot)
+
+
 def churn_snapshot_backfill(
     spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT, months: int = 12
 ) -> DataFrame:
@@ -92,6 +98,12 @@ def revenue_bridge_monthly(spark: SparkSession, data_dir: str, snapshot: date =
     return revenue.revenue_bridge(data.subscriptions, data.users, snapshot)
 
 
+def revenue_retention_yearly(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Net and gross revenue retention over twelve months: how revenue would fare without any new users."""
+    data = Inputs(spark, data_dir)
+    return revenue.revenue_retention(data.subscriptions, data.users, snapshot)
+
+
 def revenue_recognition_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set earned revenue beside billed revenue, so that annual bills don't distort a single month."""
     data = Inputs(spark, data_dir)

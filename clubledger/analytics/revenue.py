@@ -1,12 +1,12 @@
-"""Revenue: why it changed from one month to the next, and in which months it was earned."""
+"""Revenue: why it changed, how much of it lasts, and in which months it was earned."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.functions.dates import each_step, month_from_number, month_number, month_start
-from clubledger.functions.numbers import money, ratio
+from clubledger.functions.numbers import money, percent, ratio
 from clubledger.operators.joins import salted_join
 from clubledger.operators.timelines import month_over_month
 from clubledger.warehouse.memberships import billed_by_month, with_branch
@@ -34,6 +34,29 @@ def revenue_bridge(subscriptions: DataFrame, users: DataFrame, snapshot: date) -
     )
 
 
+def revenue_retention(subscriptions: DataFrame, users: DataFrame, snapshot: date) -> DataFrame:
+    """What the users who paid in the same month a year earlier pay now, per month and branch.
+
+    Net retention counts all they pay now. Gross retention counts no user above what they paid then. Comparing a
+    month with itself sets annual bills against their own renewals. A net refund counts as 0.
+    """
+    paying = with_branch(billed_by_month(subscriptions).where(F.col("amount") > 0), users)
+    a_year_on = Window.partitionBy("user_id").orderBy(month_number("month")).rangeBetween(12, 12)
+    return (
+        paying.withColumn("later", F.zeroifnull(F.max("amount").over(a_year_on)))
+        .groupBy(F.add_months("month", 12).alias("month"), "branch_id")
+        .agg(
+            F.count("*").alias("base_users"),
+            F.count_if(F.col("later") > 0).alias("retained_users"),
+            money(F.sum("amount")).alias("base_revenue"),
+            money(F.sum("later")).alias("retained_revenue"),
+            percent("sum(later)", "sum(amount)").alias("net_retention"),
+            percent("sum(least(later, amount))", "sum(amount)").alias("gross_retention"),
+        )
+        .where(F.col("month") <= snapshot)
+    )
+
+
 def revenue_recognition(subscriptions: DataFrame, users: DataFrame) -> DataFrame:
     """Billed and earned revenue per month, branch and plan, with each bill earned evenly over its days.
 

@@ -4,7 +4,8 @@ WITH spells AS (
     FROM (SELECT *, day - (row_number() OVER (PARTITION BY user_id, plan ORDER BY day))::INT AS anchor FROM paid_days)
     GROUP BY user_id, plan, anchor
 )
-SELECT s.user_id, s.plan, (row_number() OVER (PARTITION BY s.user_id, s.plan ORDER BY spell_start))::INT AS spell_number,
+SELECT s.user_id, s.plan,
+       (row_number() OVER (PARTITION BY s.user_id, s.plan ORDER BY spell_start))::INT AS spell_number,
        spell_start, spell_end, count(*) AS bills, ifnull(sum(price), 0)::DECIMAL(20, 2) AS revenue
 FROM spells AS s
 JOIN gym_subscriptions AS b

@@ -1,6 +1,6 @@
 WITH shares AS (
-    SELECT *, sign(price) * (((200 * abs(price))::BIGINT * (least(paid_to, last_day(month)) - greatest(start_date, month) + 1)
-                              + all_days) // (2 * all_days)) * 0.01 AS share
+    SELECT *, least(paid_to, last_day(month)) - greatest(start_date, month) + 1 AS days,
+           sign(price) * (((200 * abs(price))::BIGINT * days + all_days) // (2 * all_days)) * 0.01 AS share
     FROM (
         SELECT *, greatest(start_date, end_date) AS paid_to, paid_to - start_date + 1 AS all_days,
                unnest(generate_series(date_trunc('month', start_date), paid_to, INTERVAL 1 MONTH))::DATE AS month

@@ -1,4 +1,6 @@
-WITH visits AS (SELECT DISTINCT branch_id, user_id, workout_date AS day FROM gym_workouts JOIN gym_users USING (user_id))
+WITH visits AS (
+    SELECT DISTINCT branch_id, user_id, workout_date AS day FROM gym_workouts JOIN gym_users USING (user_id)
+)
 SELECT branch_id, workout_date,
        count(DISTINCT user_id) FILTER (day = workout_date) AS active_1d,
        count(DISTINCT user_id) FILTER (day > workout_date - 7) AS active_7d, count(DISTINCT user_id) AS active_30d,

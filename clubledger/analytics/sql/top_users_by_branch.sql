@@ -1,4 +1,5 @@
-SELECT month, branch_id, (row_number() OVER (peers ORDER BY training_days DESC, workouts DESC, user_id))::INT AS position,
+SELECT month, branch_id,
+       (row_number() OVER (peers ORDER BY training_days DESC, workouts DESC, user_id))::INT AS position,
        user_id, training_days, workouts,
        ((20000 * workouts // (sum(workouts) OVER peers)::BIGINT + 1) // 2 * 0.01)::DECIMAL(18, 2) AS share_pct
 FROM (

@@ -4,9 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubledger.audits import billing, reconciliation, records
+from clubledger.audits import billing, deliveries, reconciliation, records
+from clubledger.audits.constraints import constraint_report
 from clubledger.config import SNAPSHOT
+from clubledger.operators.frames import stack
 from clubledger.sources.inputs import Inputs
+from clubledger.warehouse import rules
 from clubledger.warehouse.datasets import derive
 
 
@@ -28,12 +31,27 @@ def audit_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bills.unionByName(records.repeated_rows("gym_workouts", data.workouts, "workout_id"))
 
 
+def audit_loaded_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confirm that the typed tables still meet every staging rule, after a merge or a load by another tool."""
+    data = Inputs(spark, data_dir)
+    tables = [
+        ("gym_users", data.users, "user_id", rules.USER_FIELDS),
+        ("gym_subscriptions", data.subscriptions, "subscription_id", rules.SUBSCRIPTION_FIELDS, data.users),
+        ("gym_workouts", data.workouts, "workout_id", rules.WORKOUT_FIELDS, data.users),
+    ]
+    return stack(constraint_report(*table) for table in tables)
+
+
+def audit_checkin_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Track daily how late, repeated and mistimed door messages are, and so how far back figures may change."""
+    return deliveries.delivery_health(Inputs(spark, data_dir).table("checkin_feed"))
+
+
 def reconcile_layers(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Compare monthly totals in staging and in the reports, to show what the reports drop or count twice."""
     data = Inputs(spark, data_dir)
-    names = ("rep_average_workouts_active_user", "rep_cohort_engagement", "rep_cohort_ltv_user")
-    reports = (derive(name, data, snapshot) for name in names)
-    return reconciliation.reconcile(data.workouts, data.subscriptions, *reports)
+    reports = ("rep_average_workouts_active_user", "rep_cohort_engagement", "rep_cohort_ltv_user")
+    return reconciliation.reconcile(data.workouts, data.subscriptions, *derive(reports, data, snapshot))
 
 
 def linked_accounts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from clubledger.functions.text import normalise
 from clubledger.operators.components import connected_components
-from clubledger.operators.joins import is_heavy, salted_join
+from clubledger.operators.joins import heavy_share, salted_join
 from clubledger.sources.scratch import materialize
 
 
@@ -15,12 +15,14 @@ def repeated_rows(name: str, table: DataFrame, key: str) -> DataFrame:
     Ordinary groups of copies need just one shuffle. A group too big for one task is aggregated and joined back.
     """
     content = [column for column in table.columns if column != key]
-    totals, heavy = {"kept_id": F.min(key), "copies": F.count("*")}, is_heavy(table, *content)
-    same_content = Window.partitionBy(*content)
-    in_small_groups = table.where(~heavy).withColumns({alias: total.over(same_content) for alias, total in totals.items()})
-    big_groups = table.where(heavy).groupBy(*content).agg(*(total.alias(alias) for alias, total in totals.items()))
+    totals, share = (F.min(key).alias("kept_id"), F.count("*").alias("copies")), heavy_share(table, *content)
+    alike = Window.partitionBy(*content)
+    ordinary = table.where(share == 0).withColumns(
+        {"kept_id": F.min(key).over(alike), "copies": F.count("*").over(alike)}
+    )
+    heavy = table.where(share > 0)
     return (
-        in_small_groups.unionByName(salted_join(table.where(heavy), big_groups, content, heavy=heavy))
+        ordinary.unionByName(salted_join(heavy, heavy.groupBy(*content).agg(*totals), content, share=share))
         .where(F.col(key) != F.col("kept_id"))
         .select(F.lit(name).alias("table_name"), F.col(key).alias("row_id"), "kept_id", "copies")
     )

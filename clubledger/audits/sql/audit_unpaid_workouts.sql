@@ -7,7 +7,9 @@ SELECT workout_id, user_id, workout_date,
        max(paid_to) FILTER (paid_to < workout_date) AS paid_until
 FROM gym_workouts
 LEFT JOIN (
-    SELECT user_id, start_date, ifnull(end_date, 'infinity') AS paid_to FROM gym_subscriptions WHERE paid_to >= start_date
+    SELECT user_id, start_date, ifnull(end_date, 'infinity') AS paid_to
+    FROM gym_subscriptions
+    WHERE paid_to >= start_date
 ) USING (user_id)
 GROUP BY workout_id, user_id, workout_date
 HAVING count(*) FILTER (workout_date BETWEEN start_date AND paid_to) = 0

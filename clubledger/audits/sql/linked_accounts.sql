@@ -1,5 +1,6 @@
 WITH RECURSIVE details AS (
-    SELECT user_id, kind || translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS detail
+    SELECT user_id,
+           kind || translate(trim(text, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS detail
     FROM (SELECT user_id, unnest(['email:', 'branch ' || branch_id || ':']) AS kind, unnest([email, name]) AS text
           FROM gym_users)
     WHERE trim(text, ' ') <> ''

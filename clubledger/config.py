@@ -1,6 +1,6 @@
 """Business defaults shared by all jobs."""
 
-from datetime import date
+from datetime import date, timedelta
 
 # The day the warehouse is reported as of. A membership that ends later still counts as open.
 SNAPSHOT = date(2025, 2, 28)
@@ -8,5 +8,8 @@ SNAPSHOT = date(2025, 2, 28)
 # The snapshot that applies once the change feeds have been merged in.
 FEED_SNAPSHOT = date(2025, 4, 30)
 
+# A door message that arrives more than this long after the check-in is late.
+LATE_AFTER = timedelta(hours=24)
+
 # The plans on sale, from the cheapest to the dearest.
 PLANS = ("Basic", "Standard", "Pro")

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 def ratio_sql(numerator: str, denominator: str, precision: int = 18, scale: int = 2) -> str:
     """SQL for the rounded quotient of two SQL expressions; null if the denominator is 0.
 
-    The cast leaves the quotient 18 decimals, too many for a second rounding to move a cent.
+    The casts leave the quotient 16 decimals, too many for a second rounding to move a cent.
     """
-    quotient = f"try_divide(CAST({numerator} AS DECIMAL(22, 2)), CAST({denominator} AS BIGINT))"
+    quotient = f"try_divide(CAST({numerator} AS DECIMAL(22, 2)), CAST({denominator} AS DECIMAL(22, 2)))"
     return f"CAST(round({quotient}, {scale}) AS DECIMAL({precision}, {scale}))"
 
 

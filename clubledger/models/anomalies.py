@@ -24,7 +24,9 @@ QUIET_SHARE = 0.005
 _NORMAL_99 = 2.33
 
 
-def score_accounts(workouts: DataFrame, subscriptions: DataFrame, users: DataFrame, threshold: float = 5.0) -> DataFrame:
+def score_accounts(
+    workouts: DataFrame, subscriptions: DataFrame, users: DataFrame, threshold: float = 5.0
+) -> DataFrame:
     """Every account's signals, its ``score``, and the ``reasons`` for which it ``is_unusual``, strongest first.
 
     The usual rate of each signal is learned from all accounts, each weighing the same so that one huge account

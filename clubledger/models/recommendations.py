@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.functions.dates import each_step
@@ -60,7 +60,8 @@ def _affinities(attended: DataFrame, favourites: DataFrame) -> DataFrame:
     shared = salted_join(attended, favourites, ["user_id"]).groupBy("favourite", "class_type").count()
     # Decimal shares add up to the same score in any order, so rankings are repeatable.
     affinity = (F.col("count") / (F.col("fans") + SMOOTHING)).cast("decimal(9,8)").alias("affinity")
-    return materialize(shared.where(F.col("count") > 1).join(fans, "favourite").select("favourite", "class_type", affinity))
+    supported = shared.where(F.col("count") > 1).join(fans, "favourite")
+    return materialize(supported.select("favourite", "class_type", affinity))
 
 
 def _by_popularity(attended: DataFrame) -> DataFrame:
@@ -68,6 +69,6 @@ def _by_popularity(attended: DataFrame) -> DataFrame:
     return with_dense_keys(materialize(ranked).select("class_type"), "popularity")
 
 
-def _best(classes: DataFrame, count: int, *order) -> DataFrame:
+def _best(classes: DataFrame, count: int, *order: Column) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("user_id").orderBy(*order, "class_type"))
     return classes.withColumn("position", position).where(F.col("position") <= count)

@@ -4,19 +4,29 @@ Every member has a constant monthly chance of leaving, drawn from a beta distrib
 Those most likely to leave go first, which is why a cohort's churn falls as it ages.
 """
 
+import sys
+from collections.abc import Callable
 from datetime import date
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.warehouse.memberships import memberships
 
+# The fit travels with its task, so executors don't need this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DAYS_PER_PERIOD = 31
 MIN_ENDED = 30
 PARAMETER_RANGE = (0.01, 1000.0)
 
+# Each zoom narrows a parameter's range eightfold, which leaves it accurate to about one part in a million.
+_GRID_POINTS = 17
+_ZOOMS = 8
+
 
 def retention_curves(subscriptions: DataFrame, snapshot: date, periods: int = 60) -> DataFrame:
     """The fitted share of each plan's memberships that last beyond each period; plans with few endings get none.
@@ -31,40 +41,43 @@ def retention_curves(subscriptions: DataFrame, snapshot: date, periods: int = 60
         .agg(F.count("*").alias("memberships"), F.count("end_date").alias("ended"))
     )
     schema = "plan string, period int, memberships bigint, retention double"
-    return lengths.groupBy("plan").applyInPandas(_curve_fitter(periods), schema)
-
-
-def _curve_fitter(periods: int):
-    """Build the per-plan fit as a closure, so that it travels to executors that don't have this package."""
-
-    def maximise(objective, shape: tuple[int, ...] = ()) -> np.ndarray:
-        """Zoom in on the best parameter value on a logarithmic grid, for an array of problems at once."""
-        low, high = (np.full(shape, bound) for bound in PARAMETER_RANGE)
-        for _ in range(8):
-            grid = np.geomspace(low, high, 17, axis=-1)
-            best = objective(grid).argmax(axis=-1, keepdims=True)
-            low, high = (np.take_along_axis(grid, (best + side).clip(0, 16), -1)[..., 0] for side in (-1, 1))
-        return np.sqrt(low * high)
-
-    def fit(lengths: pd.DataFrame) -> pd.DataFrame:
-        if lengths["ended"].sum() < MIN_ENDED:
-            return pd.DataFrame()
-        total = lengths["memberships"].sum()
-        left = np.bincount(lengths["length"], lengths["ended"])
-        stayed = total - np.bincount(lengths["length"], lengths["memberships"]).cumsum()
-        age = np.arange(len(left))
-
-        def log_likelihood(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-            hazard = a[..., None] / ((a + b)[..., None] + age)
-            return np.log(hazard) @ left + np.log1p(-hazard) @ stayed
-
-        def best_a(b: np.ndarray) -> np.ndarray:
-            return maximise(lambda a: log_likelihood(a, b[..., None]), b.shape)
-
-        # The likelihood has a narrow ridge along a constant a/b, so a is optimised afresh for every b.
-        b = maximise(lambda b: log_likelihood(best_a(b), b))
-        a, period = best_a(b), np.arange(1, periods + 1)
-        retention = np.cumprod(1 - a / (a + b + period - 1))
-        return pd.DataFrame({"plan": lengths["plan"][0], "period": period, "memberships": total, "retention": retention})
-
-    return fit
+    return lengths.groupBy("plan").applyInPandas(lambda counts: _curve(counts, periods), schema)
+
+
+def _curve(lengths: pd.DataFrame, periods: int) -> pd.DataFrame:
+    if lengths["ended"].sum() < MIN_ENDED:
+        return pd.DataFrame()
+    total = lengths["memberships"].sum()
+    a, b = _most_likely(
+        left=np.bincount(lengths["length"], lengths["ended"]),
+        stayed=total - np.bincount(lengths["length"], lengths["memberships"]).cumsum(),
+    )
+    period = np.arange(1, periods + 1)
+    retention = np.cumprod((b + period - 1) / (a + b + period - 1))
+    return pd.DataFrame({"plan": lengths["plan"][0], "period": period, "memberships": total, "retention": retention})
+
+
+def _most_likely(left: np.ndarray, stayed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The a and b that best explain how many members left, and how many stayed on, in each period."""
+
+    def log_likelihood(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        hazard = a[..., None] / ((a + b)[..., None] + np.arange(len(left)))
+        return np.log(hazard) @ left + np.log1p(-hazard) @ stayed
+
+    def best_a(b: np.ndarray) -> np.ndarray:
+        return _maximise(lambda a: log_likelihood(a, b[..., None]), b.shape)
+
+    # The likelihood has a narrow ridge along a constant a/b, so a is optimised afresh for every b.
+    b = _maximise(lambda b: log_likelihood(best_a(b), b))
+    return best_a(b), b
+
+
+def _maximise(objective: Callable[[np.ndarray], np.ndarray], shape: tuple[int, ...] = ()) -> np.ndarray:
+    """Zoom in on the best parameter value on a logarithmic grid, for an array of problems at once."""
+    low, high = (np.full(shape, bound) for bound in PARAMETER_RANGE)
+    for _ in range(_ZOOMS):
+        grid = np.geomspace(low, high, _GRID_POINTS, axis=-1)
+        best = objective(grid).argmax(axis=-1, keepdims=True)
+        neighbours = np.take_along_axis(grid, (best + [-1, 1]).clip(0, _GRID_POINTS - 1), axis=-1)
+        low, high = neighbours[..., 0], neighbours[..., 1]
+    return np.sqrt(low * high)

@@ -6,7 +6,7 @@ that also make them stay.
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.config import PLANS
@@ -47,8 +47,9 @@ def upgrade_effects(subscriptions: DataFrame, workouts: DataFrame, users: DataFr
     weight = F.when(F.col("peers") > 0, F.col("upgraders"))
     variance = weight * F.col("variance") * (1 + F.try_divide(weight, "peers"))
     effect, margin = F.col("upgrader_mean") - F.col("peer_mean"), _NORMAL_95 * F.col("standard_error")
+    plan = F.element_at(F.lit(list(PLANS)), F.col("tier"))
     return (
-        strata.withColumn("from_plan", F.explode(F.array(F.element_at(F.lit(list(PLANS)), F.col("tier")), F.lit("all"))))
+        strata.withColumn("from_plan", F.explode(F.array(plan, F.lit("all"))))
         .groupBy("from_plan", "outcome")
         .agg(
             F.sum("upgraders").alias("upgrades"),
@@ -70,7 +71,7 @@ def _member_months(subscriptions: DataFrame, workouts: DataFrame, users: DataFra
     activity = activity_by_month(workouts).withColumn("month", month_number("activity_month"))
     in_order = Window.partitionBy("user_id").orderBy("month")
 
-    def total(value, first: int, last: int):
+    def total(value: Column | str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(value).over(in_order.rangeBetween(first, last)))
 
     is_member, last_month = (F.col("tier") > 0).cast("int"), 1 + FOLLOW_UP_MONTHS

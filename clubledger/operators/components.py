@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clubledger.operators.joins import is_heavy, salted_join
+from clubledger.operators.joins import heavy_share, salted_join
 from clubledger.sources.scratch import materialize
 
 
@@ -24,14 +24,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = materialize(candidates.groupBy("node").agg(lowest.alias("component")))
         passes.append(merges)
 
-        hubs = is_heavy(links, "node")
+        hubs = heavy_share(links, "node")
         turned = _relabel(links, "node", merges, hubs).select("neighbour", "node").toDF("node", "neighbour")
         contracted = _relabel(turned, "node", merges, hubs)
         links = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
 
     labels = passes.pop() if passes else links.toDF("node", "component")
     for merges in reversed(passes):
-        labels = _relabel(merges, "component", labels, is_heavy(merges, "component"))
+        labels = _relabel(merges, "component", labels)
     return labels
 
 
@@ -46,8 +46,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forth, back)))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, heavy: Column) -> DataFrame:
+def _relabel(rows: DataFrame, column: str, labels: DataFrame, share: Column | None = None) -> DataFrame:
     """Replace the nodes in ``column`` by their labels, where they have one."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = salted_join(rows, lookup, [column], "left", heavy).withColumn(column, F.coalesce("_label", column))
+    relabelled = salted_join(rows, lookup, [column], "left", share).withColumn(column, F.coalesce("_label", column))
     return relabelled.drop("_label")

@@ -17,13 +17,24 @@ PROBE_FRACTION = 0.001
 MAX_HEAVY_KEYS = 1000
 
 
-def is_heavy(rows: DataFrame, *keys: str) -> Column:
-    """Probe ``rows`` now and return a predicate that is true for the keys that are too big for one task."""
+def heavy_share(rows: DataFrame, *keys: str) -> Column:
+    """Probe ``rows`` now for keys that are too big for one task.
+
+    The returned column is 0 for an ordinary key. For a heavy one, it is its share of the rows of all heavy keys.
+    """
     key_hash = F.xxhash64(*keys)
-    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(key_hash.alias("key_hash")).count()
+    counts = rows.select(*keys).sample(PROBE_FRACTION, seed=0).groupBy(key_hash).count()
     heaviest = counts.where(F.col("count") >= HEAVY_ROWS * PROBE_FRACTION).orderBy(F.desc("count"))
-    hashes = [row.key_hash for row in heaviest.take(MAX_HEAVY_KEYS)]
-    return key_hash.isin(hashes) if hashes else F.lit(False)
+    sizes = dict(heaviest.take(MAX_HEAVY_KEYS))
+    if not sizes:
+        return F.lit(0.0)
+    size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[key_hash]
+    return F.when(key_hash.isin(*sizes), size / sum(sizes.values())).otherwise(0.0)
+
+
+def is_heavy(rows: DataFrame, *keys: str) -> Column:
+    """Probe ``rows`` now, and return a predicate that holds for the keys that are too big for one task."""
+    return heavy_share(rows, *keys) > 0
 
 
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -34,21 +45,21 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", heavy: Column | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", share: Column | None = None
 ) -> DataFrame:
     """A :func:`null_safe_join` of skewed ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
-    Rows of a heavy key are salted with the number of the partition they come from, and only the lookup rows of
-    those keys are repeated for every salt. That spreads even exact copies, and unlike a random salt it sends each
-    row to the same place when a lost task runs again. Neither side has to fit in memory.
+    Rows of a heavy key are salted by the partition they come from. That spreads even exact copies, and unlike a
+    random salt it sends each row to the same place when a lost task runs again. Only the lookup rows of heavy keys
+    are repeated, with about one salt per shuffle partition among them all. Neither side has to fit in memory.
 
-    Pass ``heavy`` from :func:`is_heavy`, for the same keys, where a cheaper table than ``rows`` shows the skew.
+    Pass the keys' :func:`heavy_share` if it is already known, to save probing ``rows``.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
-    if heavy is None:
-        heavy = is_heavy(rows, *keys)
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.when(heavy, F.spark_partition_id() % salts).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(heavy, salts - 1).otherwise(0))))
+    if share is None:
+        share = heavy_share(rows, *keys)
+    last_salt = F.floor(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).cast("int")
+    salted = rows.withColumn("_salt", F.when(last_salt > 0, F.spark_partition_id() % (last_salt + 1)).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -1,7 +1,7 @@
 """The frame that all streams share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,7 +53,7 @@ class TableStream(ABC):
             .option("checkpointLocation", (self.store.root / "_checkpoints" / self.name).uri)
             .foreachBatch(self._run_batch)
         )
-        with _unless_set(self.store.spark, _STATE_ON_DISK):
+        with _state_settings(self.store.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:
@@ -75,8 +75,12 @@ def distinct_checkins(feed: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the user hasn't chosen, for as long as a starting query needs to copy them."""
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Fill in the state settings that the user hasn't chosen, for as long as a starting query needs to copy them."""
+    defaults = dict(_STATE_ON_DISK)
+    if spark.sparkContext.master.startswith("local"):
+        # State partitions are never coalesced, and one machine has no use for Spark's default of 200 stores.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, defaults[key])

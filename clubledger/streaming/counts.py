@@ -1,10 +1,11 @@
 """Running counts of check-ins and of the distinct users behind them."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.config import LATE_AFTER
 from clubledger.functions.dates import hour_start, month_start
 from clubledger.functions.numbers import ratio
 from clubledger.operators.frames import stack
@@ -17,8 +18,6 @@ from clubledger.streaming.base import TableStream, distinct_checkins
 from clubledger.warehouse.core import MONTHLY
 from clubledger.warehouse.memberships import member_spans, member_workouts, with_branch
 
-LATE_AFTER = timedelta(hours=24)
-
 
 class MonthlyActivity(TableStream):
     """Each user's check-ins per month. Spark holds the running counts, and a batch stores those that changed."""

@@ -1,12 +1,15 @@
 """The catalogue of core and reporting datasets: what each is called, computed from and checked by."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame
 
 from clubledger.sources.inputs import STAGED_AS, Inputs
+from clubledger.sources.scratch import materialize
 from clubledger.warehouse import core, memberships, reporting
 
 
@@ -101,8 +104,20 @@ DATASETS = {dataset.name: dataset for dataset in (*CORE, *REPORTS)}
 LOADED_AS = {staged: loaded for loaded, staged in STAGED_AS.items()}
 
 
-def derive(name: str, inputs: Inputs, snapshot: date) -> DataFrame:
-    """One dataset as a single query over the loaded records, without storing anything on the way."""
-    if name in LOADED_AS:
-        return inputs.table(LOADED_AS[name])
-    return DATASETS[name].compute(lambda needed: derive(needed, inputs, snapshot), snapshot)
+def derive(names: Sequence[str], inputs: Inputs, snapshot: date) -> list[DataFrame]:
+    """Compute datasets straight from the loaded records. What several steps need is computed only once."""
+    uses, pending = Counter(), list(names)
+    while pending:
+        name = pending.pop()
+        uses[name] += 1
+        if uses[name] == 1 and name in DATASETS:
+            pending += DATASETS[name].inputs
+
+    @cache
+    def read(name: str) -> DataFrame:
+        if name in LOADED_AS:
+            return inputs.table(LOADED_AS[name])
+        rows = DATASETS[name].compute(read, snapshot)
+        return materialize(rows) if uses[name] > 1 else rows
+
+    return [read(name) for name in names]

@@ -117,12 +117,12 @@ def core_active_cohorts_monthly(
 
 def rep_churn_monthly(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Report the share of memberships that each branch and plan loses per month."""
-    return derive("rep_churn_monthly", Inputs(spark, data_dir), snapshot)
+    return _derive("rep_churn_monthly", spark, data_dir, snapshot)
 
 
 def rep_average_workouts_active_user(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Report how often the members who train do so, per month, branch and plan."""
-    return derive("rep_average_workouts_active_user", Inputs(spark, data_dir), snapshot)
+    return _derive("rep_average_workouts_active_user", spark, data_dir, snapshot)
 
 
 def rep_cohort_retention(
@@ -141,12 +141,12 @@ def rep_cohort_ltv_user(
 
 def rep_cohort_churned_users(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Report in which periods each cohort's users leave, beside how many were still active."""
-    return derive("rep_cohort_churned_users", Inputs(spark, data_dir), snapshot)
+    return _derive("rep_cohort_churned_users", spark, data_dir, snapshot)
 
 
 def rep_cohort_engagement(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     """Report how each cohort's training develops, per active user and per user it started with."""
-    return derive("rep_cohort_engagement", Inputs(spark, data_dir), snapshot)
+    return _derive("rep_cohort_engagement", spark, data_dir, snapshot)
 
 
 def _stage(table: staging.StagingTable, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
@@ -155,5 +155,9 @@ def _stage(table: staging.StagingTable, spark: SparkSession, data_dir: str, outp
     return staging.check_records(table, inputs.table(table.raw_name), users).load(TableStore(spark, output))
 
 
+def _derive(name: str, spark: SparkSession, data_dir: str, snapshot: date) -> DataFrame:
+    return derive([name], Inputs(spark, data_dir), snapshot)[0]
+
+
 def _store(name: str, spark: SparkSession, data_dir: str, output: str | None, snapshot: date) -> DataFrame:
-    return TableStore(spark, output).write(name, derive(name, Inputs(spark, data_dir), snapshot))
+    return TableStore(spark, output).write(name, _derive(name, spark, data_dir, snapshot))

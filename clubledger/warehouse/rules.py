@@ -40,10 +40,9 @@ class Field:
     def parse(self, text: Column) -> Column:
         return self.parser(text) if self.parser else text
 
-    def breach(self, text: Column | None = None) -> Column:
-        """The rule that the typed column breaks. Pass ``text`` if the value was parsed from it."""
-        value = F.col(self.name)
-        broken = {}
+    def conditions(self, text: Column | None = None) -> dict[str, Column]:
+        """For each rule of this field, when the typed column breaks it. Pass ``text`` if it was parsed from that."""
+        value, broken = F.col(self.name), {}
         if self.parser and text is not None:
             broken["type"] = value.isNull() & ((text != "") if self.empty_is_null else text.isNotNull())
         if self.required:
@@ -52,7 +51,12 @@ class Field:
             broken["length"] = F.length(value) > self.max_length
         if self.allowed:
             broken["allowed_value"] = ~value.isin(*self.allowed)
-        return F.coalesce(*(F.when(holds, rule) for rule, holds in broken.items()), F.lit(None).cast("string"))
+        return broken
+
+    def breach(self, text: Column | None = None) -> Column:
+        """The first rule that the field breaks, or null."""
+        broken = (F.when(holds, rule) for rule, holds in self.conditions(text).items())
+        return F.coalesce(*broken, F.lit(None).cast("string"))
 
 
 # The columns of each staging table, with their required flags, length limits and allowed values.
@@ -87,7 +91,9 @@ def is_clean(fields: Sequence[Field]) -> Column:
 
 def breaches(fields: Sequence[Field]) -> Column:
     """The findings as an array of ``(column_name, rule)``, in column order and without the clean fields."""
-    found = (F.struct(F.lit(field.name).alias("column_name"), F.col(field.breach_column).alias("rule")) for field in fields)
+    found = (
+        F.struct(F.lit(field.name).alias("column_name"), F.col(field.breach_column).alias("rule")) for field in fields
+    )
     return F.filter(F.array(*found), lambda breach: breach["rule"].isNotNull())
 
 

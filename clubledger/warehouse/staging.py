@@ -81,8 +81,10 @@ class CheckedExport:
 
     @cached_property
     def _sorted_out(self) -> DataFrame:
-        checked = self.rows.withColumn("accepted", rules.is_clean(self.table.fields))
-        return materialize(checked.withColumn("raw_values", F.when(~F.col("accepted"), F.col("raw_values"))), "accepted")
+        """The rows, stored with accepted and rejected ones in separate files. Only the latter keep their text."""
+        accepted = rules.is_clean(self.table.fields)
+        marked = self.rows.withColumns({"raw_values": F.when(~accepted, F.col("raw_values")), "accepted": accepted})
+        return materialize(marked, partition_by="accepted")
 
     def _describe(self, bad_rows: DataFrame) -> DataFrame:
         return bad_rows.select(

@@ -87,7 +87,9 @@ def data_files(folder: Path) -> set[Path]:
 
 
 @contextmanager
-def failing(owner: type, method: str, when: Callable[..., bool] = lambda *_: True, late: bool = False) -> Iterator[None]:
+def failing(
+    owner: type, method: str, when: Callable[..., bool] = lambda *_: True, late: bool = False
+) -> Iterator[None]:
     """Expect the block to stop at a made-up fault in a method: before it does its work, or ``late``, just after."""
     original = getattr(owner, method)
 

@@ -35,7 +35,10 @@ def test_rejected_changes_are_quarantined_once_with_their_faults(spark, tmp_path
     bad_bill = (1, "2025-03-01 10:00:00", "insert", 1, 99, "Gold", "2025-03-01", None, "5")
     bare_delete = (2, "2025-03-01 10:00:00", "delete", 1, None, None, None, None, None)
     data = write_tables(
-        tmp_path / "data", gym_users=[user(1)], user_changes=[bad_user] * 2, subscription_changes=[bad_bill, bare_delete]
+        tmp_path / "data",
+        gym_users=[user(1)],
+        user_changes=[bad_user] * 2,
+        subscription_changes=[bad_bill, bare_delete],
     )
     store = TableStore(spark, str(tmp_path / "stored"))
     for job in (jobs.upsert_users, jobs.upsert_users, jobs.merge_subscriptions):

@@ -49,8 +49,8 @@ def test_normalise_touches_only_ascii_letters_and_spaces(spark):
 
 
 def test_ratios_take_halves_away_from_zero_and_nothing_less(spark):
-    just_below_half = numbers.ratio("4999999999999", "1000000000000000")
-    ratios = evaluate(spark, numbers.ratio("1", "8"), numbers.ratio("-1", "8"), just_below_half, numbers.ratio("1", "0"))
+    fractions = [("1", "8"), ("-1", "8"), ("4999999999999", "1000000000000000"), ("1", "0")]
+    ratios = evaluate(spark, *(numbers.ratio(*fraction) for fraction in fractions))
     assert ratios == [Decimal("0.13"), Decimal("-0.13"), Decimal("0.00"), None]
 
 

@@ -51,6 +51,13 @@ def test_running_totals_spread_a_hot_key(skewed):
     assert totals.where(heavy & (F.col("earlier") * 3 != F.col("id"))).isEmpty()
 
 
+def test_the_plan_inspection_catches_what_it_should(spark, scalable_plans):
+    rows = spark.range(3)
+    for unscalable in (rows.join(rows.toDF("other")), rows.selectExpr("rank() OVER (ORDER BY id)")):
+        with pytest.raises(AssertionError):
+            unscalable.collect()
+
+
 def test_salted_join_refuses_keys_that_would_hash_differently(spark):
     with pytest.raises(TypeError):
         salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])

@@ -7,6 +7,8 @@ from clubledger.definitions import definition
 from clubledger.sketches import distinct_users, distributions, jobs
 from tests.support import duck
 
+pytestmark = pytest.mark.usefixtures("scalable_plans")
+
 
 def close(estimate: int, exact: int, scale: int) -> bool:
     return abs(estimate - exact) <= max(2, 0.05 * scale)
@@ -61,7 +63,8 @@ def test_lifetime_value_quantiles(spark, data_dir):
 
 def test_overlap_when_the_sketches_are_saturated(spark):
     workouts = spark.range(1_000_000).selectExpr(
-        "if(id < 500000, id, id - 200000) AS user_id", "if(id < 500000, DATE '2024-01-05', DATE '2024-03-05') AS workout_date"
+        "if(id < 500000, id, id - 200000) AS user_id",
+        "if(id < 500000, DATE '2024-01-05', DATE '2024-03-05') AS workout_date",
     )
     (row,) = distinct_users.month_overlap(workouts).collect()
     assert row.months_apart == 2
@@ -89,6 +92,7 @@ def test_heavy_users(spark, data_dir):
         FROM gym_workouts WHERE user_id IS NOT NULL GROUP BY year, user_id
     """)
     shares = {row[:2]: row[2] for row in rows.fetchall()}
-    found = {row[:2]: row.approx_workouts / row.year_workouts for row in jobs.approx_heavy_users(spark, data_dir).collect()}
+    estimates = jobs.approx_heavy_users(spark, data_dir).collect()
+    found = {row[:2]: row.approx_workouts / row.year_workouts for row in estimates}
     assert {key for key, share in shares.items() if share >= 0.002} <= found.keys()
     assert all(shares[key] >= 0.001 and abs(share - shares[key]) <= 0.001 for key, share in found.items())

@@ -19,15 +19,15 @@ PAIR = "a string, b string"
 
 def test_csv_keeps_every_value_through_a_write_and_a_read(spark, tmp_path):
     # Made-up values that CSV writers and readers tend to mangle. The pair ("a", "b") looks like the header.
-    values = [None, "", " ", "a", "b", "x,y", '"', '""', "x\\", '\\"', "x\ny", "x\r\ny", "\r", "#x", "\0", "﻿x"]
-    values += ["ヨガ😀", "\\N", "null", ' "x" ', "x" * 50_000]
+    values = [None, "", " ", "a", "b", "x,y", '"', '""', "x\\", '\\"', "x\ny", "x\r\ny", "\r", "#x", "\0"]
+    values += ["\N{ZERO WIDTH NO-BREAK SPACE}x", "ヨガ😀", "\\N", "null", ' "x" ', "x" * 50_000]
     rows = [(left, right) for left in values for right in values]
     write_csv(spark.createDataFrame(rows, PAIR), str(tmp_path / "export"))
     assert_same_rows(read_csv(spark, str(tmp_path / "export"), PAIR).collect(), rows)
 
 
 def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
-    (tmp_path / "export.csv").write_bytes('﻿a,b\r\n1,"x\r\ny"\r\n2,\r\n3,""\r\n'.encode())
+    (tmp_path / "export.csv").write_bytes('a,b\r\n1,"x\r\ny"\r\n2,\r\n3,""\r\n'.encode("utf-8-sig"))
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR).collect(), [("1", "x\r\ny"), ("2", None), ("3", "")])
 
 

@@ -35,7 +35,8 @@ def message(message_id, time, kind="Yoga"):
 def test_unordered_batches_a_restart_and_a_replay(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
     job, tables, output = getattr(jobs, name), awkward_tables(seed=3), str(tmp_path / "stored")
-    data = write_tables(tmp_path / "data", **{**tables, **{table: tables[table][::3] for table in STREAMED_TABLES[name]}})
+    first_third = {table: tables[table][::3] for table in STREAMED_TABLES[name]}
+    data = write_tables(tmp_path / "data", **(tables | first_third))
     assert_matches_sql(job(spark, data, output), definition(name), data)
 
     for part in (1, 2):

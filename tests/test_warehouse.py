@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from clubledger.audits.jobs import audit_loaded_constraints
 from clubledger.definitions import definition
 from clubledger.sources.inputs import Inputs
 from clubledger.sources.store import TableStore
@@ -108,7 +109,7 @@ def test_cohort_reports_are_sorted_with_nulls_last(spark, awkward_dir, job):
 @pytest.mark.parametrize(
     ("table", "accepted"), [(staging.SUBSCRIPTIONS, "accepted_subscriptions"), (staging.WORKOUTS, "accepted_workouts")]
 )
-def test_every_raw_row_is_staged_under_a_new_key_or_quarantined(spark, awkward_dir, tmp_path, as_if_large, table, accepted):
+def test_every_raw_row_gets_a_new_key_or_is_quarantined(spark, awkward_dir, tmp_path, as_if_large, table, accepted):
     staged = getattr(jobs, table.name)(spark, awkward_dir, str(tmp_path))
     assert_matches_sql(staged.drop(table.new_key), definition(accepted), awkward_dir)
     keys = sorted(row[0] for row in staged.collect())
@@ -142,3 +143,21 @@ def test_a_strict_load_publishes_whole_tables_or_leaves_them_alone(spark, tmp_pa
         "stg_workouts 0 0 blocked 0",
     ]
     assert stored_bills and data_files(output / "stg_subscriptions") == stored_bills
+
+
+def test_the_constraint_audit_counts_what_a_faulty_load_let_through(spark, tmp_path):
+    # Made-up faults: a repeated key with an over-long name, an unknown plan and user, and a workout without a key.
+    data = write_tables(
+        tmp_path,
+        gym_users=[user(1), user(1, name="x" * 101)],
+        gym_subscriptions=[(1, 2, "Gold", None, None, None), (2, None, None, "2024-01-01", None, None)],
+        gym_workouts=[(None, 1, "2024-01-01", "07:00:00", None)],
+    )
+    assert as_text(audit_loaded_constraints(spark, data).where("violations > 0")) == [
+        "gym_subscriptions plan allowed_value 1",
+        "gym_subscriptions start_date not_null 1",
+        "gym_subscriptions user_id reference 1",
+        "gym_users name length 1",
+        "gym_users user_id unique 1",
+        "gym_workouts workout_id not_null 1",
+    ]
