@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.feeds.changes import Quarantine
-from clubledger.functions.dates import month_start, time_of_day
+from clubledger.functions.dates import month_number, month_start, time_of_day
 from clubledger.operators.joins import null_safe_join
 from clubledger.operators.keys import with_dense_keys
 from clubledger.session import in_parallel
@@ -44,8 +44,8 @@ class StoredWorkouts:
         arrived, stored = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT), self.read()
 
         def find_missing() -> DataFrame:
-            months = [month for (month,) in arrived.select(month_start("workout_date")).distinct().collect()]
-            present = stored.where(F.col("month").isin(months)).select(*_CONTENT).distinct()
+            months = [month for (month,) in arrived.select(month_number("workout_date")).distinct().collect()]
+            present = stored.where(month_number("month").isin(months)).select(*_CONTENT).distinct()
             return materialize(null_safe_join(arrived.distinct(), present, _CONTENT, "left_anti"))
 
         missing, highest_id, _ = in_parallel(
@@ -86,15 +86,15 @@ class StoredActivity:
         """
         workouts = self.workouts.read()
         uncounted = workouts.where(F.col("workout_id") > self._progress.read_json()["counted_through"])
-        highest_by_month = dict(uncounted.groupBy("month").agg(F.max("workout_id")).collect())
+        highest_by_month = dict(uncounted.groupBy(month_number("month")).agg(F.max("workout_id")).collect())
         months = list(highest_by_month)
 
-        before = materialize(self.read().where(F.col("activity_month").isin(months)))
+        before = materialize(self.read().where(month_number("activity_month").isin(months)))
         if months:
-            recounted = activity_by_month(workouts.where(F.col("month").isin(months)))
+            recounted = activity_by_month(workouts.where(month_number("month").isin(months)))
             self.store.replace_partitions(self.name, recounted, "activity_month")
             self._progress.write_json({"counted_through": max(highest_by_month.values())})
-        after = self.read().where(F.col("activity_month").isin(months))
+        after = self.read().where(month_number("activity_month").isin(months))
 
         keys = ["user_id", "activity_month"]
         return (

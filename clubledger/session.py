@@ -35,8 +35,6 @@ def local_session(cores: int, settings: Mapping[str, str] | None = None) -> Spar
         # Short tasks spend much of their time claiming fresh memory, so a small area is reused instead.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
         "spark.buffer.pageSize": "2m",
-        # Local disks need no checksum file beside every data file.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     }
     return get_session({**local, **(settings or {})})
 

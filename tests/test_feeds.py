@@ -58,6 +58,11 @@ def test_checkins_are_appended_once_under_higher_ids(spark, awkward_dir, tmp_pat
     assert len(set(all_ids)) == len(all_ids) == len(awkward_tables(seed=1)["gym_workouts"]) + len(new_ids)
 
 
+def test_checkins_from_a_reset_clock_land_in_their_own_month(spark, tmp_path):
+    data = write_tables(tmp_path, checkin_feed=[(1, None, "0001-01-01 00:00:07", "2025-03-01 07:00:00", None)])
+    assert as_text(jobs.refresh_activity_by_month(spark, data)) == ["- 0001-01-01 0 1"]
+
+
 def test_an_interrupted_refresh_counts_nothing_twice_and_spares_other_months(spark, tmp_path):
     data = write_tables(
         tmp_path / "data",
