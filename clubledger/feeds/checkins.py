@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from clubledger.feeds.changes import Quarantine
 from clubledger.functions.dates import month_number, month_start, time_of_day
+from clubledger.operators.frames import distinct_months
 from clubledger.operators.joins import null_safe_join
 from clubledger.operators.keys import with_dense_keys
 from clubledger.session import in_parallel
@@ -44,7 +45,7 @@ class StoredWorkouts:
         arrived, stored = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT), self.read()
 
         def find_missing() -> DataFrame:
-            months = [month for (month,) in arrived.select(month_number("workout_date")).distinct().collect()]
+            months = distinct_months(arrived, "workout_date")
             present = stored.where(month_number("month").isin(months)).select(*_CONTENT).distinct()
             return materialize(null_safe_join(arrived.distinct(), present, _CONTENT, "left_anti"))
 

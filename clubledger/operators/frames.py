@@ -6,12 +6,19 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.functions.dates import month_number
+
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def distinct_months(rows: DataFrame, day: str) -> list[int]:
+    """The numbers of the months that occur in a date column, for pruning a larger table. The calendar bounds them."""
+    return [month for (month,) in rows.select(month_number(day)).distinct().collect()]
+
+
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """The last row of each key by ``order``. Unlike a ranking window, this reduces a hot key before the shuffle."""
     others = [column for column in rows.columns if column not in keys]

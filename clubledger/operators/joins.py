@@ -49,9 +49,10 @@ def salted_join(
 ) -> DataFrame:
     """A :func:`null_safe_join` of skewed ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
-    Rows of a heavy key are salted by the partition they come from. That spreads even exact copies, and unlike a
-    random salt it sends each row to the same place when a lost task runs again. Only the lookup rows of heavy keys
-    are repeated, with about one salt per shuffle partition among them all. Neither side has to fit in memory.
+    Rows of a heavy key are salted by their content and the partition they come from. That spreads even exact
+    copies, and unlike a random salt it sends each row to the same place when a lost task runs again. Only the lookup
+    rows of heavy keys are repeated, with about one salt per shuffle partition among them all. Neither side has to
+    fit in memory.
 
     Pass the keys' :func:`heavy_share` if it is already known, to save probing ``rows``.
     """
@@ -60,6 +61,7 @@ def salted_join(
     if share is None:
         share = heavy_share(rows, *keys)
     last_salt = F.floor(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).cast("int")
-    salted = rows.withColumn("_salt", F.when(last_salt > 0, F.spark_partition_id() % (last_salt + 1)).otherwise(0))
+    spread = F.hash(F.spark_partition_id(), *rows.columns)
+    salted = rows.withColumn("_salt", F.when(last_salt > 0, F.pmod(spread, last_salt + 1)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")

@@ -18,7 +18,8 @@ def with_dense_keys(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     same keys again. Rows that were sorted when they were stored are numbered in that order.
     """
     placed = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
-    files = sorted(placed.groupBy("_file").agg(F.count("*").alias("size"), F.max("_row").alias("last")).collect())
+    files = placed.groupBy("_file").agg(F.count("*").alias("size"), F.max("_row").alias("last")).collect()
+    files.sort(key=lambda file: (len(file["_file"]), file["_file"]))
     if any(file.size != file.last + 1 for file in files):
         raise ValueError("Dense keys need whole files: materialize the rows after filtering them")
 

@@ -38,7 +38,7 @@ def rebuild_warehouse(
     tables = {name: warehouse.read(name) for name in STORED_TABLES if name not in published}
     tables |= {name: spark.table(view) for name, view in published.items()}
     manifest = stack(summarise(name, table, layer=layer_of(name)) for name, table in tables.items())
-    return warehouse.store.write("manifests/warehouse", manifest.hint("rebalance"))
+    return warehouse.store.write("manifests/warehouse", manifest.orderBy("table_name"))
 
 
 def build_core_layer(
@@ -48,7 +48,7 @@ def build_core_layer(
     warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
     warehouse.build([table.name for table in CORE], resume)
     manifest = stack(summarise(table.name, warehouse.read(table.name)) for table in CORE)
-    return warehouse.store.write("manifests/core", manifest.hint("rebalance"))
+    return warehouse.store.write("manifests/core", manifest.orderBy("table_name"))
 
 
 def publish_reports(spark: SparkSession, data_dir: str, output: str, database: str | None = None) -> DataFrame:
@@ -61,7 +61,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str, database: s
         summarise(report.name, spark.table(published[report.name]), kind="view" if report.is_view else "table")
         for report in REPORTS
     )
-    return warehouse.store.write("manifests/reporting", manifest.hint("rebalance"))
+    return warehouse.store.write("manifests/reporting", manifest.orderBy("table_name"))
 
 
 def build_reporting_layer(

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 class TableStream(ABC):
@@ -53,7 +55,7 @@ class TableStream(ABC):
             .option("checkpointLocation", (self.store.root / "_checkpoints" / self.name).uri)
             .foreachBatch(self._run_batch)
         )
-        with _state_settings(self.store.spark):
+        with _starting, _state_settings(self.store.spark):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *sources: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.config import LATE_AFTER
-from clubledger.functions.dates import hour_start, month_start
+from clubledger.functions.dates import hour_start, month_number, month_start
 from clubledger.functions.numbers import ratio
-from clubledger.operators.frames import stack
+from clubledger.operators.frames import distinct_months, stack
 from clubledger.operators.joins import null_safe_join
 from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
@@ -106,8 +106,8 @@ class MonthlyActiveUsers(TableStream):
         return workouts.select("user_id", "workout_date")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        since = batch.select(month_start(F.min("workout_date"))).scalar()
-        counted = self.counted.read(before=version).where(F.col("month") >= since).withColumn("seen", F.lit(True))
+        in_batch = month_number("month").isin(distinct_months(batch, "workout_date"))
+        counted = self.counted.read(before=version).where(in_batch).withColumn("seen", F.lit(True))
         trained = materialize(null_safe_join(member_workouts(batch, self.spans), counted, self.counted.columns, "left"))
         is_new = F.col("seen").isNull()
         increments = trained.withColumns({"active_users": is_new.cast("bigint"), "total_workouts": F.col("workouts")})

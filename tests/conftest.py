@@ -1,19 +1,15 @@
 """The shared session and data folders."""
 
 import os
-import re
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
-from clubledger.operators import joins
 from clubledger.session import local_session
 from tests.awkward import awkward_tables
+from tests.scale import inspecting_plans, large_data_paths
 from tests.support import write_tables
 
-_UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -51,27 +47,12 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def scalable_plans(spark, monkeypatch):
-    """Fail any write or collect whose plan pairs all rows, windows without a key or calls Python row by row."""
-
-    def inspected(action, rows_of):
-        def run(target, *arguments, **options):
-            plan = rows_of(target)._jdf.queryExecution().executedPlan().toString()
-            assert not _UNSCALABLE.search(plan), plan
-            return action(target, *arguments, **options)
-
-        return run
-
-    frame_type = type(spark.range(0))
-    monkeypatch.setattr(frame_type, "collect", inspected(frame_type.collect, lambda rows: rows))
-    monkeypatch.setattr(DataFrameWriter, "parquet", inspected(DataFrameWriter.parquet, lambda writer: writer._df))
+def scalable_plans(spark):
+    with inspecting_plans(spark):
+        yield
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch, scalable_plans):
-    """Make small data take the paths of large data: nothing is broadcast, and a key with 20 rows is heavy."""
-    monkeypatch.setattr(joins, "HEAVY_ROWS", 20)
-    monkeypatch.setattr(joins, "PROBE_FRACTION", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark):
+    with large_data_paths(spark):
+        yield

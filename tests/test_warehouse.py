@@ -1,6 +1,7 @@
 """The business rules of staging, core and reporting, on cases worked out by hand."""
 
-from datetime import date
+from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
@@ -161,3 +162,16 @@ def test_the_constraint_audit_counts_what_a_faulty_load_let_through(spark, tmp_p
         "gym_users user_id unique 1",
         "gym_workouts workout_id not_null 1",
     ]
+
+
+def test_the_monthly_counts_agree_with_each_other(spark, small_dir):
+    def counts(job):
+        return Counter({row[:3]: row[3] for row in job(spark, small_dir).collect()})
+
+    opening, lost = counts(jobs.core_active_memberships_monthly), counts(jobs.core_lost_memberships_monthly)
+    during, trained = counts(jobs.core_active_memberships_during_month), counts(jobs.core_mau_monthly)
+    assert trained <= during and opening <= during
+    for (month, *group), carried_in in opening.items():
+        month_before = ((month - timedelta(days=1)).replace(day=1), *group)
+        # A membership that ends before it starts is lost without ever having run.
+        assert during[month_before] - lost[month_before] <= carried_in <= during[month_before]
