@@ -1,8 +1,11 @@
-WITH spans AS (
-    SELECT last_day(first_day) AS snapshot_date, user_id, plan, min(start_date) AS began,
+WITH snapshots AS (
+    SELECT least(last_day(DATE '2025-02-28' - to_months(back::INT)), DATE '2025-02-28') AS snapshot_date
+    FROM range(12) AS months(back)
+),
+spans AS (
+    SELECT snapshot_date, user_id, plan, min(start_date) AS began,
            if(max(end_date) <= snapshot_date, max(end_date), NULL) AS ended
-    FROM generate_series(DATE '2024-03-01', DATE '2025-02-01', INTERVAL 1 MONTH) AS months(first_day)
-    JOIN gym_subscriptions ON start_date <= last_day(first_day) AND user_id IS NOT NULL
+    FROM snapshots JOIN gym_subscriptions ON start_date <= snapshot_date AND user_id IS NOT NULL
     GROUP BY snapshot_date, user_id, plan
 )
 SELECT snapshot_date, month, plan,

@@ -4,7 +4,7 @@ WITH weeks AS (
     WHERE user_id IS NOT NULL AND workout_date <= DATE '2025-02-28'
 ),
 runs AS (
-    SELECT user_id, count(*)::INT AS size, min(monday) AS began, bool_or(monday = DATE '2025-02-24') AS is_current
+    SELECT user_id, count(*)::INT AS size, min(monday) AS began, bool_or(monday + 7 > DATE '2025-02-28') AS is_current
     FROM (SELECT *, monday - 7 * (row_number() OVER (PARTITION BY user_id ORDER BY monday))::INT AS anchor FROM weeks)
     GROUP BY user_id, anchor
 )

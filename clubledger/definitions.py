@@ -9,8 +9,6 @@ from datetime import date
 from functools import cache
 from pathlib import Path
 
-from clubledger.config import SNAPSHOT
-
 # Stand-ins that run a statement on what staging accepts, or on the bills after the billing feed.
 STAGED_ROWS = {
     "gym_users": "stg_users",
@@ -20,6 +18,7 @@ STAGED_ROWS = {
 MERGED_BILLS = {"gym_subscriptions": "merge_subscriptions"}
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_DATE = re.compile(r"DATE '[0-9-]+'")
 
 
 @cache
@@ -32,15 +31,17 @@ def defined_names() -> list[str]:
     return list(_statements())
 
 
-def definition(name: str, snapshot: date = SNAPSHOT, **stand_ins: str) -> str:
+def definition(name: str, snapshot: date | None = None, **stand_ins: str) -> str:
     """A self-contained DuckDB query over the input tables, registered under their names.
 
-    Each of ``stand_ins`` names an input table and the statement whose result is to be read in its place.
+    The only date that a statement spells out is its job's default snapshot, which ``snapshot`` replaces. Each of
+    ``stand_ins`` names an input table and the statement whose result is to be read in its place.
     """
     parts = [f"{table}_stand_in AS (\n{definition(source)})" for table, source in stand_ins.items()]
     parts += [f"{table} AS (SELECT * FROM {table}_stand_in)" for table in stand_ins]
     for part in dict.fromkeys(_with_dependencies(name)):
-        parts.append(f"{part} AS (\n{_statements()[part].replace(SNAPSHOT.isoformat(), snapshot.isoformat())})")
+        statement = _DATE.sub(f"DATE '{snapshot}'", _statements()[part]) if snapshot else _statements()[part]
+        parts.append(f"{part} AS (\n{statement})")
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"
 
 

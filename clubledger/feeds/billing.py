@@ -55,10 +55,10 @@ class StoredMemberships:
     They are stored with their last known end, however late. Moving the snapshot therefore rewrites nothing.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(self, store: TableStore, name: str = "memberships"):
         schema = "user_id bigint, plan string, start_date date, end_date date, ltv decimal(20,2), bills bigint"
-        self.table = VersionedTable(store, "memberships", schema, _MEMBERSHIP)
-        self.bills = StoredSubscriptions(store, "membership_bills")
+        self.table = VersionedTable(store, name, schema, _MEMBERSHIP)
+        self.bills = StoredSubscriptions(store, f"{name}_bills")
 
     def seed(self, subscriptions: DataFrame) -> None:
         """Store the initial bills and their memberships, unless they exist."""

@@ -2,7 +2,7 @@ WITH RECURSIVE states AS (
     SELECT user_id, branch_id, day,
            ifnull(arg_max(plan, (start_date, subscription_id)) FILTER (day <= ifnull(end_date, day)), 'none') AS state
     FROM (
-        SELECT *, unnest(generate_series(date_trunc('month', start_date), DATE '2025-02-01', INTERVAL 1 MONTH)) AS day
+        SELECT *, unnest(generate_series(date_trunc('month', start_date), DATE '2025-02-28', INTERVAL 1 MONTH)) AS day
         FROM gym_subscriptions JOIN gym_users USING (user_id)
         WHERE plan IN ('Basic', 'Standard', 'Pro')
     )
@@ -16,7 +16,10 @@ shares AS (
     GROUP BY branch_id, state, next_state
 ),
 mix (branch_id, months_ahead, state, expected_users) AS (
-    SELECT branch_id, 0, state, count(*)::DOUBLE FROM states WHERE day = DATE '2025-02-01' GROUP BY ALL
+    SELECT branch_id, 0, state, count(*)::DOUBLE
+    FROM states
+    WHERE day = date_trunc('month', DATE '2025-02-28')
+    GROUP BY ALL
     UNION ALL
     SELECT branch_id, months_ahead + 1, ifnull(next_state, state), sum(expected_users * ifnull(share, 1))
     FROM mix LEFT JOIN shares USING (branch_id, state)

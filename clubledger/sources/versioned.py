@@ -24,7 +24,7 @@ class VersionedTable:
     nothing of it. Writing the newest version again replaces it. Together with ``read(before=version)``, that lets
     a job that was cut short redo its last step on several tables with exactly the same outcome.
 
-    Folders older than the newest full copy are no longer read; expire them with the storage's retention rules.
+    Nothing is ever deleted, since a reader may still be at work on it. :meth:`superseded` says what can go.
     """
 
     def __init__(self, store: TableStore, name: str, schema: str, keys: Sequence[str] = ()):
@@ -70,6 +70,12 @@ class VersionedTable:
         else:
             self.store.write(f"{self.name}/{version:010d}-changes", changes)
 
+    def superseded(self) -> list[str]:
+        """The folders that neither the newest version nor a redo of the last two needs, for a clean-up job."""
+        needed = self._current_folders(before=self.next_version() - 2)
+        folder = self.store.root / self.name
+        return [(folder / name).uri for name in sorted(folder.children()) if needed and name < needed[0].string]
+
     def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
             table = null_safe_join(table, changes.select(*self.keys), self.keys, "left_anti")

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -71,9 +72,23 @@ class TableStream(ABC):
             self.apply(batch, batch_id + 1)
 
 
+def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """Each row of a stream the first time that its key arrives, where rows with one key are exact copies.
+
+    Streaming deduplication shuffles every copy to the task that owns the key. Dropping the copies within each
+    Arrow batch beforehand keeps a flood of one message from landing on one task.
+    """
+
+    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(keys)
+
+
 def distinct_checkins(feed: DataFrame) -> DataFrame:
-    """Each message of the door feed that has a check-in time, the first time it arrives."""
-    return feed.where(F.col("checked_in_at").isNotNull()).dropDuplicates(["message_id"])
+    """Each message of the door feed that has a check-in time, once."""
+    return first_arrivals(feed.where(F.col("checked_in_at").isNotNull()), ["message_id"])
 
 
 @contextmanager

@@ -14,7 +14,7 @@ from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.sources.versioned import VersionedTable
-from clubledger.streaming.base import TableStream, distinct_checkins
+from clubledger.streaming.base import TableStream, distinct_checkins, first_arrivals
 from clubledger.warehouse.core import MONTHLY
 from clubledger.warehouse.memberships import member_spans, member_workouts, with_branch
 
@@ -71,8 +71,8 @@ class HourlyCheckins(TableStream):
         checkins = distinct_checkins(feed.drop("workout_type")).select(
             hour, "user_id", F.when(is_late, "late").otherwise("on_time").alias("adds_to")
         )
-        arrivals = feed.where(~is_late & F.col("user_id").isNotNull()).select(hour, "user_id").distinct()
-        return checkins.unionByName(arrivals.withColumn("adds_to", F.lit("users")))
+        present = feed.where(~is_late & F.col("user_id").isNotNull()).select(hour, "user_id")
+        return checkins.unionByName(first_arrivals(present, present.columns).withColumn("adds_to", F.lit("users")))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         per_user = batch.groupBy("hour_start", "user_id").agg(

@@ -12,14 +12,14 @@ from clubledger.streaming.base import TableStream
 class MembershipUpdates(TableStream):
     """Merges each batch of billing changes. The stored stamps make redelivered and outdated changes harmless."""
 
-    name = "memberships"
+    name = "streamed_memberships"
     is_stateful = False
 
     def __init__(self, store: TableStore, subscriptions: DataFrame, users: DataFrame, snapshot: date):
         super().__init__(store)
         self.users = users
         self.snapshot = snapshot
-        self.memberships = StoredMemberships(store)
+        self.memberships = StoredMemberships(store, self.name)
         self.memberships.seed(subscriptions)
 
     def updates(self, changes: DataFrame) -> DataFrame:

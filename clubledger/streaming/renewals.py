@@ -12,7 +12,7 @@ from clubledger.operators.timelines import min_after, sum_before, with_running
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.sources.versioned import VersionedTable
-from clubledger.streaming.base import TableStream
+from clubledger.streaming.base import TableStream, first_arrivals
 
 FIRST_WEEK = timedelta(days=7)
 _BILL = ["change_id", "subscription_id", "user_id", "changed_at"]
@@ -39,7 +39,7 @@ class RenewalActivation(TableStream):
     def updates(self, changes: DataFrame, feed: DataFrame) -> DataFrame:
         bills = changes.where(F.col("op") == "insert").select(*_BILL)
         checkins = feed.select("message_id", "user_id", F.col("checked_in_at").alias("moment")).dropna()
-        return stack([bills, checkins]).where(F.col("user_id").isNotNull()).dropDuplicates(["change_id", "message_id"])
+        return first_arrivals(stack([bills, checkins]).where(F.col("user_id").isNotNull()), ["change_id", "message_id"])
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new_checkins = batch.where(F.col("message_id").isNotNull())

@@ -12,7 +12,7 @@ from clubledger.sources.csv_files import write_csv
 from clubledger.sources.inputs import Inputs
 from clubledger.sources.store import MissingTableError, TableStore
 from clubledger.warehouse.datasets import REPORTS
-from tests.support import assert_matches_sql, data_files
+from tests.support import assert_matches_sql, assert_same_rows, data_files
 
 FULL_MANIFEST = definition("warehouse_manifest", **STAGED_ROWS)
 
@@ -26,8 +26,16 @@ def export_csv(spark, data_dir, folder):
 @pytest.mark.parametrize("data", ["awkward_dir", "empty_dir"])
 def test_importing_csv_changes_no_value(spark, tmp_path, request, data):
     data_dir = request.getfixturevalue(data)
-    exports = export_csv(spark, data_dir, tmp_path)
-    assert_matches_sql(jobs.load_raw_csv(spark, exports), definition("raw_profile"), data_dir)
+    exports, output = export_csv(spark, data_dir, tmp_path / "csv"), str(tmp_path / "raw")
+    profile = {row[:2]: row[2:] for row in jobs.load_raw_csv(spark, exports, output).collect()}
+    assert len(profile) == 18
+    for name, table in Inputs(spark, data_dir).raw.items():
+        rows = table.collect()
+        assert_same_rows(TableStore(spark, output).read(name).collect(), rows)
+        for column in table.columns:
+            texts = [row[column] for row in rows if row[column] is not None]
+            figures = len(rows), len(rows) - len(texts), texts.count(""), len(set(texts)), sum(map(len, texts))
+            assert profile[name, column] == figures
     with pytest.raises(ValueError, match="overwrite its own export"):
         jobs.load_raw_csv(spark, exports, exports)
 

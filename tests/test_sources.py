@@ -1,5 +1,6 @@
 """CSV fidelity, stored tables and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -12,7 +13,7 @@ from clubledger.sources.paths import SharedPath
 from clubledger.sources.scratch import scratch_folder, scratch_scope
 from clubledger.sources.store import MissingTableError, TableStore
 from clubledger.sources.versioned import VersionedTable
-from tests.support import as_text, assert_same_rows
+from tests.support import as_text, assert_same_rows, data_files
 
 PAIR = "a string, b string"
 
@@ -43,6 +44,17 @@ def test_a_missing_input_is_named(spark, tmp_path):
         Inputs(spark, str(tmp_path)).table("gym_users")
 
 
+def test_a_large_partition_is_written_by_several_tasks_and_a_small_one_by_one(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    session.conf.set("spark.sql.shuffle.partitions", "16")
+    # The two values hash to different shuffle partitions; values that share one are split together.
+    rows = session.range(200_000, numPartitions=8).selectExpr("id", "if(id % 1000 = 0, 'rare', 'common') AS part")
+    TableStore(session, str(tmp_path)).write("table", rows, partition_by="part")
+    files = Counter(file.parent.name for file in data_files(tmp_path))
+    assert files["part=rare"] == 1 and files["part=common"] > 4
+
+
 def test_a_scope_removes_only_the_scratch_folders_made_in_it(spark):
     outside = scratch_folder(spark)
     with scratch_scope():
@@ -92,3 +104,9 @@ class TestVersionedTable:
             table.upsert(rows(f"('x', {value})"), removed=rows("('y', 0)"))
         assert as_text(table.read()) == ["- 4", "x 2"]
         assert all("3-full" in file for file in table.read().inputFiles())
+
+    def test_versions_are_superseded_once_no_redo_can_need_them(self, table, rows):
+        for _ in range(3):
+            assert table.superseded() == []
+            table.replace(rows("('z', 5)"))
+        assert [Path(folder).name for folder in table.superseded()] == ["0000000000-full"]
