@@ -13,7 +13,9 @@ from clubledger.session import in_parallel
 from clubledger.sources.paths import SharedPath
 from clubledger.sources.schemas import RAW_TABLES
 from clubledger.sources.store import TableStore
-from clubledger.warehouse.datasets import CORE, REPORTS
+from clubledger.warehouse.datasets import CORE, REPORTS, TRAINING
+
+_CORE_BUILD = [table.name for table in (TRAINING, *CORE)]
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -35,7 +37,7 @@ def rebuild_warehouse(
     warehouse = Warehouse.from_exports(spark, data_dir, output, snapshot)
     warehouse.build(resume=resume)
     published = warehouse.publish(database)
-    tables = {name: warehouse.read(name) for name in STORED_TABLES if name not in published}
+    tables = {name: warehouse.read(name) for name in STORED_TABLES if name not in (TRAINING.name, *published)}
     tables |= {name: spark.table(view) for name, view in published.items()}
     manifest = stack(summarise(name, table, layer=layer_of(name)) for name, table in tables.items())
     return warehouse.store.write("manifests/warehouse", manifest.orderBy("table_name"))
@@ -46,7 +48,7 @@ def build_core_layer(
 ) -> DataFrame:
     """Store the calendar and the nine core tables from typed users, subscriptions and workouts."""
     warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
-    warehouse.build([table.name for table in CORE], resume)
+    warehouse.build(_CORE_BUILD, resume)
     manifest = stack(summarise(table.name, warehouse.read(table.name)) for table in CORE)
     return warehouse.store.write("manifests/core", manifest.orderBy("table_name"))
 
@@ -73,5 +75,5 @@ def build_reporting_layer(
 ) -> DataFrame:
     """Store the core layer and then publish the six reports on it."""
     warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
-    warehouse.build([table.name for table in CORE])
+    warehouse.build(_CORE_BUILD)
     return publish_reports(spark, data_dir, warehouse.store.root.uri, database)

@@ -55,12 +55,14 @@ def lost_memberships(memberships: DataFrame, users: DataFrame, calendar: DataFra
 
 
 def monthly_active_users(
-    workouts: DataFrame, memberships: DataFrame, users: DataFrame, calendar: DataFrame, during_month: DataFrame
+    training: DataFrame, memberships: DataFrame, users: DataFrame, calendar: DataFrame, during_month: DataFrame
 ) -> DataFrame:
-    """Users who trained under a running membership, per month, branch and plan, beside the memberships held."""
+    """Users who trained under a running membership, per month, branch and plan, beside the memberships held.
+
+    ``training`` is the result of ``training_months``.
+    """
     trained = (
-        training_months(workouts)
-        .join(with_branch(memberships, users, "left"), "user_id")
+        training.join(with_branch(memberships, users, "left"), "user_id")
         .where(trained_between("start_date", "end_date"))
         .groupBy(*MONTHLY)
         .agg(F.count("*").alias("active_users"))
@@ -77,9 +79,12 @@ def cohorts(memberships: DataFrame, users: DataFrame) -> DataFrame:
 
 def activity_by_month(workouts: DataFrame) -> DataFrame:
     """Workouts per user and month. Those without a user count as one user."""
-    return workouts.groupBy("user_id", month_start("workout_date").alias("activity_month")).agg(
-        F.count("*").alias("workouts_done")
-    )
+    return as_activity(training_months(workouts))
+
+
+def as_activity(training: DataFrame) -> DataFrame:
+    """:func:`activity_by_month` from a result of ``training_months`` that is already at hand."""
+    return training.select("user_id", F.col("month").alias("activity_month"), F.col("workouts").alias("workouts_done"))
 
 
 def cohort_activity(activity: DataFrame, cohorts: DataFrame) -> DataFrame:

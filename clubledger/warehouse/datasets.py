@@ -35,10 +35,13 @@ class Dataset:
 
 _MEMBERSHIP_INPUTS = ("core_memberships", "stg_users", "calendar_months")
 
+# A working table, not published, that lets the whole core layer read and shuffle the workouts only once.
+TRAINING = Dataset("work/training_months", memberships.training_months, ("stg_workouts",), "workouts")
+
 CORE = (
     Dataset("calendar_months", core.calendar_months, ("stg_subscriptions",), "year", takes_snapshot=True),
     Dataset("core_memberships", memberships.memberships, ("stg_subscriptions",), "ltv", takes_snapshot=True),
-    Dataset("core_activity_by_month", core.activity_by_month, ("stg_workouts",), "workouts_done"),
+    Dataset("core_activity_by_month", core.as_activity, (TRAINING.name,), "workouts_done"),
     Dataset("core_active_memberships_monthly", core.opening_memberships, _MEMBERSHIP_INPUTS, "active_memberships"),
     Dataset("core_lost_memberships_monthly", core.lost_memberships, _MEMBERSHIP_INPUTS, "lost_memberships"),
     Dataset(
@@ -48,7 +51,7 @@ CORE = (
     Dataset(
         "core_mau_monthly",
         core.monthly_active_users,
-        ("stg_workouts", *_MEMBERSHIP_INPUTS, "core_active_memberships_during_month"),
+        (TRAINING.name, *_MEMBERSHIP_INPUTS, "core_active_memberships_during_month"),
         "active_users",
     ),
     Dataset(
@@ -98,7 +101,7 @@ REPORTS = (
     ),
 )
 
-DATASETS = {dataset.name: dataset for dataset in (*CORE, *REPORTS)}
+DATASETS = {dataset.name: dataset for dataset in (TRAINING, *CORE, *REPORTS)}
 
 # The input table that stands for each staging table.
 LOADED_AS = {staged: loaded for loaded, staged in STAGED_AS.items()}

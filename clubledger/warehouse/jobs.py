@@ -89,23 +89,19 @@ def core_mau_monthly(
     return _store("core_mau_monthly", spark, data_dir, output, snapshot)
 
 
-def core_cohorts(spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT) -> DataFrame:
+def core_cohorts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the month in which each user first held each plan, which the cohort reports group by."""
-    return _store("core_cohorts", spark, data_dir, output, snapshot)
+    return _store("core_cohorts", spark, data_dir, output)
 
 
-def core_activity_by_month(
-    spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT
-) -> DataFrame:
+def core_activity_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store workouts per user and month, so that cohort reports needn't read every check-in."""
-    return _store("core_activity_by_month", spark, data_dir, output, snapshot)
+    return _store("core_activity_by_month", spark, data_dir, output)
 
 
-def core_cohort_workouts_users(
-    spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT
-) -> DataFrame:
+def core_cohort_workouts_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each cohort's workouts and training users by months since it began."""
-    return _store("core_cohort_workouts_users", spark, data_dir, output, snapshot)
+    return _store("core_cohort_workouts_users", spark, data_dir, output)
 
 
 def core_active_cohorts_monthly(
@@ -125,18 +121,14 @@ def rep_average_workouts_active_user(spark: SparkSession, data_dir: str, snapsho
     return _derive("rep_average_workouts_active_user", spark, data_dir, snapshot)
 
 
-def rep_cohort_retention(
-    spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT
-) -> DataFrame:
+def rep_cohort_retention(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store each user's active months against their cohorts, for retention charts to slice freely."""
-    return _store("rep_cohort_retention", spark, data_dir, output, snapshot)
+    return _store("rep_cohort_retention", spark, data_dir, output)
 
 
-def rep_cohort_ltv_user(
-    spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT
-) -> DataFrame:
+def rep_cohort_ltv_user(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store what each cohort pays per period, in total so far, and per paying user."""
-    return in_cohort_order(_store("rep_cohort_ltv_user", spark, data_dir, output, snapshot))
+    return in_cohort_order(_store("rep_cohort_ltv_user", spark, data_dir, output))
 
 
 def rep_cohort_churned_users(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
@@ -144,9 +136,9 @@ def rep_cohort_churned_users(spark: SparkSession, data_dir: str, snapshot: date
     return _derive("rep_cohort_churned_users", spark, data_dir, snapshot)
 
 
-def rep_cohort_engagement(spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
+def rep_cohort_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report how each cohort's training develops, per active user and per user it started with."""
-    return _derive("rep_cohort_engagement", spark, data_dir, snapshot)
+    return _derive("rep_cohort_engagement", spark, data_dir)
 
 
 def _stage(table: staging.StagingTable, spark: SparkSession, data_dir: str, output: str | None) -> DataFrame:
@@ -155,9 +147,9 @@ def _stage(table: staging.StagingTable, spark: SparkSession, data_dir: str, outp
     return staging.check_records(table, inputs.table(table.raw_name), users).load(TableStore(spark, output))
 
 
-def _derive(name: str, spark: SparkSession, data_dir: str, snapshot: date) -> DataFrame:
+def _derive(name: str, spark: SparkSession, data_dir: str, snapshot: date = SNAPSHOT) -> DataFrame:
     return derive([name], Inputs(spark, data_dir), snapshot)[0]
 
 
-def _store(name: str, spark: SparkSession, data_dir: str, output: str | None, snapshot: date) -> DataFrame:
+def _store(name: str, spark: SparkSession, data_dir: str, output: str | None, snapshot: date = SNAPSHOT) -> DataFrame:
     return TableStore(spark, output).write(name, _derive(name, spark, data_dir, snapshot))

@@ -44,6 +44,17 @@ def test_salted_join_spreads_copies_of_a_hot_key_and_keeps_every_row(spark, skew
     assert max(sizes) < ROWS / 10
 
 
+def test_salted_join_loses_no_row_when_shuffle_output_is_lost_midway(spark, skewed):
+    joined = salted_join(skewed, spark.range(ROWS).toDF("key"), ["key"]).select("id").rdd
+    context, found = spark.sparkContext, []
+    for tasks in (range(16), range(16, 32)):
+        found += context.runJob(joined, lambda rows: [row.id for row in rows], list(tasks))
+        # Spark forgets shuffle output like this when a machine dies, so the other tasks read a fresh run of it.
+        environment = context._jsc.sc().env()
+        environment.mapOutputTracker().removeOutputsOnHost(environment.blockManager().blockManagerId().host())
+    assert sorted(found) == list(range(ROWS))
+
+
 def test_running_totals_spread_a_hot_key(skewed):
     block, heavy = F.floor(F.col("id") / 1000), F.col("key") == 0
     totals = with_running(skewed, "key", ["id"], block, heavy, earlier=sum_before(F.lit(1)))
