@@ -73,7 +73,8 @@ def months_at_risk(spans: DataFrame, workouts: DataFrame, snapshot: date) -> Dat
     It holds the ``tenure`` in months, the user's ``recent_workouts`` in the month before, and whether the
     membership ``ends`` in this month.
     """
-    first, last = month_number("start_date"), month_number(F.coalesce("end_date", F.lit(snapshot)))
+    first = month_number("start_date")
+    last = month_number(F.coalesce("end_date", F.lit(snapshot)))
     exposed = spans.withColumn("number", each_step(first + 1, last)).select(
         "user_id",
         "plan",
@@ -126,7 +127,8 @@ def churn_as_of(subscriptions: DataFrame, snapshots: Sequence[date]) -> DataFram
 
 def backfill_churn_snapshots(subscriptions: DataFrame, snapshots: Sequence[date], store: TableStore) -> DataFrame:
     """Store :func:`churn_as_of` with a partition per snapshot, and return those. Other snapshots stay as they are."""
-    table, history = "churn_snapshots", materialize(churn_as_of(subscriptions, snapshots))
+    table = "churn_snapshots"
+    history = materialize(churn_as_of(subscriptions, snapshots))
     store.replace_partitions(table, history, "snapshot_date")
     written = {row.snapshot_date for row in history.select("snapshot_date").distinct().collect()}
     for snapshot in set(snapshots) - written:

@@ -63,7 +63,8 @@ def churn_rate(subscriptions: DataFrame, users: DataFrame, snapshot: date) -> Da
 
 def _triangle(cells: DataFrame, measure: str, snapshot: date) -> DataFrame:
     """Give each cohort its size and every period from 0 to the snapshot's, with 0 where ``cells`` has no row."""
-    period, last_period = F.col("cohort_period"), months_apart("cohort", snapshot)
+    period = F.col("cohort_period")
+    last_period = months_apart("cohort", snapshot)
     in_order = Window.partitionBy("cohort", "branch_id").orderBy(period)
     sized = cells.where(period.between(0, last_period)).withColumns(
         {

@@ -42,7 +42,8 @@ def active_users_rollup(workouts: DataFrame, subscriptions: DataFrame, users: Da
             F.sum(F.when(~F.col("day_before").eqNullSafe(F.col("workout_date")), F.col("workouts"))).alias("once"),
         )
     )
-    by_branch, by_plan = F.grouping("branch_id") == 0, F.grouping("plan") == 0
+    by_branch = F.grouping("branch_id") == 0
+    by_plan = F.grouping("plan") == 0
     level = F.when(by_branch & by_plan, "branch_plan").when(by_branch, "branch").when(by_plan, "plan")
     groups = [["month", "branch_id", "plan"], ["month", "branch_id"], ["month", "plan"], ["month"]]
     totals = per_user.groupingSets(groups, *groups[0]).agg(
@@ -82,7 +83,9 @@ def rolling_active_users(workouts: DataFrame, users: DataFrame) -> DataFrame:
 def growth_accounting(workouts: DataFrame, users: DataFrame, snapshot: date) -> DataFrame:
     """Each branch's training users per month as new, retained or resurrected, and those who stopped."""
     monthly = with_branch(activity_by_month(workouts), users).withColumnRenamed("activity_month", "month")
-    active, was_active, is_first = F.col("workouts_done") > 0, F.col("previous") > 0, F.col("is_first")
+    active = F.col("workouts_done") > 0
+    was_active = F.col("previous") > 0
+    is_first = F.col("is_first")
     kinds = {
         "active_users": active,
         "new_users": is_first,

@@ -40,7 +40,8 @@ def top_users_by_branch(workouts: DataFrame, users: DataFrame, places: int = 10)
     Spark keeps only the leaders of every task before it shuffles for the ranking, so a large branch costs no more.
     """
     trained = training_months(workouts).withColumn("training_days", F.bit_count("days")).drop("days")
-    monthly, group = materialize(with_branch(trained, users)), ["month", "branch_id"]
+    monthly = materialize(with_branch(trained, users))
+    group = ["month", "branch_id"]
     best_first = Window.partitionBy(*group).orderBy(F.desc("training_days"), F.desc("workouts"), "user_id")
     leaders = monthly.withColumn("position", F.row_number().over(best_first)).where(F.col("position") <= places)
     totals = monthly.groupBy(*group).agg(F.sum("workouts").alias("all_workouts"))

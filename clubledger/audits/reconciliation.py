@@ -33,7 +33,8 @@ def reconcile(
             value_report.select(period_month, F.col("total_revenue_period").alias("cohort_revenue")),
         ]
     )
-    counts, amounts = ("staged_workouts", "reported_workouts", "cohort_workouts"), ("staged_revenue", "cohort_revenue")
+    counts = ("staged_workouts", "reported_workouts", "cohort_workouts")
+    amounts = ("staged_revenue", "cohort_revenue")
     return (
         figures.groupBy("month")
         .agg(

@@ -15,7 +15,8 @@ def repeated_rows(name: str, table: DataFrame, key: str) -> DataFrame:
     Ordinary groups of copies need just one shuffle. A group too big for one task is aggregated and joined back.
     """
     content = [column for column in table.columns if column != key]
-    totals, share = (F.min(key).alias("kept_id"), F.count("*").alias("copies")), heavy_share(table, *content)
+    totals = (F.min(key).alias("kept_id"), F.count("*").alias("copies"))
+    share = heavy_share(table, *content)
     alike = Window.partitionBy(*content)
     ordinary = table.where(share == 0).withColumns(
         {"kept_id": F.min(key).over(alike), "copies": F.count("*").over(alike)}

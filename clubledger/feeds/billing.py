@@ -101,5 +101,6 @@ class PublishedChurn:
 def _check(changes: DataFrame, users: DataFrame) -> DataFrame:
     """A delete needs nothing but its id. Any other change must be a bill that staging would accept."""
     checked = rules.check_user_ids(rules.check_typed(changes, _CHANGE_FIELDS), users)
-    carries_bill, findings = ~F.col("op").eqNullSafe("delete"), [field.breach_column for field in _CHANGE_FIELDS]
+    carries_bill = ~F.col("op").eqNullSafe("delete")
+    findings = [field.breach_column for field in _CHANGE_FIELDS]
     return checked.withColumns({finding: F.when(carries_bill, F.col(finding)) for finding in findings})

@@ -42,7 +42,8 @@ class StoredWorkouts:
             {"workout_date": F.col("checked_in_at").cast("date"), "workout_time": time_of_day("checked_in_at")}
         )
         checked = materialize(rules.check_user_ids(rules.check_typed(typed, rules.WORKOUT_FIELDS), users))
-        arrived, stored = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT), self.read()
+        arrived = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT)
+        stored = self.read()
 
         def find_missing() -> DataFrame:
             months = distinct_months(arrived, "workout_date")

@@ -18,7 +18,8 @@ from clubledger.sources.store import TableStore
 
 def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge CRM changes into the stored users, and show how each now differs from the loaded record."""
-    data, users = Inputs(spark, data_dir), StoredUsers(TableStore(spark, output))
+    data = Inputs(spark, data_dir)
+    users = StoredUsers(TableStore(spark, output))
     users.seed(data.users)
     users.merge(data.table("user_changes"))
     return with_action(users.read(), data.users)
@@ -26,7 +27,8 @@ def upsert_users(spark: SparkSession, data_dir: str, output: str | None = None)
 
 def merge_subscriptions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge new, corrected and voided bills into the stored subscriptions; each bill's latest change wins."""
-    data, bills = Inputs(spark, data_dir), StoredSubscriptions(TableStore(spark, output))
+    data = Inputs(spark, data_dir)
+    bills = StoredSubscriptions(TableStore(spark, output))
     bills.seed(data.subscriptions)
     bills.merge(data.table("subscription_changes"), data.users)
     return bills.read()
@@ -34,14 +36,16 @@ def merge_subscriptions(spark: SparkSession, data_dir: str, output: str | None =
 
 def append_checkins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add door check-ins to the stored workouts, each workout once, and return those that were new."""
-    data, workouts = Inputs(spark, data_dir), StoredWorkouts(TableStore(spark, output))
+    data = Inputs(spark, data_dir)
+    workouts = StoredWorkouts(TableStore(spark, output))
     workouts.seed(data.workouts)
     return workouts.append(data.table("checkin_feed"), data.users)
 
 
 def refresh_activity_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Add door check-ins and recount only the months they fall in; return the counts that changed."""
-    data, workouts = Inputs(spark, data_dir), StoredWorkouts(TableStore(spark, output))
+    data = Inputs(spark, data_dir)
+    workouts = StoredWorkouts(TableStore(spark, output))
     activity = StoredActivity(workouts)
     workouts.seed(data.workouts)
     activity.seed()
@@ -57,8 +61,10 @@ def close_reporting_month(
     loaded_snapshot: date = SNAPSHOT,
 ) -> DataFrame:
     """Apply the billing feed to the stored memberships and republish churn as of a later snapshot."""
-    data, store = Inputs(spark, data_dir), TableStore(spark, output)
-    memberships, report = StoredMemberships(store), PublishedChurn(store)
+    data = Inputs(spark, data_dir)
+    store = TableStore(spark, output)
+    memberships = StoredMemberships(store)
+    report = PublishedChurn(store)
     memberships.seed(data.subscriptions)
     if report.table.next_version() == 0:
         report.publish(memberships, data.users, loaded_snapshot)

@@ -49,13 +49,17 @@ def fit_ridge_logistic(cells: DataFrame, terms: Sequence[str]) -> np.ndarray:
 
     Spark ML never penalises an intercept, so this is Newton's method with one Spark aggregation per step.
     """
-    best, step, lowest_loss = np.zeros(len(terms)), np.zeros(len(terms)), math.inf
+    best = np.zeros(len(terms))
+    step = np.zeros(len(terms))
+    lowest_loss = math.inf
     for _ in range(_MAX_PASSES):
         loss, gradient, hessian = _derivatives(cells, terms, best + step)
         if loss > lowest_loss * (1 + 1e-12):
             step /= 2
             continue
-        best, lowest_loss, step = best + step, loss, -np.linalg.solve(hessian, gradient)
+        best = best + step
+        lowest_loss = loss
+        step = -np.linalg.solve(hessian, gradient)
         if np.abs(step).max() < _TOLERANCE:
             return best + step
     raise RuntimeError(f"The logistic fit did not converge in {_MAX_PASSES} passes")

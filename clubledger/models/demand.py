@@ -16,6 +16,8 @@ _YEAR = 364
 _WEEKDAY_PRIOR = 5000
 # A seasonal lift is pulled towards 1 as if this many more workouts a week had shown no change.
 _SEASON_PRIOR = 50
+# A bigger change within weeks was an opening, a closure or a faulty reader, and is not expected to recur.
+_MAX_LIFT = 1.5
 
 
 def daily_workouts(workouts: DataFrame, users: DataFrame) -> DataFrame:
@@ -32,6 +34,7 @@ def forecast_demand(daily: DataFrame, cutoff: date) -> DataFrame:
     """
     day = F.col("day")
     history = daily.where(F.col("workout_date") <= cutoff).withColumn("day", F.datediff("workout_date", F.lit(cutoff)))
+    # Weekdays are numbered from the first day of the forecast.
     observed = history.groupBy("branch_id", F.pmod(day - 1, 7).alias("weekday")).agg(
         (_total(day > -7 * WEEKS) / WEEKS).alias("baseline"), _total(day > -_YEAR).alias("last_year")
     )
@@ -59,7 +62,8 @@ def forecast_demand(daily: DataFrame, cutoff: date) -> DataFrame:
 
 def backtest_demand(workouts: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
     """:func:`forecast_demand` at a past cutoff, beside the workouts that took place."""
-    daily, keys = materialize(daily_workouts(workouts, users)), ["branch_id", "workout_date"]
+    daily = materialize(daily_workouts(workouts, users))
+    keys = ["branch_id", "workout_date"]
     compared = forecast_demand(daily, cutoff).join(daily, keys, "left")
     return compared.select(*keys, F.zeroifnull("workouts").alias("actual_workouts"), "baseline", "forecast")
 
@@ -73,7 +77,8 @@ def _seasonal_lifts(history: DataFrame) -> DataFrame:
     weighted = earlier_years.withColumn("workouts", F.col("workouts") * F.pow(0.5, years_back - 1))
     level = _total(F.col("week").between(-WEEKS, -1)) / WEEKS
     lifts = ((_total(F.col("week") == week) + _SEASON_PRIOR) / (level + _SEASON_PRIOR) for week in range(WEEKS))
-    return weighted.select(F.array(*(F.when(level > 0, lift).otherwise(1.0) for lift in lifts)))
+    plausible = (F.least(F.greatest(lift, F.lit(1 / _MAX_LIFT)), F.lit(_MAX_LIFT)) for lift in lifts)
+    return weighted.select(F.array(*(F.when(level > 0, lift).otherwise(1.0) for lift in plausible)))
 
 
 def _total(condition: Column) -> Column:

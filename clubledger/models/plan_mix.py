@@ -32,7 +32,9 @@ def monthly_tiers(subscriptions: DataFrame, snapshot: date) -> DataFrame:
 
 def project_plan_mix(subscriptions: DataFrame, users: DataFrame, snapshot: date, months: int = 12) -> DataFrame:
     """How many of each branch's users to expect on each plan, or on none, if past switching carries on."""
-    tier, idle, tiers = F.col("tier"), F.col("idle_months"), range(len(STATES))
+    tier = F.col("tier")
+    idle = F.col("idle_months")
+    tiers = range(len(STATES))
     # Each user's path ends with a move into this extra state, and those moves count who is where now.
     present = len(STATES)
     in_order = Window.partitionBy("user_id").orderBy("month")

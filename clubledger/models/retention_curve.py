@@ -79,5 +79,6 @@ def _maximise(objective: Callable[[np.ndarray], np.ndarray], shape: tuple[int, .
         grid = np.geomspace(low, high, _GRID_POINTS, axis=-1)
         best = objective(grid).argmax(axis=-1, keepdims=True)
         neighbours = np.take_along_axis(grid, (best + [-1, 1]).clip(0, _GRID_POINTS - 1), axis=-1)
-        low, high = neighbours[..., 0], neighbours[..., 1]
+        low = neighbours[..., 0]
+        high = neighbours[..., 1]
     return np.sqrt(low * high)

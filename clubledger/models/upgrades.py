@@ -46,7 +46,8 @@ def upgrade_effects(subscriptions: DataFrame, workouts: DataFrame, users: DataFr
     )
     weight = F.when(F.col("peers") > 0, F.col("upgraders"))
     variance = weight * F.col("variance") * (1 + F.try_divide(weight, "peers"))
-    effect, margin = F.col("upgrader_mean") - F.col("peer_mean"), _NORMAL_95 * F.col("standard_error")
+    effect = F.col("upgrader_mean") - F.col("peer_mean")
+    margin = _NORMAL_95 * F.col("standard_error")
     plan = F.element_at(F.lit(list(PLANS)), F.col("tier"))
     return (
         strata.withColumn("from_plan", F.explode(F.array(plan, F.lit("all"))))
@@ -74,8 +75,10 @@ def _member_months(subscriptions: DataFrame, workouts: DataFrame, users: DataFra
     def total(value: Column | str, first: int, last: int) -> Column:
         return F.zeroifnull(F.sum(value).over(in_order.rangeBetween(first, last)))
 
-    is_member, last_month = (F.col("tier") > 0).cast("int"), 1 + FOLLOW_UP_MONTHS
-    before, after = total("workouts_done", -TRAINING_MONTHS, -1), total("workouts_done", 1, TRAINING_MONTHS)
+    is_member = (F.col("tier") > 0).cast("int")
+    last_month = 1 + FOLLOW_UP_MONTHS
+    before = total("workouts_done", -TRAINING_MONTHS, -1)
+    after = total("workouts_done", 1, TRAINING_MONTHS)
     return (
         monthly_tiers(subscriptions, snapshot)
         .join(activity, ["user_id", "month"], "full")

@@ -71,7 +71,8 @@ def month_over_month(monthly: DataFrame, key: str, value: str) -> DataFrame:
     which the key falls silent.
     """
     in_order = Window.partitionBy(key).orderBy("month")
-    month_before, month_after = F.lag("month").over(in_order), F.lead("month").over(in_order)
+    month_before = F.lag("month").over(in_order)
+    month_after = F.lead("month").over(in_order)
     present = F.struct(
         "month",
         value,

@@ -20,7 +20,8 @@ _CORE_BUILD = [table.name for table in (TRAINING, *CORE)]
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Import the three CSV exports unchanged into all-text tables, and profile each column as it arrived."""
-    exports, store = SharedPath(spark, data_dir), TableStore(spark, output)
+    exports = SharedPath(spark, data_dir)
+    store = TableStore(spark, output)
     tables = in_parallel(spark, *(partial(import_csv, exports, name, store) for name in RAW_TABLES))
     return stack(map(profile, RAW_TABLES, tables))
 

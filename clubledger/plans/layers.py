@@ -20,6 +20,7 @@ from clubledger.warehouse import staging
 from clubledger.warehouse.datasets import CORE, DATASETS, LOADED_AS, REPORTS
 
 _STAGING = {table.name: table for table in staging.TABLES}
+_CONTROLS = {"stg_subscriptions": "price", **{name: dataset.control for name, dataset in DATASETS.items()}}
 
 # Every table that a warehouse stores, with the tables it is computed from.
 STORED_TABLES = {
@@ -138,7 +139,7 @@ def layer_of(name: str) -> str:
 
 def summarise(name: str, table: DataFrame, **labels: str) -> DataFrame:
     """One manifest row: the dataset's name, any ``labels``, its row count, and its control total if it has one."""
-    control = DATASETS[name].control if name in DATASETS else "price" if name == "stg_subscriptions" else None
+    control = _CONTROLS.get(name)
     total = money(F.sum(F.expr(control)), 38) if control else F.lit(None).cast("decimal(38,2)")
     return table.select(
         F.lit(name).alias("table_name"),

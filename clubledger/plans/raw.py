@@ -11,7 +11,8 @@ from clubledger.sources.store import MissingTableError, TableStore
 
 def find_csv_export(folder: SharedPath, name: str) -> SharedPath | None:
     """The export of a raw table: ``<name>.csv``, or a folder ``<name>`` of CSV files, compressed or not."""
-    single, parts = folder / f"{name}.csv", folder / name
+    single = folder / f"{name}.csv"
+    parts = folder / name
     if single.exists():
         return single
     return parts if any(".csv" in child for child in parts.children()) else None

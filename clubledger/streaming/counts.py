@@ -54,7 +54,8 @@ class MonthlyActivity(TableStream):
 class HourlyCheckins(TableStream):
     """Check-ins per hour and branch, split by whether they arrived within a day, and the users of the timely ones.
 
-    A second deduplication passes each user through once per hour, which makes the distinct count a plain sum.
+    A message leaves one mark of its own and, if timely, one that it shares with its user's other messages of that
+    hour. Passing each mark through once turns all three counts into plain sums.
     """
 
     name = "hourly_checkins"
@@ -66,13 +67,14 @@ class HourlyCheckins(TableStream):
         self.table = VersionedTable(store, self.name, schema, ["hour_start", "branch_id"])
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        hour = hour_start("checked_in_at").alias("hour_start")
         is_late = F.col("received_at") > F.col("checked_in_at") + LATE_AFTER
-        checkins = distinct_checkins(feed.drop("workout_type")).select(
-            hour, "user_id", F.when(is_late, "late").otherwise("on_time").alias("adds_to")
+        message = F.struct(F.when(is_late, "late").otherwise("on_time").alias("adds_to"), "message_id")
+        presence = F.struct(F.lit("users").alias("adds_to"), F.lit(None).cast("bigint").alias("message_id"))
+        marks = F.when(is_late | F.col("user_id").isNull(), F.array(message)).otherwise(F.array(message, presence))
+        marked = feed.where(F.col("checked_in_at").isNotNull()).select(
+            hour_start("checked_in_at").alias("hour_start"), "user_id", F.inline(marks)
         )
-        present = feed.where(~is_late & F.col("user_id").isNotNull()).select(hour, "user_id")
-        return checkins.unionByName(first_arrivals(present, present.columns).withColumn("adds_to", F.lit("users")))
+        return first_arrivals(marked, marked.columns)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         per_user = batch.groupBy("hour_start", "user_id").agg(

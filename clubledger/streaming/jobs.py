@@ -97,5 +97,6 @@ def stream_renewal_activation(
 ) -> DataFrame:
     """Show for each new bill whether its user came to train within a week, to spot renewals that go unused."""
     data = Inputs(spark, data_dir)
-    changes, feed = data.stream("subscription_changes", files_per_batch), data.stream("checkin_feed", files_per_batch)
+    changes = data.stream("subscription_changes", files_per_batch)
+    feed = data.stream("checkin_feed", files_per_batch)
     return RenewalActivation(TableStore(spark, output)).catch_up(changes, feed)

@@ -40,7 +40,8 @@ class VisitSessions(TableStream):
         return distinct_checkins(feed.where(F.col("user_id").isNotNull()).drop("received_at")).drop("message_id")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        earliest, latest = F.min("checked_in_at"), F.max("checked_in_at")
+        earliest = F.min("checked_in_at")
+        latest = F.max("checked_in_at")
         fresh = batch.groupBy("user_id", _slot("checked_in_at").alias("slot"), "workout_type").agg(
             earliest.alias("visit_start"), latest.alias("visit_end"), F.count("*").alias("checkins")
         )
@@ -55,7 +56,8 @@ class VisitSessions(TableStream):
         pieces = materialize(_unite(stack([fresh, reopened])))
 
         outdated = pieces.select("user_id", F.col("stored_as").alias("visit_start")).dropna()
-        visit, checkins = ["user_id", "visit_start", "visit_end"], F.sum("checkins").alias("checkins")
+        visit = ["user_id", "visit_start", "visit_end"]
+        checkins = F.sum("checkins").alias("checkins")
         by_class = pieces.groupBy(*visit, "workout_type").agg(checkins)
         visits = by_class.groupBy(*visit).agg(checkins, F.count("workout_type").cast("int").alias("class_types"))
         in_parallel(

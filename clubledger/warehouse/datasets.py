@@ -109,7 +109,8 @@ LOADED_AS = {staged: loaded for loaded, staged in STAGED_AS.items()}
 
 def derive(names: Sequence[str], inputs: Inputs, snapshot: date) -> list[DataFrame]:
     """Compute datasets straight from the loaded records. What several steps need is computed only once."""
-    uses, pending = Counter(), list(names)
+    uses = Counter()
+    pending = list(names)
     while pending:
         name = pending.pop()
         uses[name] += 1

@@ -42,7 +42,8 @@ class Field:
 
     def conditions(self, text: Column | None = None) -> dict[str, Column]:
         """For each rule of this field, when the typed column breaks it. Pass ``text`` if it was parsed from that."""
-        value, broken = F.col(self.name), {}
+        value = F.col(self.name)
+        broken = {}
         if self.parser and text is not None:
             broken["type"] = value.isNull() & ((text != "") if self.empty_is_null else text.isNotNull())
         if self.required:

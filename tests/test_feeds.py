@@ -12,7 +12,8 @@ from clubledger.sources.paths import SharedPath
 from clubledger.sources.store import TableStore
 from clubledger.warehouse.core import activity_by_month
 from tests.awkward import awkward_tables
-from tests.support import as_text, assert_matches_sql, assert_same_rows, data_files, failing, user, write_tables
+from tests.faults import failing
+from tests.support import as_text, assert_matches_sql, assert_same_rows, data_files, user, write_tables
 
 CLOSED_REPORT = definition("rep_churn_monthly", FEED_SNAPSHOT, **MERGED_BILLS)
 

@@ -13,7 +13,8 @@ from clubledger.streaming.base import TableStream
 from clubledger.streaming.counts import MonthlyActivity
 from clubledger.streaming.staging import WorkoutStaging
 from tests.awkward import awkward_tables
-from tests.support import add_file, as_text, assert_matches_sql, failing, write_tables
+from tests.faults import failing
+from tests.support import add_file, as_text, assert_matches_sql, write_tables
 
 STREAMED_TABLES = {
     "stream_stage_workouts": ["raw_workouts"],
