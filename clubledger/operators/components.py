@@ -1,9 +1,12 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.operators.joins import heavy_share, salted_join
+from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 
 
@@ -16,22 +19,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shrinks the graph by a constant factor, so even a long chain needs only logarithmically many passes, and the
     loop runs until no edge is left. Each pass is stored, and joins on a hub are salted.
     """
+    spark = edges.sparkSession
     links = materialize(_both_ways(edges.toDF("node", "neighbour")))
-    passes: list[DataFrame] = []
+    passes: list[tuple[DataFrame, Column]] = []
     while not links.isEmpty():
         candidates = links.select("node", F.explode(F.array("node", "neighbour")).alias("candidate"))
-        lowest = F.min_by("candidate", _priority(len(passes)))
-        merges = materialize(candidates.groupBy("node").agg(lowest.alias("component")))
-        passes.append(merges)
+        lowest = candidates.groupBy("node").agg(F.min_by("candidate", _priority(len(passes))).alias("component"))
+        merges, hubs = in_parallel(spark, partial(materialize, lowest), partial(heavy_share, links, "node"))
+        passes.append((merges, hubs))
 
-        hubs = heavy_share(links, "node")
-        turned = _relabel(links, "node", merges, hubs).select("neighbour", "node").toDF("node", "neighbour")
-        contracted = _relabel(turned, "node", merges, hubs)
+        turned = _relabel(links, merges, hubs).select("neighbour", "node").toDF("node", "neighbour")
+        contracted = _relabel(turned, merges, hubs)
         links = materialize(contracted.where(F.col("node") != F.col("neighbour")).distinct())
 
-    labels = passes.pop() if passes else links.toDF("node", "component")
-    for merges in reversed(passes):
-        labels = _relabel(merges, "component", labels)
+    # Walk back through the passes. Only a hub can have had many nodes merge into it.
+    labels = passes.pop()[0] if passes else links.toDF("node", "component")
+    for merges, hubs in reversed(passes):
+        labels = _relabel(merges.toDF("member", "node"), labels, hubs).toDF("node", "component")
     return labels
 
 
@@ -46,8 +50,7 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("node") != F.col("neighbour")).select(F.inline(F.array(forth, back)))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame, share: Column | None = None) -> DataFrame:
-    """Replace the nodes in ``column`` by their labels, where they have one."""
-    lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
-    relabelled = salted_join(rows, lookup, [column], "left", share).withColumn(column, F.coalesce("_label", column))
-    return relabelled.drop("_label")
+def _relabel(rows: DataFrame, labels: DataFrame, hubs: Column) -> DataFrame:
+    """Replace each ``node`` by its component, where ``labels`` gives it one."""
+    labelled = salted_join(rows, labels, ["node"], "left", hubs)
+    return labelled.withColumn("node", F.coalesce("component", "node")).drop("component")
