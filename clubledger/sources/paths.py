@@ -48,14 +48,17 @@ class SharedPath:
         content = system.getContentSummary(path)
         return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(path).getModificationTime()}"
 
-    def write_json(self, value: Any) -> None:
+    def write_bytes(self, content: bytes) -> None:
         system, path = self.hadoop()
         stream = system.create(path, True)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value).encode())
+
     def read_json(self) -> Any:
         """The stored value, or None if the file is missing or its write was cut short."""
         system, path = self.hadoop()

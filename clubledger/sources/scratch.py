@@ -24,12 +24,18 @@ def _shared_root(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def scratch_folder(spark: SparkSession) -> str:
+def lasting_scratch_folder(spark: SparkSession) -> str:
     """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
     folder = SharedPath(spark, _shared_root(spark)) / f"clubledger-{uuid.uuid4().hex}"
     system, path = folder.hadoop()
     system.mkdirs(path)
     system.deleteOnExit(path)
+    return folder.uri
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Like :func:`lasting_scratch_folder`, but inside a :func:`scratch_scope` the folder lasts only as long as that."""
+    folder = SharedPath(spark, lasting_scratch_folder(spark))
     _made_in_scope.get([]).append(folder)
     return folder.uri
 
