@@ -9,13 +9,14 @@ from datetime import date
 from functools import cache
 from pathlib import Path
 
-# Stand-ins that run a statement on what staging accepts, or on the bills after the billing feed.
+# Stand-ins that run a statement on what staging accepts, on the bills after the billing feed, or after all feeds.
 STAGED_ROWS = {
     "gym_users": "stg_users",
     "gym_subscriptions": "accepted_subscriptions",
     "gym_workouts": "accepted_workouts",
 }
 MERGED_BILLS = {"gym_subscriptions": "merge_subscriptions"}
+AFTER_ALL_FEEDS = {"gym_users": "merged_users", **MERGED_BILLS, "gym_workouts": "all_workouts"}
 
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 _DATE = re.compile(r"DATE '[0-9-]+'")
@@ -35,10 +36,11 @@ def definition(name: str, snapshot: date | None = None, **stand_ins: str) -> str
     """A self-contained DuckDB query over the input tables, registered under their names.
 
     The only date that a statement spells out is its job's default snapshot, which ``snapshot`` replaces. Each of
-    ``stand_ins`` names an input table and the statement whose result is to be read in its place.
+    ``stand_ins`` names an input table and the statement whose result is to be read in its place, from then on.
     """
-    parts = [f"{table}_stand_in AS (\n{definition(source)})" for table, source in stand_ins.items()]
-    parts += [f"{table} AS (SELECT * FROM {table}_stand_in)" for table in stand_ins]
+    parts = []
+    for table, source in stand_ins.items():
+        parts += [f"{table}_stand_in AS (\n{definition(source)})", f"{table} AS (SELECT * FROM {table}_stand_in)"]
     for part in dict.fromkeys(_with_dependencies(name)):
         statement = _DATE.sub(f"DATE '{snapshot}'", _statements()[part]) if snapshot else _statements()[part]
         parts.append(f"{part} AS (\n{statement})")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.feeds.changes import Quarantine, unstamped, winning_changes
-from clubledger.operators.joins import salted_join
+from clubledger.operators.joins import null_safe_join
 from clubledger.session import in_parallel
-from clubledger.sources.schemas import CHANGE_STAMP, SUBSCRIPTIONS, column_names
+from clubledger.sources.merged import bill_versions
+from clubledger.sources.schemas import SUBSCRIPTIONS, column_names
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
-from clubledger.sources.versioned import VersionedTable
+from clubledger.sources.versioned import VersionedTable, key_bucket
 from clubledger.warehouse import core, reporting, rules
 from clubledger.warehouse.memberships import as_of, membership_totals
 
@@ -22,9 +23,8 @@ _MEMBERSHIP = ["user_id", "plan"]
 class StoredSubscriptions:
     """Bills with the stamp of their last change. A deleted bill keeps its stamp, so a late update can't revive it."""
 
-    def __init__(self, store: TableStore, name: str = "subscriptions"):
-        schema = f"{SUBSCRIPTIONS}, {CHANGE_STAMP}, deleted boolean"
-        self.table = VersionedTable(store, name, schema, ["subscription_id"])
+    def __init__(self, store: TableStore, table: VersionedTable | None = None):
+        self.table = table or bill_versions(store)
         self.quarantine = Quarantine(store, "subscription_changes", "change_id")
 
     def seed(self, subscriptions: DataFrame) -> None:
@@ -38,7 +38,7 @@ class StoredSubscriptions:
         accepted = checked.where(rules.is_clean(_CHANGE_FIELDS)).withColumn("deleted", F.col("op") == "delete")
 
         def apply_accepted() -> DataFrame:
-            stored = self.table.read(before=version)
+            stored = self.table.read(version, self.table.partitions_of(accepted))
             applied = materialize(winning_changes(accepted.select(*stored.columns), stored, "subscription_id"))
             self.table.upsert(applied, version)
             return applied
@@ -52,19 +52,26 @@ class StoredSubscriptions:
 class StoredMemberships:
     """Memberships together with the bills behind them.
 
-    They are stored with their last known end, however late. Moving the snapshot therefore rewrites nothing.
+    They are stored with their last known end, however late. Moving the snapshot therefore rewrites nothing. The
+    bills are kept in buckets twice, by their own id and by their user, so a merge reads only the buckets it touches.
     """
 
     def __init__(self, store: TableStore, name: str = "memberships"):
         schema = "user_id bigint, plan string, start_date date, end_date date, ltv decimal(20,2), bills bigint"
-        self.table = VersionedTable(store, name, schema, _MEMBERSHIP)
-        self.bills = StoredSubscriptions(store, f"{name}_bills")
+        by_user, by_bill = key_bucket(store, "user_id"), key_bucket(store, "subscription_id")
+        self.table = VersionedTable(store, name, schema, _MEMBERSHIP, by_user)
+        self.bills = StoredSubscriptions(store, bill_versions(store, f"{name}_bills", by_bill))
+        self._held = VersionedTable(store, f"_state/{name}", SUBSCRIPTIONS, ["user_id", "subscription_id"], by_user)
 
     def seed(self, subscriptions: DataFrame) -> None:
         """Store the initial bills and their memberships, unless they exist."""
         if self.table.next_version() == 0:
-            self.bills.seed(subscriptions)
-            self.table.replace(membership_totals(self.bills.read()))
+            in_parallel(
+                subscriptions.sparkSession,
+                lambda: self.bills.seed(subscriptions),
+                lambda: self._held.replace(subscriptions, version=0),
+            )
+            self.table.replace(membership_totals(subscriptions))
 
     def merge(self, changes: DataFrame, users: DataFrame, version: int | None = None) -> None:
         """Apply billing changes, and recompute only the memberships that a changed bill entered or left.
@@ -73,11 +80,15 @@ class StoredMemberships:
         """
         version = self.table.next_version() if version is None else version
         applied = self.bills.merge(changes, users, version)
-        entered = applied.where(~F.col("deleted")).select(*_MEMBERSHIP)
-        left = applied.select("replaces.*").where(~F.col("deleted")).select(*_MEMBERSHIP)
-        touched = entered.union(left).distinct()
-        remaining_bills = salted_join(self.bills.read(), touched, _MEMBERSHIP, "left_semi")
-        self.table.upsert(membership_totals(remaining_bills), version, removed=touched)
+        entered, left = (bills.where(~F.col("deleted")) for bills in (applied, applied.select("replaces.*")))
+        touched = entered.select(*_MEMBERSHIP).union(left.select(*_MEMBERSHIP)).distinct()
+        buckets, _ = in_parallel(
+            users.sparkSession,
+            lambda: self._held.partitions_of(touched),
+            lambda: self._held.upsert(entered, version, removed=left),
+        )
+        totals = membership_totals(self._held.read(partitions=buckets))
+        self.table.upsert(null_safe_join(totals, touched, _MEMBERSHIP, "left_semi"), version, removed=touched)
 
     def read(self, snapshot: date) -> DataFrame:
         return as_of(self.table.read(), snapshot)

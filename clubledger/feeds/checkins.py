@@ -9,9 +9,10 @@ from clubledger.operators.frames import distinct_months
 from clubledger.operators.joins import null_safe_join
 from clubledger.operators.keys import with_dense_keys
 from clubledger.session import in_parallel
+from clubledger.sources.merged import MERGED_AS, seeding_note
 from clubledger.sources.schemas import WORKOUTS, column_names
 from clubledger.sources.scratch import materialize
-from clubledger.sources.store import TableStore
+from clubledger.sources.store import MissingTableError, TableStore
 from clubledger.warehouse import rules
 from clubledger.warehouse.core import activity_by_month
 
@@ -21,16 +22,18 @@ _CONTENT = [field.name for field in rules.WORKOUT_FIELDS]
 class StoredWorkouts:
     """An append-only workout table whose ids only ever rise."""
 
-    name = "workouts"
+    name = MERGED_AS["gym_workouts"]
 
     def __init__(self, store: TableStore):
         self.store = store
         self.quarantine = Quarantine(store, "checkin_feed", "message_id")
+        self._seeded = seeding_note(store, self.name)
 
     def seed(self, workouts: DataFrame) -> None:
-        """Store the initial workouts, unless the table exists."""
-        if not self.store.has(self.name):
-            self.store.write(self.name, workouts.withColumn("month", month_start("workout_date")), "month")
+        """Store the initial workouts, unless that has been done."""
+        if not self._seeded.read_json():
+            self.store.save(self.name, with_month(workouts), "month")
+            self._seeded.write_json(True)
 
     def append(self, feed: DataFrame, users: DataFrame) -> DataFrame:
         """Append the valid check-ins that the table lacks, quarantine the invalid ones, and return the new rows.
@@ -38,30 +41,14 @@ class StoredWorkouts:
         A workout is recognised by its content and not by its message. So redelivery, a second run, and a run after
         a partly committed one all append nothing twice. Only the months that the feed touches are compared.
         """
-        typed = feed.withColumns(
-            {"workout_date": F.col("checked_in_at").cast("date"), "workout_time": time_of_day("checked_in_at")}
-        )
-        checked = materialize(rules.check_user_ids(rules.check_typed(typed, rules.WORKOUT_FIELDS), users))
-        arrived = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT)
-        stored = self.read()
-
-        def find_missing() -> DataFrame:
-            months = distinct_months(arrived, "workout_date")
-            present = stored.where(month_number("month").isin(months)).select(*_CONTENT).distinct()
-            return materialize(null_safe_join(arrived.distinct(), present, _CONTENT, "left_anti"))
-
-        missing, highest_id, _ = in_parallel(
-            self.store.spark,
-            find_missing,
-            lambda: _highest_id(stored),
-            lambda: self.quarantine.add(checked, rules.WORKOUT_FIELDS),
-        )
-        new = with_dense_keys(missing, "workout_id", after=highest_id)
-        self.store.append(self.name, new.withColumn("month", month_start("workout_date")), "month")
+        new, highest_id = new_workouts(feed, self.read(), users, self.quarantine)
+        self.store.append(self.name, with_month(new), "month")
         return self.read().where(F.col("workout_id") > highest_id).select(*column_names(WORKOUTS))
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name, f"{WORKOUTS}, month date")
+        if not self._seeded.read_json():
+            raise MissingTableError(f"Missing or incomplete in {self.store.root}: {self.name}")
+        return self.store.scan(self.name, f"{WORKOUTS}, month date")
 
 
 class StoredActivity:
@@ -78,35 +65,61 @@ class StoredActivity:
         """Count all stored workouts, unless that has been done."""
         if self._progress.read_json() is None:
             workouts = self.workouts.read()
-            self.store.write(self.name, activity_by_month(workouts), "activity_month")
+            self.store.save(self.name, activity_by_month(workouts), "activity_month")
             self._progress.write_json({"counted_through": _highest_id(workouts)})
 
     def refresh(self) -> DataFrame:
         """Rewrite the months that have gained workouts, and return the counts that changed.
 
-        Those months are counted afresh rather than added to, so repeating an interrupted refresh is harmless.
+        Those months are counted afresh from the workouts, both as they were and as they are. Repeating an
+        interrupted refresh therefore stores and returns what a clean one would have.
         """
         workouts = self.workouts.read()
-        uncounted = workouts.where(F.col("workout_id") > self._progress.read_json()["counted_through"])
-        highest_by_month = dict(uncounted.groupBy(month_number("month")).agg(F.max("workout_id")).collect())
-        months = list(highest_by_month)
-
-        before = materialize(self.read().where(month_number("activity_month").isin(months)))
-        if months:
-            recounted = activity_by_month(workouts.where(month_number("month").isin(months)))
-            self.store.replace_partitions(self.name, recounted, "activity_month")
-            self._progress.write_json({"counted_through": max(highest_by_month.values())})
-        after = self.read().where(month_number("activity_month").isin(months))
-
-        keys = ["user_id", "activity_month"]
-        return (
-            null_safe_join(after, before.withColumnRenamed("workouts_done", "earlier"), keys, "left")
-            .select(*keys, F.zeroifnull("earlier").alias("workouts_before"), "workouts_done")
-            .where(F.col("workouts_before") != F.col("workouts_done"))
+        is_counted = F.col("workout_id") <= self._progress.read_json()["counted_through"]
+        highest_by_month = dict(workouts.where(~is_counted).groupBy(month_number("month")).max("workout_id").collect())
+        recounted = materialize(
+            workouts.where(month_number("month").isin(list(highest_by_month)))
+            .groupBy("user_id", F.col("month").alias("activity_month"))
+            .agg(F.count_if(is_counted).alias("workouts_before"), F.count("*").alias("workouts_done"))
         )
+        if highest_by_month:
+            self.store.replace_partitions(self.name, recounted.drop("workouts_before"), "activity_month")
+            self._progress.write_json({"counted_through": max(highest_by_month.values())})
+        return recounted.where(F.col("workouts_before") != F.col("workouts_done"))
 
     def read(self) -> DataFrame:
-        return self.store.read(self.name, "user_id bigint, workouts_done bigint, activity_month date")
+        if self._progress.read_json() is None:
+            raise MissingTableError(f"Missing or incomplete in {self.store.root}: {self.name}")
+        return self.store.scan(self.name, "user_id bigint, workouts_done bigint, activity_month date")
+
+
+def with_month(workouts: DataFrame) -> DataFrame:
+    return workouts.withColumn("month", month_start("workout_date"))
+
+
+def new_workouts(feed: DataFrame, stored: DataFrame, users: DataFrame, quarantine: Quarantine) -> tuple[DataFrame, int]:
+    """The valid check-ins that the ``stored`` workouts lack, under new ids, and the highest id before those.
+
+    ``stored`` has a ``month`` column, by which it is narrowed to the feed's months. Invalid messages are quarantined.
+    """
+    typed = feed.withColumns(
+        {"workout_date": F.col("checked_in_at").cast("date"), "workout_time": time_of_day("checked_in_at")}
+    )
+    checked = materialize(rules.check_user_ids(rules.check_typed(typed, rules.WORKOUT_FIELDS), users))
+    arrived = checked.where(rules.is_clean(rules.WORKOUT_FIELDS)).select(*_CONTENT)
+
+    def find_missing() -> DataFrame:
+        months = distinct_months(arrived, "workout_date")
+        present = stored.where(month_number("month").isin(months)).select(*_CONTENT).distinct()
+        return materialize(null_safe_join(arrived.distinct(), present, _CONTENT, "left_anti"))
+
+    missing, highest_id, _ = in_parallel(
+        feed.sparkSession,
+        find_missing,
+        lambda: _highest_id(stored),
+        lambda: quarantine.add(checked, rules.WORKOUT_FIELDS),
+    )
+    return with_dense_keys(missing, "workout_id", after=highest_id), highest_id
 
 
 def _highest_id(workouts: DataFrame) -> int:

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from clubledger.feeds.changes import Quarantine, unstamped, winning_changes
 from clubledger.session import in_parallel
-from clubledger.sources.schemas import CHANGE_STAMP, USERS, column_names
+from clubledger.sources.merged import user_versions
+from clubledger.sources.schemas import USERS, column_names
 from clubledger.sources.store import TableStore
-from clubledger.sources.versioned import VersionedTable
 from clubledger.warehouse import rules
 
 
@@ -15,7 +15,7 @@ class StoredUsers:
     """Users with the stamp of their last change, so that an older change can never overwrite a newer one."""
 
     def __init__(self, store: TableStore):
-        self.table = VersionedTable(store, "users", f"{USERS}, {CHANGE_STAMP}", ["user_id"])
+        self.table = user_versions(store)
         self.quarantine = Quarantine(store, "user_changes", "change_id")
 
     def seed(self, users: DataFrame) -> None:

@@ -26,6 +26,11 @@ def month_number(day: Day) -> Column:
     return (F.year(day) - _EPOCH.year) * 12 + F.month(day) - 1
 
 
+def day_number(moment: Day) -> Column:
+    """Days since 1970 of a date or a zoneless timestamp."""
+    return F.unix_date(day_column(moment).cast("date"))
+
+
 def month_from_number(number: Column | str) -> Column:
     """The inverse of :func:`month_number`."""
     return F.add_months(F.lit(_EPOCH), number)

@@ -1,9 +1,9 @@
 """Small whole-table helpers."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.functions.dates import month_number
@@ -14,6 +14,11 @@ def stack(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
+def by_name(column: str, values: Mapping[str, int | str]) -> Column:
+    """The one of a few fixed values that a column names, or null."""
+    return F.create_map(*(F.lit(part) for entry in values.items() for part in entry))[F.col(column)]
+
+
 def distinct_months(rows: DataFrame, day: str) -> list[int]:
     """The numbers of the months that occur in a date column, for pruning a larger table. The calendar bounds them."""
     return [month for (month,) in rows.select(month_number(day)).distinct().collect()]

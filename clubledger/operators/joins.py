@@ -54,10 +54,13 @@ def salted_join(
     rows of heavy keys are repeated, with about one salt per shuffle partition among them all. Neither side has to
     fit in memory.
 
-    Pass the keys' :func:`heavy_share` if it is already known, to save probing ``rows``.
+    Pass the keys' :func:`heavy_share` if it is already known, to save probing ``rows``. A lookup that is small enough
+    for Spark to broadcast needs neither probe nor salt.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
+    if _is_broadcast(lookup):
+        return null_safe_join(rows, F.broadcast(lookup), keys, how)
     if share is None:
         share = heavy_share(rows, *keys)
     last_salt = F.floor(share * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))).cast("int")
@@ -65,3 +68,9 @@ def salted_join(
     salted = rows.withColumn("_salt", F.when(last_salt > 0, F.pmod(spread, last_salt + 1)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast(lookup: DataFrame) -> bool:
+    """Whether the size that Spark works out from the files is within its threshold for broadcasts."""
+    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold

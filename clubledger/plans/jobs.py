@@ -1,21 +1,29 @@
-"""Jobs that build whole layers. Each can be rerun on the same location and returns a manifest of what it stored."""
+"""Jobs on whole warehouses. Each can be rerun on the same location, and most return a manifest of what they stored."""
 
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clubledger.config import SNAPSHOT
-from clubledger.operators.frames import stack
-from clubledger.plans.layers import STORED_TABLES, Warehouse, layer_of, summarise
-from clubledger.plans.raw import import_csv, profile
+from clubledger.config import FEED_SNAPSHOT, SNAPSHOT
+from clubledger.operators.frames import by_name, stack
+from clubledger.plans.comparison import compare_reports
+from clubledger.plans.erasure import erase
+from clubledger.plans.layers import ALL_DATASETS, DERIVED_TABLES, REPORT_NAMES, Warehouse, kind_of, layer_of, summarise
+from clubledger.plans.raw import data_dictionary, import_csv, profile
+from clubledger.plans.restatement import apply_feeds, restate
 from clubledger.session import in_parallel
+from clubledger.sources.inputs import Inputs
 from clubledger.sources.paths import SharedPath
+from clubledger.sources.releases import publish_standby, standby_folder
 from clubledger.sources.schemas import RAW_TABLES
-from clubledger.sources.store import TableStore
-from clubledger.warehouse.datasets import CORE, REPORTS, TRAINING
+from clubledger.sources.scratch import materialize
+from clubledger.sources.store import MissingTableError, TableStore
+from clubledger.warehouse import staging
+from clubledger.warehouse.datasets import CORE, LOADED_AS, REPORTS, WORKING
 
-_CORE_BUILD = [table.name for table in (TRAINING, *CORE)]
+_CORE_BUILD = [table.name for table in (*WORKING, *CORE)]
 
 
 def load_raw_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -33,17 +41,41 @@ def rebuild_warehouse(
     snapshot: date = SNAPSHOT,
     database: str | None = None,
     resume: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
     """Build all 22 datasets from the raw tables or their CSV exports, or resume a build that stopped."""
     warehouse = Warehouse.from_exports(spark, data_dir, output, snapshot)
+    if strict:
+        staging.require_clean(warehouse.inputs.raw)
     warehouse.build(resume=resume)
-    published = warehouse.publish(database)
-    tables = {name: warehouse.read(name) for name in STORED_TABLES if name not in (TRAINING.name, *published)}
-    tables |= {name: spark.table(view) for name, view in published.items()}
-    manifest = stack(summarise(name, table, layer=layer_of(name)) for name, table in tables.items())
+    published = warehouse.publish(database, ALL_DATASETS)
+    manifest = stack(summarise(name, spark.table(view), layer=layer_of(name)) for name, view in published.items())
     return warehouse.store.write("manifests/warehouse", manifest.orderBy("table_name"))
 
 
+def reload_warehouse_or_abort(spark: SparkSession, data_dir: str, output: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Replace all 22 datasets at once from a delivery of CSV exports, or leave them all if any of its rows is bad.
+
+    The delivery is built beside the published warehouse. A refused one stays there, with its bad rows in quarantine.
+    """
+    location = SharedPath(spark, output)
+    candidate = Warehouse.from_exports(spark, data_dir, standby_folder(location).uri, snapshot)
+    candidate.build([*RAW_TABLES, *LOADED_AS])
+    bad_rows = {table.name: candidate.store.read(table.quarantine).count() for table in staging.TABLES}
+    status = "refused" if any(bad_rows.values()) else "published"
+    if status == "published":
+        candidate.build(DERIVED_TABLES)
+        publish_standby(location)
+    try:
+        tables = Warehouse.open(spark, output).read_all(ALL_DATASETS)
+        manifest = stack(summarise(name, table) for name, table in tables.items())
+    except MissingTableError:
+        nothing = [(name, None, None) for name in ALL_DATASETS]
+        manifest = spark.createDataFrame(nothing, "table_name string, row_count bigint, control_total decimal(38,2)")
+    outcome = [F.lit(status).alias("status"), by_name("table_name", bad_rows).cast("bigint").alias("bad_rows")]
+    return materialize(manifest.select("table_name", *outcome, "row_count", "control_total"))
+
+
 def build_core_layer(
     spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT, resume: bool = False
 ) -> DataFrame:
@@ -60,10 +92,7 @@ def publish_reports(spark: SparkSession, data_dir: str, output: str, database: s
     warehouse.store.require(*(table.name for table in CORE))
     warehouse.build([report.name for report in REPORTS if not report.is_view])
     published = warehouse.publish(database)
-    manifest = stack(
-        summarise(report.name, spark.table(published[report.name]), kind="view" if report.is_view else "table")
-        for report in REPORTS
-    )
+    manifest = stack(summarise(name, spark.table(view), kind=kind_of(name)) for name, view in published.items())
     return warehouse.store.write("manifests/reporting", manifest.orderBy("table_name"))
 
 
@@ -78,3 +107,46 @@ def build_reporting_layer(
     warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
     warehouse.build(_CORE_BUILD)
     return publish_reports(spark, data_dir, warehouse.store.root.uri, database)
+
+
+def store_warehouse(spark: SparkSession, data_dir: str, output: str, snapshot: date = SNAPSHOT) -> DataFrame:
+    """Start a warehouse from records that are already typed: copy them, and build the core and the reports."""
+    warehouse = Warehouse.from_staging(spark, data_dir, output, snapshot)
+    warehouse.copy_records()
+    warehouse.build(DERIVED_TABLES)
+    tables = warehouse.read_all([*LOADED_AS, *(table.name for table in CORE), *REPORT_NAMES])
+    return stack(summarise(name, table, layer=layer_of(name)) for name, table in tables.items())
+
+
+def refresh_warehouse_from_feeds(
+    spark: SparkSession, data_dir: str, warehouse: str, snapshot: date = FEED_SNAPSHOT
+) -> DataFrame:
+    """Apply the CRM, billing and door feeds to a stored warehouse, and restate it as of a new snapshot."""
+    stored = Warehouse.open(spark, warehouse, snapshot, unfinished=True)
+    stored.copy_records()
+    return restate(stored, "feeds", list(LOADED_AS), partial(apply_feeds, stored, Inputs(spark, data_dir)))
+
+
+def erase_users(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Remove the users named in erasure requests from every table of a stored warehouse, and restate its figures."""
+    return erase(TableStore(spark, warehouse), Inputs(spark, data_dir).table("erasure_requests"))
+
+
+def publish_warehouse_catalog(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Make all 22 datasets of a stored warehouse queryable by name, and list every column with its counts."""
+    published = Warehouse.open(spark, data_dir).publish(database, ALL_DATASETS)
+    return stack(
+        data_dictionary(name, spark.table(view), layer=layer_of(name), kind=kind_of(name))
+        for name, view in published.items()
+    )
+
+
+def query_warehouse(spark: SparkSession, data_dir: str, sql: str) -> DataFrame:
+    """Run SQL over the 22 datasets of a stored warehouse, across any of its layers."""
+    Warehouse.open(spark, data_dir).publish(datasets=ALL_DATASETS)
+    return spark.sql(sql)
+
+
+def diff_warehouse_reports(spark: SparkSession, data_dir: str, earlier: str, output: str | None = None) -> DataFrame:
+    """Show which months and cohorts a warehouse reports differently from an earlier one, and store those rows."""
+    return compare_reports(Warehouse.open(spark, earlier), Warehouse.open(spark, data_dir), TableStore(spark, output))

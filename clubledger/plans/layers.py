@@ -1,5 +1,6 @@
-"""A stored warehouse: building its tables in dependency order, publishing its reports and summing them up."""
+"""A stored warehouse: building its tables in dependency order, publishing its datasets and summing them up."""
 
+import uuid
 from collections.abc import Collection
 from datetime import date
 from functools import partial
@@ -11,14 +12,17 @@ from pyspark.sql import functions as F
 from clubledger.config import SNAPSHOT
 from clubledger.functions.numbers import money
 from clubledger.plans.journal import Journal
-from clubledger.plans.raw import find_csv_export, import_csv
+from clubledger.plans.raw import import_csv
 from clubledger.session import in_parallel
+from clubledger.sources.csv_files import find_csv_export
 from clubledger.sources.inputs import Inputs
+from clubledger.sources.releases import live_folder
 from clubledger.sources.schemas import RAW_TABLES
-from clubledger.sources.store import TableStore
+from clubledger.sources.store import MissingTableError, TableStore
 from clubledger.warehouse import staging
 from clubledger.warehouse.datasets import CORE, DATASETS, LOADED_AS, REPORTS
 
+_DESCRIPTION, _LOAD = "_warehouse.json", "_load.json"
 _STAGING = {table.name: table for table in staging.TABLES}
 _CONTROLS = {"stg_subscriptions": "price", **{name: dataset.control for name, dataset in DATASETS.items()}}
 
@@ -30,6 +34,9 @@ STORED_TABLES = {
     "stg_workouts": ("raw_workouts", "stg_users"),
     **{name: dataset.inputs for name, dataset in DATASETS.items() if not dataset.is_view},
 }
+DERIVED_TABLES = [name for name in STORED_TABLES if name in DATASETS]
+REPORT_NAMES = [report.name for report in REPORTS]
+ALL_DATASETS = [*RAW_TABLES, *_STAGING, *(table.name for table in CORE), *REPORT_NAMES]
 
 
 class Warehouse:
@@ -51,20 +58,60 @@ class Warehouse:
         """A warehouse that starts at the raw layer. CSV exports are imported; raw Parquet tables aren't copied."""
         inputs = Inputs(spark, data_dir)
         given = {name: name for name in RAW_TABLES if not find_csv_export(inputs.root, name)}
-        return cls(inputs, TableStore(spark, location), snapshot, given)
+        return cls(inputs, _live_store(spark, location), snapshot, given)
 
     @classmethod
     def from_staging(
         cls, spark: SparkSession, data_dir: str, location: str | None, snapshot: date = SNAPSHOT
     ) -> "Warehouse":
         """A warehouse that starts from users, subscriptions and workouts that are already typed."""
-        return cls(Inputs(spark, data_dir), TableStore(spark, location), snapshot, LOADED_AS)
+        inputs, store = Inputs(spark, data_dir), _live_store(spark, location)
+        if inputs.root.absolute() == store.root.absolute() and (store.root / _DESCRIPTION).read_json():
+            return cls.open(spark, location, snapshot, unfinished=True)
+        return cls(inputs, store, snapshot, LOADED_AS)
+
+    @classmethod
+    def open(
+        cls, spark: SparkSession, location: str, snapshot: date | None = None, unfinished: bool = False
+    ) -> "Warehouse":
+        """The warehouse that an earlier run built, by default as of the same snapshot.
+
+        One whose last build or change didn't end is refused, unless the caller means to finish it.
+        """
+        store = _live_store(spark, location)
+        built = (store.root / _DESCRIPTION).read_json()
+        if not built or not (built["finished"] or unfinished):
+            raise MissingTableError(f"{store.root} holds no warehouse, or one whose last build is incomplete")
+        snapshot = snapshot or date.fromisoformat(built["snapshot"])
+        return cls(Inputs(spark, built["data_dir"]), store, snapshot, built["given"])
 
     def read(self, name: str) -> DataFrame:
         """Any of the datasets: a given or stored table, or a view over them."""
         if name in self.given:
             return self.inputs.table(self.given[name])
-        return self.store.read(name) if name in STORED_TABLES else DATASETS[name].compute(self.read)
+        return DATASETS[name].compute(self.read) if kind_of(name) == "view" else self.store.read(name)
+
+    def read_all(self, names: Collection[str]) -> dict[str, DataFrame]:
+        """Several datasets by name. One error names all the stored tables among them that are missing."""
+        self.store.require(*(name for name in names if kind_of(name) == "table" and name not in self.given))
+        return dict(zip(names, in_parallel(self.store.spark, *(partial(self.read, name) for name in names))))
+
+    def copy_records(self) -> None:
+        """Store copies of the typed tables that are read in place, so that they can be changed."""
+        copied = [name for name in self.given if name in _STAGING]
+        if copied:
+            self._begin_load()
+            in_parallel(self.store.spark, *(partial(self.store.write, name, self.read(name)) for name in copied))
+            self.given = {name: source for name, source in self.given.items() if name not in copied}
+            self.mark_unfinished()
+
+    def feed_store(self) -> TableStore:
+        """Where the feeds keep their state. Each new load of the staging tables starts with an empty one."""
+        return TableStore(self.store.spark, f"{self.store.root}/feeds/{(self.store.root / _LOAD).read_json()}")
+
+    def mark_unfinished(self) -> None:
+        """Keep readers from opening the warehouse until its next build ends."""
+        self._describe(finished=False)
 
     def build(self, tables: Collection[str] = STORED_TABLES, resume: bool = False) -> None:
         """Write ``tables`` in dependency order, independent ones at the same time, replacing earlier ones.
@@ -76,6 +123,12 @@ class Warehouse:
         relied_on = {needed for needs in wanted.values() for needed in needs}
         self.store.require(*sorted(relied_on - wanted.keys() - self.given.keys()))
         journal = Journal(self.store, self._recipe(wanted), resume)
+        # The reports alone depend on no snapshot, so building only them leaves the description as it is.
+        describes = not wanted.keys() <= set(REPORT_NAMES)
+        if describes:
+            self.mark_unfinished()
+        if wanted.keys() & _STAGING.keys():
+            self._begin_load()
 
         def finish(name: str) -> None:
             if name in wanted and not journal.is_finished(name):
@@ -87,24 +140,33 @@ class Warehouse:
         while ready := order.get_ready():
             in_parallel(self.store.spark, *(partial(finish, name) for name in ready))
             order.done(*ready)
+        if describes:
+            self._describe(finished=True)
 
-    def publish(self, database: str | None = None) -> dict[str, str]:
-        """Make the six reports available to SQL, and return the name under which each can be queried.
+    def publish(self, database: str | None = None, datasets: Collection[str] = REPORT_NAMES) -> dict[str, str]:
+        """Make datasets available to SQL without copying them, and return the name under which each can be queried.
 
         Without ``database`` they are views of this session. With it they are permanent views in that catalog
         database, which every session on the same metastore can query.
         """
-        spark = self.store.spark
-        names = {report.name: f"{_quoted(database)}.{report.name}" if database else report.name for report in REPORTS}
+        spark, tables = self.store.spark, self.read_all(datasets)
+        names = {name: f"{_quoted(database)}.{name}" if database else name for name in datasets}
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-        for report, published in names.items():
+        for name, published in names.items():
             if database:
-                spark.sql(f"CREATE OR REPLACE VIEW {published} AS SELECT * FROM {self._relation(report)}")
+                spark.sql(f"CREATE OR REPLACE VIEW {published} AS SELECT * FROM {self._relation(name)}")
             else:
-                self.read(report).createOrReplaceTempView(published)
+                tables[name].createOrReplaceTempView(published)
         return names
 
+    def _describe(self, finished: bool) -> None:
+        sources = {"data_dir": self.inputs.root.absolute(), "given": self.given}
+        (self.store.root / _DESCRIPTION).write_json({**sources, "snapshot": str(self.snapshot), "finished": finished})
+
+    def _begin_load(self) -> None:
+        (self.store.root / _LOAD).write_json(uuid.uuid4().hex)
+
     def _write(self, name: str) -> None:
         if name in RAW_TABLES:
             import_csv(self.inputs.root, name, self.store)
@@ -137,6 +199,11 @@ def layer_of(name: str) -> str:
     return "core" if DATASETS[name] in CORE else "reporting"
 
 
+def kind_of(name: str) -> str:
+    """Whether a dataset is a ``table`` or a ``view``."""
+    return "view" if name in DATASETS and DATASETS[name].is_view else "table"
+
+
 def summarise(name: str, table: DataFrame, **labels: str) -> DataFrame:
     """One manifest row: the dataset's name, any ``labels``, its row count, and its control total if it has one."""
     control = _CONTROLS.get(name)
@@ -149,5 +216,9 @@ def summarise(name: str, table: DataFrame, **labels: str) -> DataFrame:
     )
 
 
+def _live_store(spark: SparkSession, location: str | None) -> TableStore:
+    return TableStore(spark, live_folder(TableStore(spark, location).root).uri)
+
+
 def _quoted(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"

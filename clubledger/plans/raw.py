@@ -1,23 +1,15 @@
-"""The raw layer: CSV exports as all-text tables, and a profile to compare with what the source sent."""
+"""The raw layer: CSV exports as all-text tables, and a profile of a table, to compare with what was sent."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubledger.sources.csv_files import read_csv
+from clubledger.operators.frames import by_name
+from clubledger.sources.csv_files import find_csv_export, read_csv
 from clubledger.sources.paths import SharedPath
 from clubledger.sources.schemas import RAW_TABLES
 from clubledger.sources.store import MissingTableError, TableStore
 
 
-def find_csv_export(folder: SharedPath, name: str) -> SharedPath | None:
-    """The export of a raw table: ``<name>.csv``, or a folder ``<name>`` of CSV files, compressed or not."""
-    single = folder / f"{name}.csv"
-    parts = folder / name
-    if single.exists():
-        return single
-    return parts if any(".csv" in child for child in parts.children()) else None
-
-
 def import_csv(folder: SharedPath, name: str, store: TableStore) -> DataFrame:
     """Replace a raw table with its CSV export in ``folder``. No value is trimmed, converted or dropped."""
     export = find_csv_export(folder, name)
@@ -44,3 +36,18 @@ def profile(name: str, table: DataFrame) -> DataFrame:
         F.count(value).alias("distinct_count"),
         F.sum(F.zeroifnull(F.length(value)) * copies).alias("char_count"),
     )
+
+
+def data_dictionary(name: str, table: DataFrame, **labels: str) -> DataFrame:
+    """One row per column of any table: its place and type, and its rows, nulls and distinct values."""
+    positions = {column: position for position, column in enumerate(table.columns, 1)}
+    return profile(name, table.select(*(F.col(column).cast("string") for column in table.columns))).select(
+        "table_name",
+        *(F.lit(value).alias(label) for label, value in labels.items()),
+        "column_name",
+        by_name("column_name", positions).alias("position"),
+        by_name("column_name", dict(table.dtypes)).alias("data_type"),
+        "row_count",
+        "null_count",
+        "distinct_count",
+    )

@@ -1,10 +1,16 @@
 """Lossless CSV: RFC 4180 quoting, a header in every file, null as an empty field and the empty string as ``""``."""
 
+import re
 import uuid
+from collections import defaultdict
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clubledger.sources.paths import SharedPath
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -12,6 +18,7 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+_PATTERN_CHARACTERS = re.compile(r"[\\*?\[\]{}]")
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -23,21 +30,46 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a CSV file or folder verbatim. A wrong header or a wrong number of fields fails the read.
 
-    Values may span lines, so each file is read by one task: export large tables as many files.
+    Each file may end its lines in LF or in CRLF. Values may span lines, so each file is read by one task: export
+    large tables as many files.
     """
-    return spark.read.options(**_DIALECT).csv(
-        path,
-        schema=schema,
-        mode="FAILFAST",
-        enforceSchema=False,
-        multiLine=True,
-        lineSep=_record_separator(spark, path),
-        # With the default, a quoted empty string would read as null too. No real value equals this one.
-        nullValue=uuid.uuid4().hex,
-    )
+
+    def read(separator: str, files: list[str]) -> DataFrame:
+        return spark.read.options(**_DIALECT).csv(
+            files,
+            schema=schema,
+            mode="FAILFAST",
+            enforceSchema=False,
+            multiLine=True,
+            lineSep=separator,
+            # With the default, a quoted empty string would read as null too. No real value equals this one.
+            nullValue=uuid.uuid4().hex,
+        )
+
+    groups = _files_by_line_ending(spark, path)
+    if len(groups) <= 1:
+        return read(next(iter(groups), "\n"), [path])
+    return reduce(DataFrame.union, (read(*group) for group in sorted(groups.items())))
 
 
-def _record_separator(spark: SparkSession, path: str) -> str:
-    """Take the line ending from a header. Left to guess, the parser rewrites line breaks inside values."""
-    header = spark.read.text(path, lineSep="\n").first()
-    return "\r\n" if header and header.value.endswith("\r") else "\n"
+def find_csv_export(folder: SharedPath, name: str) -> SharedPath | None:
+    """The export of a raw table: ``<name>.csv``, or a folder ``<name>`` of CSV files, compressed or not."""
+    single = folder / f"{name}.csv"
+    parts = folder / name
+    if single.exists():
+        return single
+    return parts if any(".csv" in child for child in parts.children()) else None
+
+
+def _files_by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """Take each file's line ending from its header. Left to guess, the parser rewrites line breaks inside values."""
+    lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
+    endings = lines.select(
+        "_metadata.file_path",
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").endswith("\r").alias("has_return"),
+    )
+    groups = defaultdict(list)
+    for file, has_return in sorted(endings.groupBy("file_path").agg(F.min_by("has_return", "place")).collect()):
+        groups["\r\n" if has_return else "\n"].append(_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
+    return groups

@@ -4,40 +4,59 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubledger.sources.csv_files import find_csv_export, read_csv
+from clubledger.sources.merged import MERGED_AS, read_merged
 from clubledger.sources.paths import SharedPath
+from clubledger.sources.releases import live_folder
 from clubledger.sources.schemas import INPUT_TABLES, RAW_TABLES
 from clubledger.sources.store import MissingTableError, TableStore
 
 # A warehouse folder can be the input of further jobs: its staging tables stand in for the loaded records.
 STAGED_AS = {"gym_users": "stg_users", "gym_subscriptions": "stg_subscriptions", "gym_workouts": "stg_workouts"}
 
+# By default a stream skips any file that is dated a week before the newest one, as a backfill may well be.
+_ANY_FILE_AGE = "36500d"
+
 
 class Inputs:
-    """Finds each table as ``<name>.parquet`` or ``<name>``, either a single file or a folder of files."""
+    """Finds each table as ``<name>.parquet`` or ``<name>``, either a single file or a folder of files.
+
+    A raw table may also be a CSV export. A typed table that isn't there is taken from the folder's staging tables,
+    or else from the tables that the feeds have merged into it.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
-        self.root = SharedPath(spark, data_dir)
+        self.root = live_folder(SharedPath(spark, data_dir))
+        self._store = TableStore(spark, self.root.uri)
 
     def locate(self, name: str) -> SharedPath:
-        for path in (self.root / f"{name}.parquet", self.root / name):
-            if path.exists():
-                return path
-        staged = STAGED_AS.get(name)
-        if staged and TableStore(self.spark, self.root.uri).has(staged):
-            return self.root / staged
-        raise MissingTableError(f"{self.root} has no table {name}" + (f" and no complete {staged}" if staged else ""))
+        """The Parquet file or folder that holds exactly this table."""
+        path = self._find(name)
+        if path is None:
+            staged = f" and no complete {STAGED_AS[name]}" if name in STAGED_AS else ""
+            raise MissingTableError(f"{self.root} has no table {name}{staged}")
+        return path
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.schema(INPUT_TABLES[name]).parquet(self.locate(name).uri)
+        if name in RAW_TABLES and (export := find_csv_export(self.root, name)):
+            return read_csv(self.spark, export.uri, RAW_TABLES[name])
+        path = self._find(name)
+        if path is None and (merged := read_merged(self._store, name)) is not None:
+            return merged
+        return self.spark.read.schema(INPUT_TABLES[name]).parquet((path or self.locate(name)).uri)
+
+    def fingerprint(self, *names: str) -> str:
+        """A text that changes whenever the files of one of these tables do."""
+        return " ".join(f"{path.absolute()}:{path.fingerprint()}" for path in map(self._files, names))
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream of its files, including those that arrive later."""
+        """The table as a stream of its Parquet files, including those that arrive later, whatever their dates."""
         path = self.locate(name)
         # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
         source = path.uri if path.is_folder() else f"{path.uri[:-1]}[{path.uri[-1]}]"
         reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(source)
+        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(source)
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -55,3 +74,16 @@ class Inputs:
     @cached_property
     def workouts(self) -> DataFrame:
         return self.table("gym_workouts")
+
+    def _find(self, name: str) -> SharedPath | None:
+        for path in (self.root / f"{name}.parquet", self.root / name):
+            if path.exists():
+                return path
+        return self.root / STAGED_AS[name] if name in STAGED_AS and self._store.has(STAGED_AS[name]) else None
+
+    def _files(self, name: str) -> SharedPath:
+        if name in RAW_TABLES and (export := find_csv_export(self.root, name)):
+            return export
+        if self._find(name) is None and read_merged(self._store, name) is not None:
+            return self.root / MERGED_AS[name]
+        return self.locate(name)

@@ -1,6 +1,8 @@
 """The few file operations that DataFrames don't offer, through the session's Hadoop file system."""
 
 import json
+from collections.abc import Iterator
+from hashlib import sha256
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -42,11 +44,13 @@ class SharedPath:
         system, path = self.hadoop()
         return [entry.getPath().getName() for entry in system.listStatus(path)] if system.exists(path) else []
 
-    def fingerprint(self) -> str:
-        """A short text that changes when files are added, removed or replaced here."""
+    def subfolders(self) -> list[str]:
         system, path = self.hadoop()
-        content = system.getContentSummary(path)
-        return f"{content.getFileCount()}:{content.getLength()}:{system.getFileStatus(path).getModificationTime()}"
+        return [entry.getPath().getName() for entry in system.listStatus(path) if entry.isDirectory()]
+
+    def fingerprint(self) -> str:
+        """A hash of the name, length and modification time of every data file here or further down."""
+        return sha256("\n".join(sorted(self._data_files())).encode()).hexdigest()
 
     def write_bytes(self, content: bytes) -> None:
         system, path = self.hadoop()
@@ -71,3 +75,19 @@ class SharedPath:
             return None
         finally:
             stream.close()
+
+    def _data_files(self) -> Iterator[str]:
+        system, path = self.hadoop()
+        for entry in system.listStatus(path):
+            name = entry.getPath().getName()
+            if is_hidden(name):
+                continue
+            if entry.isDirectory():
+                yield from (f"{name}/{file}" for file in (self / name)._data_files())
+            else:
+                yield f"{name}:{entry.getLen()}:{entry.getModificationTime()}"
+
+
+def is_hidden(name: str) -> bool:
+    """Whether Spark passes over a file or folder of this name when it reads a table."""
+    return name.startswith(".") or (name.startswith("_") and "=" not in name)

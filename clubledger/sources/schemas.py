@@ -35,4 +35,7 @@ INPUT_TABLES = {
     "user_changes": f"{CHANGE_STAMP}, {USERS}",
     "subscription_changes": f"{CHANGE_STAMP}, op string, {SUBSCRIPTIONS}",
     "checkin_feed": CHECKINS,
+    "erasure_requests": "request_id bigint, user_id bigint, requested_at timestamp_ntz",
 }
+
+FEEDS = ("user_changes", "subscription_changes", "checkin_feed")

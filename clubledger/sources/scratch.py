@@ -5,6 +5,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,7 +21,10 @@ def _shared_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="clubledger-"))
+    own = SharedPath(spark, Path(tempfile.mkdtemp(prefix="clubledger-")).as_uri())
+    context.setCheckpointDir(own.uri)
+    system, path = own.hadoop()
+    system.deleteOnExit(path)
     return context.getCheckpointDir()
 
 

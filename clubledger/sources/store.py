@@ -35,13 +35,22 @@ class TableStore:
     def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         """Read a complete table. An empty partitioned table has no files to take a schema from, so pass one."""
         self.require(name)
-        return self._scan(name, schema or self._schemas.get(name))
+        return self.scan(name, schema or self._schemas.get(name))
+
+    def scan(self, name: str, schema: StructType | str | None) -> DataFrame:
+        """Read whatever files a table has, for tables whose completeness is recorded elsewhere."""
+        reader = self.spark.read.schema(schema) if schema else self.spark.read
+        return reader.parquet((self.root / name).uri)
+
+    def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Replace the whole table."""
+        self._save(name, rows, "overwrite", partition_by)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Replace the whole table and return it as read back."""
-        self._save(name, _gathered(rows, partition_by), "overwrite", partition_by)
+        self.save(name, rows, partition_by)
         self._schemas[name] = rows.schema
-        return self._scan(name, rows.schema)
+        return self.scan(name, rows.schema)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Add rows and leave the existing files as they are."""
@@ -49,7 +58,8 @@ class TableStore:
 
     def replace_partitions(self, name: str, rows: DataFrame, partition_by: str) -> None:
         """Replace the partitions that occur in ``rows`` and leave the others as they are."""
-        self._save(name, _gathered(rows, partition_by), "overwrite", partition_by, keep_others=self.has(name))
+        has_partitions = any("=" in child for child in (self.root / name).children())
+        self._save(name, rows, "overwrite", partition_by, keep_others=has_partitions)
 
     def read_all(self, names: list[str], schema: StructType | str) -> DataFrame:
         """Read several tables of one schema as one."""
@@ -60,16 +70,12 @@ class TableStore:
         """A table without rows, which the optimiser removes from any plan that uses it."""
         return self.spark.createDataFrame([], schema).limit(0)
 
-    def _scan(self, name: str, schema: StructType | str | None) -> DataFrame:
-        reader = self.spark.read.schema(schema) if schema else self.spark.read
-        return reader.parquet((self.root / name).uri)
-
     def _save(self, name: str, rows: DataFrame, mode: str, partition_by: str | None, keep_others: bool = False) -> None:
         options = {
             "partitionOverwriteMode": "dynamic" if keep_others else "static",
             "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
         }
-        rows.write.options(**options).parquet((self.root / name).uri, mode, partition_by)
+        _gathered(rows, partition_by).write.options(**options).parquet((self.root / name).uri, mode, partition_by)
 
 
 def _gathered(rows: DataFrame, partition_by: str | None) -> DataFrame:

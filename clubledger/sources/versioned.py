@@ -1,80 +1,98 @@
 """Upserts and deletes on plain Parquet, for the tables that feeds and streams keep current."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.operators.frames import stack
 from clubledger.operators.joins import null_safe_join
+from clubledger.sources.paths import SharedPath
 from clubledger.sources.schemas import column_names
 from clubledger.sources.store import TableStore
 
-# After this many sets of changes the next version is written in full, which keeps reads short.
+# After this many sets of changes a partition is written in full, which keeps reads short.
 MAX_CHANGE_SETS = 24
+# This many of the newest versions stay readable, for redoing a step and for readers that are still at work.
+RETAINED_VERSIONS = 12
+MIN_KEY_BUCKETS = 16
 
-_FOLDER = re.compile(r"(?P<version>\d+)-(?P<kind>full|changes)")
+_NOTE = re.compile(r"(\d+)\.json")
+
+# For each partition, the versions whose folders make it up, oldest first.
+Chains = dict[str, list[int]]
 
 
 class VersionedTable:
-    """A table kept as a full copy followed by numbered sets of changes, each in a folder of its own.
+    """A table whose every partition is a full copy followed by sets of changes.
 
-    A write costs as much as its changes and never touches an earlier version, so readers see all of a version or
-    nothing of it. Writing the newest version again replaces it. Together with ``read(before=version)``, that lets
-    a job that was cut short redo its last step on several tables with exactly the same outcome.
+    A version is a folder with the rows that it adds or removes, and a note, written last, of the folders that make
+    up each partition. A write costs as much as its changes and never touches an earlier version, so readers see all
+    of a version or nothing of it. Writing the newest version again replaces it. Together with
+    ``read(before=version)``, that lets a job that was cut short redo its last step on several tables with exactly
+    the same outcome.
 
-    Nothing is ever deleted, since a reader may still be at work on it. :meth:`superseded` says what can go.
+    ``partition`` is a whole number that follows from the ``keys``. A table without keys only grows, and its rows are
+    never copied again. Folders that no retained version needs are deleted if this object wrote them. Those of
+    earlier runs are left alone, and :meth:`superseded` lists them.
     """
 
-    def __init__(self, store: TableStore, name: str, schema: str, keys: Sequence[str] = ()):
+    def __init__(
+        self, store: TableStore, name: str, schema: str, keys: Sequence[str] = (), partition: Column | None = None
+    ):
         self.store = store
         self.name = name
         self.schema = schema
         self.keys = list(keys)
         self.columns = column_names(schema)
+        self._is_partitioned = partition is not None
+        self._partition = F.zeroifnull(partition) if self._is_partitioned else F.lit(0)
+        self._written: set[str] = set()
 
     def next_version(self) -> int:
         """One more than the newest complete version; 0 if the table has never been written."""
-        folders = self._current_folders()
-        return int(folders[-1]["version"]) + 1 if folders else 0
+        return self._newest()[0] + 1
+
+    def partitions_of(self, rows: DataFrame) -> list[int]:
+        """The partitions in which the keys of these rows belong."""
+        if not self._is_partitioned:
+            return [0]
+        return [partition for (partition,) in rows.select(self._partition).distinct().collect()]
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as of its newest version, or as it stood before the given one."""
-        names = [f"{self.name}/{folder.string}" for folder in self._current_folders(before)]
-        full = self.store.read_all(names[:1], self.schema)
-        if len(names) <= 1:
-            return full
-        return self._apply(full, self.store.read_all(names[1:], f"{self.schema}, _version bigint, _removed boolean"))
+    def read(self, before: int | None = None, partitions: Iterable[int] | None = None) -> DataFrame:
+        """The table, or some partitions of it, as of its newest version or as it stood before the given one."""
+        _, chains = self._newest(before)
+        wanted = chains.keys() if partitions is None else chains.keys() & set(map(str, partitions))
+        return self._assemble({partition: chains[partition] for partition in wanted})
 
     def replace(self, rows: DataFrame, version: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self.store.write(f"{self.name}/{self._writable(version):010d}-full", rows.select(*self.columns))
+        self._commit(self._as_changes(rows), self._writable(version), {})
 
     def upsert(self, rows: DataFrame, version: int | None = None, removed: DataFrame | None = None) -> None:
         """Drop the stored rows of every key that occurs in ``rows`` or ``removed``, then add ``rows``.
 
-        A key may have several rows. A table without keys only grows.
+        A key may have several rows.
         """
         version = self._writable(version)
-        earlier = self._current_folders(version)
-        if not earlier:
-            self.replace(rows, version)
-            return
-        changes = rows.select(*self.columns, F.lit(False).alias("_removed"))
-        if removed is not None:
+        _, chains = self._newest(version)
+        changes = self._as_changes(rows)
+        if removed is not None and chains:
             changes = stack([changes, removed.select(*self.keys, F.lit(True).alias("_removed"))])
-        changes = changes.withColumn("_version", F.lit(version).cast("bigint"))
-        if len(earlier) > MAX_CHANGE_SETS:
-            self.replace(self._apply(self.read(version), changes), version)
-        else:
-            self.store.write(f"{self.name}/{version:010d}-changes", changes)
+        long = {part: chain for part, chain in chains.items() if self.keys and len(chain) > MAX_CHANGE_SETS}
+        if long:
+            is_folded = self._partition.isin(*map(int, long))
+            newest = changes.where(is_folded).withColumn("_version", F.lit(version))
+            changes = changes.where(~is_folded).union(self._as_changes(self._apply(self._assemble(long), newest)))
+        self._commit(changes, version, {part: chain for part, chain in chains.items() if part not in long})
 
     def superseded(self) -> list[str]:
-        """The folders that neither the newest version nor a redo of the last two needs, for a clean-up job."""
-        needed = self._current_folders(before=self.next_version() - 2)
+        """The folders and notes that no retained version needs, for a clean-up job."""
         folder = self.store.root / self.name
-        return [(folder / name).uri for name in sorted(folder.children()) if needed and name < needed[0].string]
+        versions = [name for name in folder.children() if name.isdigit()]
+        paths = [path for version in versions for path in self._paths(int(version))]
+        return [(self.store.root / path).uri for path in self._unneeded(paths, self._newest()[0])]
 
     def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
@@ -83,19 +101,97 @@ class VersionedTable:
             changes = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed"))
         return table.unionByName(changes.select(*self.columns))
 
+    def _as_changes(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns, F.lit(False).alias("_removed"))
+
+    def _assemble(self, chains: Chains) -> DataFrame:
+        schema = f"{self.schema}, _removed boolean, _version bigint"
+        oldest = [self._folder(chain[0], partition) for partition, chain in chains.items()]
+        later = [self._folder(version, partition) for partition, chain in chains.items() for version in chain[1:]]
+        table = self.store.read_all(oldest, schema).where(~F.col("_removed")).select(*self.columns)
+        return self._apply(table, self.store.read_all(later, schema)) if later else table
+
+    def _commit(self, changes: DataFrame, version: int, chains: Chains) -> None:
+        """Write a version on top of ``chains``."""
+        if self._note(version).exists():
+            self._note(version).write_json(None)
+        rows = changes.withColumn("_version", F.lit(version).cast("bigint"))
+        if self._is_partitioned:
+            self.store.save(self._folder(version), rows.withColumn("_part", self._partition), "_part")
+        else:
+            self.store.save(self._folder(version), rows)
+        touched = {partition: [*chains.get(partition, []), version] for partition in self._touched(version)}
+        self._note(version).write_json(chains | touched)
+
+        self._written.update(self._paths(version))
+        for path in self._unneeded(self._written, version):
+            system, own = (self.store.root / path).hadoop()
+            system.delete(own, True)
+            self._written.remove(path)
+
+    def _unneeded(self, paths: Iterable[str], newest: int) -> list[str]:
+        """Those of the paths that are older than the oldest retained version and not part of it."""
+        oldest, chains = self._newest(before=newest - RETAINED_VERSIONS + 2)
+        links = [(version, partition) for partition, chain in chains.items() for version in chain]
+        needed = {self._folder(*link) for link in links} | {self._folder(version) for version, _ in links}
+        older = (path for path in paths if oldest >= 0 and path < self._folder(oldest))
+        return sorted(path for path in older if path.removesuffix(".json") not in needed)
+
+    def _paths(self, version: int) -> set[str]:
+        folder = self._folder(version)
+        return {folder, f"{folder}.json", *(self._folder(version, partition) for partition in self._touched(version))}
+
+    def _touched(self, version: int) -> list[str]:
+        if not self._is_partitioned:
+            return ["0"]
+        names = (self.store.root / self._folder(version)).children()
+        return [name.removeprefix("_part=") for name in names if name.startswith("_part=")]
+
+    def _folder(self, version: int, partition: str | None = None) -> str:
+        return f"{self.name}/{version:010d}" + (f"/_part={partition}" if partition and self._is_partitioned else "")
+
+    def _note(self, version: int) -> SharedPath:
+        return self.store.root / f"{self._folder(version)}.json"
+
+    def _newest(self, before: int | None = None) -> tuple[int, Chains]:
+        """The newest complete version and its chains; -1 if there is none."""
+        notes = filter(None, map(_NOTE.fullmatch, (self.store.root / self.name).children()))
+        for version in sorted((int(note[1]) for note in notes), reverse=True):
+            if (before is None or version < before) and (chains := self._note(version).read_json()) is not None:
+                return version, chains
+        return -1, {}
+
     def _writable(self, version: int | None) -> int:
         next_version = self.next_version()
         if version is not None and version < next_version - 1:
             raise ValueError(f"{self.name} is already past version {version}; has its checkpoint been lost?")
         return next_version if version is None else version
 
-    def _current_folders(self, before: int | None = None) -> list[re.Match]:
-        """The complete folders from the newest full copy on, oldest first."""
-        current = []
-        for name in sorted((self.store.root / self.name).children(), reverse=True):
-            folder = _FOLDER.fullmatch(name)
-            if folder and (before is None or int(folder["version"]) < before) and self.store.has(f"{self.name}/{name}"):
-                current.insert(0, folder)
-                if folder["kind"] == "full":
-                    break
-        return current
+
+class RunningTotals(VersionedTable):
+    """A table of sums, minima and maxima per key. Adding to it reads nothing: a read combines the parts.
+
+    ``totals`` gives the aggregate function of each such column. All other columns are the keys.
+    """
+
+    def __init__(self, store: TableStore, name: str, schema: str, totals: Mapping[str, Callable], partition: Column):
+        super().__init__(store, name, schema, [key for key in column_names(schema) if key not in totals], partition)
+        self._totals = [combine(column).alias(column) for column, combine in totals.items()]
+
+    def add(self, increments: DataFrame, version: int | None = None) -> None:
+        self.upsert(self._combined(increments), version)
+
+    def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        return self._combined(table.unionByName(changes.select(*self.columns)))
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*self.keys).agg(*self._totals).select(*self.columns)
+
+
+def key_bucket(store: TableStore, key: str) -> Column:
+    """A partition by the hash of a key. A store keeps the number of buckets it began with: one per core, or 16."""
+    note = store.root / "_buckets.json"
+    buckets = note.read_json()
+    if buckets is None:
+        note.write_json(buckets := max(MIN_KEY_BUCKETS, store.spark.sparkContext.defaultParallelism))
+    return F.pmod(F.xxhash64(F.col(key).cast("bigint")), buckets)

@@ -19,7 +19,6 @@ class InactivityAlerts(TableStream):
     """
 
     name = "inactivity_alerts"
-    output_mode = "update"
 
     def __init__(self, store: TableStore, snapshot: date, idle_days: int = 30):
         super().__init__(store)

@@ -1,11 +1,10 @@
 """The frame that all streams share."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,6 +18,7 @@ _STATE_ON_DISK = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _starting = Lock()
 
 
@@ -30,8 +30,8 @@ class TableStream(ABC):
     """
 
     name: str
-    output_mode = "append"
-    is_stateful = True
+    # Whether a batch is written down first, so that its stateful operators run once however often it is read.
+    stores_batch = True
 
     def __init__(self, store: TableStore):
         self.store = store
@@ -52,7 +52,7 @@ class TableStream(ABC):
         """Start or resume. With an interval such as ``"1 minute"`` it runs on; otherwise until it has caught up."""
         writer = (
             self.updates(*sources)
-            .writeStream.outputMode(self.output_mode)
+            .writeStream.outputMode("update")
             .option("checkpointLocation", (self.store.root / "_checkpoints" / self.name).uri)
             .foreachBatch(self._run_batch)
         )
@@ -65,30 +65,41 @@ class TableStream(ABC):
         return self.result()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope():
-            if self.is_stateful:
-                # Storing the batch runs the stateful operators once, and hands it to a session with adaptive execution.
-                batch = TableStore(self.store.spark).write("batch", batch)
-            self.apply(batch, batch_id + 1)
+        with scratch_scope(), _adaptive(batch.sparkSession):
+            stored = TableStore(self.store.spark).write("batch", batch) if self.stores_batch else batch
+            self.apply(stored, batch_id + 1)
 
 
-def first_arrivals(stream: DataFrame, keys: list[str]) -> DataFrame:
-    """Each row of a stream the first time that its key arrives, where rows with one key are exact copies.
+def first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream, in the batch in which it first arrives.
 
-    Streaming deduplication shuffles every copy to the task that owns the key. Dropping the copies within each
-    Arrow batch beforehand keeps a flood of one message from landing on one task.
+    Streaming deduplication would shuffle every copy to the task that owns the row. An aggregation merges copies
+    before the shuffle, so a flood of one message doesn't land on one task. A row is new if all its sightings bear
+    the time of the same batch, which a replay of that batch keeps.
     """
+    sightings = stream.withColumn("_batch", F.current_timestamp()).groupBy(*stream.columns)
+    return sightings.agg((F.min("_batch") == F.max("_batch")).alias("_new")).where("_new").drop("_new")
 
-    def without_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
 
-    return stream.mapInArrow(without_nearby_copies, stream.schema).dropDuplicates(keys)
+def distinct_checkins(feed: DataFrame) -> DataFrame:
+    """Each message of the door feed that has a check-in time, once. Rows with one ``message_id`` are exact copies."""
+    return first_arrivals(feed.where(F.col("checked_in_at").isNotNull()))
 
 
-def distinct_checkins(feed: DataFrame) -> DataFrame:
-    """Each message of the door feed that has a check-in time, once."""
-    return first_arrivals(feed.where(F.col("checked_in_at").isNotNull()), ["message_id"])
+def days_around(days: Iterable[int], before: int, after: int) -> set[int]:
+    """The numbers of some days, and of the days up to so many before and after each."""
+    return {day + step for day in days for step in range(-before, after + 1)}
+
+
+@contextmanager
+def _adaptive(session: SparkSession) -> Iterator[None]:
+    """A stream's session has adaptive execution off for its stateful part. The work on a finished batch needs it."""
+    before = session.conf.get(_ADAPTIVE)
+    session.conf.set(_ADAPTIVE, "true")
+    try:
+        yield
+    finally:
+        session.conf.set(_ADAPTIVE, before)
 
 
 @contextmanager

@@ -8,22 +8,21 @@ from pyspark.sql import functions as F
 from clubledger.config import LATE_AFTER
 from clubledger.functions.dates import hour_start, month_number, month_start
 from clubledger.functions.numbers import ratio
-from clubledger.operators.frames import distinct_months, stack
 from clubledger.operators.joins import null_safe_join
 from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
-from clubledger.sources.versioned import VersionedTable
+from clubledger.sources.versioned import RunningTotals, VersionedTable
 from clubledger.streaming.base import TableStream, distinct_checkins, first_arrivals
-from clubledger.warehouse.core import MONTHLY
+from clubledger.streaming.lookups import UserLookup
 from clubledger.warehouse.memberships import member_spans, member_workouts, with_branch
 
 
 class MonthlyActivity(TableStream):
-    """Each user's check-ins per month. Spark holds the running counts, and a batch stores those that changed."""
+    """Each user's check-ins per month. A batch stores only what it adds."""
 
     name = "streamed_activity"
-    output_mode = "update"
+    stores_batch = False
 
     def __init__(self, store: TableStore):
         super().__init__(store)
@@ -31,21 +30,19 @@ class MonthlyActivity(TableStream):
             "user_id bigint, activity_month date, workouts_done bigint, "
             "first_checkin timestamp_ntz, last_checkin timestamp_ntz"
         )
-        self.table = VersionedTable(store, self.name, schema, ["user_id", "activity_month"])
+        totals = {"workouts_done": F.sum, "first_checkin": F.min, "last_checkin": F.max}
+        self.table = RunningTotals(store, self.name, schema, totals, month_number("activity_month"))
 
     def updates(self, feed: DataFrame) -> DataFrame:
-        return (
-            distinct_checkins(feed.select("message_id", "user_id", "checked_in_at"))
-            .groupBy("user_id", month_start("checked_in_at").alias("activity_month"))
-            .agg(
-                F.count("*").alias("workouts_done"),
-                F.min("checked_in_at").alias("first_checkin"),
-                F.max("checked_in_at").alias("last_checkin"),
-            )
+        return distinct_checkins(feed.select("message_id", "user_id", "checked_in_at")).select(
+            "user_id",
+            month_start("checked_in_at").alias("activity_month"),
+            F.lit(1).alias("workouts_done"),
+            *(F.col("checked_in_at").alias(name) for name in ("first_checkin", "last_checkin")),
         )
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.table.upsert(batch, version)
+        self.table.add(batch, version)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -59,12 +56,14 @@ class HourlyCheckins(TableStream):
     """
 
     name = "hourly_checkins"
+    _COUNTS = ("on_time", "late", "users")
 
-    def __init__(self, store: TableStore, users: DataFrame):
+    def __init__(self, store: TableStore, users: DataFrame, origin: str | None = None):
         super().__init__(store)
-        self.users = users
+        self.users = UserLookup(store, self.name, users.select("user_id", "branch_id"), origin)
         schema = "hour_start timestamp_ntz, branch_id bigint, on_time bigint, late bigint, users bigint"
-        self.table = VersionedTable(store, self.name, schema, ["hour_start", "branch_id"])
+        sums = dict.fromkeys(self._COUNTS, F.sum)
+        self.table = RunningTotals(store, self.name, schema, sums, month_number("hour_start"))
 
     def updates(self, feed: DataFrame) -> DataFrame:
         is_late = F.col("received_at") > F.col("checked_in_at") + LATE_AFTER
@@ -74,13 +73,13 @@ class HourlyCheckins(TableStream):
         marked = feed.where(F.col("checked_in_at").isNotNull()).select(
             hour_start("checked_in_at").alias("hour_start"), "user_id", F.inline(marks)
         )
-        return first_arrivals(marked, marked.columns)
+        return first_arrivals(marked)
 
     def apply(self, batch: DataFrame, version: int) -> None:
         per_user = batch.groupBy("hour_start", "user_id").agg(
-            *(F.count_if(F.col("adds_to") == name).alias(name) for name in ("on_time", "late", "users"))
+            *(F.count_if(F.col("adds_to") == name).alias(name) for name in self._COUNTS)
         )
-        _add_to_totals(self.table, with_branch(per_user, self.users, "left"), version)
+        self.table.add(with_branch(per_user, self.users.near(batch), "left"), version)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -90,41 +89,43 @@ class MonthlyActiveUsers(TableStream):
     """Members who trained and their workouts, per month, branch and plan.
 
     A batch is reduced to one row per user and day before it meets the memberships, which a stream-static join
-    can't do. A side table remembers who has been counted in which month.
+    can't do. A side table remembers who has been counted in which month, and a batch reads only its own months.
     """
 
     name = "monthly_active_users"
-    is_stateful = False
+    stores_batch = False
 
-    def __init__(self, store: TableStore, subscriptions: DataFrame, users: DataFrame, snapshot: date):
+    def __init__(
+        self, store: TableStore, subscriptions: DataFrame, users: DataFrame, snapshot: date, origin: str | None = None
+    ):
         super().__init__(store)
-        spans = member_spans(subscriptions, users, snapshot)
-        self.spans = materialize(spans.select("user_id", "branch_id", "plan", "start_date", "end_date"))
+        spans = member_spans(subscriptions, users.select("user_id", "branch_id"), snapshot).drop("ltv")
+        self.spans = UserLookup(store, self.name, spans, origin and f"{origin} {snapshot}")
         schema = "month date, branch_id bigint, plan string, active_users bigint, total_workouts bigint"
-        self.table = VersionedTable(store, self.name, schema, MONTHLY)
-        self.counted = VersionedTable(store, f"_state/{self.name}", "month date, plan string, user_id bigint")
+        month, sums = month_number("month"), {"active_users": F.sum, "total_workouts": F.sum}
+        self.table = RunningTotals(store, self.name, schema, sums, month)
+        schema = "month date, plan string, user_id bigint"
+        self.counted = VersionedTable(store, f"_state/{self.name}", schema, partition=month)
 
     def updates(self, workouts: DataFrame) -> DataFrame:
         return workouts.select("user_id", "workout_date")
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        in_batch = month_number("month").isin(distinct_months(batch, "workout_date"))
-        counted = self.counted.read(before=version).where(in_batch).withColumn("seen", F.lit(True))
-        trained = materialize(null_safe_join(member_workouts(batch, self.spans), counted, self.counted.columns, "left"))
+        months, spans = in_parallel(
+            self.store.spark,
+            lambda: self.counted.partitions_of(batch.withColumnRenamed("workout_date", "month")),
+            lambda: self.spans.near(batch),
+        )
+        counted = self.counted.read(version, months).join(batch.select("user_id").distinct(), "user_id", "left_semi")
+        seen = counted.withColumn("seen", F.lit(True))
+        trained = materialize(null_safe_join(member_workouts(batch, spans), seen, self.counted.columns, "left"))
         is_new = F.col("seen").isNull()
         increments = trained.withColumns({"active_users": is_new.cast("bigint"), "total_workouts": F.col("workouts")})
         in_parallel(
             self.store.spark,
             lambda: self.counted.upsert(trained.where(is_new), version),
-            lambda: _add_to_totals(self.table, increments, version),
+            lambda: self.table.add(increments, version),
         )
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("avg_workouts", ratio("total_workouts", "active_users"))
-
-
-def _add_to_totals(table: VersionedTable, increments: DataFrame, version: int) -> None:
-    """Add to a table of sums. It grows with time and branches but not with users, so it is rewritten whole."""
-    sums = [F.sum(name).alias(name) for name in table.columns if name not in table.keys]
-    both = stack([table.read(before=version), increments.select(*table.columns)])
-    table.replace(both.groupBy(*table.keys).agg(*sums), version)

@@ -47,7 +47,8 @@ def stream_mau_monthly(
 ) -> DataFrame:
     """Keep exact monthly active members and their workouts up to date per branch and plan."""
     data = Inputs(spark, data_dir)
-    stream = MonthlyActiveUsers(TableStore(spark, output), data.subscriptions, data.users, snapshot)
+    origin = data.fingerprint("gym_subscriptions", "gym_users")
+    stream = MonthlyActiveUsers(TableStore(spark, output), data.subscriptions, data.users, snapshot, origin)
     return stream.catch_up(data.stream("gym_workouts", files_per_batch))
 
 
@@ -60,7 +61,8 @@ def stream_memberships(
 ) -> DataFrame:
     """Keep memberships and their lifetime value in step with new, corrected and voided bills."""
     data = Inputs(spark, data_dir)
-    stream = MembershipUpdates(TableStore(spark, output), data.subscriptions, data.users, snapshot)
+    origin = data.fingerprint("gym_users")
+    stream = MembershipUpdates(TableStore(spark, output), data.subscriptions, data.users, snapshot, origin)
     return stream.catch_up(data.stream("subscription_changes", files_per_batch))
 
 
@@ -69,7 +71,8 @@ def stream_hourly_checkins(
 ) -> DataFrame:
     """Track each branch's hourly traffic, counting late messages apart so that lagging readers show up."""
     data = Inputs(spark, data_dir)
-    return HourlyCheckins(TableStore(spark, output), data.users).catch_up(data.stream("checkin_feed", files_per_batch))
+    stream = HourlyCheckins(TableStore(spark, output), data.users, data.fingerprint("gym_users"))
+    return stream.catch_up(data.stream("checkin_feed", files_per_batch))
 
 
 def stream_visit_sessions(

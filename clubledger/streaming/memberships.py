@@ -5,28 +5,35 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from clubledger.feeds.billing import StoredMemberships
+from clubledger.session import in_parallel
 from clubledger.sources.store import TableStore
 from clubledger.streaming.base import TableStream
+from clubledger.streaming.lookups import UserLookup
 
 
 class MembershipUpdates(TableStream):
     """Merges each batch of billing changes. The stored stamps make redelivered and outdated changes harmless."""
 
     name = "streamed_memberships"
-    is_stateful = False
+    stores_batch = False
 
-    def __init__(self, store: TableStore, subscriptions: DataFrame, users: DataFrame, snapshot: date):
+    def __init__(
+        self, store: TableStore, subscriptions: DataFrame, users: DataFrame, snapshot: date, origin: str | None = None
+    ):
         super().__init__(store)
-        self.users = users
         self.snapshot = snapshot
         self.memberships = StoredMemberships(store, self.name)
-        self.memberships.seed(subscriptions)
+        self.users, _ = in_parallel(
+            store.spark,
+            lambda: UserLookup(store, self.name, users.select("user_id"), origin),
+            lambda: self.memberships.seed(subscriptions),
+        )
 
     def updates(self, changes: DataFrame) -> DataFrame:
         return changes
 
     def apply(self, batch: DataFrame, version: int) -> None:
-        self.memberships.merge(batch, self.users, version)
+        self.memberships.merge(batch, self.users.near(batch), version)
 
     def result(self) -> DataFrame:
         return self.memberships.read(self.snapshot)

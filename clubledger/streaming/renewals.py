@@ -5,14 +5,15 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubledger.functions.dates import minute_of
+from clubledger.functions.dates import day_number, minute_of
 from clubledger.operators.frames import stack
 from clubledger.operators.joins import is_heavy, salted_join
 from clubledger.operators.timelines import min_after, sum_before, with_running
+from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.sources.versioned import VersionedTable
-from clubledger.streaming.base import TableStream, first_arrivals
+from clubledger.streaming.base import TableStream, days_around, first_arrivals
 
 FIRST_WEEK = timedelta(days=7)
 _BILL = ["change_id", "subscription_id", "user_id", "changed_at"]
@@ -22,7 +23,7 @@ class RenewalActivation(TableStream):
     """For each new bill, the user's check-ins in the seven days from it, whichever stream delivers first.
 
     A stream-stream join would emit every pair of a bill and a check-in, which is quadratic for a shared account.
-    Instead both streams are stored, and a batch recounts the bills whose week it reaches.
+    Instead both streams are stored by day, and a batch reads and recounts only the bills whose week it reaches.
     """
 
     name = "renewal_activation"
@@ -33,26 +34,32 @@ class RenewalActivation(TableStream):
             "change_id bigint, subscription_id bigint, user_id bigint, changed_at timestamp_ntz, "
             "checkins bigint, first_checkin timestamp_ntz"
         )
-        self.table = VersionedTable(store, self.name, schema, ["change_id"])
-        self.checkins = VersionedTable(store, f"_state/{self.name}", "user_id bigint, moment timestamp_ntz")
+        self.table = VersionedTable(store, self.name, schema, ["change_id", "changed_at"], day_number("changed_at"))
+        schema = "user_id bigint, moment timestamp_ntz"
+        self.checkins = VersionedTable(store, f"_state/{self.name}", schema, partition=day_number("moment"))
 
     def updates(self, changes: DataFrame, feed: DataFrame) -> DataFrame:
         bills = changes.where(F.col("op") == "insert").select(*_BILL)
         checkins = feed.select("message_id", "user_id", F.col("checked_in_at").alias("moment")).dropna()
-        return first_arrivals(stack([bills, checkins]).where(F.col("user_id").isNotNull()), ["change_id", "message_id"])
+        return first_arrivals(stack([bills, checkins]).where(F.col("user_id").isNotNull()))
 
     def apply(self, batch: DataFrame, version: int) -> None:
         new_checkins = batch.where(F.col("message_id").isNotNull())
-        self.checkins.upsert(new_checkins, version)
+        days, _ = in_parallel(
+            self.store.spark,
+            lambda: self.checkins.partitions_of(new_checkins),
+            lambda: self.checkins.upsert(new_checkins, version),
+        )
 
         spans = new_checkins.groupBy("user_id").agg(F.min("moment").alias("first"), F.max("moment").alias("last"))
-        earliest_reached = new_checkins.select(F.min("moment") - FIRST_WEEK).scalar()
-        stored = self.table.read(before=version).where(F.col("changed_at") > earliest_reached)
+        stored = self.table.read(version, days_around(days, before=FIRST_WEEK.days, after=0))
         reached = salted_join(stored, spans, ["user_id"]).where(
             (F.col("changed_at") <= F.col("last")) & (F.col("first") < F.col("changed_at") + FIRST_WEEK)
         )
         bills = materialize(batch.where(F.col("change_id").isNotNull()).select(*_BILL).union(reached.select(*_BILL)))
-        recent = self.checkins.read().where(F.col("moment") >= bills.select(F.min("changed_at")).scalar())
+        weeks = days_around(self.table.partitions_of(bills), before=0, after=FIRST_WEEK.days)
+        billed = bills.select("user_id").distinct()
+        recent = salted_join(self.checkins.read(partitions=weeks), billed, ["user_id"], "left_semi")
         self.table.upsert(checkins_after_bills(bills, recent, FIRST_WEEK), version)
 
     def result(self) -> DataFrame:

@@ -19,7 +19,7 @@ class WorkoutStaging(TableStream):
     """
 
     name = "streamed_workouts"
-    is_stateful = False
+    stores_batch = False
 
     def __init__(self, store: TableStore, raw_users: DataFrame):
         super().__init__(store)

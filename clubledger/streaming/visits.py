@@ -9,16 +9,19 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from clubledger.functions.dates import day_number, month_number
 from clubledger.operators.frames import stack
 from clubledger.operators.intervals import number_runs
 from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.sources.versioned import VersionedTable
-from clubledger.streaming.base import TableStream, distinct_checkins
+from clubledger.streaming.base import TableStream, days_around, distinct_checkins
 
 GAP_HOURS = 2
 _GAP = timedelta(hours=GAP_HOURS)
+# Visits are stored by the day they start on. The few that last beyond the next day share this partition instead.
+_ENDLESS = -(10**9)
 
 
 class VisitSessions(TableStream):
@@ -32,9 +35,10 @@ class VisitSessions(TableStream):
     def __init__(self, store: TableStore):
         super().__init__(store)
         visit = "user_id bigint, visit_start timestamp_ntz, visit_end timestamp_ntz, checkins bigint"
-        keys = ["user_id", "visit_start"]
-        self.table = VersionedTable(store, self.name, f"{visit}, class_types int", keys)
-        self.by_class = VersionedTable(store, f"_state/{self.name}", f"{visit}, workout_type string", keys)
+        keys, day = ["user_id", "visit_start", "visit_end"], day_number("visit_start")
+        partition = F.when(day_number("visit_end") <= day + 1, day).otherwise(_ENDLESS)
+        self.table = VersionedTable(store, self.name, f"{visit}, class_types int", keys, month_number("visit_start"))
+        self.by_class = VersionedTable(store, f"_state/{self.name}", f"{visit}, workout_type string", keys, partition)
 
     def updates(self, feed: DataFrame) -> DataFrame:
         return distinct_checkins(feed.where(F.col("user_id").isNotNull()).drop("received_at")).drop("message_id")
@@ -46,18 +50,18 @@ class VisitSessions(TableStream):
             earliest.alias("visit_start"), latest.alias("visit_end"), F.count("*").alias("checkins")
         )
         reach = batch.groupBy("user_id").agg((earliest - _GAP).alias("after"), (latest + _GAP).alias("until"))
+        days = [day for (day,) in batch.select(day_number("checked_in_at")).distinct().collect()]
         reopened = (
-            self.by_class.read(before=version)
-            .where(F.col("visit_end") > batch.select(earliest - _GAP).scalar())
+            self.by_class.read(version, {_ENDLESS, *days_around(days, before=2, after=1)})
             .join(reach, "user_id")
             .where((F.col("visit_end") > F.col("after")) & (F.col("visit_start") < F.col("until")))
-            .select(*self.by_class.columns, _slot("visit_start").alias("slot"), F.col("visit_start").alias("stored_as"))
+            .withColumns({"slot": _slot("visit_start"), "stored_as": F.struct(*self.table.keys)})
+            .drop("after", "until")
         )
         pieces = materialize(_unite(stack([fresh, reopened])))
 
-        outdated = pieces.select("user_id", F.col("stored_as").alias("visit_start")).dropna()
-        visit = ["user_id", "visit_start", "visit_end"]
-        checkins = F.sum("checkins").alias("checkins")
+        outdated = pieces.select("stored_as.*").dropna()
+        visit, checkins = self.table.keys, F.sum("checkins").alias("checkins")
         by_class = pieces.groupBy(*visit, "workout_type").agg(checkins)
         visits = by_class.groupBy(*visit).agg(checkins, F.count("workout_type").cast("int").alias("class_types"))
         in_parallel(
@@ -72,7 +76,7 @@ class VisitSessions(TableStream):
 
 def _slot(moment: str) -> Column:
     """A slot is no longer than the gap, so all check-ins of a user in one slot belong to one visit."""
-    return F.unix_date(F.col(moment).cast("date")) * 24 + F.hour(moment) - F.hour(moment) % GAP_HOURS
+    return day_number(moment) * 24 + F.hour(moment) - F.hour(moment) % GAP_HOURS
 
 
 def _unite(pieces: DataFrame) -> DataFrame:

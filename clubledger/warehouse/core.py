@@ -18,7 +18,7 @@ from clubledger.functions.dates import (
     next_month_start,
 )
 from clubledger.operators.intervals import roll_forward
-from clubledger.warehouse.memberships import trained_between, training_months, with_branch
+from clubledger.warehouse.memberships import covers, trained_between, training_days, training_months, with_branch
 
 MONTHLY = ["month", "branch_id", "plan"]
 COHORT = ["cohort", "branch_id", "plan"]
@@ -70,6 +70,24 @@ def monthly_active_users(
     return trained.join(calendar, "month", "left_semi").join(during_month, MONTHLY, "left")
 
 
+def workouts_by_plan(workouts: DataFrame, memberships: DataFrame, users: DataFrame) -> DataFrame:
+    """Workouts per month, branch and plan, and the users behind those that have a plan.
+
+    A known user's workout counts under each membership that covers its day, and any other under no plan.
+    """
+    held = memberships.withColumnRenamed("user_id", "holder")
+    is_held = (F.col("user_id") == F.col("holder")) & F.col("is_known") & covers("workout_date")
+    return (
+        training_days(workouts)
+        .join(users.select("user_id", "branch_id", F.lit(True).alias("is_known")), "user_id", "left")
+        .join(held, is_held, "left")
+        .groupBy(month_start("workout_date").alias("month"), "branch_id", "plan", "user_id")
+        .agg(F.sum("workouts").alias("workouts"))
+        .groupBy(*MONTHLY)
+        .agg(F.sum("workouts").alias("workouts"), F.nullifzero(F.count("plan")).alias("active_users"))
+    )
+
+
 def cohorts(memberships: DataFrame, users: DataFrame) -> DataFrame:
     """The cohort, or first month, of each known user in each plan they have held."""
     return with_branch(memberships, users).select(

@@ -35,8 +35,12 @@ class Dataset:
 
 _MEMBERSHIP_INPUTS = ("core_memberships", "stg_users", "calendar_months")
 
-# A working table, not published, that lets the whole core layer read and shuffle the workouts only once.
+# Working tables, which are not published. With them, no other core table and no report has to read the workouts.
 TRAINING = Dataset("work/training_months", memberships.training_months, ("stg_workouts",), "workouts")
+WORKOUTS_BY_PLAN = Dataset(
+    "work/workouts_by_plan", core.workouts_by_plan, ("stg_workouts", "core_memberships", "stg_users"), "workouts"
+)
+WORKING = (TRAINING, WORKOUTS_BY_PLAN)
 
 CORE = (
     Dataset("calendar_months", core.calendar_months, ("stg_subscriptions",), "year", takes_snapshot=True),
@@ -84,7 +88,7 @@ REPORTS = (
     Dataset(
         "rep_average_workouts_active_user",
         reporting.workouts_per_active_user,
-        ("stg_workouts", *_MEMBERSHIP_INPUTS),
+        (WORKOUTS_BY_PLAN.name, "calendar_months"),
         "avg_workouts",
     ),
     Dataset(
@@ -101,7 +105,7 @@ REPORTS = (
     ),
 )
 
-DATASETS = {dataset.name: dataset for dataset in (TRAINING, *CORE, *REPORTS)}
+DATASETS = {dataset.name: dataset for dataset in (*WORKING, *CORE, *REPORTS)}
 
 # The input table that stands for each staging table.
 LOADED_AS = {staged: loaded for loaded, staged in STAGED_AS.items()}

@@ -63,13 +63,21 @@ def training_months(workouts: DataFrame) -> DataFrame:
     )
 
 
-def trained_between(first: Day, last: Day) -> Column:
-    """Whether a row of :func:`training_months` has a day from ``first`` through ``last``. Null sets no limit."""
+def days_between(first: Day, last: Day) -> Column:
+    """A bit for each of the 31 days from the row's ``month`` on that lie from ``first`` through ``last``.
+
+    Null sets no limit.
+    """
     low = F.greatest(F.datediff(day_column(first), "month"), F.lit(0))
     high = F.least(F.datediff(day_column(last), "month"), F.lit(30))
     one = F.lit(1).cast("bigint")
-    wanted = F.call_function("shiftleft", one, high + 1) - F.call_function("shiftleft", one, low)
-    return F.when(low <= high, F.col("days").bitwiseAND(wanted) != 0).otherwise(False)
+    bits = F.call_function("shiftleft", one, high + 1) - F.call_function("shiftleft", one, low)
+    return F.when(low <= high, bits).otherwise(0)
+
+
+def trained_between(first: Day, last: Day) -> Column:
+    """Whether a row of :func:`training_months` has a day from ``first`` through ``last``."""
+    return F.col("days").bitwiseAND(days_between(first, last)) != 0
 
 
 def member_workouts(workouts: DataFrame, spans: DataFrame) -> DataFrame:

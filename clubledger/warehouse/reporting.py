@@ -41,29 +41,12 @@ def churn_monthly(opening: str, lost: str) -> str:
 
 
 @SqlView
-def workouts_per_active_user(workouts: str, memberships: str, users: str, calendar: str) -> str:
+def workouts_per_active_user(workouts_by_plan: str, calendar: str) -> str:
     """Workouts and training users per month, branch and plan. Workouts outside any membership have no plan."""
     return f"""
-        WITH training_days AS (
-            SELECT user_id, workout_date, count(*) AS workouts FROM {workouts} GROUP BY ALL
-        ),
-        per_user AS (
-            SELECT trunc(workout_date, 'month') AS month, branch_id, plan, trained.user_id, sum(workouts) AS workouts
-            FROM training_days AS trained
-            LEFT JOIN {users} AS account ON account.user_id = trained.user_id
-            LEFT JOIN {memberships} AS held
-                ON held.user_id = trained.user_id AND account.user_id IS NOT NULL
-                AND workout_date BETWEEN start_date AND coalesce(end_date, workout_date)
-            GROUP BY ALL
-        ),
-        per_plan AS (
-            SELECT month, branch_id, plan, sum(workouts) AS workouts, nullifzero(count(plan)) AS active_users
-            FROM per_user
-            GROUP BY ALL
-        )
         SELECT month, branch_id, plan, zeroifnull(workouts) AS total_workouts, active_users,
                {ratio_sql("workouts", "active_users")} AS avg_workouts
-        FROM {calendar} LEFT JOIN per_plan USING (month)
+        FROM {calendar} LEFT JOIN {workouts_by_plan} USING (month)
     """
 
 

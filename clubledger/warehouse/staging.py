@@ -37,6 +37,10 @@ WORKOUTS = StagingTable("stg_workouts", "raw_workouts", rules.WORKOUT_FIELDS, "w
 TABLES = (USERS, SUBSCRIPTIONS, WORKOUTS)
 
 
+class RejectedRowsError(ValueError):
+    """A load that allows no bad rows has met some."""
+
+
 class CheckedExport:
     """Every row of an export with its original text, its typed values and a finding on each field."""
 
@@ -95,8 +99,11 @@ class CheckedExport:
 
 
 def check_users(raw_users: DataFrame) -> CheckedExport:
-    """Check the user export. Of identical rows with one id a single copy passes; if they differ, none does."""
-    numbered = materialize(raw_users.withColumn("row_number", F.monotonically_increasing_id()))
+    """Check the user export. Of identical rows with one id a single copy passes; if they differ, none does.
+
+    Copies are told apart by their place in the export, so ``raw_users`` must be a plain scan of files.
+    """
+    numbered = raw_users.withColumn("row_number", F.monotonically_increasing_id())
     rows = _parse(USERS, numbered, "row_number")
     repeated = (
         rows.where(F.col("user_id").isNotNull())
@@ -141,6 +148,14 @@ def check_exports(raw: Mapping[str, DataFrame]) -> list[CheckedExport]:
     )
 
 
+def require_clean(raw: Mapping[str, DataFrame]) -> None:
+    """Raise an error that names every broken rule, if any row of the three exports breaks one."""
+    broken = sorted(stack(export.violations() for export in check_exports(raw)).collect())
+    if broken:
+        findings = (f"{table}.{column} breaks {rule} in {count} rows" for table, column, rule, count in broken)
+        raise RejectedRowsError(f"Nothing was loaded: {'; '.join(findings)}")
+
+
 def load_all_or_nothing(raw: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
     """Load only exports without a single bad row, and report on all three.
 

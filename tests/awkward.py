@@ -23,7 +23,7 @@ _ODD_TIMES = [None, "7:05", " 09:30 ", "23:60", "1:2", "007:00", "07:00:60", "07
 
 
 def awkward_tables(seed: int) -> dict[str, list[tuple]]:
-    """All nine input tables as lists of rows."""
+    """The records, feeds and exports as lists of rows."""
     rng = Random(seed)
     bills = _with_copies(rng, [_bill(rng) for _ in range(220)])
     workouts = _with_copies(rng, [_workout(rng) for _ in range(600)])

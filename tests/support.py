@@ -1,5 +1,7 @@
 """Writing test tables, and comparing results with DuckDB."""
 
+import os
+import time
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -21,7 +23,7 @@ _ARROW_TYPES = {
 }
 
 
-def add_file(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
+def add_file(folder: Path | str, name: str, rows: Sequence[tuple], days_old: int = 0) -> None:
     """Add one Parquet file to an input table. Dates, times and prices may be given as text."""
     fields = [column.split() for column in INPUT_TABLES[name].split(", ")]
     columns = {
@@ -32,6 +34,7 @@ def add_file(folder: Path | str, name: str, rows: Sequence[tuple]) -> None:
     table.mkdir(parents=True, exist_ok=True)
     # A running stream must never see a file that is still being written.
     pq.write_table(pa.table(columns), table / "_arriving")
+    os.utime(table / "_arriving", (time.time() - days_old * 24 * 3600,) * 2)
     (table / "_arriving").rename(table / f"part-{len(list(table.iterdir())):04d}.parquet")
 
 

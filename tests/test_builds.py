@@ -1,9 +1,11 @@
 """Whole-layer builds: their contents, reruns, failures and restarts."""
 
+import shutil
 from datetime import date
 
 import pytest
 
+from clubledger import cli
 from clubledger.analytics.jobs import churn_snapshot_backfill, membership_roll_forward
 from clubledger.definitions import STAGED_ROWS, definition
 from clubledger.plans import jobs
@@ -11,8 +13,9 @@ from clubledger.plans.layers import Warehouse
 from clubledger.sources.csv_files import write_csv
 from clubledger.sources.inputs import Inputs
 from clubledger.sources.store import MissingTableError, TableStore
+from clubledger.warehouse import jobs as single_datasets
 from clubledger.warehouse.datasets import REPORTS
-from tests.support import assert_matches_sql, assert_same_rows, data_files
+from tests.support import as_text, assert_matches_sql, assert_same_rows, data_files, write_tables
 
 FULL_MANIFEST = definition("warehouse_manifest", **STAGED_ROWS)
 
@@ -78,6 +81,27 @@ def test_resuming_with_another_snapshot_starts_again(spark, awkward_dir, tmp_pat
     assert_matches_sql(moved.read("core_memberships"), definition("core_memberships", later), awkward_dir)
 
 
+def test_resuming_notices_an_input_that_was_changed_in_place(spark, tmp_path):
+    data, corrected = (
+        write_tables(tmp_path / price, gym_subscriptions=[(1, 1, "Pro", "2025-01-01", None, price)])
+        for price in ("50", "70")
+    )
+    Warehouse.from_staging(spark, data, str(tmp_path / "stored")).build(["core_memberships"])
+    shutil.copyfile(*(f"{folder}/gym_subscriptions.parquet/part-0001.parquet" for folder in (corrected, data)))
+    resumed = Warehouse.from_staging(spark, data, str(tmp_path / "stored"))
+    resumed.build(["core_memberships"], resume=True)
+    assert as_text(resumed.read("core_memberships").select("ltv")) == ["70.00"]
+
+
+def test_the_staging_jobs_take_csv(spark, awkward_dir, tmp_path):
+    exports = export_csv(spark, awkward_dir, tmp_path)
+    assert_matches_sql(single_datasets.stg_users(spark, exports), definition("stg_users"), awkward_dir)
+    workouts = single_datasets.stg_workouts(spark, exports).drop("workout_id")
+    assert_matches_sql(workouts, definition("accepted_workouts"), awkward_dir)
+    with pytest.raises(SystemExit, match="refused"):
+        cli.main(["load_staging_strict", "--data-dir", exports])
+
+
 def test_reports_published_on_a_stored_core_are_visible_to_other_sessions(spark, awkward_dir, tmp_path):
     output = str(tmp_path)
     with pytest.raises(MissingTableError, match="core_memberships"):

@@ -2,13 +2,14 @@
 
 import pytest
 
+from clubledger.analytics.jobs import user_lifetime_profile
 from clubledger.config import FEED_SNAPSHOT
-from clubledger.definitions import MERGED_BILLS, definition
+from clubledger.definitions import AFTER_ALL_FEEDS, MERGED_BILLS, definition
 from clubledger.feeds import jobs
 from clubledger.feeds.billing import PublishedChurn, StoredSubscriptions
 from clubledger.feeds.checkins import StoredActivity, StoredWorkouts
 from clubledger.feeds.users import StoredUsers
-from clubledger.sources.paths import SharedPath
+from clubledger.plans.jobs import build_core_layer
 from clubledger.sources.store import TableStore
 from clubledger.warehouse.core import activity_by_month
 from tests.awkward import awkward_tables
@@ -59,6 +60,25 @@ def test_checkins_are_appended_once_under_higher_ids(spark, awkward_dir, tmp_pat
     assert len(set(all_ids)) == len(all_ids) == len(awkward_tables(seed=1)["gym_workouts"]) + len(new_ids)
 
 
+def test_a_table_that_lost_its_success_marker_keeps_its_appended_rows(spark, tmp_path):
+    output = tmp_path / "stored"
+    for day in (1, 2):
+        feed = [(day, None, f"2025-03-0{day} 07:00:00", "2025-03-03 07:00:00", None)]
+        jobs.append_checkins(spark, write_tables(tmp_path / str(day), checkin_feed=feed), str(output))
+        (output / StoredWorkouts.name / "_SUCCESS").unlink()
+    stored = StoredWorkouts(TableStore(spark, str(output))).read()
+    assert as_text(stored.select("workout_id", "workout_date")) == ["1 2025-03-01", "2 2025-03-02"]
+
+
+def test_builds_and_analyses_read_what_the_feeds_have_merged(spark, awkward_dir, tmp_path):
+    for job in (jobs.upsert_users, jobs.merge_subscriptions, jobs.append_checkins):
+        job(spark, awkward_dir, str(tmp_path))
+    # Each job checked its rows against the loaded users, so the merged users stand in last.
+    merged = dict(reversed(AFTER_ALL_FEEDS.items()))
+    for job, name in ((build_core_layer, "core_manifest"), (user_lifetime_profile, "user_lifetime_profile")):
+        assert_matches_sql(job(spark, str(tmp_path)), definition(name, **merged), awkward_dir)
+
+
 def test_checkins_from_a_reset_clock_land_in_their_own_month(spark, tmp_path):
     data = write_tables(tmp_path, checkin_feed=[(1, None, "0001-01-01 00:00:07", "2025-03-01 07:00:00", None)])
     assert as_text(jobs.refresh_activity_by_month(spark, data)) == ["- 0001-01-01 0 1"]
@@ -76,9 +96,10 @@ def test_an_interrupted_refresh_counts_nothing_twice_and_spares_other_months(spa
     with failing(TableStore, "append"):
         jobs.refresh_activity_by_month(spark, data, str(output))
     before = data_files(output / activity.name)
-    with failing(SharedPath, "write_json"):
+    with failing(TableStore, "replace_partitions", late=True):
         jobs.refresh_activity_by_month(spark, data, str(output))
-    jobs.refresh_activity_by_month(spark, data, str(output))
+    (output / activity.name / "_SUCCESS").unlink()
+    assert as_text(jobs.refresh_activity_by_month(spark, data, str(output))) == ["1 2025-02-01 1 2"]
 
     stored = activity.read().select("user_id", "activity_month", "workouts_done")
     assert as_text(stored) == ["1 2025-01-01 1", "1 2025-02-01 2"]
@@ -93,7 +114,7 @@ def test_closing_a_month_equals_a_rebuild(spark, small_dir):
 
 def test_a_failed_close_leaves_the_old_report_and_can_be_repeated(spark, awkward_dir, tmp_path):
     output = str(tmp_path)
-    with failing(TableStore, "write", when=lambda store, name, rows: name == "memberships/0000000001-changes"):
+    with failing(TableStore, "save", when=lambda store, name, *_: name == "memberships/0000000001"):
         jobs.close_reporting_month(spark, awkward_dir, output)
     published = PublishedChurn(TableStore(spark, output)).table.read()
     assert_matches_sql(published, definition("rep_churn_monthly"), awkward_dir)

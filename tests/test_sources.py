@@ -1,10 +1,12 @@
 """CSV fidelity, stored tables and scratch space."""
 
+import gzip
 from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import functions as F
 
 from clubledger.sources import versioned
 from clubledger.sources.csv_files import read_csv, write_csv
@@ -12,7 +14,8 @@ from clubledger.sources.inputs import Inputs
 from clubledger.sources.paths import SharedPath
 from clubledger.sources.scratch import scratch_folder, scratch_scope
 from clubledger.sources.store import MissingTableError, TableStore
-from clubledger.sources.versioned import VersionedTable
+from clubledger.sources.versioned import RunningTotals, VersionedTable
+from tests.faults import failing
 from tests.support import as_text, assert_same_rows, data_files
 
 PAIR = "a string, b string"
@@ -32,6 +35,14 @@ def test_csv_with_windows_line_ends_and_a_byte_order_mark(spark, tmp_path):
     assert_same_rows(read_csv(spark, str(tmp_path), PAIR).collect(), [("1", "x\r\ny"), ("2", None), ("3", "")])
 
 
+def test_csv_files_with_different_line_ends_in_one_folder(spark, tmp_path):
+    (tmp_path / "unix [1] 100%.csv").write_bytes(b'a,b\n1,"x\r\ny"\n2,"z\r"\n')
+    (tmp_path / "windows {a,b}.csv.gz").write_bytes(gzip.compress(b'a,b\r\n3,"x\ny"\r\n4,z\r\n'))
+    (tmp_path / "nothing.csv").touch()
+    expected = [("1", "x\r\ny"), ("2", "z\r"), ("3", "x\ny"), ("4", "z")]
+    assert_same_rows(read_csv(spark, str(tmp_path), PAIR).collect(), expected)
+
+
 @pytest.mark.parametrize("content", ["a,b\n1\n", "a,b\n1,2,3\n", "b,a\n1,2\n"])
 def test_csv_with_wrong_fields_fails(spark, tmp_path, content):
     (tmp_path / "export.csv").write_text(content)
@@ -69,6 +80,11 @@ def test_a_cluster_without_a_checkpoint_folder_is_refused():
         scratch_folder(cluster)
 
 
+def versions_read(table: VersionedTable, *partitions: int) -> set[int]:
+    files = table.read(partitions=partitions or None).inputFiles()
+    return {int(file.partition(f"/{table.name}/")[2].partition("/")[0]) for file in files}
+
+
 class TestVersionedTable:
     @pytest.fixture
     def rows(self, spark):
@@ -93,8 +109,8 @@ class TestVersionedTable:
             table.upsert(rows("('x', 7)"), version=0)
 
     def test_an_unfinished_version_is_invisible(self, table, rows):
-        table.replace(rows("('z', 5)"))
-        max(Path(table.store.root.uri).rglob("_SUCCESS")).unlink()
+        with failing(TableStore, "save", late=True):
+            table.replace(rows("('z', 5)"))
         assert table.next_version() == 1
         assert table.read().count() == 4
 
@@ -103,10 +119,37 @@ class TestVersionedTable:
         for value in range(3):
             table.upsert(rows(f"('x', {value})"), removed=rows("('y', 0)"))
         assert as_text(table.read()) == ["- 4", "x 2"]
-        assert all("3-full" in file for file in table.read().inputFiles())
-
-    def test_versions_are_superseded_once_no_redo_can_need_them(self, table, rows):
+        assert versions_read(table) == {3}
+
+    def test_only_a_partition_that_keeps_changing_is_folded(self, table, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+        table = VersionedTable(table.store, "parted", PAIR, ["a"], F.length("a"))
+        table.replace(rows("('x', 1), ('yy', 2), ('zzz', 3), (NULL, 4)"))
+        for value in range(2):
+            table.upsert(rows(f"('x', {value})"), removed=rows("('zzz', 0), ('never', 0)"))
+        assert as_text(table.read()) == ["- 4", "x 1", "yy 2"]
+        assert (versions_read(table, 1), versions_read(table, 2), versions_read(table, 3)) == ({2}, {0}, set())
+
+    def test_a_table_that_only_grows_is_never_copied(self, table, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+        table = VersionedTable(table.store, "log", PAIR)
         for _ in range(3):
-            assert table.superseded() == []
-            table.replace(rows("('z', 5)"))
-        assert [Path(folder).name for folder in table.superseded()] == ["0000000000-full"]
+            table.upsert(rows("('x', 1)"))
+        assert as_text(table.read()) == ["x 1"] * 3 and versions_read(table) == {0, 1, 2}
+
+    def test_running_totals_are_the_same_before_and_after_folding(self, table, rows, monkeypatch):
+        monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+        totals = RunningTotals(table.store, "totals", "a string, b bigint", {"b": F.sum}, F.length("a"))
+        for times in (1, 2, 3):
+            totals.add(rows("('x', 1), ('x', 2), (NULL, 1)").selectExpr("a", "bigint(b)"))
+            assert as_text(totals.read()) == [f"- {times}", f"x {3 * times}"]
+        assert versions_read(totals) == {2}
+
+    def test_a_run_deletes_its_own_expired_versions_and_lists_those_of_others(self, table, rows, tmp_path, monkeypatch):
+        monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 2)
+        later_run = VersionedTable(table.store, table.name, PAIR, ["a"])
+        for value in range(1, 5):
+            later_run.replace(rows(f"('z', {value})"))
+        assert {int(file.parent.name) for file in data_files(tmp_path)} == {0, 3, 4}
+        assert as_text(later_run.read(before=4)) == ["z 3"]
+        assert [Path(path).name for path in later_run.superseded()] == ["0000000000", "0000000000.json"]

@@ -1,6 +1,6 @@
 """Streams end up with the batch answer, whatever the arrival order and wherever they were stopped."""
 
-from datetime import date
+from datetime import date, datetime, timedelta
 
 import pytest
 
@@ -33,8 +33,9 @@ def message(message_id, time, kind="Yoga"):
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_unordered_batches_a_restart_and_a_replay(spark, tmp_path, monkeypatch, name):
+def test_unordered_and_backdated_files_a_restart_and_a_replay(spark, tmp_path, monkeypatch, name):
     monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+    monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 2)
     job, tables, output = getattr(jobs, name), awkward_tables(seed=3), str(tmp_path / "stored")
     first_third = {table: tables[table][::3] for table in STREAMED_TABLES[name]}
     data = write_tables(tmp_path / "data", **(tables | first_third))
@@ -42,7 +43,7 @@ def test_unordered_batches_a_restart_and_a_replay(spark, tmp_path, monkeypatch,
 
     for part in (1, 2):
         for table in STREAMED_TABLES[name]:
-            add_file(data, table, tables[table][part::3])
+            add_file(data, table, tables[table][part::3], days_old=30 * (part - 1))
     with failing(TableStream, "_run_batch", late=True):
         job(spark, data, output, files_per_batch=1)
     assert_matches_sql(job(spark, data, output, files_per_batch=1), definition(name), data)
@@ -56,6 +57,16 @@ def test_a_late_checkin_unites_two_visits(spark, tmp_path):
     assert as_text(visits) == ["1 2025-03-01 08:00:00 2025-03-01 10:00:00 3 2"]
 
 
+def test_a_visit_that_lasts_for_days_is_reopened(spark, tmp_path):
+    start = datetime(2025, 3, 1)
+    hourly = [(hour, 1, start + timedelta(hours=hour), start, None) for hour in range(121)]
+    data = write_tables(tmp_path / "data", checkin_feed=hourly[:-1])
+    jobs.stream_visit_sessions(spark, data, str(tmp_path / "stored"))
+    add_file(data, "checkin_feed", hourly[-1:])
+    visits = jobs.stream_visit_sessions(spark, data, str(tmp_path / "stored"))
+    assert as_text(visits) == ["1 2025-03-01 00:00:00 2025-03-06 00:00:00 121 0"]
+
+
 def test_alerts_are_withdrawn_by_late_workouts_and_raised_by_passing_time(spark, tmp_path):
     data = write_tables(tmp_path / "data", gym_workouts=[(1, 1, "2025-01-29", "07:00:00", None)])
     output = str(tmp_path / "stored")
