@@ -1,10 +1,13 @@
 """Accounts whose check-ins or bills are out of line with everyone else's."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.functions.dates import month_start
 from clubledger.functions.text import hour_of_day
+from clubledger.operators.frames import stack
 from clubledger.sources.scratch import materialize
 from clubledger.warehouse.memberships import covers
 
@@ -71,13 +74,11 @@ def account_signals(workouts: DataFrame, subscriptions: DataFrame, users: DataFr
         F.count_distinct(month_start("start_date")).alias("billed_months"),
         F.count_if(F.col("price") < 0).alias("refunds"),
         F.count_if(F.col("price") == 0).alias("free_bills"),
-        F.min("start_date").alias("start_date"),
-        F.when(F.count("end_date") == F.count("*"), F.max("end_date")).alias("end_date"),
     )
     accounts = users.select("user_id", "branch_id", "signup_date").join(billing, "user_id", "left")
-    checkins = F.col("checkins")
+    checkins, is_paid = F.col("checkins"), F.col("workout_date") <= F.col("paid_until")
     return (
-        accounts.join(days, "user_id", "left")
+        accounts.join(_with_cover(days, subscriptions), "user_id", "left")
         .groupBy("user_id", "branch_id", "bills", "billed_months", "refunds", "free_bills")
         .agg(
             F.sum(checkins).alias("workouts"),
@@ -86,7 +87,7 @@ def account_signals(workouts: DataFrame, subscriptions: DataFrame, users: DataFr
             F.sum(checkins - F.col("hours")).alias("same_hour_checkins"),
             F.sum("quiet").alias("quiet_hour_checkins"),
             F.sum(F.when(F.col("workout_date") < F.col("signup_date"), checkins)).alias("checkins_before_signup"),
-            F.sum(F.when(covers("workout_date"), 0).otherwise(checkins)).alias("unbilled_checkins"),
+            F.sum(F.when(is_paid, 0).otherwise(checkins)).alias("unbilled_checkins"),
             (F.col("bills") - F.col("billed_months")).alias("same_month_bills"),
         )
         .select("user_id", "branch_id", "workouts", "training_days", "bills", "billed_months", *SIGNALS)
@@ -94,6 +95,18 @@ def account_signals(workouts: DataFrame, subscriptions: DataFrame, users: DataFr
     )
 
 
+def _with_cover(days: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """Add to each training day the last day that the user's bills had ``paid_until`` by then."""
+    starts = (
+        subscriptions.where(covers("start_date"))
+        .groupBy("user_id", F.col("start_date").alias("workout_date"))
+        .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("paid_until"))
+    )
+    # A user has at most two rows per day here, and the window's default frame takes in both.
+    so_far = F.max("paid_until").over(Window.partitionBy("user_id").orderBy("workout_date"))
+    return stack([days, starts]).withColumn("paid_until", so_far).where(F.col("checkins").isNotNull())
+
+
 def _deviations(observed: Column, expected: Column) -> Column:
     """How many standard deviations a count lies above its expectation, by Anscombe's square-root transform."""
     return 2 * (F.sqrt(observed + 3 / 8) - F.sqrt(expected + 3 / 8))

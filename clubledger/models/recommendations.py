@@ -13,17 +13,18 @@ from clubledger.operators.keys import with_dense_keys
 from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 
-# A user's taste is described by this many of their most attended classes; one-off visits only add noise.
-FAVOURITES = 5
 # An affinity is scaled as if a class had this many more fans, so that a rare class can't speak with certainty.
 SMOOTHING = 5
 
+_SHARE = "decimal(9,8)"
+
 
 def recommend_classes(workouts: DataFrame, before: date, count: int = 3) -> DataFrame:
     """The ``count`` best classes that each user hasn't tried, from their workouts ``before`` a day.
 
-    A class scores by the share of people who attend it among those who have one of the user's favourites. Where
-    that yields too few, the most popular untried classes fill up.
+    Every class that a user has attended speaks for their taste, in proportion to their visits. It scores the other
+    classes by the share of its own fans who attend them. Where that yields too few, the most popular untried
+    classes fill up.
     """
     attended = materialize(
         workouts.where(F.col("workout_date") < before)
@@ -31,9 +32,9 @@ def recommend_classes(workouts: DataFrame, before: date, count: int = 3) -> Data
         .agg(F.count("*").alias("visits"))
         .dropna()
     )
-    favourites = _best(attended, FAVOURITES, F.desc("visits")).select(
-        "user_id", F.col("class_type").alias("favourite"), F.col("visits").alias("liking")
-    )
+    # Decimal shares add up to the same score in any order, so rankings are repeatable.
+    liking = (F.col("visits") / F.sum("visits").over(Window.partitionBy("user_id"))).cast(_SHARE)
+    favourites = attended.select("user_id", F.col("class_type").alias("favourite"), liking.alias("liking"))
     affinities, popular = in_parallel(
         workouts.sparkSession, lambda: _affinities(attended, favourites), lambda: _by_popularity(attended)
     )
@@ -55,11 +56,11 @@ def recommend_classes(workouts: DataFrame, before: date, count: int = 3) -> Data
 
 
 def _affinities(attended: DataFrame, favourites: DataFrame) -> DataFrame:
-    """The share of each class's fans who attend another class, wherever more than one of them does."""
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    shared = salted_join(attended, favourites, ["user_id"]).groupBy("favourite", "class_type").count()
-    # Decimal shares add up to the same score in any order, so rankings are repeatable.
-    affinity = (F.col("count") / (F.col("fans") + SMOOTHING)).cast("decimal(9,8)").alias("affinity")
+    """The share of each class's fans, weighted by liking, who attend another class, wherever more than one does."""
+    fans = favourites.groupBy("favourite").agg(F.sum("liking").alias("fans"))
+    pairs = salted_join(attended, favourites, ["user_id"]).groupBy("favourite", "class_type")
+    shared = pairs.agg(F.count("*").alias("count"), F.sum("liking").alias("liking"))
+    affinity = (F.col("liking") / (F.col("fans") + SMOOTHING)).cast(_SHARE).alias("affinity")
     supported = shared.where(F.col("count") > 1).join(fans, "favourite")
     return materialize(supported.select("favourite", "class_type", affinity))
 
