@@ -6,9 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.config import PLANS
 from clubledger.functions.dates import each_step, month_from_number, month_number
 from clubledger.functions.numbers import percent
 from clubledger.operators.intervals import roll_forward
+from clubledger.operators.joins import null_safe_join
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.warehouse.core import MONTHLY, activity_by_month
@@ -37,31 +39,41 @@ def churn_by_demographics(subscriptions: DataFrame, users: DataFrame, snapshot:
 def churn_net_of_switches(subscriptions: DataFrame, users: DataFrame, snapshot: date) -> DataFrame:
     """Monthly churn per branch and plan, and the ``exit_churn`` that remains without those who only changed plan.
 
-    A lost membership has ``switched`` if a bill for another plan covers one of the 30 days after its end.
+    A lost membership has ``switched`` if its user paid for a different plan on one of the 30 days after its end.
+    Refunds pay for nothing, and a bill without an end lasts only as long as its membership. If the user did go on
+    paying, but either plan is not one on sale, no change of plan is known: the membership counts as ``unknown_plan``
+    and stays in the exit churn.
     """
-    bills = (
-        subscriptions.where(covers("start_date"))
-        .groupBy("user_id", F.col("plan").alias("other_plan"), F.col("start_date").alias("paid_from"))
-        .agg(F.max(F.coalesce("end_date", F.lit(date.max))).alias("paid_to"))
+    held = materialize(member_spans(subscriptions, users.select("user_id", "branch_id"), snapshot))
+    paid = (
+        subscriptions.where(covers("start_date") & (F.zeroifnull("price") >= 0))
+        .groupBy("user_id", "plan", F.col("start_date").alias("paid_from"))
+        .agg(F.max("end_date").alias("paid_to"), F.bool_or(F.col("end_date").isNull()).alias("is_open"))
     )
-    takes_over = (
-        ~F.col("other_plan").eqNullSafe(F.col("plan"))
-        & (F.col("paid_from") <= F.date_add("end_date", SWITCH_DAYS))
-        & (F.col("paid_to") > F.col("end_date"))
+    paid_to = F.when(F.col("is_open"), F.coalesce("end_date", F.lit(date.max))).otherwise(F.col("paid_to"))
+    bills = null_safe_join(paid, held, ["user_id", "plan"]).select(
+        "user_id", F.col("plan").alias("other_plan"), "paid_from", paid_to.alias("paid_to")
     )
+    first_day = F.greatest("paid_from", F.date_add("end_date", 1))
+    last_day = F.least("paid_to", F.date_add("end_date", SWITCH_DAYS))
+    goes_on = ~F.col("other_plan").eqNullSafe(F.col("plan")) & F.col("paid_from").isNotNull() & (first_day <= last_day)
+    both_on_sale = F.col("plan").isin(*PLANS) & F.col("other_plan").isin(*PLANS)
+    sequel = F.when(F.bool_or(goes_on & both_on_sale), "switched").when(F.bool_or(goes_on), "unknown_plan")
     spans = (
-        member_spans(subscriptions, users, snapshot)
-        .join(bills, "user_id", "left")
+        held.join(bills, "user_id", "left")
         .groupBy("user_id", "branch_id", "plan", "start_date", "end_date")
-        .agg(F.bool_or(takes_over).alias("switches"))
+        .agg(sequel.alias("sequel"))
     )
     monthly = (
-        roll_forward(spans, ["branch_id", "plan", "switches"], "start_date", "end_date", snapshot)
+        roll_forward(spans, ["branch_id", "plan", "sequel"], "start_date", "end_date", snapshot)
         .groupBy(*MONTHLY)
         .agg(
             F.sum("opening").alias("opening"),
             F.sum("lost").alias("lost"),
-            F.sum(F.when(F.col("switches"), F.col("lost")).otherwise(0)).alias("switched"),
+            *(
+                F.sum(F.when(F.col("sequel") == name, F.col("lost")).otherwise(0)).alias(name)
+                for name in ("switched", "unknown_plan")
+            ),
         )
     )
     return _with_churn(monthly).withColumn("exit_churn", percent("lost - switched", "opening"))

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clubledger.analytics import churn, cohorts, dashboard, engagement, lifecycle, members, revenue
+from clubledger.analytics import churn, cohorts, dashboard, engagement, lifecycle, members, revenue, star_schema
 from clubledger.config import SNAPSHOT
 from clubledger.functions.dates import month_end
 from clubledger.sources.inputs import Inputs
@@ -163,3 +163,11 @@ def dormant_memberships(
     """List paying members who have stopped coming, so that they can be called before they cancel."""
     data = Inputs(spark, data_dir)
     return members.dormant_memberships(data.subscriptions, data.workouts, data.users, snapshot, idle_days)
+
+
+def export_star_schema(
+    spark: SparkSession, data_dir: str, output: str | None = None, snapshot: date = SNAPSHOT
+) -> DataFrame:
+    """Export a user-by-month fact table with its user and month dimensions, for BI tools to sum up freely."""
+    data, store = Inputs(spark, data_dir), TableStore(spark, output)
+    return star_schema.export_star_schema(data.subscriptions, data.workouts, data.users, snapshot, store)
