@@ -178,9 +178,8 @@ class Warehouse:
             self.store.write(name, DATASETS[name].compute(self.read, self.snapshot))
 
     def _recipe(self, wanted: Collection[str]) -> dict[str, str]:
-        sources = [self.inputs.locate(table) for table in self.given.values()]
-        sources += [find_csv_export(self.inputs.root, name) for name in RAW_TABLES if name in wanted]
-        return {"snapshot": self.snapshot.isoformat(), **{path.absolute(): path.fingerprint() for path in sources}}
+        sources = [*self.given.values(), *(name for name in RAW_TABLES if name in wanted)]
+        return {"snapshot": self.snapshot.isoformat(), "inputs": self.inputs.fingerprint(*sources)}
 
     def _relation(self, name: str) -> str:
         if name not in STORED_TABLES:
