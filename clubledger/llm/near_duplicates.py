@@ -5,8 +5,9 @@ The members of a bucket are never paired off. Instead:
 1. Documents with equal sets are folded into one.
 2. Each document is compared with one leader, the best-connected member of its buckets. That settles a group of
    near copies with one comparison per member, however large the group is.
-3. A bucket whose members don't all follow the same leader is still open. Members with so many shingles of their
-   own that nothing can resemble them are set aside, which empties the buckets that a common passage fills.
+3. A bucket whose members don't all follow the same leader is still open. Open buckets with the same main leader
+   hold much the same documents, band after band, and are united. Members with so many shingles of their own that
+   nothing can resemble them are set aside, which empties the buckets that a common passage fills.
 4. The rest of each open bucket is cut into blocks of bounded size, and pairs of blocks are searched side by side.
    Followers of the bucket's main leader aren't compared with each other, and only links that join groups come out.
 
@@ -89,8 +90,9 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
     seats = lookup_join(members, followers, "doc_id", "left").select(
         F.explode("buckets").alias("bucket"), "doc_id", F.coalesce("label", "doc_id").alias("label"), "weight"
     )
-    unsettled = lookup_join(seats, materialize(_open_buckets(seats)), "bucket", "left_semi")
-    linkable = materialize(_linkable(_texts_of(texts, materialize(unsettled.select("doc_id").distinct())), minhash))
+    unsettled = lookup_join(seats, materialize(_open_buckets(seats)), "bucket")
+    seats = materialize(unsettled.withColumn("bucket", F.col("main_label")).select(*seats.columns).distinct())
+    linkable = materialize(_linkable(_texts_of(texts, seats), minhash))
     tiles = _tiles(lookup_join(seats, linkable, "doc_id", "left_semi")).join(_texts_of(texts, linkable), "doc_id")
 
     def search(tile: pa.Table) -> pa.Table:
