@@ -41,4 +41,5 @@ def test_words_never_run_into_the_next_text(texts):
     batch = Texts.of_bytes(pa.array(["skipped", *texts])[1:])
     words = batch.words(~is_space(batch.units))
     found = [batch.units[start:end].tobytes().decode() for start, end in zip(words.starts, words.ends)]
-    assert list(zip(words.texts, found)) == [(row, word) for row, text in enumerate(texts) for word in plain_words(text)]
+    expected = [(row, word) for row, text in enumerate(texts) for word in plain_words(text)]
+    assert list(zip(words.texts, found)) == expected

@@ -76,7 +76,7 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions():
 
 
 def test_kinds_beyond_the_patterns():
-    text = 'She lives at 42 Maple Street, and her passport number is X1234567. Ask for John Smith or Mr J. Doe.'
+    text = "She lives at 42 Maple Street, and her passport number is X1234567. Ask for John Smith or Mr J. Doe."
     assert mentions(text) == [
         ("address", "42 Maple Street"),
         ("identifier", "X1234567"),
@@ -101,7 +101,8 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop(skips, tolerance):
     marginals, pairs = np.zeros((3, 5)), np.zeros((2, 3, 3))
     for labels in product(range(3), repeat=5):
         used = [(kind, labels[a], labels[b]) for kind, edges in enumerate((chain, skips)) for a, b in edges]
-        weight = np.exp(model.weights[labels, range(5)].sum() + sum((model.chain, model.skip)[k][a, b] for k, a, b in used))
+        on_edges = sum((model.chain, model.skip)[kind][a, b] for kind, a, b in used)
+        weight = np.exp(model.weights[labels, range(5)].sum() + on_edges)
         marginals[labels, range(5)] += weight
         np.add.at(pairs, tuple(zip(*used)), weight)
     total = marginals[:, 0].sum()

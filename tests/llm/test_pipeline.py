@@ -1,6 +1,7 @@
 """The stages together."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clubledger.llm.tables import read_table
@@ -28,7 +29,7 @@ TEXTS = {
 
 @pytest.fixture
 def data_dir(tmp_path) -> str:
-    rows = [(doc_id, text, None, "club", text and len(text)) for doc_id, text in TEXTS.items()]
+    rows = [(doc_id, text, None, "club", len(text or "")) for doc_id, text in TEXTS.items()]
     return write_corpus(tmp_path / "data", documents=[*rows, rows[7]], benchmark=[(1, ITEM)])
 
 
@@ -43,13 +44,14 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir, tmp_path,
         [0, 3, 4, 5, 7, None],
     ]
     texts = by_id(stored[-1].select("doc_id", "text", "n_chars"))
-    assert texts == {doc_id: (text, len(text)) for doc_id, text in (TEXTS | {3: prose(3, 80), 4: prose(4, 80)}).items() if doc_id in texts}
+    cleaned = TEXTS | {3: prose(3, 80), 4: prose(4, 80)}
+    assert texts == {doc_id: (cleaned[doc_id], len(cleaned[doc_id])) for doc_id in texts}
     assert by_id(encoded.select("doc_id", "source", "round_trip")) == dict.fromkeys(texts, ("club", True))
 
 
 def test_columns_with_clashing_names_pass_through_every_stage(spark, data_dir):
     own = ["kept", "n_words", "n_lines", "row", "size", "contaminated", "item_id", "_facts", "_result"]
-    docs = read_table(spark, data_dir, "documents").where("doc_id > 0").selectExpr("*", *(f"'mine' AS `{n}`" for n in own))
+    docs = read_table(spark, data_dir, "documents").where("doc_id > 0").withColumns(dict.fromkeys(own, F.lit("mine")))
     for name, stage in corpus_pipeline.STAGES:
         result = stage(spark, docs, data_dir)
         assert set(result.select(*own).collect()) == {("mine",) * len(own)}, name
