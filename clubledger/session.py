@@ -1,5 +1,6 @@
 """Session set-up, and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -27,13 +28,17 @@ def get_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 def local_session(cores: int, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Return a session sized for one machine."""
+    # Short tasks spend much of their time claiming fresh memory, so a small area is reused instead.
+    java_options = "-XX:+UseParallelGC -Xmn512m"
+    if sys.platform == "linux":
+        # Without its native library, Hadoop starts a process for every local file that it writes.
+        java_options += " -Djdk.lang.Process.launchMechanism=VFORK"
     local = {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "8g",
-        # Short tasks spend much of their time claiming fresh memory, so a small area is reused instead.
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
+        "spark.driver.extraJavaOptions": java_options,
         "spark.buffer.pageSize": "2m",
     }
     return get_session({**local, **(settings or {})})
