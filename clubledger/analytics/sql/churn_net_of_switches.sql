@@ -12,12 +12,11 @@ SELECT month, branch_id, plan, count(*) FILTER (carried_in) AS opening, count(*)
        ((20000 * (lost - switched) + opening) // nullif(2 * opening, 0) * 0.01)::DECIMAL(18, 2) AS exit_churn
 FROM (
     SELECT *, (
-        SELECT bool_or(ifnull(other.plan IN ('Basic', 'Standard', 'Pro'), false))
+        SELECT bool_or(len(list_intersect([other.plan, held.plan], ['Basic', 'Standard', 'Pro'])) = 2)
         FROM paid AS other
         WHERE other.user_id = held.user_id AND other.plan IS DISTINCT FROM held.plan
           AND greatest(other.start_date, held.end_date + 1) <= least(other.end_date, held.end_date + 30)
-    ) AS next_on_sale,
-    if(next_on_sale, ifnull(plan IN ('Basic', 'Standard', 'Pro'), false), next_on_sale) AS known_change
+    ) AS known_change
     FROM member_months AS held
 )
 GROUP BY month, branch_id, plan

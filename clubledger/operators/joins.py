@@ -59,7 +59,7 @@ def salted_join(
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
-    if _is_broadcast(lookup):
+    if estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     if share is None:
         share = heavy_share(rows, *keys)
@@ -70,7 +70,6 @@ def salted_join(
     return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
 
 
-def _is_broadcast(lookup: DataFrame) -> bool:
-    """Whether the size that Spark works out from the files is within its threshold for broadcasts."""
-    threshold = lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark works out from the files behind a DataFrame, without reading them."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,4 +1,4 @@
-"""Gap-free surrogate keys without a global sort."""
+"""Row ids and gap-free surrogate keys, without a global sort."""
 
 from itertools import accumulate
 
@@ -6,10 +6,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.sources.scratch import materialize
+
 # At under 100 bytes per file, a broadcast list of key ranges stays below 100 MB.
 MAX_BROADCAST_FILES = 1_000_000
 
 
+def with_row_ids(scanned: DataFrame, name: str) -> DataFrame:
+    """Tell even identical rows of a file scan apart, by a hash of their file and their place in it.
+
+    The ids are the same however the files are split into tasks. Only Parquet knows a row's place, so any other
+    format is stored first.
+    """
+    files = scanned.inputFiles()
+    stored = scanned if files and all(file.endswith(".parquet") for file in files) else materialize(scanned)
+    return stored.withColumn(name, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def with_dense_keys(stored: DataFrame, name: str, after: int = 0) -> DataFrame:
     """Put a key in front of every row, counting up from ``after + 1`` without gaps or repeats.
 

@@ -1,10 +1,14 @@
 """Erasing users from every table in a warehouse folder, its quarantines, old versions and leftovers included."""
 
+import re
 import uuid
+import warnings
 from collections.abc import Callable, Iterator
 from functools import partial
 from typing import TypeVar
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +18,6 @@ from clubledger.operators.joins import salted_join
 from clubledger.plans.layers import DERIVED_TABLES, Warehouse
 from clubledger.plans.restatement import restate
 from clubledger.session import in_parallel
-from clubledger.sources.paths import is_hidden
 from clubledger.sources.schemas import FEEDS, RAW_TABLES, column_names
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
@@ -25,6 +28,9 @@ T = TypeVar("T")
 TABLES_AT_ONCE = 16
 
 _COPIES = "_erasure"
+# Where Spark keeps the files of a write until it is committed.
+_LEFTOVER = re.compile(r"(^|/)(_temporary|\.spark-staging[^/]*)(/|$)")
+_OPTIONAL_TABLES = (*FEEDS, *RAW_TABLES, "staging_quarantine")
 
 
 def erase(store: TableStore, requests: DataFrame) -> DataFrame:
@@ -38,8 +44,9 @@ def erase(store: TableStore, requests: DataFrame) -> DataFrame:
     warehouse.copy_records()
     derived = {(warehouse.store.root / name).uri for name in DERIVED_TABLES}
     others = [name for name in erasure.tables() if (store.root / name).uri not in derived]
-    held = [name for name in (*FEEDS, *RAW_TABLES, "staging_quarantine") if warehouse.store.has(name)]
+    held = [name for name in _OPTIONAL_TABLES if name not in warehouse.given and warehouse.store.has(name)]
     report = restate(warehouse, "erasure", [*LOADED_AS, *held], partial(erasure.remove_from, others))
+    erasure.remove_from_leftovers()
     erasure.verify()
     return report.withColumn("control_total", F.when(F.col("table_name").isin(*DATASETS), F.col("control_total")))
 
@@ -55,20 +62,22 @@ class Erasure:
         self.store = store
         self._erased = materialize(requests.select(F.col("user_id").alias("_user")).dropna().distinct())
 
-    def tables(self, below: str = "") -> Iterator[str]:
-        """The names of all folders that hold a table, or what is left of an attempt to write one."""
-        for child in (self.store.root / below).subfolders():
-            name = f"{below}/{child}".lstrip("/")
-            if child == "_checkpoints":
-                raise ValueError(f"{self.store.root / name} holds the state of streams, which can't be edited")
-            if self._has_rows(name) or (self.store.root / name / "_temporary").exists():
-                yield name
-            else:
-                yield from self.tables(name)
+    def tables(self) -> list[str]:
+        return [name for name in self._folders_with_rows() if not _LEFTOVER.search(name)]
 
     def remove_from(self, names: list[str]) -> None:
         self._for_each(self._rewrite, names)
 
+    def remove_from_leftovers(self) -> None:
+        """Treat what dead writes left behind like any table. A file that was cut off can only be reported."""
+        for name in filter(_LEFTOVER.search, list(self._folders_with_rows())):
+            try:
+                self._holds_erased(name)
+            except (Py4JJavaError, PySparkException):
+                warnings.warn(f"{self.store.root / name} is unreadable and may hold erased users", stacklevel=2)
+            else:
+                self._rewrite(name)
+
     def verify(self) -> None:
         names = list(self.tables())
         failed = [name for name, holds in zip(names, self._for_each(self._holds_erased, names)) if holds]
@@ -81,12 +90,10 @@ class Erasure:
                 self._put_back(f"{_COPIES}/{note.removesuffix('.json')}")
 
     def _rewrite(self, name: str) -> None:
-        folders = (self.store.root / name).subfolders()
-        if not any(map(is_hidden, folders)) and not self._holds_erased(name):
+        if not self._holds_erased(name):
             return
-        kept = self._matching(name, "left_anti") if self._has_rows(name) else self.store.empty("user_id bigint")
-        copy = f"{_COPIES}/{uuid.uuid4().hex}"
-        self.store.save(copy, kept)
+        copy, folders = f"{_COPIES}/{uuid.uuid4().hex}", (self.store.root / name).subfolders()
+        self.store.save(copy, self._matching(name, "left_anti"))
         partition_by = next((folder.partition("=")[0] for folder in folders if "=" in folder), None)
         (self.store.root / f"{copy}.json").write_json({"table": name, "partition_by": partition_by})
         self._put_back(copy)
@@ -107,6 +114,16 @@ class Erasure:
         rows = self.store.scan(name, None)
         return salted_join(rows.withColumn("_user", _user_of(rows)), self._erased, ["_user"], how).drop("_user")
 
+    def _folders_with_rows(self, below: str = "") -> Iterator[str]:
+        """A partition belongs to its table and isn't named apart."""
+        for child in (self.store.root / below).subfolders():
+            name = f"{below}/{child}".lstrip("/")
+            if child == "_checkpoints":
+                raise ValueError(f"{self.store.root / name} holds the state of streams, which can't be edited")
+            if "=" not in child and self._has_rows(name):
+                yield name
+            yield from self._folders_with_rows(name)
+
     def _has_rows(self, name: str) -> bool:
         children = (self.store.root / name).children()
         has_files = any(child.startswith("part-") and child.endswith(".parquet") for child in children)

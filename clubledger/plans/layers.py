@@ -122,7 +122,7 @@ class Warehouse:
         wanted = {name: STORED_TABLES[name] for name in tables if name not in self.given}
         relied_on = {needed for needs in wanted.values() for needed in needs}
         self.store.require(*sorted(relied_on - wanted.keys() - self.given.keys()))
-        journal = Journal(self.store, self._recipe(wanted), resume)
+        journal = Journal(self.store, self._recipe(relied_on | wanted.keys()), resume)
         # The reports alone depend on no snapshot, so building only them leaves the description as it is.
         describes = not wanted.keys() <= set(REPORT_NAMES)
         if describes:
@@ -177,8 +177,8 @@ class Warehouse:
         else:
             self.store.write(name, DATASETS[name].compute(self.read, self.snapshot))
 
-    def _recipe(self, wanted: Collection[str]) -> dict[str, str]:
-        sources = [*self.given.values(), *(name for name in RAW_TABLES if name in wanted)]
+    def _recipe(self, involved: Collection[str]) -> dict[str, str]:
+        sources = [self.given.get(name, name) for name in sorted(involved) if name in self.given or name in RAW_TABLES]
         return {"snapshot": self.snapshot.isoformat(), "inputs": self.inputs.fingerprint(*sources)}
 
     def _relation(self, name: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from clubledger.operators.frames import stack
 from clubledger.operators.joins import salted_join
-from clubledger.operators.keys import with_dense_keys
+from clubledger.operators.keys import with_dense_keys, with_row_ids
 from clubledger.session import in_parallel
 from clubledger.sources.schemas import RAW_TABLES, column_names
 from clubledger.sources.scratch import materialize
@@ -103,21 +103,20 @@ def check_users(raw_users: DataFrame) -> CheckedExport:
 
     Copies are told apart by their place in the export, so ``raw_users`` must be a plain scan of files.
     """
-    numbered = raw_users.withColumn("row_number", F.monotonically_increasing_id())
-    rows = _parse(USERS, numbered, "row_number")
+    rows = _parse(USERS, with_row_ids(raw_users, "row_id"), "row_id")
     repeated = (
         rows.where(F.col("user_id").isNotNull())
         .groupBy("user_id", "raw_values")
-        .agg(F.count("*").alias("copies"), F.min("row_number").alias("first_copy"))
+        .agg(F.count("*").alias("copies"), F.min("row_id").alias("first_copy"))
         .groupBy("user_id")
         .agg(F.sum("copies").alias("copies"), F.when(F.count("*") == 1, F.min("first_copy")).alias("spared_row"))
         .where(F.col("copies") > 1)
     )
-    surplus = F.col("copies").isNotNull() & ~F.col("row_number").eqNullSafe(F.col("spared_row"))
+    surplus = F.col("copies").isNotNull() & ~F.col("row_id").eqNullSafe(F.col("spared_row"))
     checked = salted_join(rows, repeated, ["user_id"], "left").withColumn(
         "user_id_breach", F.when(surplus, "unique").otherwise(F.col("user_id_breach"))
     )
-    return CheckedExport(USERS, checked.drop("row_number", "copies", "spared_row"))
+    return CheckedExport(USERS, checked.drop("row_id", "copies", "spared_row"))
 
 
 def accepted_user_ids(raw_users: DataFrame) -> DataFrame:

@@ -91,9 +91,12 @@ def test_a_restarted_erasure_leaves_no_trace_and_equals_a_rebuild(spark, awkward
     for name in (*FEEDS, *RAW_TABLES):
         store.save(name, data.table(name), "op" if name == "subscription_changes" else None)
     staging_quarantine(spark, awkward_dir, str(location))
-    # What a write that died would leave behind, made up for the test.
+    # What writes that died would leave behind, made up for the test.
     shutil.copytree(location / "stg_users", location / "abandoned" / "_temporary")
     shutil.copytree(location / "stg_users", location / "checkin_feed" / "_temporary")
+    cut_off = location / "cut_off" / "_temporary" / "part-0.parquet"
+    cut_off.parent.mkdir(parents=True)
+    cut_off.write_bytes(b"PAR1 and no more")
     stored, erased = Inputs(spark, str(location)), [1, 7, 902]
     remaining = {name: [row for row in stored.table(name).collect() if row.user_id not in erased] for name in TYPED}
     requests = [(number, user_id, "2025-03-01 00:00:00") for number, user_id in enumerate([*erased, 1, 5555, None])]
@@ -102,7 +105,8 @@ def test_a_restarted_erasure_leaves_no_trace_and_equals_a_rebuild(spark, awkward
     with failing(TableStore, "save", when=lambda _, name, *rest: name == "stg_workouts"):
         jobs.erase_users(spark, expected_dir, str(location))
     store.save("stg_workouts", data.workouts.limit(1))
-    report = {row[0]: row[1:] for row in jobs.erase_users(spark, expected_dir, str(location)).collect()}
+    with pytest.warns(UserWarning, match="cut_off/_temporary is unreadable"):
+        report = {row[0]: row[1:] for row in jobs.erase_users(spark, expected_dir, str(location)).collect()}
 
     assert len(report) == 26
     assert {name: row[0] for name, row in report.items()}.items() >= {(n, row[1]) for n, row in refreshed[2].items()}
@@ -112,7 +116,7 @@ def test_a_restarted_erasure_leaves_no_trace_and_equals_a_rebuild(spark, awkward
         assert_same_rows(stored.table(name).collect(), remaining[name])
     for name in (*TYPED, *FEEDS, *RAW_TABLES, "staging_quarantine"):
         assert 0 < report[name][1] < report[name][0] and report[name][2] is None
-    assert not set().union(*map(users_in, data_files(location))) & set(map(str, erased))
+    assert not set().union(*map(users_in, data_files(location) - {cut_off})) & set(map(str, erased))
 
 
 def test_the_catalog_describes_and_joins_all_datasets(spark, awkward_dir, tmp_path):

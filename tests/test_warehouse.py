@@ -6,10 +6,12 @@ from datetime import date, timedelta
 import pytest
 
 from clubledger.audits.jobs import audit_loaded_constraints
+from clubledger.config import SNAPSHOT
 from clubledger.definitions import definition
 from clubledger.sources.inputs import Inputs
 from clubledger.sources.store import TableStore
 from clubledger.warehouse import jobs, staging
+from clubledger.warehouse.datasets import CORE, DATASETS, LOADED_AS, REPORTS
 from tests.support import as_text, assert_matches_sql, data_files, numbered, user, write_tables
 
 
@@ -28,6 +30,27 @@ def gym(tmp_path):
     return write
 
 
+def test_the_column_types_of_all_datasets(spark, empty_dir):
+    def read(name):
+        if name in LOADED_AS:
+            return Inputs(spark, empty_dir).table(LOADED_AS[name])
+        return DATASETS[name].compute(read, SNAPSHOT)
+
+    not_bigint = {
+        **dict.fromkeys(["month", "cohort", "activity_month", "start_date", "end_date"], "date"),
+        **dict.fromkeys(["plan", "month_name"], "string"),
+        **dict.fromkeys(["year", "cohort_period"], "int"),
+        "ltv": "decimal(20,2)",
+        "total_revenue_period": "decimal(30,2)",
+        "cumulative_cohort_revenue": "decimal(38,2)",
+        "average_revenue_per_user": "decimal(38,0)",
+    }
+    for dataset in (*CORE, *REPORTS):
+        for column, kind in read(dataset.name).dtypes:
+            is_ratio = column.startswith(("avg_", "churn"))
+            assert kind == ("decimal(18,2)" if is_ratio else not_bigint.get(column, "bigint")), (dataset.name, column)
+
+
 def test_membership_ends(spark, gym):
     data = gym(
         [
