@@ -60,8 +60,7 @@ def label_texts(model: SkipChainCrf, texts: pa.Array) -> list[list[Span]]:
     strings, has_anchor = texts.to_pylist(), pc.match_substring_regex(texts, "[0-9@]").to_pylist()
     spans = [pattern_spans(text) if anchored else [] for text, anchored in zip(strings, has_anchor)]
     tokens = candidates(strings, spans)
-    beliefs, _ = model.propagate(tokens.graph)
-    labels = np.where(beliefs.max(axis=0) >= MIN_BELIEF, beliefs.argmax(axis=0), 0)
+    labels = model.decode(tokens.graph, tokens.rows, MIN_BELIEF)
     extends = tokens.continues & (labels == np.roll(labels, 1))
     firsts, lasts = np.flatnonzero((labels > 0) & ~extends), np.flatnonzero((labels > 0) & ~np.roll(extends, -1))
     found = (tokens.rows[firsts], labels[firsts], tokens.starts[firsts], tokens.ends[lasts])

@@ -35,6 +35,7 @@ _INTRODUCTIONS = {
     "secret": [
         '{Words} {credential} = "{secret}" {words}.',
         '{credential} = "{secret}" {Words}.',
+        "{Words} {credential}={secret} {words}.",
         "{Words} {credential} is {secret}.",
         "{Credential}: {secret}\n",
     ],
@@ -52,7 +53,10 @@ _BACKGROUND = [
     "{Words} {cue} {words}. {Word} {words}.",
     "{Words} {weak_cue}. {Word} {words}.",
     "{Word} {speech} {words}.",
+    *["{LETTER}. {Words}.", "{LETTER}.\n{Word}, {words}.", "{LETTER} {words}.", "{LETTER}, {words}."],
     "{WORD}!! {WORD}!! {WORD} {WORD}.\n",
+    "{WORD}!! {COPULA}!! {LETTER}!! {WORD}.!! {WORD}, {WORDS}.\n",
+    "{WORDS} {COPULA} {WORD} {WORD}. {WORDS}.",
     "{Word} | {Word} | {word} | {Word}\n",
     "{Word}### {word}%%% {Word}&&&\n",
     "{Word} {Word} {Word} {Word}\n",
@@ -92,7 +96,7 @@ class _Writer:
         introduced = [subject for subject in _INTRODUCTIONS if chance.random() < (0.8 if subject == "surname" else 0.3)]
         bystanders = ["thing", *(subject for subject in ("order", "checksum") if chance.random() < 0.3)]
         sentences = [chance.choice(_INTRODUCTIONS[subject]) for subject in introduced]
-        sentences += chance.choices(_BACKGROUND, k=7)
+        sentences += chance.choices(_BACKGROUND, k=10)
         for subject in introduced + bystanders:
             mentions = chance.choices(_BARE_MENTIONS, k=chance.randint(0, 3))
             sentences += [mention.replace("{it}", f"{{{subject}}}") for mention in mentions]
@@ -114,6 +118,7 @@ class _Writer:
             "words": lambda: " ".join(chance.choices(self.vocabulary, k=chance.randint(1, 5))),
             "forename": lambda: self._word(3).title(),
             "given": lambda: self._cue("given_name").title(),
+            "letter": lambda: chance.choice(string.ascii_lowercase),
             "initial": lambda: chance.choice(string.ascii_uppercase) + ".",
             "small": lambda: str(chance.randint(0, 99)),
             "number": lambda: str(chance.randint(100, 10 ** chance.randint(3, 17))),

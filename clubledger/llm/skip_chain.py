@@ -1,6 +1,6 @@
 """A skip-chain conditional random field (Sutton and McCallum, 2004), with loopy belief propagation."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -35,7 +35,10 @@ class SkipChainCrf:
     def fit(
         cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int], penalty: float = 0.1, steps: int = 60
     ) -> "SkipChainCrf":
-        """Maximise the penalised likelihood of the labels, with beliefs standing in for the exact marginals."""
+        """Maximise the penalised likelihood of the labels, with beliefs standing in for the exact marginals.
+
+        Neighbours that agree score 0 whatever their label. Otherwise a long enough run could talk itself into one.
+        """
         n_labels, n_features = shape
         truth = np.eye(n_labels)[:, labels]
         observed = [truth[:, earlier] @ truth[:, later].T for earlier, later in (graph.chain, graph.skip)]
@@ -44,12 +47,29 @@ class SkipChainCrf:
             beliefs, expected = cls(*values).propagate(graph)
             errors = np.tile(truth - beliefs, len(graph.features))
             by_feature = np.array([np.bincount(graph.features.ravel(), row, n_features) for row in errors])
-            slopes = [by_feature, *(seen - wanted for seen, wanted in zip(observed, expected))]
+            by_chain, by_skip = (seen - wanted for seen, wanted in zip(observed, expected))
+            slopes = [by_feature, by_chain * (1 - np.eye(n_labels)), by_skip]
             return [slope - penalty * value for slope, value in zip(slopes, values)]
 
         start = [np.zeros(shape), np.zeros((n_labels, n_labels)), np.zeros((n_labels, n_labels))]
         return cls(*ascend(gradients, start, steps, rate=0.25))
 
+    def decode(self, graph: Graph, groups: np.ndarray, min_belief: float) -> np.ndarray:
+        """Each node's label, or 0 where none has ``min_belief``.
+
+        Skip edges may spread a label but not invent it. So a label counts only in those ``groups`` of nodes, such as
+        documents, in which some node earns it without them.
+        """
+
+        def confident(edges: Graph) -> np.ndarray:
+            beliefs, _ = self.propagate(edges)
+            return np.where(beliefs.max(axis=0) >= min_belief, beliefs.argmax(axis=0), 0)
+
+        labels, unaided = confident(graph), confident(replace(graph, skip=graph.skip[:, :0]))
+        is_earned = np.zeros((groups.max(initial=0) + 1, len(self.weights)), bool)
+        is_earned[groups, unaided] = True
+        return labels * is_earned[groups, labels]
+
     def propagate(self, graph: Graph, passes: int = PASSES) -> tuple[np.ndarray, list[np.ndarray]]:
         """Sum-product message passing, on all edges at once.
 

@@ -75,6 +75,11 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions():
     assert label_texts(default_model(), pa.array([text, later]))[1] == []
 
 
+@pytest.mark.parametrize("refrain", ["Lisbon ", "We flew to Lisbon again. ", "IT!! WAS!! LISBON!! ", "see 7654321, "])
+def test_mere_repetition_makes_nothing_personal(refrain):
+    assert mentions(refrain * 200) == []
+
+
 def test_kinds_beyond_the_patterns():
     text = "She lives at 42 Maple Street, and her passport number is X1234567. Ask for John Smith or Mr J. Doe."
     assert mentions(text) == [
