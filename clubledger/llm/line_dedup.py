@@ -138,10 +138,12 @@ class LineIndex:
             F.max(F.when(F.col("step") > 0, F.col("doc_id"))).alias("newcomer"),
             F.max(F.when(F.col("step") < 0, F.col("doc_id"))).alias("leaver"),
         )
+        deltas = materialize(deltas)
+        earlier = lookup_join(self._counts.read(version), deltas.select("line"), "line", "left_semi")
         n_before, owner = F.coalesce("n_docs", F.lit(0)), F.greatest("owner", "newcomer")
         owner_left = owner.eqNullSafe(F.col("leaver")) & ~owner.eqNullSafe(F.col("newcomer"))
         changed = materialize(
-            deltas.join(self._counts.read(version), "line", "left").select(
+            deltas.join(earlier, "line", "left").select(
                 "line",
                 n_before.alias("n_before"),
                 (n_before + F.col("delta")).alias("n_docs"),

@@ -46,7 +46,10 @@ def sample_segmentations(
 
 
 def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", into: str = "text") -> DataFrame:
-    """Turn a column of piece ids back into text. Null stays null, and bytes that aren't UTF-8 become U+FFFD."""
+    """Turn a column of the model's piece ids back into text.
+
+    A null list stays null, a null or control id stands for nothing, and bytes that aren't UTF-8 become U+FFFD.
+    """
     ship_library(rows.sparkSession)
     model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 

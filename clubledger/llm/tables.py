@@ -5,6 +5,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clubledger.operators.joins import estimated_bytes
 from clubledger.sources.inputs import Inputs
 
 SCHEMAS = {
@@ -17,9 +18,16 @@ SCHEMAS = {
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 
+# Spark's smallest split of a file, and the size under which spreading a table isn't worth a shuffle.
+_SPLIT_BYTES, _TRIVIAL_BYTES = 4 << 20, 2 << 20
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(Inputs(spark, data_dir).locate(name).uri)
+    """Documents that are too few for Spark to give every core a split are dealt out, since each takes much work."""
+    table = spark.read.schema(SCHEMAS[name]).parquet(Inputs(spark, data_dir).locate(name).uri)
+    cores = spark.sparkContext.defaultParallelism
+    leaves_cores_idle = name == "documents" and _TRIVIAL_BYTES < estimated_bytes(table) < cores * _SPLIT_BYTES
+    return table.repartition(cores, "doc_id") if leaves_cores_idle else table
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
