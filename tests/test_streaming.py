@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, whatever the arrival order and wherever they were stopped."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -13,7 +14,6 @@ from clubledger.streaming.base import TableStream
 from clubledger.streaming.counts import MonthlyActivity
 from clubledger.streaming.staging import WorkoutStaging
 from tests.awkward import awkward_tables
-from tests.faults import failing
 from tests.support import add_file, as_text, assert_matches_sql, write_tables
 
 STREAMED_TABLES = {
@@ -32,21 +32,45 @@ def message(message_id, time, kind="Yoga"):
     return message_id, 1, f"2025-03-01 {time}", "2025-06-01 00:00:00", kind
 
 
+@pytest.fixture(scope="module")
+def disturbed_runs(spark, tmp_path_factory) -> dict[str, Future]:
+    """Each stream catches up, gets two more files, is stopped after a batch that it hasn't committed, and resumes.
+
+    One of those files is dated 30 days back. Tiny streams mostly wait, so they run side by side.
+    """
+    folder, tables = tmp_path_factory.mktemp("streams"), awkward_tables(seed=3)
+    run_batch, to_stop = TableStream._run_batch, set()
+
+    def faulty(stream: TableStream, *batch) -> None:
+        run_batch(stream, *batch)
+        if stream.store.root.uri in to_stop:
+            to_stop.remove(stream.store.root.uri)
+            raise OSError("injected fault")
+
+    def run(name: str) -> None:
+        job, output = getattr(jobs, name), str(folder / name / "stored")
+        first_third = {table: tables[table][::3] for table in STREAMED_TABLES[name]}
+        data = write_tables(folder / name / "data", **(tables | first_third))
+        assert_matches_sql(job(spark, data, output), definition(name), data)
+
+        for part in (1, 2):
+            for table in STREAMED_TABLES[name]:
+                add_file(data, table, tables[table][part::3], days_old=30 * (part - 1))
+        to_stop.add(output)
+        with pytest.raises(Exception, match="injected fault"):
+            job(spark, data, output, files_per_batch=1)
+        assert_matches_sql(job(spark, data, output, files_per_batch=1), definition(name), data)
+
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        patch.setattr(versioned, "MAX_CHANGE_SETS", 1)
+        patch.setattr(versioned, "RETAINED_VERSIONS", 2)
+        patch.setattr(TableStream, "_run_batch", faulty)
+        return {name: pool.submit(run, name) for name in STREAMED_TABLES}
+
+
 @pytest.mark.parametrize("name", STREAMED_TABLES)
-def test_unordered_and_backdated_files_a_restart_and_a_replay(spark, tmp_path, monkeypatch, name):
-    monkeypatch.setattr(versioned, "MAX_CHANGE_SETS", 1)
-    monkeypatch.setattr(versioned, "RETAINED_VERSIONS", 2)
-    job, tables, output = getattr(jobs, name), awkward_tables(seed=3), str(tmp_path / "stored")
-    first_third = {table: tables[table][::3] for table in STREAMED_TABLES[name]}
-    data = write_tables(tmp_path / "data", **(tables | first_third))
-    assert_matches_sql(job(spark, data, output), definition(name), data)
-
-    for part in (1, 2):
-        for table in STREAMED_TABLES[name]:
-            add_file(data, table, tables[table][part::3], days_old=30 * (part - 1))
-    with failing(TableStream, "_run_batch", late=True):
-        job(spark, data, output, files_per_batch=1)
-    assert_matches_sql(job(spark, data, output, files_per_batch=1), definition(name), data)
+def test_unordered_and_backdated_files_a_restart_and_a_replay(disturbed_runs, name):
+    disturbed_runs[name].result()
 
 
 def test_a_late_checkin_unites_two_visits(spark, tmp_path):
