@@ -16,7 +16,8 @@ from clubledger.llm.tasks import annotate, flat_map
 from clubledger.llm.text import CAPITAL, SMALL, Texts, character_kinds, lower_case
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 2000
+# This bounds the broadcast profiles: with 400 n-grams each and none in common, they would take 72 MB.
+MAX_LANGUAGES = 300
 
 _BLANK = ord(" ")
 

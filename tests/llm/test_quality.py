@@ -61,7 +61,8 @@ def test_decoding_and_marginals_agree_with_trying_every_labelling():
         labellings = np.array(list(product((0, 1), repeat=lines)))
         scores = labellings @ features @ model.weights + model.transitions[labellings[:, :-1], labellings[:, 1:]].sum(1)
         assert model.decode(features, np.array([0, 0, lines])).tolist() == labellings[scores.argmax()].tolist()
-        assert model.marginals(features[None])[0][0] == pytest.approx(np.exp(scores) @ labellings / np.exp(scores).sum())
+        chances = np.exp(scores) / np.exp(scores).sum()
+        assert model.marginals(features[None])[0][0] == pytest.approx(chances @ labellings)
 
 
 def test_training_overrules_the_prior():

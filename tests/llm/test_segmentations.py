@@ -15,8 +15,6 @@ from clubledger.llm.segmentations import decode_pieces, sample_segmentations
 from clubledger.llm.tables import PIECE_MODEL, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, by_id, frame, prose, stored_texts
 
-ONLY_ONE_WAY = {"", "\n", "\n\n \t\r\n", "12345 67"}
-
 
 @cache
 def processor() -> SentencePieceProcessor:
@@ -36,6 +34,13 @@ def probabilities(text: str, alpha: float) -> dict[tuple[int, ...], float]:
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
+def has_a_choice(text: str) -> bool:
+    """Whether some piece of several characters occurs, which could also be spelled out."""
+    marked = f" {text}".replace(" ", "▁")
+    spans = ((start, end) for start in range(len(marked)) for end in range(start + 2, min(start + 16, len(marked)) + 1))
+    return any(processor().piece_to_id(marked[start:end]) for start, end in spans)
+
+
 def drawn(docs, **options) -> dict[int, list]:
     encoded = sample_segmentations(docs, tokenizer_file(PIECE_MODEL), **options)
     return dict(encoded.select("doc_id", "segmentations").collect())
@@ -47,7 +52,7 @@ def test_the_job_gives_distinct_draws_that_sentencepiece_decodes_to_the_text(spa
         draws, round_trip = reported[doc_id]
         assert round_trip and {processor().decode(draw.ids) for draw in draws} == {text}
         assert len({tuple(draw.ids) for draw in draws}) == len(draws)
-        assert len(draws) == (1 if text in ONLY_ONE_WAY else 2)
+        assert len(draws) == (2 if has_a_choice(text) else 1)
         assert all(draw.log_probability <= 0 and -math.inf < draw.log_inclusion <= 0 for draw in draws)
 
 
