@@ -37,7 +37,7 @@ from clubledger.llm.token_ids import WordCachingEncoder
 from clubledger.sources.scratch import materialize
 
 TRAILER = "S8B1-END"
-FRAME_TEXT_BYTES = 1 << 21
+FRAME_TEXT_BYTES = 1 << 20
 
 _MANIFEST = "file string, first_token bigint, n_documents bigint, n_tokens bigint"
 

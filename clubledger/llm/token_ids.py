@@ -13,7 +13,7 @@ from clubledger.llm.arrays import as_binary, bounds_of, distinct_chunks, from_bi
 from clubledger.llm.text import byte_set
 
 # The cache of encoded words stops growing at about this size, counting the overhead of each entry.
-MAX_CACHE_BYTES = 96 << 20
+MAX_CACHE_BYTES = 32 << 20
 _ENTRY_OVERHEAD = 110
 
 # First bytes of characters that can't be white space. Unicode's spaces begin with C2, E1, E2 or E3.
