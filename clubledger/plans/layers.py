@@ -66,7 +66,9 @@ class Warehouse:
     ) -> "Warehouse":
         """A warehouse that starts from users, subscriptions and workouts that are already typed."""
         inputs, store = Inputs(spark, data_dir), _live_store(spark, location)
-        if inputs.root.absolute() == store.root.absolute() and (store.root / _DESCRIPTION).read_json():
+        built = (store.root / _DESCRIPTION).read_json()
+        if built and inputs.root.absolute() == store.root.absolute() and not built["given"].keys() & _STAGING.keys():
+            # A build on the warehouse's own staging tables leaves its other layers where they are.
             return cls.open(spark, location, snapshot, unfinished=True)
         return cls(inputs, store, snapshot, LOADED_AS)
 
