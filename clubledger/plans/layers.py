@@ -180,7 +180,8 @@ class Warehouse:
             self.store.write(name, DATASETS[name].compute(self.read, self.snapshot))
 
     def _recipe(self, involved: Collection[str]) -> dict[str, str]:
-        sources = [self.given.get(name, name) for name in sorted(involved) if name in self.given or name in RAW_TABLES]
+        read_from = {name: name for name in RAW_TABLES} | self.given
+        sources = [source for name, source in read_from.items() if name in involved]
         return {"snapshot": self.snapshot.isoformat(), "inputs": self.inputs.fingerprint(*sources)}
 
     def _relation(self, name: str) -> str:
