@@ -21,7 +21,7 @@ from xxhash import xxh3_128_digest
 from clubledger.llm.arrays import from_binary
 from clubledger.llm.cuckoo import CuckooFilter, FilterFullError
 from clubledger.llm.lookups import attach, fits_broadcast, lookup_join, row_key
-from clubledger.llm.tasks import annotate, flat_map, ship_library
+from clubledger.llm.tasks import annotate, flat_map, prepare_workers
 from clubledger.operators.frames import stack
 from clubledger.sources.scratch import materialize, scratch_scope
 from clubledger.sources.store import TableStore
@@ -174,7 +174,7 @@ class LineIndex:
         return counts.select(shard.cast("int").alias("shard"), "line", enters.alias("enters"))
 
     def _edited(self, filters: DataFrame, edits: DataFrame) -> DataFrame:
-        ship_library(edits.sparkSession)
+        prepare_workers(edits.sparkSession)
         return edits.groupBy("shard").cogroup(filters.groupBy("shard")).applyInArrow(_edit_filter, _FILTERS)
 
     def _suspects(self, docs: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clubledger.llm.arrays import as_lists, bounds_of, mix, row_numbers, row_sums
 from clubledger.llm.gumbel_search import GumbelSearch
 from clubledger.llm.lattice import Lattice, Vocabulary
-from clubledger.llm.tasks import annotate, ship_library
+from clubledger.llm.tasks import annotate, prepare_workers
 
 _RESULT = (
     "segmentations array<struct<ids: array<int>, log_probability: double, log_inclusion: double>>, round_trip boolean"
@@ -50,7 +50,7 @@ def decode_pieces(rows: DataFrame, model_path: str, ids: str = "ids", into: str
 
     A null list stays null, a null or control id stands for nothing, and bytes that aren't UTF-8 become U+FFFD.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     model = rows.sparkSession.sparkContext.broadcast(Path(model_path).read_bytes())
 
     @F.arrow_udf("binary")

@@ -24,6 +24,8 @@ from clubledger.sources.scratch import lasting_scratch_folder
 # Texts are handed to array code in slices of about this size, which keeps its working memory small. A longer text
 # is never cut.
 SLICE_BYTES = 1 << 19
+# Spark's own Arrow batches may reach 64 MB, of which an executor and each of its workers hold several copies.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 # Takes a slice of texts and the same slice of any further columns. Returns result columns by name.
 Compute = Callable[..., Mapping[str, Any]]
@@ -38,7 +40,7 @@ def annotate(
 
     ``compute`` gets ``columns``, of which the first holds text. A null text reaches it as an empty one.
     """
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -57,7 +59,7 @@ def flat_map(
     rows: DataFrame, compute: Compute, schema: str, *columns: Column | str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Like :func:`annotate`, but return only the rows that ``compute`` makes, of which there may be any number."""
-    ship_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +77,14 @@ def spare_name(rows: DataFrame, name: str = "_result") -> str:
     return name
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
+    """Get a session ready to run this package's Python code. Arrow batches are made small unless a size was chosen."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make the library importable on the executors, once per application, unless it already runs from an archive."""
     context, package = spark.sparkContext, Path(clubledger.__file__).parent
     if context in _supplied or not package.is_dir():

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from clubledger.llm import simple8b
 from clubledger.llm.arrays import as_lists, bounds_of
 from clubledger.llm.lookups import lookup_join
-from clubledger.llm.tasks import flat_map, ship_library
+from clubledger.llm.tasks import flat_map, prepare_workers
 from clubledger.llm.token_ids import WordCachingEncoder
 from clubledger.sources.scratch import materialize
 
@@ -150,7 +150,7 @@ def _map_frames(
     spark: SparkSession, location: str, compute: Callable[[Frame, int], Mapping[str, Any]], schema: str
 ) -> DataFrame:
     """The rows that ``compute`` makes of each frame and the number of ids before it in its ``file``."""
-    ship_library(spark)
+    prepare_workers(spark)
 
     def computed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, content in (file for batch in batches for file in zip(*batch.columns)):
