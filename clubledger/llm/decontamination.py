@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.llm.arrays import as_lists, bounds_of, hash_windows, ranges
-from clubledger.llm.lookups import attach, fits_broadcast, lookup_join, row_key
+from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join, row_key
 from clubledger.llm.tasks import flat_map
 from clubledger.llm.templates import Tokens, tokenise
 from clubledger.sources.scratch import materialize
@@ -61,7 +61,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     windows = partial(_document_windows, bloom, widths)
     schema = "row_key bigint, doc_id bigint, place int, start int, end int, window bigint, values array<bigint>"
     suspects = materialize(flat_map(docs, windows, schema, "text", F.col("doc_id").cast("bigint"), row_key()))
-    return _occurrences(lookup_join(suspects.distinct(), items, "window"), rule)
+    hits = lookup_join(suspects.distinct(), items, "window", row_bytes=NARROW_ROW_BYTES + 8 * rule.window)
+    return _occurrences(hits, rule)
 
 
 def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = MatchRule()) -> DataFrame:
@@ -76,7 +77,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, rule: MatchRule =
     rank = F.struct((-F.col("coverage")).alias("order"), "reparameterised", "item_id", "coverage")
     matches = benchmark_matches(docs, benchmark, rule).groupBy("row_key", "item_id").agg(F.min(rank).alias("best"))
     found = materialize(matches.groupBy("row_key").agg(F.count("*").alias("n_items"), F.min("best").alias("best")))
-    marked, name = attach(docs, row_key(), found, fits_broadcast(found))
+    marked, name = attach(docs, row_key(), found, fits_broadcast(found, 2 * NARROW_ROW_BYTES))
     facts = F.col(name)
     columns = {
         "contaminated": facts.isNotNull(),

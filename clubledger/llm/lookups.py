@@ -6,20 +6,23 @@ from pyspark.sql import functions as F
 from clubledger.llm.tasks import spare_name
 from clubledger.operators.joins import salted_join
 
-# Lookup rows hold a few numbers or hashes, so this many stay within some tens of megabytes.
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 24 << 20
+# What Spark needs for a row of a few numbers or hashes.
+NARROW_ROW_BYTES = 64
 
 
-def fits_broadcast(stored: DataFrame) -> bool:
-    return stored.count() <= MAX_BROADCAST_ROWS
+def fits_broadcast(stored: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    return stored.count() * row_bytes <= MAX_BROADCAST_BYTES
 
 
-def lookup_join(rows: DataFrame, stored: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows with possibly hot keys to a stored table of narrow rows, none of which has a null key.
+def lookup_join(
+    rows: DataFrame, stored: DataFrame, key: str, how: str = "inner", row_bytes: int = NARROW_ROW_BYTES
+) -> DataFrame:
+    """Join rows with possibly hot keys to a stored table whose rows have at most ``row_bytes`` and no null key.
 
     The table is broadcast if it is counted to be small. Otherwise both sides are shuffled, with hot keys salted.
     """
-    if fits_broadcast(stored):
+    if fits_broadcast(stored, row_bytes):
         return rows.join(F.broadcast(stored), key, how)
     return salted_join(rows, stored, [key], how)
 

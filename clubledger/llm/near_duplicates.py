@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clubledger.llm.arrays import as_lists, bounds_of
-from clubledger.llm.lookups import attach, fits_broadcast, lookup_join
+from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join
 from clubledger.llm.minhash import MinHash
 from clubledger.llm.stars import star_components
 from clubledger.llm.tasks import flat_map
@@ -124,7 +124,8 @@ def _proposed_leaders(members: DataFrame, minhash: MinHash) -> DataFrame:
     seats = members.select("doc_id", "signature", rank.alias("rank"), F.explode("buckets").alias("bucket"))
     leaders = materialize(seats.groupBy("bucket").agg(F.max(F.struct("rank", "signature")).alias("leader")))
     agrees = _agreement(F.col("signature"), F.col("leader.signature"), minhash) >= minhash.least_agreement
-    led = lookup_join(seats, leaders, "bucket").where((F.col("leader.rank.label") != F.col("doc_id")) & agrees)
+    led = lookup_join(seats, leaders, "bucket", row_bytes=2 * NARROW_ROW_BYTES + minhash.hashes)
+    led = led.where((F.col("leader.rank.label") != F.col("doc_id")) & agrees)
     return led.groupBy("doc_id").agg(F.max("leader.rank")["label"].alias("label"))
 
 

@@ -19,5 +19,5 @@ def corpus_dir(small_dir, tmp_path_factory) -> str:
 @pytest.fixture
 def nothing_broadcast(as_if_large, monkeypatch):
     """Take the paths of a corpus whose lookup tables and filters are too large to broadcast."""
-    monkeypatch.setattr(lookups, "MAX_BROADCAST_ROWS", -1)
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", -1)
     monkeypatch.setattr(line_dedup, "MAX_FILTER_BYTES", 64)
