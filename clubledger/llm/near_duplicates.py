@@ -5,11 +5,7 @@ The members of a bucket are never paired off. Instead:
 1. Documents with equal sets are folded into one.
 2. Each document is compared with one leader, the best-connected member of its buckets. That settles a group of
    near copies with one comparison per member, however large the group is.
-3. A bucket whose members don't all follow the same leader is still open. Open buckets with the same main leader
-   hold much the same documents, band after band, and are united. Members with so many shingles of their own that
-   nothing can resemble them are set aside, which empties the buckets that a common passage fills.
-4. The rest of each open bucket is cut into blocks of bounded size, and pairs of blocks are searched side by side.
-   Followers of the bucket's main leader aren't compared with each other, and only links that join groups come out.
+3. A bucket whose members don't all follow the same leader is searched exactly, as ``open_buckets`` describes.
 
 Every link passes a comparison of signatures first, and is then confirmed on the full sets.
 """
@@ -22,21 +18,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from clubledger.llm.arrays import as_lists, bounds_of
+from clubledger.llm.arrays import as_lists
 from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join
 from clubledger.llm.minhash import MinHash
+from clubledger.llm.open_buckets import LINK, remaining_links
 from clubledger.llm.stars import star_components
 from clubledger.llm.tasks import flat_map
 from clubledger.operators.joins import salted_join
 from clubledger.session import in_parallel
 from clubledger.sources.scratch import materialize
 
-# A block holds about this weight. A document weighs its shingles and a fixed amount, which also bounds their number.
-BLOCK_WEIGHT = 500_000
-DOCUMENT_WEIGHT = 2_000
-
 _SKETCH = "doc_id bigint, n_shingles bigint, set_key binary, buckets array<bigint>, signature array<bigint>"
-_LINK = "doc_id bigint, label bigint"
 _LOW_BIT_OF_EACH_BYTE = 0x0101010101010101
 
 
@@ -81,25 +73,15 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough confirmed links to connect every two similar documents that share a bucket."""
     members = materialize(_in_shared_buckets(sketches))
+    needed = lookup_join(texts.dropna(), members.select("doc_id"), "doc_id", "left_semi").distinct()
     texts, proposals = in_parallel(
-        texts.sparkSession,
-        lambda: materialize(_texts_of(texts, members).distinct()),
-        lambda: materialize(_proposed_leaders(members, minhash)),
+        texts.sparkSession, lambda: materialize(needed), lambda: materialize(_proposed_leaders(members, minhash))
     )
     followers = materialize(_confirmed(proposals, texts, minhash))
     seats = lookup_join(members, followers, "doc_id", "left").select(
-        F.explode("buckets").alias("bucket"), "doc_id", F.coalesce("label", "doc_id").alias("label"), "weight"
+        F.explode("buckets").alias("bucket"), "doc_id", F.coalesce("label", "doc_id").alias("label"), "fewest", "most"
     )
-    unsettled = lookup_join(seats, materialize(_open_buckets(seats)), "bucket")
-    seats = materialize(unsettled.withColumn("bucket", F.col("main_label")).select(*seats.columns).distinct())
-    linkable = materialize(_linkable(_texts_of(texts, seats), minhash))
-    tiles = _tiles(lookup_join(seats, linkable, "doc_id", "left_semi")).join(_texts_of(texts, linkable), "doc_id")
-
-    def search(tile: pa.Table) -> pa.Table:
-        return _search_tile(minhash, tile)
-
-    found = tiles.groupBy("bucket", "low_block", "high_block").applyInArrow(search, _LINK)
-    return followers.unionByName(found)
+    return followers.unionByName(remaining_links(seats, texts, minhash))
 
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
@@ -113,7 +95,8 @@ def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
             F.collect_set("bucket").alias("buckets"),
             F.sum("size").alias("popularity"),
             F.min("signature").alias("signature"),
-            (F.max("n_shingles") + DOCUMENT_WEIGHT).alias("weight"),
+            F.min("n_shingles").alias("fewest"),
+            F.max("n_shingles").alias("most"),
         )
     )
 
@@ -135,71 +118,7 @@ def _confirmed(proposals: DataFrame, texts: DataFrame, minhash: MinHash) -> Data
         return {"doc_id": doc_ids.filter(similar), "label": labels.filter(similar)}
 
     pairs = salted_join(lookup_join(texts, proposals, "doc_id"), texts.toDF("label", "leading"), ["label"])
-    return flat_map(pairs, confirm, _LINK, "text", "leading", "doc_id", "label")
-
-
-def _open_buckets(seats: DataFrame) -> DataFrame:
-    """The buckets with several labels: their heaviest label, and the blocks needed for it and for the others."""
-    labels = seats.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
-    heaviest = F.max(F.struct("weight", "label")).alias("main")
-    buckets = labels.groupBy("bucket").agg(_size(), F.sum("weight").alias("weight"), heaviest)
-    return buckets.where(F.col("size") > 1).select(
-        "bucket",
-        F.col("main.label").alias("main_label"),
-        F.ceil((F.col("weight") - F.col("main.weight")) / BLOCK_WEIGHT).alias("other_blocks"),
-        F.when(F.col("weight") > BLOCK_WEIGHT, F.ceil(F.col("main.weight") / BLOCK_WEIGHT)).alias("main_blocks"),
-    )
-
-
-def _linkable(texts: DataFrame, minhash: MinHash) -> DataFrame:
-    """The ids of the texts that share enough of their shingles, with any of the others, to resemble one of them."""
-
-    def sets(batch: pa.Array, doc_ids: pa.Array) -> dict[str, pa.Array]:
-        shingles = minhash.shingles(batch)
-        bounds = bounds_of([len(members) for members in shingles])
-        return {"doc_id": doc_ids, "shingles": as_lists(np.concatenate(shingles).view(np.int64), bounds)}
-
-    shingles = flat_map(texts, sets, "doc_id bigint, shingles array<bigint>", "text", "doc_id").select(
-        "doc_id", F.size("shingles").cast("bigint").alias("n_shingles"), "shingles"
-    )
-    shingles = shingles.select("doc_id", "n_shingles", F.explode("shingles").alias("shingle"))
-    owners = shingles.groupBy("shingle").agg(_size(), *(F.min(name).alias(name) for name in ("doc_id", "n_shingles")))
-    private = owners.where(F.col("size") == 1).groupBy("doc_id", "n_shingles").agg(_size())
-    loners = private.where(~minhash.reaches(F.col("n_shingles") - F.col("size"), F.col("n_shingles")))
-    # The count only proves something for an id that has a single text.
-    ids = texts.groupBy("doc_id").agg(_size())
-    return ids.join(loners.select("doc_id", F.lit(1).alias("size")), ["doc_id", "size"], "left_anti").select("doc_id")
-
-
-def _tiles(seats: DataFrame) -> DataFrame:
-    """Deal the members of open buckets into blocks, and repeat each for the blocks that its own has to meet."""
-    seats = lookup_join(seats, materialize(_open_buckets(seats)), "bucket")
-    others, mains, spread = F.col("other_blocks"), F.col("main_blocks"), F.xxhash64("doc_id")
-    is_main = mains.isNotNull() & (F.col("label") == F.col("main_label"))
-    block = F.when(is_main, others + F.pmod(spread, mains)).otherwise(F.pmod(spread, others))
-    partners = F.when(is_main, others).otherwise(others + F.coalesce(mains, F.lit(0)))
-    meetings = seats.withColumns({"block": block, "partner": F.explode(F.sequence(F.lit(0), partners - 1))})
-    tile = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    return meetings.withColumns(tile).select("bucket", *tile, "block", "doc_id", "label")
-
-
-def _search_tile(minhash: MinHash, tile: pa.Table) -> pa.Table:
-    """The links that join different groups between two blocks, or within a single one."""
-    sets = minhash.shingles(tile["text"].combine_chunks())
-    signatures, sizes = minhash.signatures(sets), np.array([len(members) for members in sets])
-    doc_ids, blocks, groups = (tile[name].to_numpy().copy() for name in ("doc_id", "block", "label"))
-    across = blocks == tile["high_block"][0].as_py()
-    links = []
-    for row in np.flatnonzero(blocks == tile["low_block"][0].as_py()):
-        comparable = minhash.reaches(np.minimum(sizes, sizes[row]), np.maximum(sizes, sizes[row]))
-        candidates = np.flatnonzero(across & comparable & (groups != groups[row]))
-        agreement = (signatures[candidates] == signatures[row]).sum(axis=1)
-        for other in candidates[agreement >= minhash.least_agreement]:
-            if groups[other] != groups[row] and minhash.similar(sets[row], sets[other]):
-                links.append((doc_ids[row], doc_ids[other]))
-                groups[groups == groups[other]] = groups[row]
-        across[row] = False
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["doc_id", "label"])
+    return flat_map(pairs, confirm, LINK, "text", "leading", "doc_id", "label")
 
 
 def _sketch(minhash: MinHash, texts: pa.Array, doc_ids: pa.Array) -> dict:
@@ -229,9 +148,5 @@ def _agreement(first: Column, second: Column, minhash: MinHash) -> Column:
     return F.aggregate(F.zip_with(first, second, differing_bytes), F.lit(minhash.hashes), lambda left, off: left - off)
 
 
-def _texts_of(texts: DataFrame, stored: DataFrame) -> DataFrame:
-    return lookup_join(texts, stored.select("doc_id"), "doc_id", "left_semi").where(F.col("text").isNotNull())
-
-
 def _size() -> Column:
     return F.count("*").alias("size")

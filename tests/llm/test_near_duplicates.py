@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from clubledger.llm import jobs, near_duplicates
+from clubledger.llm import jobs, open_buckets
 from clubledger.llm.minhash import MinHash
 from clubledger.llm.near_duplicates import near_duplicate_groups
 from clubledger.llm.stars import star_components
@@ -59,11 +59,20 @@ def test_the_job_finds_exactly_the_true_groups(spark, corpus_dir, tmp_path, scal
 
 
 def test_no_link_is_lost_in_small_blocks_and_without_broadcasts(spark, nothing_broadcast, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK_WEIGHT", 12 * near_duplicates.DOCUMENT_WEIGHT)
+    monkeypatch.setattr(open_buckets, "BLOCK_WEIGHT", 12 * open_buckets.DOCUMENT_WEIGHT)
     texts = dict(enumerate(hard_texts()))
     assert by_id(near_duplicate_groups(frame(spark, texts.items()))) == brute_force(texts, 80)
 
 
+def test_a_crowd_and_a_common_passage_leave_nothing_to_search_pair_by_pair(spark, monkeypatch):
+    tiles, searched = open_buckets._tiles, []
+    monkeypatch.setattr(open_buckets, "_tiles", lambda seats: searched.append(seats.count()) or tiles(seats))
+    crowd = [f"{prose(1, 200)} copy {number}" for number in range(1000)]
+    twins = [f"{prose(2, 90)} {prose(seed, 60)} {end}" for seed in range(100, 400) for end in ("one", "two")]
+    assert near_duplicate_groups(frame(spark, enumerate(crowd + twins))).where("kept").count() == 1 + 300
+    assert searched == [0]
+
+
 def test_null_and_repeated_ids(spark):
     one, two = prose(1, 60), prose(2, 60)
     rows = [(None, one), (5, one), (5, one), (5, None), (7, f"{one} more"), (7, two), (3, f"{two} more"), (9, "")]
