@@ -37,6 +37,9 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame, small: bool) -> tuple
 
     The columns of ``docs`` stay as they are, whatever their names. If the facts are ``small``, texts aren't shuffled.
     """
-    name = spare_name(docs, "_facts")
+    name, own_key = spare_name(docs, "_facts"), spare_name(docs, "_key")
     packed = facts.select(F.struct(*facts.columns).alias(name))
-    return docs.join(F.broadcast(packed) if small else packed, key == F.col(name)[facts.columns[0]], "left"), name
+    matches = F.col(own_key) == F.col(name)[facts.columns[0]]
+    # With the key computed beforehand, a text that only serves for it is pruned before any shuffle.
+    joined = docs.withColumn(own_key, key).join(F.broadcast(packed) if small else packed, matches, "left")
+    return joined.drop(own_key), name
