@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clubledger.llm.tasks import spare_name
 from clubledger.operators.joins import salted_join
 
-MAX_BROADCAST_BYTES = 24 << 20
+MAX_BROADCAST_BYTES = 64 << 20
 # What Spark needs for a row of a few numbers or hashes.
 NARROW_ROW_BYTES = 64
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clubledger.llm.arrays import as_lists
-from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join
+from clubledger.llm.lookups import attach, fits_broadcast, lookup_join
 from clubledger.llm.minhash import MinHash
 from clubledger.llm.open_buckets import LINK, remaining_links
 from clubledger.llm.stars import star_components
@@ -86,19 +86,15 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
 
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those ``buckets`` and the sum of their sizes as ``popularity``."""
-    seats = sketches.select("doc_id", "n_shingles", "signature", F.explode("buckets").alias("bucket"))
+    seats = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
     shared = materialize(seats.groupBy("bucket").agg(_size()).where(F.col("size") > 1))
-    return (
-        lookup_join(seats, shared, "bucket")
-        .groupBy("doc_id")
-        .agg(
-            F.collect_set("bucket").alias("buckets"),
-            F.sum("size").alias("popularity"),
-            F.min("signature").alias("signature"),
-            F.min("n_shingles").alias("fewest"),
-            F.max("n_shingles").alias("most"),
-        )
+    in_company = lookup_join(seats, shared, "bucket").groupBy("doc_id")
+    # Signatures are added afterwards, or each would travel once per band.
+    described = sketches.groupBy("doc_id").agg(
+        F.min("signature").alias("signature"), F.min("n_shingles").alias("fewest"), F.max("n_shingles").alias("most")
     )
+    members = in_company.agg(F.collect_set("bucket").alias("buckets"), F.sum("size").alias("popularity"))
+    return members.join(described, "doc_id")
 
 
 def _proposed_leaders(members: DataFrame, minhash: MinHash) -> DataFrame:
@@ -107,8 +103,7 @@ def _proposed_leaders(members: DataFrame, minhash: MinHash) -> DataFrame:
     seats = members.select("doc_id", "signature", rank.alias("rank"), F.explode("buckets").alias("bucket"))
     leaders = materialize(seats.groupBy("bucket").agg(F.max(F.struct("rank", "signature")).alias("leader")))
     agrees = _agreement(F.col("signature"), F.col("leader.signature"), minhash) >= minhash.least_agreement
-    led = lookup_join(seats, leaders, "bucket", row_bytes=2 * NARROW_ROW_BYTES + minhash.hashes)
-    led = led.where((F.col("leader.rank.label") != F.col("doc_id")) & agrees)
+    led = salted_join(seats, leaders, ["bucket"]).where((F.col("leader.rank.label") != F.col("doc_id")) & agrees)
     return led.groupBy("doc_id").agg(F.max("leader.rank")["label"].alias("label"))
 
 

@@ -21,6 +21,7 @@ from clubledger.llm.arrays import as_lists, bounds_of
 from clubledger.llm.lookups import lookup_join
 from clubledger.llm.minhash import MinHash
 from clubledger.llm.tasks import annotate
+from clubledger.operators.joins import salted_join
 from clubledger.sources.scratch import materialize
 
 LINK = "doc_id bigint, label bigint"
@@ -92,7 +93,7 @@ def _linkable(members: DataFrame, minhash: MinHash) -> DataFrame:
     )
     spread = shingles.groupBy("shingle").agg((F.min("label") != F.max("label")).alias("crosses"))
     crossing = materialize(spread.where("crosses").select("shingle"))
-    counts = lookup_join(shingles.drop("label"), crossing, "shingle", "left_semi").groupBy(*text).count()
+    counts = salted_join(shingles.drop("label"), crossing, ["shingle"], "left_semi").groupBy(*text).count()
     shared = F.col("count")
     least_union = F.col("n_shingles") - shared + F.greatest(shared, "fewest")
     return counts.where(minhash.reaches(shared, least_union)).select("doc_id")
