@@ -50,7 +50,8 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     folded = lookup_join(sketches, originals, "set_key", "left").withColumn("node", F.coalesce("original", "doc_id"))
 
     links = _links(texts, folded.where(comparable & (F.col("node") == F.col("doc_id"))), minhash)
-    grouped = lookup_join(folded.select("doc_id", "n_shingles", "node"), star_components(links), "node", "left")
+    components = star_components(links.unionByName(_links_within_ids(folded)))
+    grouped = lookup_join(folded.select("doc_id", "n_shingles", "node"), components, "node", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "node"))
     kept = component.eqNullSafe(F.col("doc_id"))
     return grouped.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
@@ -84,6 +85,13 @@ def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame
     return followers.unionByName(remaining_links(seats, texts, minhash))
 
 
+def _links_within_ids(folded: DataFrame) -> DataFrame:
+    """Links that hold together a repeated id whose texts were folded into different documents."""
+    nodes = folded.select("doc_id", F.col("node").alias("label")).dropna()
+    spread = nodes.groupBy("doc_id").agg((F.min("label") != F.max("label")).alias("divided"))
+    return lookup_join(nodes, materialize(spread.where("divided").select("doc_id")), "doc_id", "left_semi")
+
+
 def _in_shared_buckets(sketches: DataFrame) -> DataFrame:
     """The documents that share a bucket, with those ``buckets`` and the sum of their sizes as ``popularity``."""
     seats = sketches.select("doc_id", F.explode("buckets").alias("bucket"))

@@ -10,7 +10,7 @@ import pytest
 
 from clubledger.llm import jobs, open_buckets
 from clubledger.llm.minhash import MinHash
-from clubledger.llm.near_duplicates import near_duplicate_groups
+from clubledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from clubledger.llm.stars import star_components
 from tests.llm.corpus import ascii_lowered, by_id, frame, plain_words, prose, stored_texts, write_corpus
 
@@ -86,6 +86,13 @@ def test_null_and_repeated_ids(spark):
     ]
 
 
+def test_a_repeated_id_stays_whole_when_one_of_its_texts_is_an_exact_copy(spark):
+    one, two = prose(1, 60), prose(2, 60)
+    docs = frame(spark, [(1, one), (5, one), (5, two), (3, f"{two} more"), (8, one), (8, None)])
+    assert {row.component_id for row in near_duplicate_groups(docs).collect()} == {1}
+    assert by_id(drop_near_duplicates(docs)) == {1: (one,)}
+
+
 def test_signatures_agree_about_as_often_as_sets_overlap():
     minhash, words = MinHash(0.5), [f"w{place}" for place in range(1004)]
     first, second = minhash.signatures(minhash.shingles(pa.array([" ".join(words), " ".join(words[:604])])))
