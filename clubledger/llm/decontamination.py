@@ -3,7 +3,8 @@
 Both sides are turned into templates and cut into windows, which are joined on their hashes. A Bloom filter of fixed
 greatest size keeps nearly all other windows of the corpus from ever becoming rows. Matches that keep about the same
 distance between document and item form one occurrence, whose slots are then checked: where the item repeats a value,
-the document must repeat one too, and different values must stay different.
+the document must repeat one too, and different values must stay different. Of a text's two readings, the one that
+covers more of the item decides.
 """
 
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 from clubledger.llm.arrays import as_lists, bounds_of, hash_windows, ranges
 from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join, row_key
 from clubledger.llm.tasks import flat_map
-from clubledger.llm.templates import Tokens, tokenise
+from clubledger.llm.templates import Template, tokenise
 from clubledger.sources.scratch import materialize
 
 # The Bloom filter has about four 64-bit cells per window, but never more than this many, which take 32 MB.
@@ -26,6 +27,13 @@ MAX_FILTER_CELLS = 1 << 22
 
 _BIT_CHOICES = (40, 46, 52, 58)
 
+# A ``place`` counts tokens, and so is the same in both readings. A ``part`` counts the literals and slots of one.
+_ITEM_WINDOWS = (
+    "item_id bigint, item_key bigint, reading int, n_parts int, part int, item_place int, window bigint, "
+    "item_values array<bigint>"
+)
+_DOCUMENT_WINDOWS = "row_key bigint, doc_id bigint, place int, start int, end int, window bigint, values array<bigint>"
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -34,7 +42,7 @@ class MatchRule:
     Windows have ``window`` tokens, or all those of a shorter item. A window with fewer than ``min_literals`` tokens
     besides placeholders says too little and is not used. An occurrence must cover ``min_tokens`` of the item, or
     ``min_coverage`` of it, and may gain or lose ``max_drift`` tokens at a time. Unless it covers that much word for
-    word, its slots must have ``min_consistency``.
+    word, its slots must have ``min_consistency``. A slot counts as one token, even if a full name fills it.
     """
 
     window: int = 8
@@ -52,16 +60,14 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     the item's tokens that is matched; ``consistency``, which is 1 if the slots' values correspond one to one; and
     ``reparameterised``, whether any of them differs from the item's.
     """
-    windows = partial(_item_windows, rule)
-    schema = "item_id bigint, n_tokens int, item_place int, window bigint, item_values array<bigint>"
-    items = materialize(flat_map(benchmark, windows, schema, "text", F.col("item_id").cast("bigint")).distinct())
+    item = (F.col("item_id").cast("bigint"), F.xxhash64("text"))
+    items = materialize(flat_map(benchmark, partial(_item_windows, rule), _ITEM_WINDOWS, "text", *item).distinct())
     widths = [width for (width,) in items.select(F.size("item_values")).distinct().collect()] or [rule.window]
     bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
 
-    windows = partial(_document_windows, bloom, widths)
-    schema = "row_key bigint, doc_id bigint, place int, start int, end int, window bigint, values array<bigint>"
-    suspects = materialize(flat_map(docs, windows, schema, "text", F.col("doc_id").cast("bigint"), row_key()))
-    hits = lookup_join(suspects.distinct(), items, "window", row_bytes=NARROW_ROW_BYTES + 8 * rule.window)
+    row = (F.col("doc_id").cast("bigint"), row_key())
+    suspects = materialize(flat_map(docs, partial(_document_windows, bloom, widths), _DOCUMENT_WINDOWS, "text", *row))
+    hits = lookup_join(suspects.distinct(), items, "window", row_bytes=2 * NARROW_ROW_BYTES + 8 * rule.window)
     return _occurrences(hits, rule)
 
 
@@ -98,7 +104,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
 
 def _occurrences(hits: DataFrame, rule: MatchRule) -> DataFrame:
     """Group matching windows into occurrences and keep those that pass. No group outgrows one document."""
-    pair = ["row_key", "doc_id", "item_id", "n_tokens"]
+    pair = ["row_key", "doc_id", "item_id", "item_key"]
     by_shift = Window.partitionBy(*pair).orderBy("shift")
     jump = F.col("shift") - F.lag("shift").over(by_shift)
     hits = hits.withColumn("shift", F.col("place") - F.col("item_place")).withColumn("jumps", jump > rule.max_drift)
@@ -106,30 +112,35 @@ def _occurrences(hits: DataFrame, rule: MatchRule) -> DataFrame:
         "*", F.posexplode(F.arrays_zip("item_values", "values")).alias("offset", "filling")
     )
 
-    token, is_exact = F.col("item_place") + F.col("offset"), F.col("item_values") == F.col("values")
-    occurrences = tokens.groupBy(*pair, "occurrence").agg(
+    part, is_exact = F.col("part") + F.col("offset"), F.col("item_values") == F.col("values")
+    readings = tokens.groupBy(*pair, "occurrence", "reading", "n_parts").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.size(F.collect_set(token)).alias("covered"),
-        F.size(F.collect_set(F.when(is_exact, token))).alias("covered_exactly"),
+        F.size(F.collect_set(part)).alias("covered"),
+        F.size(F.collect_set(F.when(is_exact, part))).alias("covered_exactly"),
         F.collect_set(F.when(F.col("filling.item_values") != 0, F.col("filling"))).alias("fillings"),
     )
+    best = readings.groupBy(*pair, "occurrence").agg(F.max(_assessment(rule)).alias("best")).select(*pair, "best.*")
+    passes = F.col("verbatim") | (F.col("enough") & (F.col("consistency") >= rule.min_consistency))
+    described = ("start", "end", "coverage", "consistency", "reparameterised")
+    return best.where(passes).select("row_key", "doc_id", "item_id", *described)
+
+
+def _assessment(rule: MatchRule) -> Column:
+    """What one reading makes of an occurrence, as a struct by which the more telling reading sorts last."""
 
     def enough(covered: str) -> Column:
-        return (F.col(covered) >= rule.min_tokens) | (F.col(covered) / F.col("n_tokens") >= rule.min_coverage)
+        return (F.col(covered) >= rule.min_tokens) | (F.col(covered) / F.col("n_parts") >= rule.min_coverage)
 
     values = (F.size(F.array_distinct(F.col("fillings")[side])) for side in ("item_values", "values"))
-    consistency = F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0))
-    passes = enough("covered_exactly") | (enough("covered") & (consistency >= rule.min_consistency))
-    return occurrences.where(passes).select(
-        "row_key",
-        "doc_id",
-        "item_id",
+    return F.struct(
+        enough("covered_exactly").alias("verbatim"),
+        enough("covered").alias("enough"),
+        (F.col("covered") / F.col("n_parts")).alias("coverage"),
+        F.coalesce(F.try_divide(F.least(*values), F.size("fillings")), F.lit(1.0)).alias("consistency"),
+        F.exists("fillings", lambda filling: filling["item_values"] != filling["values"]).alias("reparameterised"),
         "start",
         "end",
-        (F.col("covered") / F.col("n_tokens")).alias("coverage"),
-        consistency.alias("consistency"),
-        F.exists("fillings", lambda filling: filling["item_values"] != filling["values"]).alias("reparameterised"),
     )
 
 
@@ -153,57 +164,63 @@ def _may_hold(cells: np.ndarray, windows: np.ndarray) -> np.ndarray:
     return places
 
 
-def _item_windows(rule: MatchRule, texts: pa.Array, item_ids: pa.Array) -> dict:
-    tokens = tokenise(texts)
-    words, places = tokens.words, np.arange(len(tokens.values))
-    n_tokens = np.diff(words.bounds)[words.texts]
-    parts = []
-    for template, is_slot in tokens.templates():
-        literals_before = bounds_of(~is_slot)
+def _item_windows(rule: MatchRule, texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
+    tokens, found = tokenise(texts), []
+    for reading, template in enumerate(tokens.templates()):
+        parts, places = template.parts, np.arange(len(template.values))
+        n_parts, literals_before = np.diff(parts.bounds)[parts.texts], bounds_of(template.values == 0)
         for width in range(min(rule.min_literals, rule.window), rule.window + 1):
             literals = literals_before.take(places + width, mode="clip") - literals_before[:-1]
-            fits = words.followed_by(width - 1) & (np.minimum(n_tokens, rule.window) == width)
+            fits = parts.followed_by(width - 1) & (np.minimum(n_parts, rule.window) == width)
             firsts = np.flatnonzero(fits & (literals >= rule.min_literals))
-            parts.append(_windows(tokens, is_slot, hash_windows(template, width), firsts, width))
-    firsts, _, windows, values = _joined(parts)
-    return {
-        "item_id": item_ids.take(words.texts[firsts]),
-        "n_tokens": n_tokens[firsts],
-        "item_place": firsts - words.bounds[words.texts[firsts]],
-        "window": windows,
-        "item_values": values,
-    }
+            rows = parts.texts[firsts]
+            columns = {
+                "item_id": ids.take(rows),
+                "item_key": keys.take(rows),
+                "reading": np.full(len(rows), reading),
+                "n_parts": n_parts[firsts],
+                "part": firsts - parts.bounds[rows],
+                "item_place": parts.starts[firsts] - tokens.words.bounds[rows],
+                "window": _window_hashes(template, reading, width)[firsts],
+                "item_values": _window_values(template, firsts, width),
+            }
+            found.append(pa.record_batch(columns))
+    return _joined(found)
 
 
 def _document_windows(bloom: Broadcast, widths: list[int], texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
-    tokens = tokenise(texts)
-    words, parts = tokens.words, []
-    for template, is_slot in tokens.templates():
+    tokens, found = tokenise(texts), []
+    for reading, template in enumerate(tokens.templates()):
+        parts, words = template.parts, tokens.words
         for width in widths:
-            windows = hash_windows(template, width)
-            firsts = _may_hold(bloom.value, windows.view(np.int64))
-            firsts = firsts[firsts + width <= words.bounds[words.texts[firsts] + 1]]
-            parts.append(_windows(tokens, is_slot, windows, firsts, width))
-    firsts, lasts, windows, values = _joined(parts)
-    rows = words.texts[firsts]
-    return {
-        "row_key": keys.take(rows),
-        "doc_id": ids.take(rows),
-        "place": firsts - words.bounds[rows],
-        "start": words.starts[firsts] - tokens.text_starts[rows],
-        "end": words.ends[lasts] - tokens.text_starts[rows],
-        "window": windows,
-        "values": values,
-    }
-
-
-def _windows(tokens: Tokens, is_slot: np.ndarray, hashes: np.ndarray, firsts: np.ndarray, width: int) -> tuple:
-    """The first and last token and the hash of some windows, and the values in their slots, with 0 for literals."""
-    members = ranges(firsts, np.full(len(firsts), width))
-    values = tokens.values[members] * is_slot[members]
-    return firsts, firsts + width - 1, hashes[firsts].view(np.int64), values.view(np.int64)
-
-
-def _joined(parts: list[tuple]) -> tuple[np.ndarray, np.ndarray, np.ndarray, pa.Array]:
-    firsts, lasts, hashes, values = map(np.concatenate, zip(*parts))
-    return firsts, lasts, hashes, as_lists(values, bounds_of(lasts - firsts + 1))
+            windows = _window_hashes(template, reading, width)
+            firsts = _may_hold(bloom.value, windows)
+            rows = words.texts[parts.starts[firsts]]
+            within_text = firsts + width <= parts.bounds[rows + 1]
+            firsts, rows = firsts[within_text], rows[within_text]
+            columns = {
+                "row_key": keys.take(rows),
+                "doc_id": ids.take(rows),
+                "place": parts.starts[firsts] - words.bounds[rows],
+                "start": words.starts[parts.starts[firsts]] - tokens.text_starts[rows],
+                "end": words.ends[parts.ends[firsts + width - 1] - 1] - tokens.text_starts[rows],
+                "window": windows[firsts],
+                "values": _window_values(template, firsts, width),
+            }
+            found.append(pa.record_batch(columns))
+    return _joined(found)
+
+
+def _window_hashes(template: Template, reading: int, width: int) -> np.ndarray:
+    """The hash of the window from each part on. Windows of different readings never match."""
+    return hash_windows(template.hashes, width).view(np.int64) + reading
+
+
+def _window_values(template: Template, firsts: np.ndarray, width: int) -> pa.Array:
+    sizes = np.full(len(firsts), width)
+    return as_lists(template.values[ranges(firsts, sizes)].view(np.int64), bounds_of(sizes))
+
+
+def _joined(batches: list[pa.RecordBatch]) -> dict[str, pa.Array]:
+    rows = pa.concat_batches(batches)
+    return dict(zip(rows.column_names, rows.columns))

@@ -6,35 +6,64 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
-from clubledger.llm.arrays import GOLDEN, mix
-from clubledger.llm.text import CAPITAL, DIGIT, OTHER, SMALL, Lexicon, Texts, Words, character_kinds
-from clubledger.llm.word_lists import FUNCTION_WORDS, NUMBER_WORDS, UNIT_SIGNS, UNIT_WORDS
+from clubledger.llm.arrays import GOLDEN, bounds_of, mix, ranges, row_sums
+from clubledger.llm.text import CAPITAL, DIGIT, OTHER, SMALL, Lexicon, Texts, Words, byte_set, character_kinds
+from clubledger.llm.word_lists import FUNCTION_WORDS, NUMBER_WORDS, SCALE_WORDS, UNIT_SIGNS, UNIT_WORDS
 
 LITERAL, NUMBER, UNIT, NAME = range(4)
 
+# A longer run of names or numbers is a heading or a table rather than one value.
+MAX_VALUE_TOKENS = 5
+
 _PLACEHOLDERS = mix(np.arange(4, dtype=np.uint64) * GOLDEN)
 _SIGN = 4
-_IN_NUMBER_LIST, _IN_UNIT_LIST = 1, 2
+_IN_NUMBER_LIST, _IN_SCALE_LIST, _IN_UNIT_LIST, _IS_AND = range(1, 5)
+# What may stand between the tokens of one value, as in "Mary Jane", "forty-five", "3/4" or "10:30".
+_JOINERS = byte_set(b" \t\r\n-/:")
+
+
+@dataclass(frozen=True)
+class Template:
+    """One reading of a batch of texts. Its ``parts`` are literal tokens and slots, given as ranges of tokens.
+
+    ``hashes`` has a literal's spelling or a slot's placeholder. ``values`` has what fills a slot, and 0 for a literal.
+    """
+
+    parts: Words
+    hashes: np.ndarray
+    values: np.ndarray
 
 
 @dataclass(frozen=True)
 class Tokens:
-    """The tokens of a batch of texts: the hash of each one's lower-cased spelling, and its type."""
+    """The tokens of a batch of texts: the hash of each one's lower-cased spelling, and its type.
+
+    ``continues`` flags those that belong to the same value as the token before.
+    """
 
     words: Words
     text_starts: np.ndarray
     values: np.ndarray
     types: np.ndarray
+    continues: np.ndarray
 
-    def templates(self) -> list[tuple[np.ndarray, np.ndarray]]:
-        """Two readings, each as a hash per token and flags for the tokens that became placeholders.
+    def templates(self) -> list[Template]:
+        """Two readings. In the first, each name, number and unit is one slot, however many tokens it takes.
 
-        Names are told by their capitals. The second reading leaves them as words, so that a copy is still found
-        after its case has been changed.
+        That rests on capitals and punctuation. The second reading leaves names as words and gives every other value
+        a slot per token, so that a copy is still found after its case or punctuation has been changed.
         """
-        readings = (self.types != LITERAL, (self.types == NUMBER) | (self.types == UNIT))
-        placeholders = _PLACEHOLDERS.take(self.types)
-        return [(np.where(is_slot, placeholders, self.values), is_slot) for is_slot in readings]
+        is_quantity = (self.types == NUMBER) | (self.types == UNIT)
+        singly = np.zeros_like(self.continues)
+        return [self._template(self.types != LITERAL, self.continues), self._template(is_quantity, singly)]
+
+    def _template(self, is_slot: np.ndarray, continues: np.ndarray) -> Template:
+        bounds = np.flatnonzero(np.append(~continues, True))
+        firsts, later = bounds[:-1], np.flatnonzero(continues)
+        hashes = np.where(is_slot, _PLACEHOLDERS.take(self.types), self.values).take(firsts)
+        values, owners = (self.values * is_slot).take(firsts), firsts.searchsorted(later) - 1
+        np.add.at(values, owners, mix(self.values[later] + (later - firsts[owners]).view(np.uint64)))
+        return Template(Words(firsts, bounds[1:], firsts.searchsorted(self.words.bounds)), hashes, values)
 
 
 def tokenise(texts: pa.Array) -> Tokens:
@@ -59,9 +88,29 @@ def tokenise(texts: pa.Array) -> Tokens:
     listed, first = _lexicon().classify(values), kinds.take(starts)
     types = np.zeros(len(starts), np.uint8)
     types[(first == CAPITAL) & (kinds.take(starts + 1) == SMALL) & (listed == 0)] = NAME
-    types[(first == DIGIT) | (listed == _IN_NUMBER_LIST)] = NUMBER
+    types[(first == DIGIT) | (listed == _IN_NUMBER_LIST) | (listed == _IN_SCALE_LIST)] = NUMBER
+    types[_ands_within_numbers(words, listed)] = NUMBER
     types[(first == _SIGN) | (listed == _IN_UNIT_LIST)] = UNIT
-    return Tokens(words, batch.bounds, values, types)
+    return Tokens(words, batch.bounds, values, types, _continuations(units, words, types))
+
+
+def _ands_within_numbers(words: Words, listed: np.ndarray) -> np.ndarray:
+    """The places of the word "and" where it is used as in "one hundred and five"."""
+    follows_scale = (listed[:-2] == _IN_SCALE_LIST) & (listed[1:-1] == _IS_AND)
+    places = np.flatnonzero(follows_scale & (listed[2:] == _IN_NUMBER_LIST)) + 1
+    return places[words.texts[places - 1] == words.texts[places + 1]]
+
+
+def _continuations(units: np.ndarray, words: Words, types: np.ndarray) -> np.ndarray:
+    """Flags the later tokens of each short run of one type that only joiners interrupt."""
+    later = np.flatnonzero((types[1:] == types[:-1]) & (types[1:] != LITERAL)) + 1
+    gaps = words.starts[later] - words.ends[later - 1]
+    is_break = ~_JOINERS.take(units[ranges(words.ends[later - 1], gaps)], mode="clip")
+    later = later[(row_sums(is_break, bounds_of(gaps)) == 0) & (words.texts[later] == words.texts[later - 1])]
+    runs = np.cumsum(np.diff(later, prepend=-1) > 1)
+    continues = np.zeros(len(types), bool)
+    continues[later] = np.bincount(runs)[runs] < MAX_VALUE_TOKENS
+    return continues
 
 
 @cache
@@ -73,4 +122,4 @@ def _token_kinds() -> np.ndarray:
 
 @cache
 def _lexicon() -> Lexicon:
-    return Lexicon(NUMBER_WORDS, UNIT_WORDS, FUNCTION_WORDS)
+    return Lexicon(NUMBER_WORDS, SCALE_WORDS, UNIT_WORDS, "and", FUNCTION_WORDS)

@@ -10,8 +10,9 @@ FUNCTION_WORDS = """
 
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen
-    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion dozen
+    eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety dozen
 """
+SCALE_WORDS = "hundred thousand million billion"
 
 # Units of length, mass, volume, time, speed and money.
 UNIT_WORDS = """

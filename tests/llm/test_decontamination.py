@@ -2,10 +2,13 @@
 
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from clubledger.llm import jobs
 from clubledger.llm.decontamination import benchmark_matches, drop_contaminated, flag_contamination
+from clubledger.llm.templates import tokenise
 from tests.llm.corpus import by_id, frame, prose, stored_rows, stored_texts
 
 QUESTION = (
@@ -14,11 +17,16 @@ QUESTION = (
 )
 ORIGINAL = QUESTION.format(a="Tomas", b="Ingrid", n=12, unit="miles", k="eight", sign="$", price="2.50")
 VARIANT = QUESTION.format(a="Priya", b="Élodie", n="1,300", unit="meters", k=44, sign="€", price=7)
+WORDY = QUESTION.format(
+    a="Mary Jane Okafor", b="Jean-Luc", n="one hundred and five", unit="yards", k="forty-four", sign="£", price="3/4"
+)
 SHORT = "Name the smallest odd perfect square"
+CLEAN = (False, None, False)
 
 CASES = {
     "word for word": (ORIGINAL, (True, 7, False)),
     "other names, numbers and units": (VARIANT, (True, 7, True)),
+    "values of several words": (WORDY, (True, 7, True)),
     "in small letters": (ORIGINAL.lower(), (True, 7, False)),
     "in capitals": (ORIGINAL.upper(), (True, 7, False)),
     "in title case": (ORIGINAL.title(), (True, 7, False)),
@@ -27,11 +35,12 @@ CASES = {
     "only its first sentence": (ORIGINAL.partition(" On ")[0], (True, 7, False)),
     "twice, with different values": (f"{VARIANT} {VARIANT.replace('Priya', 'Omar')}", (True, 7, True)),
     "a short item": (SHORT, (True, 8, False)),
-    "roles mixed up": (VARIANT.replace("does Élodie", "does Priya").replace("ng 1,300", "ng 9"), (False, None, False)),
-    "everyone the same person": (VARIANT.replace("Élodie", "Priya").replace("44", "7"), (False, None, False)),
-    "a common phrase": ("to the market and buys eight melons for lunch", (False, None, False)),
-    "the same words in another order": (" ".join(sorted(ORIGINAL.split())), (False, None, False)),
-    "most of a short item": (SHORT.replace("square", "cube"), (False, None, False)),
+    "roles mixed up": (VARIANT.replace("does Élodie", "does Priya").replace("ng 1,300", "ng 9"), CLEAN),
+    "everyone the same person": (VARIANT.replace("Élodie", "Priya").replace("44", "7"), CLEAN),
+    "the same full name twice": (WORDY.replace("Jean-Luc", "Mary Jane Okafor").replace("3/4", "forty-four"), CLEAN),
+    "a common phrase": ("to the market and buys eight melons for lunch", CLEAN),
+    "the same words in another order": (" ".join(sorted(ORIGINAL.split())), CLEAN),
+    "most of a short item": (SHORT.replace("square", "cube"), CLEAN),
 }
 
 
@@ -58,6 +67,19 @@ def test_a_match_gives_its_place_in_code_points(spark, tables):
     assert (text[match.start : match.end + 1], match.coverage, match.consistency) == (VARIANT, 1, 1)
 
 
+def test_an_item_with_long_values_is_covered_whole_by_short_ones(spark):
+    items = frame(spark, [(1, WORDY)], "item_id bigint, text string")
+    docs = frame(spark, [(1, ORIGINAL), (2, WORDY), (3, re.sub(r"[-./?]", " ", WORDY.lower()))])
+    matches = benchmark_matches(docs, items).select("doc_id", "coverage", "consistency", "reparameterised")
+    assert by_id(matches) == {1: (1, 1, True), 2: (1, 1, False), 3: (1, 1, False)}
+
+
+def test_a_value_ends_at_punctuation_and_with_its_text_and_is_never_a_whole_heading():
+    parts = {"Ann Lee": 1, "Ann, Lee": 2, "1 2 3 4 5": 1, "1 2 3 4 5 6": 6, "": 0, "a hundred": 2, "and five": 2}
+    template, _ = tokenise(pa.array(list(parts))).templates()
+    assert np.diff(template.parts.bounds).tolist() == list(parts.values())
+
+
 def test_dropping_without_broadcasts(tables, nothing_broadcast):
     clean = {number for number, (_, (contaminated, _, _)) in enumerate(CASES.values()) if not contaminated}
     assert by_id(drop_contaminated(*tables)).keys() == clean
