@@ -12,21 +12,16 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.llm.arrays import as_lists, bounds_of, hash_windows, ranges
+from clubledger.llm.bloom import BloomFilter
 from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join, row_key
 from clubledger.llm.tasks import flat_map
 from clubledger.llm.templates import Template, tokenise
 from clubledger.sources.scratch import materialize
 
-# The Bloom filter has about four 64-bit cells per window, but never more than this many, which take 32 MB.
-MAX_FILTER_CELLS = 1 << 22
-
-_BIT_CHOICES = (40, 46, 52, 58)
-
 # A ``place`` counts tokens, and so is the same in both readings. A ``part`` counts the literals and slots of one.
 _ITEM_WINDOWS = (
     "item_id bigint, item_key bigint, reading int, n_parts int, part int, item_place int, window bigint, "
@@ -63,7 +58,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     item = (F.col("item_id").cast("bigint"), F.xxhash64("text"))
     items = materialize(flat_map(benchmark, partial(_item_windows, rule), _ITEM_WINDOWS, "text", *item).distinct())
     widths = [width for (width,) in items.select(F.size("item_values")).distinct().collect()] or [rule.window]
-    bloom = docs.sparkSession.sparkContext.broadcast(_bloom_filter(items))
+    bloom = BloomFilter.of(items, F.col("window"))
 
     row = (F.col("doc_id").cast("bigint"), row_key())
     suspects = materialize(flat_map(docs, partial(_document_windows, bloom, widths), _DOCUMENT_WINDOWS, "text", *row))
@@ -144,26 +139,6 @@ def _assessment(rule: MatchRule) -> Column:
     )
 
 
-def _bloom_filter(items: DataFrame) -> np.ndarray:
-    """A blocked Bloom filter of the windows: a hash's low bits choose a cell, and its high bits four bits in that."""
-    size = min(1 << (4 * items.count()).bit_length(), MAX_FILTER_CELLS)
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright(window, {shift}) & 63))" for shift in _BIT_CHOICES))
-    cell = F.col("window").bitwiseAND(size - 1).alias("cell")
-    filled = items.groupBy(cell).agg(F.bit_or(bits).alias("bits")).toArrow()
-    cells = np.zeros(size, np.int64)
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return cells
-
-
-def _may_hold(cells: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    """The places of the windows that pass the Bloom filter."""
-    found = cells.take(windows & (len(cells) - 1))
-    places = np.flatnonzero(found != 0)
-    for shift in _BIT_CHOICES:
-        places = places[(found.take(places) >> (windows.take(places) >> shift & 63)) & 1 == 1]
-    return places
-
-
 def _item_windows(rule: MatchRule, texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
     tokens, found = tokenise(texts), []
     for reading, template in enumerate(tokens.templates()):
@@ -188,13 +163,13 @@ def _item_windows(rule: MatchRule, texts: pa.Array, ids: pa.Array, keys: pa.Arra
     return _joined(found)
 
 
-def _document_windows(bloom: Broadcast, widths: list[int], texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
+def _document_windows(bloom: BloomFilter, widths: list[int], texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
     tokens, found = tokenise(texts), []
     for reading, template in enumerate(tokens.templates()):
         parts, words = template.parts, tokens.words
         for width in widths:
             windows = _window_hashes(template, reading, width)
-            firsts = _may_hold(bloom.value, windows)
+            firsts = bloom.places(windows)
             rows = words.texts[parts.starts[firsts]]
             within_text = firsts + width <= parts.bounds[rows + 1]
             firsts, rows = firsts[within_text], rows[within_text]

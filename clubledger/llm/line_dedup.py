@@ -104,7 +104,7 @@ class LineIndex:
         suspects = materialize(self._suspects(docs))
         repeated = materialize(self.counts().where(F.col("n_docs") >= rule.min_docs).select("line", "owner"))
         lost = lookup_join(suspects, repeated, "line").where(~F.col("doc_id").eqNullSafe(F.col("owner")))
-        losses = lost.groupBy("row_key").agg(F.collect_set("line").alias("lines"))
+        losses = materialize(lost.groupBy("row_key").agg(F.collect_set("line").alias("lines")))
         marked, loss = attach(docs, row_key(), losses, fits_broadcast(suspects))
 
         def rewrite(texts: pa.Array, lines: pa.Array) -> dict:

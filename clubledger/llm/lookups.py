@@ -1,8 +1,14 @@
-"""Joins to stored lookup tables that may turn out to be of any size."""
+"""Joins to stored lookup tables that may turn out to be of any size.
+
+A table that is counted to be small is broadcast. Where a larger one meets texts, a Bloom filter of its keys keeps
+most texts that it doesn't concern out of the shuffle. Beyond that filter's capacity, both sides are shuffled whole.
+All three ways give the same rows.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from clubledger.llm import bloom
 from clubledger.llm.tasks import spare_name
 from clubledger.operators.joins import salted_join
 
@@ -32,8 +38,16 @@ def row_key() -> Column:
     return F.xxhash64(F.col("doc_id").cast("bigint"), "text")
 
 
+def select_documents(docs: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` occurs in a stored table."""
+    wanted = stored.select("doc_id")
+    concerned = None if fits_broadcast(wanted) else _screen(F.col("doc_id"), wanted)
+    rows = docs if concerned is None else docs.where(concerned)
+    return lookup_join(rows.withColumn("doc_id", F.col("doc_id").cast("bigint")), wanted, "doc_id", "left_semi")
+
+
 def attach(docs: DataFrame, key: Column, facts: DataFrame, small: bool) -> tuple[DataFrame, str]:
-    """Left-join ``facts``, whose first column is their unique key, as one struct. Also returns that column's name.
+    """Left-join stored ``facts``, whose first column is their unique key, as one struct. Also returns its name.
 
     The columns of ``docs`` stay as they are, whatever their names. If the facts are ``small``, texts aren't shuffled.
     """
@@ -41,5 +55,20 @@ def attach(docs: DataFrame, key: Column, facts: DataFrame, small: bool) -> tuple
     packed = facts.select(F.struct(*facts.columns).alias(name))
     matches = F.col(own_key) == F.col(name)[facts.columns[0]]
     # With the key computed beforehand, a text that only serves for it is pruned before any shuffle.
-    joined = docs.withColumn(own_key, key).join(F.broadcast(packed) if small else packed, matches, "left")
+    keyed = docs.withColumn(own_key, key)
+    if small:
+        joined = keyed.join(F.broadcast(packed), matches, "left")
+    elif (concerned := _screen(F.col(own_key), facts)) is None:
+        joined = keyed.join(packed, matches, "left")
+    else:
+        untouched = keyed.where(~concerned).withColumn(name, F.lit(None))
+        joined = keyed.where(concerned).join(packed, matches, "left").union(untouched)
     return joined.drop(own_key), name
+
+
+def _screen(key: Column, stored: DataFrame) -> Column | None:
+    """A predicate that holds for every key in the table's first column and few others; None if there are too many."""
+    if stored.count() > bloom.CAPACITY:
+        return None
+    name, kind = stored.dtypes[0]
+    return bloom.BloomFilter.of(stored, F.xxhash64(name)).passes(F.xxhash64(key.cast(kind)))

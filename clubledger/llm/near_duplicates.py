@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from clubledger.llm.arrays import as_lists
-from clubledger.llm.lookups import attach, fits_broadcast, lookup_join
+from clubledger.llm.lookups import attach, fits_broadcast, lookup_join, select_documents
 from clubledger.llm.minhash import MinHash
 from clubledger.llm.open_buckets import LINK, remaining_links
 from clubledger.llm.stars import star_components
@@ -74,7 +74,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
 def _links(texts: DataFrame, sketches: DataFrame, minhash: MinHash) -> DataFrame:
     """Enough confirmed links to connect every two similar documents that share a bucket."""
     members = materialize(_in_shared_buckets(sketches))
-    needed = lookup_join(texts.dropna(), members.select("doc_id"), "doc_id", "left_semi").distinct()
+    needed = select_documents(texts.dropna(), members).distinct()
     texts, proposals = in_parallel(
         texts.sparkSession, lambda: materialize(needed), lambda: materialize(_proposed_leaders(members, minhash))
     )
