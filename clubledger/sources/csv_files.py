@@ -27,14 +27,14 @@ def write_csv(rows: DataFrame, folder: str) -> None:
     rows.withColumns(arrays).write.options(**_DIALECT).csv(folder)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a CSV file or folder verbatim. A wrong header or a wrong number of fields fails the read.
+def read_csv(spark: SparkSession, path: str | list[str], schema: str) -> DataFrame:
+    """Read CSV files or folders verbatim. A wrong header or a wrong number of fields fails the read.
 
     Each file may end its lines in LF or in CRLF. Values may span lines, so each file is read by one task: export
     large tables as many files.
     """
 
-    def read(separator: str, files: list[str]) -> DataFrame:
+    def read(separator: str, files: str | list[str]) -> DataFrame:
         return spark.read.options(**_DIALECT).csv(
             files,
             schema=schema,
@@ -48,7 +48,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
     groups = _files_by_line_ending(spark, path)
     if len(groups) <= 1:
-        return read(next(iter(groups), "\n"), [path])
+        return read(next(iter(groups), "\n"), path)
     return reduce(DataFrame.union, (read(*group) for group in sorted(groups.items())))
 
 
@@ -61,7 +61,12 @@ def find_csv_export(folder: SharedPath, name: str) -> SharedPath | None:
     return parts if any(".csv" in child for child in parts.children()) else None
 
 
-def _files_by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]]:
+def exact_path(file: str) -> str:
+    """The path in a form that Spark's readers don't take for a pattern."""
+    return _PATTERN_CHARACTERS.sub(r"\\\g<0>", file)
+
+
+def _files_by_line_ending(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
     """Take each file's line ending from its header. Left to guess, the parser rewrites line breaks inside values."""
     lines = spark.read.text(path, lineSep="\n").where(F.col("_metadata.file_block_start") == 0)
     endings = lines.select(
@@ -71,5 +76,5 @@ def _files_by_line_ending(spark: SparkSession, path: str) -> dict[str, list[str]
     )
     groups = defaultdict(list)
     for file, has_return in sorted(endings.groupBy("file_path").agg(F.min_by("has_return", "place")).collect()):
-        groups["\r\n" if has_return else "\n"].append(_PATTERN_CHARACTERS.sub(r"\\\g<0>", unquote(file)))
+        groups["\r\n" if has_return else "\n"].append(exact_path(unquote(file)))
     return groups

@@ -16,6 +16,7 @@ STAGED_AS = {"gym_users": "stg_users", "gym_subscriptions": "stg_subscriptions",
 
 # By default a stream skips any file that is dated a week before the newest one, as a backfill may well be.
 _ANY_FILE_AGE = "36500d"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 
 
 class Inputs:
@@ -52,11 +53,12 @@ class Inputs:
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The table as a stream of its Parquet files, including those that arrive later, whatever their dates."""
-        path = self.locate(name)
-        # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
-        source = path.uri if path.is_folder() else f"{path.uri[:-1]}[{path.uri[-1]}]"
-        reader = self.spark.readStream.schema(INPUT_TABLES[name])
-        return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE).parquet(source)
+        return self._file_stream(self.locate(name), "parquet", INPUT_TABLES[name], files_per_batch)
+
+    def csv_arrivals(self, name: str, files_per_batch: int) -> DataFrame | None:
+        """A stream of the ``path`` of each file in a raw table's CSV export; None if the table has no such export."""
+        export = find_csv_export(self.root, name)
+        return export and self._file_stream(export, "binaryFile", _BINARY_FILES, files_per_batch).select("path")
 
     @cached_property
     def raw(self) -> dict[str, DataFrame]:
@@ -75,6 +77,12 @@ class Inputs:
     def workouts(self) -> DataFrame:
         return self.table("gym_workouts")
 
+    def _file_stream(self, path: SharedPath, file_format: str, schema: str, files_per_batch: int) -> DataFrame:
+        # The file source takes a folder or a pattern, so a lone file is given as a pattern that matches only it.
+        source = path.uri if path.is_folder() else f"{path.uri[:-1]}[{path.uri[-1]}]"
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+        return reader.load(source, file_format, schema)
+
     def _find(self, name: str) -> SharedPath | None:
         for path in (self.root / f"{name}.parquet", self.root / name):
             if path.exists():

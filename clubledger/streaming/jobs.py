@@ -14,7 +14,7 @@ from clubledger.streaming.alerts import InactivityAlerts
 from clubledger.streaming.counts import HourlyCheckins, MonthlyActiveUsers, MonthlyActivity
 from clubledger.streaming.memberships import MembershipUpdates
 from clubledger.streaming.renewals import RenewalActivation
-from clubledger.streaming.staging import WorkoutStaging
+from clubledger.streaming.staging import CsvWorkoutStaging, WorkoutStaging
 from clubledger.streaming.visits import VisitSessions
 
 # A backlog is worked off in batches of this many files.
@@ -26,8 +26,10 @@ def stream_stage_workouts(
 ) -> DataFrame:
     """Validate raw check-in files on arrival, and report what has been staged per day and what was rejected."""
     data = Inputs(spark, data_dir)
-    stream = WorkoutStaging(TableStore(spark, output), data.table("raw_users"))
-    return stream.catch_up(data.stream("raw_workouts", files_per_batch))
+    store, raw_users = TableStore(spark, output), data.table("raw_users")
+    if (deliveries := data.csv_arrivals("raw_workouts", files_per_batch)) is not None:
+        return CsvWorkoutStaging(store, raw_users).catch_up(deliveries)
+    return WorkoutStaging(store, raw_users).catch_up(data.stream("raw_workouts", files_per_batch))
 
 
 def stream_activity_by_month(

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from clubledger.operators.frames import stack
 from clubledger.session import in_parallel
-from clubledger.sources.schemas import WORKOUTS
+from clubledger.sources.csv_files import exact_path, read_csv
+from clubledger.sources.schemas import RAW_TABLES, WORKOUTS
 from clubledger.sources.scratch import materialize
 from clubledger.sources.store import TableStore
 from clubledger.streaming.base import TableStream
@@ -59,3 +60,15 @@ class WorkoutStaging(TableStream):
     def _finished_batches(self, table: str, schema: str) -> DataFrame:
         versions = [name.removesuffix(".json") for name in self._last_keys.children() if name.endswith(".json")]
         return self.store.read_all([f"{table}/batch={version}" for version in versions], schema)
+
+
+class CsvWorkoutStaging(WorkoutStaging):
+    """Stages CSV deliveries, from a stream of their paths.
+
+    Spark's own CSV stream takes one line ending for all files. Here each batch names its files, at most as many as
+    the source allows per batch, and they are read as the bulk load reads them.
+    """
+
+    def apply(self, batch: DataFrame, version: int) -> None:
+        files, schema = [exact_path(row.path) for row in batch.collect()], RAW_TABLES[staging.WORKOUTS.raw_name]
+        super().apply(read_csv(batch.sparkSession, files, schema) if files else self.store.empty(schema), version)

@@ -1,5 +1,6 @@
 """Streams end up with the batch answer, whatever the arrival order and wherever they were stopped."""
 
+import os
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime, timedelta
 
@@ -8,6 +9,7 @@ import pytest
 from clubledger.definitions import definition
 from clubledger.sources import versioned
 from clubledger.sources.inputs import Inputs
+from clubledger.sources.schemas import RAW_TABLES, column_names
 from clubledger.sources.store import TableStore
 from clubledger.streaming import jobs
 from clubledger.streaming.base import TableStream
@@ -114,6 +116,28 @@ def test_staged_keys_run_on_across_batches(spark, tmp_path):
     assert keys == list(range(1, len(keys) + 1))
 
 
+def test_csv_deliveries_are_staged_whatever_their_line_endings_names_and_dates(spark, tmp_path):
+    tables, data, output = awkward_tables(seed=3), tmp_path / "data", str(tmp_path / "stored")
+    add_file(data, "raw_users", tables["raw_users"])
+    (data / "raw_workouts").mkdir()
+
+    def deliver(name: str, rows: list[tuple], ending: str) -> None:
+        quoted = (["" if value is None else '"' + value.replace('"', '""') + '"' for value in row] for row in rows)
+        lines = map(",".join, [column_names(RAW_TABLES["raw_workouts"]), *quoted])
+        (data / "raw_workouts" / name).write_bytes("".join(line + ending for line in lines).encode())
+
+    deliver("first.csv", tables["raw_workouts"][::3], "\n")
+    jobs.stream_stage_workouts(spark, str(data), output)
+    (data / "raw_workouts" / "empty.csv").touch()
+    jobs.stream_stage_workouts(spark, str(data), output)
+    deliver("door 2, 100%.csv", tables["raw_workouts"][1::3], "\r\n")
+    deliver("backfill.csv", tables["raw_workouts"][2::3], "\n")
+    os.utime(data / "raw_workouts" / "backfill.csv", (0, datetime(2020, 1, 1).timestamp()))
+
+    result = jobs.stream_stage_workouts(spark, str(data), output)
+    assert_matches_sql(result, definition("stream_stage_workouts"), write_tables(tmp_path / "whole", **tables))
+
+
 def test_a_running_stream_keeps_its_table_current(spark, tmp_path):
     data, stream = write_tables(tmp_path), MonthlyActivity(TableStore(spark))
     query = stream.start(Inputs(spark, data).stream("checkin_feed", files_per_batch=10), every="100 milliseconds")
