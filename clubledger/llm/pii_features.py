@@ -45,9 +45,8 @@ _N_CUES = len(CUES) + 1
 _GAPS = (" ", "\n", ".", "!?", ",;", "-'’", ":=", '"“', "|")
 _N_GAPS = len(_GAPS) + 1
 
-# Skip edges join tokens of some length that stand some words apart. Closer ones already see each other's context.
+# Skip edges join tokens of some length, however near or far apart they stand.
 _MIN_SKIP_LETTERS = 3
-_MIN_SKIP_DISTANCE = 3
 
 # The number of values in each family of features, in the order in which ``_features`` lists them.
 _FAMILY_SIZES = [_N_SHAPES * size for size in (*[_N_CUES] * 6, _N_GAPS * _N_SHAPES, _N_GAPS * _N_SHAPES, 4)]
@@ -95,8 +94,7 @@ def candidates(texts: list[str], known: Sequence[Sequence[Span]]) -> Candidates:
     # Tokens are similar if they differ only in case or in a final s.
     stems = hash_spans(folded, starts, ends - (folded[ends - 1] == ord("s"))) + rows.view(np.uint64) * GOLDEN
     skips = _repetitions(stems, np.flatnonzero(ends - starts >= _MIN_SKIP_LETTERS))
-    distant = nodes[skips[1]] - nodes[skips[0]] >= _MIN_SKIP_DISTANCE
-    graph = Graph(features, np.stack([follows - 1, follows]), skips[:, distant])
+    graph = Graph(features, np.stack([follows - 1, follows]), skips)
     return Candidates(graph, rows, starts - batch.bounds[rows], ends - batch.bounds[rows], continues)
 
 
@@ -146,10 +144,10 @@ def _covered(batch: Texts, words: Words, texts: list[str], known: Sequence[Seque
 
 
 def _repetitions(stems: np.ndarray, eligible: np.ndarray) -> np.ndarray:
-    """Link each mention of a stem to the one before it."""
-    ordered = eligible[np.argsort(stems[eligible], kind="stable")]
-    same = stems[ordered[1:]] == stems[ordered[:-1]]
-    return np.stack([ordered[:-1][same], ordered[1:][same]])
+    """Link the first mention of a stem to each later one."""
+    _, firsts, owners = np.unique(stems[eligible], return_index=True, return_inverse=True)
+    hubs = eligible[firsts[owners]]
+    return np.stack([hubs, eligible])[:, hubs != eligible]
 
 
 def _gap_after(batch: Texts, ends: np.ndarray) -> np.ndarray:

@@ -6,16 +6,19 @@ import numpy as np
 
 from clubledger.llm.gradient import ascend
 
-# Each pass carries evidence over one more edge.
-PASSES = 6
+# Messages are passed until none would change by more than this.
+TOLERANCE = 1e-6
+# On a loop they may swing for ever, which this ends. A hub reaches all its tokens in one pass, however many they are.
+MAX_PASSES = 200
 
 
 @dataclass(frozen=True)
 class Graph:
     """Nodes and two kinds of edge: ``chain`` between neighbours, and ``skip`` between distant similar tokens.
 
-    ``features`` has a row per family of features, which gives the one that is active at each node. Each kind of
-    edge has a row of earlier nodes and a row of later ones.
+    ``features`` has a row per family of features, which gives the one that is active at each node. ``chain`` has
+    a row of earlier nodes and a row of later ones. ``skip`` ties each set of similar tokens to one of them, its hub,
+    and has a row of hubs and a row of the others.
     """
 
     features: np.ndarray
@@ -41,10 +44,12 @@ class SkipChainCrf:
         """
         n_labels, n_features = shape
         truth = np.eye(n_labels)[:, labels]
-        observed = [truth[:, earlier] @ truth[:, later].T for earlier, later in (graph.chain, graph.skip)]
 
         def gradients(*values: np.ndarray) -> list[np.ndarray]:
-            beliefs, expected = cls(*values).propagate(graph)
+            model = cls(*values)
+            centred = _centred(graph, model._unaided(graph))
+            beliefs, expected = model.propagate(centred)
+            observed = [truth[:, first] @ truth[:, second].T for first, second in (centred.chain, centred.skip)]
             errors = np.tile(truth - beliefs, len(graph.features))
             by_feature = np.array([np.bincount(graph.features.ravel(), row, n_features) for row in errors])
             by_chain, by_skip = (seen - wanted for seen, wanted in zip(observed, expected))
@@ -61,17 +66,20 @@ class SkipChainCrf:
         documents, in which some node earns it without them.
         """
 
-        def confident(edges: Graph) -> np.ndarray:
-            beliefs, _ = self.propagate(edges)
+        def confident(beliefs: np.ndarray) -> np.ndarray:
             return np.where(beliefs.max(axis=0) >= min_belief, beliefs.argmax(axis=0), 0)
 
-        labels, unaided = confident(graph), confident(replace(graph, skip=graph.skip[:, :0]))
+        unaided = self._unaided(graph)
+        labels = confident(self.propagate(_centred(graph, unaided))[0])
         is_earned = np.zeros((groups.max(initial=0) + 1, len(self.weights)), bool)
-        is_earned[groups, unaided] = True
+        is_earned[groups, confident(unaided)] = True
         return labels * is_earned[groups, labels]
 
-    def propagate(self, graph: Graph, passes: int = PASSES) -> tuple[np.ndarray, list[np.ndarray]]:
-        """Sum-product message passing, on all edges at once.
+    def propagate(self, graph: Graph) -> tuple[np.ndarray, list[np.ndarray]]:
+        """Sum-product message passing, on all edges at once, until the messages settle.
+
+        A hub takes the mean of the messages on its skip edges. Repeating a token is no new evidence, and their sum
+        would let enough bare mentions outvote any cue, or talk each other into a label.
 
         Returns the beliefs by label and node, and for each kind of edge the expected counts of its label pairs.
         """
@@ -83,23 +91,50 @@ class SkipChainCrf:
             for senders, receivers, table in ((earlier, later, pairs.T), (later, earlier, pairs))
         ]
         messages = [np.zeros((len(evidence), len(senders))) for senders, _, _ in routes]
-        scores = evidence
+        shares = [np.ones(len(senders)) for senders, _, _ in routes]
+        shares[-1] /= np.bincount(graph.skip[0])[graph.skip[0]]
+        scores, has_news = evidence, np.ones(evidence.shape[1], bool)
 
-        def cavities() -> list[np.ndarray]:
+        def cavity(way: int, edges: np.ndarray) -> np.ndarray:
             """What each sender believes without the message from its receiver."""
-            return [_softmax(scores.take(route[0], axis=1) - messages[way ^ 1]) for way, route in enumerate(routes)]
-
-        for _ in range(passes):
-            messages = [np.log(table @ cavity) for (_, _, table), cavity in zip(routes, cavities())]
-            scores = evidence.copy()
-            for (_, receivers, _), message in zip(routes, messages):
-                scores += [np.bincount(receivers, row, scores.shape[1]) for row in message]
-
-        ends, expected = cavities(), []
+            return _softmax(scores.take(routes[way][0][edges], axis=1) - messages[way ^ 1].take(edges, axis=1))
+
+        # A part of the graph that has settled is left alone, so its beliefs don't depend on the rest of the batch.
+        for _ in range(MAX_PASSES):
+            due = [np.flatnonzero(has_news[senders]) for senders, _, _ in routes]
+            sent = [np.log(routes[way][2] @ cavity(way, edges)) for way, edges in enumerate(due)]
+            has_news[:] = False
+            for (_, receivers, _), message, share, edges, new in zip(routes, messages, shares, due, sent):
+                change = new - message.take(edges, axis=1)
+                moved = np.flatnonzero(np.abs(change).max(axis=0) > TOLERANCE)
+                edges, change = edges[moved], change.take(moved, axis=1)
+                message[:, edges] += change
+                for score, gain in zip(scores, change * share[edges]):
+                    np.add.at(score, receivers[edges], gain)
+                has_news[receivers[edges]] = True
+            if not has_news.any():
+                break
+
+        ends, expected = [cavity(way, np.arange(len(route[0]))) for way, route in enumerate(routes)], []
         for earlier, later, (_, _, table) in zip(ends[0::2], ends[1::2], routes[1::2]):
             expected.append(table * (earlier / (earlier * (table @ later)).sum(axis=0) @ later.T))
         return _softmax(scores), expected
 
+    def _unaided(self, graph: Graph) -> np.ndarray:
+        """The beliefs without skip edges."""
+        return self.propagate(replace(graph, skip=graph.skip[:, :0]))[0]
+
+
+def _centred(graph: Graph, beliefs: np.ndarray) -> Graph:
+    """Move each hub to that token of its set which believes most in a label other than 0."""
+    (hubs, others), strengths = graph.skip, beliefs[1:].max(axis=0)
+    order = np.lexsort((-strengths[others], hubs))
+    best = order[np.diff(hubs[order], prepend=-1) != 0]
+    best = best[strengths[others[best]] > strengths[hubs[best]]]
+    swapped = np.arange(len(strengths))
+    swapped[hubs[best]], swapped[others[best]] = others[best], hubs[best]
+    return replace(graph, skip=swapped[graph.skip])
+
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
     powers = np.exp(scores - scores.max(axis=0))

@@ -75,6 +75,40 @@ def test_skip_edges_carry_a_label_to_distant_and_similar_mentions():
     assert label_texts(default_model(), pa.array([text, later]))[1] == []
 
 
+@pytest.mark.parametrize(("before", "after"), [(0, 50), (25, 25), (50, 0), (1000, 1000)])
+@pytest.mark.parametrize(
+    ("cue", "kind", "subject", "bystander"),
+    [
+        ("We met Dr. {} in the hall.", "name", "Okafor", "Lisbon"),
+        # The numbers and keys are made up for the test.
+        ("Her passport number is {}.", "identifier", "X1234567", "Y7654321"),
+        ('We set token = "{}" there.', "secret", "0a1b2c3d4e5f60718297", "f9e8d7c6b5a403122137"),
+    ],
+)
+def test_one_cue_reaches_every_mention_and_no_bystander(cue, kind, subject, bystander, before, after):
+    bare = f"They asked about {subject} again. They asked about {bystander} again."
+    text = " ".join([*[bare] * before, cue.format(subject), *[bare] * after])
+    assert mentions(text) == [(kind, subject)] * (before + 1 + after)
+
+
+def test_mentions_close_together_keep_the_label_going():
+    text = "We met Dr. Okafor in the hall. It was Okafor, yes Okafor, who spoke. " + "They asked Okafor again. " * 3
+    assert mentions(text) == [("name", "Okafor")] * 6
+
+
+def test_evidence_crosses_a_long_chain():
+    model = SkipChainCrf(np.array([[0.0, 0.0], [0.0, 5.0]]), 20 * np.eye(2), np.zeros((2, 2)))
+    nodes = np.arange(40)
+    graph = Graph((nodes == 0).astype(int)[None], np.stack([nodes[:-1], nodes[1:]]), np.zeros((2, 0), int))
+    assert model.propagate(graph)[0][1] == pytest.approx(np.full(40, 1 / (1 + np.exp(-5))))
+
+
+def test_a_text_gets_the_same_spans_alone_and_in_a_batch():
+    texts = [text for text, _ in made_up_examples(50, seed=2)]
+    alone = [label_texts(default_model(), pa.array([text]))[0] for text in texts]
+    assert label_texts(default_model(), pa.array(texts)) == alone
+
+
 @pytest.mark.parametrize("refrain", ["Lisbon ", "We flew to Lisbon again. ", "IT!! WAS!! LISBON!! ", "see 7654321, "])
 def test_mere_repetition_makes_nothing_personal(refrain):
     assert mentions(refrain * 200) == []
