@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubledger.llm.arrays import as_lists, bounds_of, hash_windows, ranges
+from clubledger.llm.arrays import as_lists, bounds_of, hash_windows, mix, ranges
 from clubledger.llm.bloom import BloomFilter
 from clubledger.llm.lookups import NARROW_ROW_BYTES, attach, fits_broadcast, lookup_join, row_key
 from clubledger.llm.tasks import flat_map
@@ -35,9 +35,10 @@ class MatchRule:
     """When a document counts as holding an item.
 
     Windows have ``window`` tokens, or all those of a shorter item. A window with fewer than ``min_literals`` tokens
-    besides placeholders says too little and is not used. An occurrence must cover ``min_tokens`` of the item, or
-    ``min_coverage`` of it, and may gain or lose ``max_drift`` tokens at a time. Unless it covers that much word for
-    word, its slots must have ``min_consistency``. A slot counts as one token, even if a full name fills it.
+    besides placeholders says too little as a template, and matches only with the item's own values. An occurrence
+    must cover ``min_tokens`` of the item, or ``min_coverage`` of it, however short the item is, and may gain or lose
+    ``max_drift`` tokens at a time. Unless it covers that much word for word, its slots must have ``min_consistency``.
+    A slot counts as one token, even if a full name fills it.
     """
 
     window: int = 8
@@ -61,7 +62,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, rule: MatchRule = M
     bloom = BloomFilter.of(items, F.col("window"))
 
     row = (F.col("doc_id").cast("bigint"), row_key())
-    suspects = materialize(flat_map(docs, partial(_document_windows, bloom, widths), _DOCUMENT_WINDOWS, "text", *row))
+    windows = partial(_document_windows, rule, bloom, widths)
+    suspects = materialize(flat_map(docs, windows, _DOCUMENT_WINDOWS, "text", *row))
     hits = lookup_join(suspects.distinct(), items, "window", row_bytes=2 * NARROW_ROW_BYTES + 8 * rule.window)
     return _occurrences(hits, rule)
 
@@ -107,12 +109,16 @@ def _occurrences(hits: DataFrame, rule: MatchRule) -> DataFrame:
         "*", F.posexplode(F.arrays_zip("item_values", "values")).alias("offset", "filling")
     )
 
-    part, is_exact = F.col("part") + F.col("offset"), F.col("item_values") == F.col("values")
+    def covered(counts: Column) -> Column:
+        """Counted on both sides, since one window of a run such as "0, 0, 0" fits all along a longer run."""
+        sides = (F.when(counts, F.col(first) + F.col("offset")) for first in ("part", "place"))
+        return F.least(*(F.size(F.collect_set(side)) for side in sides))
+
     readings = tokens.groupBy(*pair, "occurrence", "reading", "n_parts").agg(
         F.min("start").alias("start"),
         F.max("end").alias("end"),
-        F.size(F.collect_set(part)).alias("covered"),
-        F.size(F.collect_set(F.when(is_exact, part))).alias("covered_exactly"),
+        covered(F.lit(True)).alias("covered"),
+        covered(F.col("item_values") == F.col("values")).alias("covered_exactly"),
         F.collect_set(F.when(F.col("filling.item_values") != 0, F.col("filling"))).alias("fillings"),
     )
     best = readings.groupBy(*pair, "occurrence").agg(F.max(_assessment(rule)).alias("best")).select(*pair, "best.*")
@@ -142,12 +148,10 @@ def _assessment(rule: MatchRule) -> Column:
 def _item_windows(rule: MatchRule, texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
     tokens, found = tokenise(texts), []
     for reading, template in enumerate(tokens.templates()):
-        parts, places = template.parts, np.arange(len(template.values))
-        n_parts, literals_before = np.diff(parts.bounds)[parts.texts], bounds_of(template.values == 0)
-        for width in range(min(rule.min_literals, rule.window), rule.window + 1):
-            literals = literals_before.take(places + width, mode="clip") - literals_before[:-1]
-            fits = parts.followed_by(width - 1) & (np.minimum(n_parts, rule.window) == width)
-            firsts = np.flatnonzero(fits & (literals >= rule.min_literals))
+        parts = template.parts
+        n_parts = np.diff(parts.bounds)[parts.texts]
+        for width in range(1, rule.window + 1):
+            firsts = np.flatnonzero(parts.followed_by(width - 1) & (np.minimum(n_parts, rule.window) == width))
             rows = parts.texts[firsts]
             columns = {
                 "item_id": ids.take(rows),
@@ -156,19 +160,21 @@ def _item_windows(rule: MatchRule, texts: pa.Array, ids: pa.Array, keys: pa.Arra
                 "n_parts": n_parts[firsts],
                 "part": firsts - parts.bounds[rows],
                 "item_place": parts.starts[firsts] - tokens.words.bounds[rows],
-                "window": _window_hashes(template, reading, width)[firsts],
+                "window": _window_hashes(rule, template, reading, width)[firsts],
                 "item_values": _window_values(template, firsts, width),
             }
             found.append(pa.record_batch(columns))
     return _joined(found)
 
 
-def _document_windows(bloom: BloomFilter, widths: list[int], texts: pa.Array, ids: pa.Array, keys: pa.Array) -> dict:
+def _document_windows(
+    rule: MatchRule, bloom: BloomFilter, widths: list[int], texts: pa.Array, ids: pa.Array, keys: pa.Array
+) -> dict:
     tokens, found = tokenise(texts), []
     for reading, template in enumerate(tokens.templates()):
         parts, words = template.parts, tokens.words
         for width in widths:
-            windows = _window_hashes(template, reading, width)
+            windows = _window_hashes(rule, template, reading, width)
             firsts = bloom.places(windows)
             rows = words.texts[parts.starts[firsts]]
             within_text = firsts + width <= parts.bounds[rows + 1]
@@ -186,9 +192,16 @@ def _document_windows(bloom: BloomFilter, widths: list[int], texts: pa.Array, id
     return _joined(found)
 
 
-def _window_hashes(template: Template, reading: int, width: int) -> np.ndarray:
-    """The hash of the window from each part on. Windows of different readings never match."""
-    return hash_windows(template.hashes, width).view(np.int64) + reading
+def _window_hashes(rule: MatchRule, template: Template, reading: int, width: int) -> np.ndarray:
+    """The hash of the window from each part on. Windows of different readings never match.
+
+    Where a window has too few literals, the values in its slots are hashed too.
+    """
+    hashes, literals_before = hash_windows(template.hashes, width), bounds_of(template.values == 0)
+    vague = np.flatnonzero(literals_before[width:] - literals_before[:-width] < rule.min_literals)
+    for offset in range(width):
+        hashes[vague] = mix(hashes[vague] + template.values[vague + offset])
+    return hashes.view(np.int64) + reading
 
 
 def _window_values(template: Template, firsts: np.ndarray, width: int) -> pa.Array:

@@ -74,6 +74,25 @@ def test_an_item_with_long_values_is_covered_whole_by_short_ones(spark):
     assert by_id(matches) == {1: (1, 1, True), 2: (1, 1, False), 3: (1, 1, False)}
 
 
+def test_items_with_few_literals_are_found_by_their_own_values(spark):
+    median = "Find the median of 12, 45, 7, 88, 23, 56, 91, 34, 67, 18, 72, 5, 39, 60"
+    scores = "Tomas wrote down all of the scores: 3, 14, 15, 92, 65, 35, 89, 79, 32, 38, 46, 26"
+    items = [median, "What is 4821 * 377 + 9150?", "6113 * 829", scores, "Add up " + "0, " * 20]
+    cases = [
+        *((item, (number, 1, False)) for number, item in enumerate(items)),
+        (median.upper().replace(",", ""), (0, 1, False)),
+        (scores.replace("Tomas", "Priya"), (3, 1, True)),
+        ("What is 4821 * 377 + 9151?", (None, 0, False)),
+        ("829 * 6113", (None, 0, False)),
+        (f"Find the median of {list(range(100, 114))}", (None, 0, False)),
+        ("0, " * 8, (None, 0, False)),
+    ]
+    docs = frame(spark, enumerate(f"{prose(1, 30)} {text} {prose(2, 30)}" for text, _ in cases))
+    flagged = flag_contamination(docs, frame(spark, enumerate(items), "item_id bigint, text string"))
+    found = by_id(flagged.select("doc_id", "item_id", "coverage", "reparameterised"))
+    assert found == {number: expected for number, (_, expected) in enumerate(cases)}
+
+
 def test_a_value_ends_at_punctuation_and_with_its_text_and_is_never_a_whole_heading():
     parts = {"Ann Lee": 1, "Ann, Lee": 2, "1 2 3 4 5": 1, "1 2 3 4 5 6": 6, "": 0, "a hundred": 2, "and five": 2}
     template, _ = tokenise(pa.array(list(parts))).templates()
