@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clubledger.llm.arrays import as_lists, ranges, row_numbers, row_sums
+from clubledger.llm.arrays import GOLDEN, as_lists, mix, ranges, row_numbers, row_sums
 from clubledger.llm.line_crf import LineCrf
 from clubledger.llm.line_features import FEATURES, measure
 from clubledger.llm.tasks import annotate, flat_map
@@ -48,7 +48,9 @@ def judge_quality(
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000, max_lines: int = 8) -> LineCrf:
     """Train the line model on documents whose ``labels`` give them a ``quality`` of 1 (good) or 0 (bad).
 
-    The sample is bounded: at most ``max_documents``, chosen by a hash of their ids, and ``max_lines`` from each.
+    The sample is bounded: at most ``max_documents``, chosen by a hash of their ids, and ``max_lines`` from each,
+    chosen by hash from its whole text, so that a line's chance doesn't depend on where it stands.
+
     The lines of good documents are taken for content. A bad document often has some sound lines, so only those that
     carry its bulk, being at least its mean length, are taken for boilerplate. Runs of both kinds are spliced into
     training sequences, as they alternate on a page. Without examples of both kinds, the prior model is returned.
@@ -56,8 +58,8 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_documents: int = 2000
     usable = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.min("quality").alias("quality"))
     chosen = usable.orderBy(F.xxhash64("doc_id")).limit(max_documents)
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    examples = partial(_example_lines, max_lines)
-    lines = flat_map(sample, examples, "good boolean, features array<double>", "text", F.col("quality") == 1)
+    examples, columns = partial(_example_lines, max_lines), ("text", F.col("quality") == 1, F.xxhash64("text"))
+    lines = flat_map(sample, examples, "good boolean, features array<double>", *columns)
     # The limit only bites where ids repeat. Sorting by content makes the fit independent of the partitioning.
     rows = lines.orderBy(F.xxhash64("features"), "good").take(max_documents * max_lines)
     pools = [np.array([row.features for row in rows if row.good == good]) for good in (False, True)]
@@ -81,11 +83,13 @@ def _labelled(model: LineCrf, texts: pa.Array) -> dict:
     }
 
 
-def _example_lines(max_lines: int, texts: pa.Array, good: pa.Array) -> dict:
+def _example_lines(max_lines: int, texts: pa.Array, good: pa.Array, seeds: pa.Array) -> dict:
     lines = measure(texts)
     owners, is_good = row_numbers(lines.bounds), good.to_numpy(zero_copy_only=False)
     is_bulk = lines.sizes * np.diff(lines.bounds)[owners] >= lines.counts["word_chars"][owners]
     usable = np.flatnonzero(is_good[owners] | is_bulk)
-    chosen = usable[ranges(0, np.bincount(owners[usable])) < max_lines]
+    lots = mix(seeds.to_numpy().view(np.uint64)[owners] + ranges(0, np.diff(lines.bounds)).view(np.uint64) * GOLDEN)
+    drawn = usable[np.lexsort((lots[usable], owners[usable]))]
+    chosen = drawn[ranges(0, np.bincount(owners[drawn])) < max_lines]
     features = as_lists(lines.features[chosen].ravel(), np.arange(len(chosen) + 1) * len(FEATURES))
     return {"good": is_good[owners[chosen]], "features": features}

@@ -74,6 +74,19 @@ def test_training_overrules_the_prior():
     assert model.decode(features.reshape(600, -1), np.arange(0, 601, 6)).tolist() == labels.ravel().tolist()
 
 
+def test_training_lines_come_from_all_over_a_document(spark, monkeypatch):
+    def text(number: int) -> str:
+        """Forty lines of equal length, each with as many digits as there are lines before it."""
+        return "\n".join(("7" * place).ljust(40, chr(ord("a") + number)) for place in range(40))
+
+    docs = frame(spark, [(number, text(number)) for number in range(26)])
+    labels = frame(spark, [(number, number % 2) for number in range(26)], "doc_id bigint, quality bigint")
+    monkeypatch.setattr(LineCrf, "fit", lambda features, kinds: features[:, :, FEATURES.index("digits")].ravel())
+    depths = fit_line_model(docs, labels)
+    assert np.histogram(depths, bins=4, range=(0, 1))[0].min() >= len(depths) / 8
+    assert fit_line_model(docs.repartition(5), labels).tolist() == depths.tolist()
+
+
 def test_accuracy_on_held_out_documents(spark, medium_dir):
     docs, labels = read_table(spark, medium_dir, "documents"), read_table(spark, medium_dir, "labels")
     judged = judge_quality(docs, fit_line_model(docs, labels.where("doc_id % 2 = 0")))
