@@ -11,26 +11,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubledger.llm.arrays import bounds_of, find, row_sums, value_counts
+from clubledger.llm.arrays import bounds_of, find, ranges, row_sums, value_counts
 from clubledger.llm.tasks import annotate, flat_map
 from clubledger.llm.text import CAPITAL, SMALL, Texts, character_kinds, lower_case
 
 UNDETERMINED = "und"
-# This bounds the broadcast profiles: with 400 n-grams each and none in common, they would take 72 MB.
-MAX_LANGUAGES = 300
 
 _BLANK = ord(" ")
 
 
 @dataclass(frozen=True)
 class LanguageProfiles:
-    """``ranks`` has a row for each of the sorted ``ngrams`` and a column for each of the sorted ``languages``.
+    """The profiles of the sorted ``languages``, as an index from each of the sorted ``ngrams`` to those that have it.
 
-    An n-gram that a profile lacks has a rank far beyond ``size``, as has the extra last row, for unknown n-grams.
+    ``bounds`` divides the entries among the n-grams. ``owners`` has each entry's language and ``ranks`` its rank
+    there. So a language adds at most ``size`` entries, however many others there are.
     """
 
     languages: list[str]
     ngrams: np.ndarray
+    bounds: np.ndarray
+    owners: np.ndarray
     ranks: np.ndarray
     size: int
 
@@ -40,8 +41,14 @@ class LanguageProfiles:
             return UNDETERMINED, 0.0
         distinct, counts = value_counts(ngrams)
         profile = distinct[np.argsort(-counts, kind="stable")[: self.size]]
-        displacements = np.abs(self.ranks[find(self.ngrams, profile)] - np.arange(len(profile))[:, None])
-        distances = np.minimum(displacements, self.size).sum(axis=0)
+        rows = find(self.ngrams, profile)
+        known = np.flatnonzero(rows >= 0)
+        starts = self.bounds[rows[known]]
+        sizes = self.bounds[rows[known] + 1] - starts
+        entries = ranges(starts, sizes)
+        # An n-gram that a language lacks costs ``size``. One that it has costs only its displacement.
+        savings = self.size - np.abs(self.ranks[entries] - np.repeat(known, sizes))
+        distances = len(profile) * self.size - np.bincount(self.owners[entries], savings, len(self.languages))
         best = distances.argmin()
         return self.languages[best], 1 - distances[best] / (len(profile) * self.size)
 
@@ -51,21 +58,19 @@ def fit_language_profiles(docs: DataFrame, size: int = 400) -> LanguageProfiles:
 
     Rows without a language or without letters add nothing, and a repeated row counts each time. Counts are summed
     before the shuffle, which is by language and n-gram, so a dominant language is spread like any other.
+
+    There may be any number of languages. The profiles are held in memory, at up to 22 bytes for each of their n-grams.
     """
     labelled = docs.where(F.col("lang").isNotNull())
     counts = flat_map(labelled, _count_by_language, "lang string, ngram bigint, n bigint", "text", "lang")
     totals = counts.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
-    ranked = totals.withColumn("rank", rank).where(F.col("rank") <= size)
-    top = ranked.limit(MAX_LANGUAGES * size + 1).toArrow()
-
-    languages, columns = np.unique(top["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"The lang column has more than {MAX_LANGUAGES} different values")
-    ngrams, rows = np.unique(top["ngram"].to_numpy(), return_inverse=True)
-    ranks = np.full((len(ngrams) + 1, len(languages)), 2 * size, np.min_scalar_type(2 * size))
-    ranks[rows, columns] = top["rank"].to_numpy() - 1
-    return LanguageProfiles(languages.tolist(), ngrams, ranks, size)
+    top = totals.withColumn("rank", rank).where(F.col("rank") <= size).toArrow().sort_by("ngram")
+
+    languages, owners = np.unique(top["lang"].to_numpy(), return_inverse=True)
+    ngrams, sizes = value_counts(top["ngram"].to_numpy())
+    ranks = (top["rank"].to_numpy() - 1).astype(np.min_scalar_type(size))
+    return LanguageProfiles(languages.tolist(), ngrams, bounds_of(sizes), owners.astype(np.int32), ranks, size)
 
 
 def identify_language(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:

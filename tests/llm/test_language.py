@@ -1,11 +1,12 @@
 """Language identification."""
 
+import pickle
 from collections import Counter, defaultdict
 from zlib import crc32
 
 import pytest
 
-from clubledger.llm import jobs, language
+from clubledger.llm import jobs
 from clubledger.llm.language import fit_language_profiles, identify_language
 from tests.llm.corpus import by_id, frame, stored_rows
 
@@ -49,10 +50,17 @@ def test_accuracy_on_held_out_documents(spark, medium_dir):
     assert len(right) > 200 and sum(right) >= 0.98 * len(right)
 
 
-def test_ties_and_nothing_learned(spark, monkeypatch):
+def test_ties_and_nothing_learned(spark):
     docs = frame(spark, [("same words", "zz"), ("same words", "aa"), ("123", "00")], "text string, lang string")
     assert identify_language(docs, fit_language_profiles(docs)).first()[2:] == ("aa", 1.0)
     assert identify_language(docs, fit_language_profiles(docs.where("lang = '00'"))).first()[2:] == ("und", 0.0)
-    monkeypatch.setattr(language, "MAX_LANGUAGES", 1)
-    with pytest.raises(ValueError, match="different values"):
-        fit_language_profiles(docs)
+
+
+def test_thousands_of_languages_are_told_apart_in_linear_space(spark):
+    # The languages are made up for the test. Each has a letter of its own and a word that all share.
+    rows = [(number, f"{chr(0x4E00 + number) * 3} ok", f"l{number}") for number in range(2500)]
+    docs = frame(spark, rows, "doc_id bigint, text string, lang string")
+    profiles = fit_language_profiles(docs)
+    predicted = by_id(identify_language(docs, profiles).select("doc_id", "lang_pred", "score"))
+    assert predicted == {number: (lang, 1.0) for number, _, lang in rows}
+    assert len(pickle.dumps(profiles)) <= 22 * sum(len(ngrams(text)) for _, text, _ in rows)
