@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.operators.frames import latest_per_key
+from clubledger.operators.joins import growing
 from clubledger.sources.schemas import INPUT_TABLES
 from clubledger.sources.store import TableStore
 from clubledger.sources.versioned import VersionedTable
@@ -39,7 +40,7 @@ def winning_changes(changes: DataFrame, table: DataFrame, key: str) -> DataFrame
 
     The table is narrowed to the changed keys first, so it isn't shuffled when these are few enough to broadcast.
     """
-    changed = table.join(changes.select(key).distinct(), key, "left_semi")
+    changed = table.join(growing(changes.select(key).distinct()), key, "left_semi")
     stored = changed.select(key, F.struct(*table.columns).alias("replaces"))
     is_later = F.struct(*STAMP) > F.struct(*(f"replaces.{column}" for column in STAMP))
-    return latest_per_key(changes, [key], STAMP).join(stored, key, "left").where(is_later)
+    return latest_per_key(changes, [key], STAMP).join(growing(stored, "merge"), key, "left").where(is_later)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from clubledger.feeds.changes import Quarantine
 from clubledger.functions.dates import month_number, month_start, time_of_day
 from clubledger.operators.frames import distinct_months
-from clubledger.operators.joins import null_safe_join
+from clubledger.operators.joins import growing, null_safe_join
 from clubledger.operators.keys import with_dense_keys
 from clubledger.session import in_parallel
 from clubledger.sources.merged import MERGED_AS, seeding_note
@@ -111,7 +111,7 @@ def new_workouts(feed: DataFrame, stored: DataFrame, users: DataFrame, quarantin
     def find_missing() -> DataFrame:
         months = distinct_months(arrived, "workout_date")
         present = stored.where(month_number("month").isin(months)).select(*_CONTENT).distinct()
-        return materialize(null_safe_join(arrived.distinct(), present, _CONTENT, "left_anti"))
+        return materialize(null_safe_join(arrived.distinct(), growing(present, "merge"), _CONTENT, "left_anti"))
 
     missing, highest_id, _ = in_parallel(
         feed.sparkSession,

@@ -15,6 +15,8 @@ HEAVY_ROWS = 50_000
 PROBE_FRACTION = 0.001
 # Any key beyond the heaviest thousand holds under 0.1% of the rows and is handled exactly by the ordinary path.
 MAX_HEAVY_KEYS = 1000
+# Spark judges a broadcast by compressed bytes, but the hash table that it builds is tens of times as large.
+MAX_BROADCAST_BYTES = 512 * 1024
 
 
 def heavy_share(rows: DataFrame, *keys: str) -> Column:
@@ -37,6 +39,15 @@ def is_heavy(rows: DataFrame, *keys: str) -> Column:
     return heavy_share(rows, *keys) > 0
 
 
+def growing(lookup: DataFrame, strategy: str = "shuffle_hash") -> DataFrame:
+    """Mark the side of a join that grows with the records, so that it is shuffled unless it is tiny.
+
+    A warehouse build runs many joins at once, and all their broadcasts would have to fit in one process. By default
+    each task hashes its part of the lookup, which suits a few narrow rows per key. Pass ``merge`` for anything bulkier.
+    """
+    return lookup if estimated_bytes(lookup) <= MAX_BROADCAST_BYTES else lookup.hint(strategy)
+
+
 def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti equi-join in which null matches null. The keys appear once in the result."""
     renamed = {key: f"_other_{key}" for key in keys}
@@ -45,7 +56,12 @@ def null_safe_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how:
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", share: Column | None = None
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    share: Column | None = None,
+    grows: bool = False,
 ) -> DataFrame:
     """A :func:`null_safe_join` of skewed ``rows`` to a ``lookup`` that has one row, or a few, per key.
 
@@ -55,11 +71,12 @@ def salted_join(
     fit in memory.
 
     Pass the keys' :func:`heavy_share` if it is already known, to save probing ``rows``. A lookup that is small enough
-    for Spark to broadcast needs neither probe nor salt.
+    for Spark to broadcast needs neither probe nor salt. With ``grows``, it is joined as a :func:`growing` one.
     """
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise TypeError(f"The join keys {list(keys)} must have the same types on both sides")
-    if estimated_bytes(lookup) <= lookup.sparkSession._jconf.autoBroadcastJoinThreshold():
+    limit = lookup.sparkSession._jconf.autoBroadcastJoinThreshold()
+    if estimated_bytes(lookup) <= (min(limit, MAX_BROADCAST_BYTES) if grows else limit):
         return null_safe_join(rows, F.broadcast(lookup), keys, how)
     if share is None:
         share = heavy_share(rows, *keys)
@@ -67,7 +84,7 @@ def salted_join(
     spread = F.hash(F.spark_partition_id(), *rows.columns)
     salted = rows.withColumn("_salt", F.when(last_salt > 0, F.pmod(spread, last_salt + 1)).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return null_safe_join(salted, repeated, [*keys, "_salt"], how).drop("_salt")
+    return null_safe_join(salted, growing(repeated) if grows else repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from clubledger.operators.frames import stack
-from clubledger.operators.joins import null_safe_join
+from clubledger.operators.joins import growing, null_safe_join
 from clubledger.sources.paths import SharedPath
 from clubledger.sources.schemas import column_names
 from clubledger.sources.store import TableStore
@@ -96,7 +96,7 @@ class VersionedTable:
 
     def _apply(self, table: DataFrame, changes: DataFrame) -> DataFrame:
         if self.keys:
-            table = null_safe_join(table, changes.select(*self.keys), self.keys, "left_anti")
+            table = null_safe_join(table, growing(changes.select(*self.keys)), self.keys, "left_anti")
             age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where((F.col("_age") == 1) & ~F.col("_removed"))
         return table.unionByName(changes.select(*self.columns))

@@ -18,6 +18,7 @@ from clubledger.functions.dates import (
     next_month_start,
 )
 from clubledger.operators.intervals import roll_forward
+from clubledger.operators.joins import growing
 from clubledger.warehouse.memberships import covers, trained_between, training_days, training_months, with_branch
 
 MONTHLY = ["month", "branch_id", "plan"]
@@ -62,7 +63,7 @@ def monthly_active_users(
     ``training`` is the result of ``training_months``.
     """
     trained = (
-        training.join(with_branch(memberships, users, "left"), "user_id")
+        training.join(growing(with_branch(memberships, users, "left")), "user_id")
         .where(trained_between("start_date", "end_date"))
         .groupBy(*MONTHLY)
         .agg(F.count("*").alias("active_users"))
@@ -79,8 +80,8 @@ def workouts_by_plan(workouts: DataFrame, memberships: DataFrame, users: DataFra
     is_held = (F.col("user_id") == F.col("holder")) & F.col("is_known") & covers("workout_date")
     return (
         training_days(workouts)
-        .join(users.select("user_id", "branch_id", F.lit(True).alias("is_known")), "user_id", "left")
-        .join(held, is_held, "left")
+        .join(growing(users.select("user_id", "branch_id", F.lit(True).alias("is_known"))), "user_id", "left")
+        .join(growing(held), is_held, "left")
         .groupBy(month_start("workout_date").alias("month"), "branch_id", "plan", "user_id")
         .agg(F.sum("workouts").alias("workouts"))
         .groupBy(*MONTHLY)
@@ -107,7 +108,7 @@ def as_activity(training: DataFrame) -> DataFrame:
 
 def cohort_activity(activity: DataFrame, cohorts: DataFrame) -> DataFrame:
     """Each active month of a user under each of their cohorts, or once under a null cohort if they have none."""
-    return activity.join(cohorts, "user_id", "left").withColumn(
+    return activity.join(growing(cohorts), "user_id", "left").withColumn(
         "cohort_period", months_apart("cohort", "activity_month")
     )
 
@@ -123,7 +124,7 @@ def cohort_workouts(activity: DataFrame, cohorts: DataFrame) -> DataFrame:
 
 def active_cohorts(cohorts: DataFrame, memberships: DataFrame, calendar: DataFrame) -> DataFrame:
     """For each cohort and period, the memberships of any plan that its users hold on the first of that month."""
-    held = cohorts.join(memberships.select("user_id", "start_date", "end_date"), "user_id")
+    held = cohorts.join(growing(memberships.select("user_id", "start_date", "end_date")), "user_id")
     first_counted = F.greatest("cohort", next_month_start("start_date"))
     return roll_forward(held, COHORT, first_counted, "end_date", _last_month(calendar)).select(
         *COHORT,

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clubledger.functions.dates import Day, day_column, month_start
+from clubledger.operators.joins import growing
 
 
 def membership_totals(subscriptions: DataFrame) -> DataFrame:
@@ -99,4 +100,4 @@ def billed_by_month(subscriptions: DataFrame, *keys: str) -> DataFrame:
 
 def with_branch(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
     """Add the user's home branch to rows that have been reduced to a bounded number per user."""
-    return rows.join(users.select("user_id", "branch_id"), "user_id", how)
+    return rows.join(growing(users.select("user_id", "branch_id")), "user_id", how)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clubledger.functions.dates import months_apart
 from clubledger.functions.numbers import ratio, ratio_sql
+from clubledger.operators.joins import growing
 from clubledger.warehouse.core import COHORT, cohort_activity
 from clubledger.warehouse.memberships import billed_by_month
 
@@ -55,7 +56,7 @@ def cohort_churned_users(cohorts: str, memberships: str, active_cohorts: str) ->
     """Users of each cohort who had a membership of any plan end in a period, beside the cohort's active count."""
     return f"""
         WITH leavers AS (
-            SELECT cohort, branch_id, entry.plan,
+            SELECT /*+ SHUFFLE_HASH(held) */ cohort, branch_id, entry.plan,
                    12 * (year(end_date) - year(cohort)) + month(end_date) - month(cohort) AS cohort_period,
                    count(DISTINCT user_id) AS users_churned
             FROM {cohorts} AS entry JOIN {memberships} AS held USING (user_id)
@@ -93,7 +94,7 @@ def cohort_lifetime_value(subscriptions: DataFrame, cohorts: DataFrame) -> DataF
     """What each cohort's users were billed per period, for any plan, with the running total and the mean per payer."""
     periods = (
         billed_by_month(subscriptions)
-        .join(cohorts, "user_id")
+        .join(growing(cohorts), "user_id")
         .where(F.col("month") >= F.col("cohort"))
         .groupBy(*COHORT, months_apart("cohort", "month").alias("cohort_period"))
         .agg(F.sum("amount").cast("decimal(30,2)").alias("total_revenue_period"), F.count("*").alias("active_users"))

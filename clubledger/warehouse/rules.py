@@ -108,7 +108,7 @@ def check_user_ids(rows: DataFrame, users: DataFrame) -> DataFrame:
     known = users.select("user_id", F.lit(True).alias("_known"))
     unknown = F.col("user_id").isNotNull() & F.col("_known").isNull()
     return (
-        salted_join(rows, known, ["user_id"], "left")
+        salted_join(rows, known, ["user_id"], "left", grows=True)
         .withColumn("user_id_breach", F.when(unknown, "reference").otherwise(F.col("user_id_breach")))
         .drop("_known")
     )

@@ -1,8 +1,10 @@
 """Checking on small data what only matters on large data."""
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
@@ -31,12 +33,45 @@ def inspecting_plans(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def recording_events(spark: SparkSession, folder: Path) -> Iterator[list[dict]]:
+    """Write an event log of the block to a new folder. The list holds its events once the block has ended."""
+    folder.mkdir()
+    context, jvm, events = spark.sparkContext._jsc.sc(), spark._jvm, []
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), plain, context.hadoopConfiguration()
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield events
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    with (folder / "events").open(encoding="utf-8") as lines:
+        events.extend(map(json.loads, lines))
+
+
+def broadcast_joins(events: list[dict]) -> list[str]:
+    """The broadcast joins in the final plans of the recorded queries."""
+
+    def nodes(plan: dict) -> list[str]:
+        return [plan["simpleString"], *(node for child in plan["children"] for node in nodes(child))]
+
+    final = {event["executionId"]: event["sparkPlanInfo"] for event in events if "sparkPlanInfo" in event}
+    return [node for plan in final.values() for node in nodes(plan) if node.startswith("BroadcastHashJoin")]
+
+
 @contextmanager
 def large_data_paths(spark: SparkSession) -> Iterator[None]:
     """Make small data take the paths of large data: nothing is broadcast, and a key with 20 rows is heavy."""
     with inspecting_plans(spark), pytest.MonkeyPatch.context() as patch:
         patch.setattr(joins, "HEAVY_ROWS", 20)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
+        patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield

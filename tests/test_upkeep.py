@@ -12,6 +12,7 @@ from clubledger import cli
 from clubledger.analytics.jobs import export_star_schema, membership_roll_forward
 from clubledger.config import FEED_SNAPSHOT
 from clubledger.definitions import AFTER_ALL_FEEDS, STAGED_ROWS, definition
+from clubledger.operators import joins
 from clubledger.plans import jobs
 from clubledger.plans.comparison import REPORT_KEYS
 from clubledger.plans.layers import ALL_DATASETS, Warehouse
@@ -21,6 +22,7 @@ from clubledger.sources.store import MissingTableError, TableStore
 from clubledger.warehouse.jobs import staging_quarantine
 from tests.awkward import awkward_tables
 from tests.faults import failing
+from tests.scale import broadcast_joins, recording_events
 from tests.support import as_text, assert_matches_sql, assert_same_rows, data_files, duck, write_tables
 
 TYPED = ["gym_users", "gym_subscriptions", "gym_workouts"]
@@ -85,6 +87,19 @@ def test_the_differences_between_two_warehouses(spark, awkward_dir, refreshed, t
                 assert values.asDict().items() <= side[key].items() if key in side else values is None
 
 
+def test_no_growing_table_is_broadcast_from_build_to_comparison(spark, awkward_dir, refreshed, tmp_path, monkeypatch):
+    old, new, _ = refreshed
+    expected, location = jobs.diff_warehouse_reports(spark, new, old).collect(), str(tmp_path / "warehouse")
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+    with recording_events(spark, tmp_path / "log") as events:
+        jobs.store_warehouse(spark, awkward_dir, location)
+        jobs.refresh_warehouse_from_feeds(spark, awkward_dir, location)
+        assert_same_rows(jobs.diff_warehouse_reports(spark, location, old).collect(), expected)
+    broadcast = broadcast_joins(events)
+    assert any("month#" in join for join in broadcast)
+    assert not [join for join in broadcast if "user_id#" in join or "subscription_id#" in join]
+
+
 def test_a_restarted_erasure_leaves_no_trace_and_equals_a_rebuild(spark, awkward_dir, refreshed, tmp_path):
     location = shutil.copytree(refreshed[1], tmp_path / "warehouse")
     store, data = TableStore(spark, str(location)), Inputs(spark, awkward_dir)
