@@ -9,7 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
-from clubledger.operators import joins
+from clubledger.operators import joins, partitions
 
 _UNSCALABLE = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Window .*\n.*Sort .*\n.*SinglePartition")
 
@@ -72,6 +72,7 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "HEAVY_ROWS", 20)
         patch.setattr(joins, "PROBE_FRACTION", 1.0)
         patch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
+        patch.setattr(partitions, "ROWS_PER_TASK", 500)
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
         try:
             yield
