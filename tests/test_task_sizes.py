@@ -41,3 +41,7 @@ def assert_small_tasks(spark, club_dir, tmp_path, monkeypatch):
 
 def test_the_member_outlook_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(models.member_outlook)
+
+
+def test_the_revenue_backtest_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(models.ltv_prediction)
