@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from clubledger.functions.dates import month_start
+from clubledger.functions.dates import day_number, month_start
 from clubledger.functions.numbers import percent, ratio
 from clubledger.functions.text import hour_of_day, normalise
 from clubledger.operators.joins import salted_join
+from clubledger.operators.partitions import spread, tasks_for
 from clubledger.operators.timelines import month_over_month
 from clubledger.warehouse.core import activity_by_month
 from clubledger.warehouse.memberships import (
@@ -102,7 +103,11 @@ def growth_accounting(workouts: DataFrame, users: DataFrame, snapshot: date) ->
 
 
 def class_demand_by_hour(workouts: DataFrame, users: DataFrame) -> DataFrame:
-    """Workouts, distinct users and distinct days for each branch, weekday (Monday is 1), hour and class type."""
+    """Workouts, distinct users and distinct days for each branch, weekday (Monday is 1), hour and class type.
+
+    A slot has one day a week, so its days are kept as a bit per week, in blocks of 64 weeks. These bits can be
+    combined across users, which lets one shuffle by user and slot serve both distinct counts.
+    """
     classes = workouts.select(
         "user_id",
         "workout_date",
@@ -111,15 +116,22 @@ def class_demand_by_hour(workouts: DataFrame, users: DataFrame) -> DataFrame:
         normalise("workout_type").alias("class_type"),
     )
     slot = ["branch_id", "weekday", "hour", "class_type"]
+    located = salted_join(classes, users.select("user_id", "branch_id"), ["user_id"], "left", grows=True)
+    week = F.floor(day_number("workout_date") / 7).cast("int")
+    week_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(week, 64))
+    is_first = F.row_number().over(Window.partitionBy("user_id", *slot).orderBy("block")) == 1
     return (
-        salted_join(classes, users.select("user_id", "branch_id"), ["user_id"], "left")
-        .groupingSets([[*slot, "user_id"], [*slot, "workout_date"]], *slot, "user_id", "workout_date")
-        .agg(F.count("*").alias("workouts"))
+        spread(located, tasks_for(workouts), "user_id", *slot)
+        .groupBy("user_id", *slot, F.floor(week / 64).alias("block"))
+        .agg(F.count("workout_date").alias("workouts"), F.bit_or(week_bit).alias("weeks"))
+        .withColumn("new_user", F.when(is_first, F.col("user_id")))
+        .groupBy(*slot, "block")
+        .agg(F.sum("workouts").alias("workouts"), F.count("new_user").alias("users"), F.bit_or("weeks").alias("weeks"))
         .groupBy(*slot)
         .agg(
-            F.sum(F.when(F.col("workout_date").isNotNull(), F.col("workouts"))).alias("workouts"),
-            F.count("user_id").alias("users"),
-            F.count("workout_date").alias("days"),
+            F.nullifzero(F.sum("workouts")).alias("workouts"),
+            F.sum("users").alias("users"),
+            F.zeroifnull(F.sum(F.bit_count("weeks"))).alias("days"),
         )
     )
 

@@ -4,10 +4,11 @@ from datetime import date, timedelta
 
 import pytest
 
+from clubledger.analytics import jobs as analytics
 from clubledger.models import jobs as models
 from clubledger.operators import partitions
 from tests.scale import recording_events
-from tests.support import numbered, user, write_tables
+from tests.support import as_text, numbered, user, write_tables
 
 ROWS_PER_TASK = 500
 
@@ -45,3 +46,14 @@ def test_the_member_outlook_runs_in_small_tasks(assert_small_tasks):
 
 def test_the_revenue_backtest_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(models.ltv_prediction)
+
+
+def test_class_demand_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(analytics.class_demand_by_hour)
+
+
+def test_class_demand_counts_each_user_and_day_once_over_many_years(spark, tmp_path):
+    mondays = [date(1968, 1, 1) + timedelta(weeks=week) for week in range(200)]
+    workouts = numbered((id_, day, "10:00:00", "Yoga") for id_ in (1, 1, 2, None) for day in mondays)
+    data = write_tables(tmp_path, gym_users=[user(1), user(2)], gym_workouts=workouts)
+    assert as_text(analytics.class_demand_by_hour(spark, data)) == ["- 1 10 yoga 200 0 200", "1 1 10 yoga 600 2 200"]
