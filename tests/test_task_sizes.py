@@ -57,3 +57,7 @@ def test_class_demand_counts_each_user_and_day_once_over_many_years(spark, tmp_p
     workouts = numbered((id_, day, "10:00:00", "Yoga") for id_ in (1, 1, 2, None) for day in mondays)
     data = write_tables(tmp_path, gym_users=[user(1), user(2)], gym_workouts=workouts)
     assert as_text(analytics.class_demand_by_hour(spark, data)) == ["- 1 10 yoga 200 0 200", "1 1 10 yoga 600 2 200"]
+
+
+def test_the_churn_backtest_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(models.churn_prediction)
