@@ -13,7 +13,7 @@ from clubledger.operators.partitions import spread, tasks_for
 from clubledger.operators.timelines import month_over_month
 from clubledger.warehouse.core import activity_by_month
 from clubledger.warehouse.memberships import (
-    covers,
+    covered_days,
     member_spans,
     trained_between,
     training_days,
@@ -30,7 +30,7 @@ def active_users_rollup(workouts: DataFrame, subscriptions: DataFrame, users: Da
     Someone who trains under two plans counts in each plan's row, but once where plans are taken together.
     """
     spans = member_spans(subscriptions, users, snapshot).where(F.col("plan").isNotNull())
-    covered = training_days(workouts).join(spans, "user_id").where(covers("workout_date"))
+    covered = covered_days(workouts, spans)
     # Marking the first row of each user's month and day makes every measure additive over all four levels.
     day_before = F.lag("workout_date").over(Window.partitionBy("user_id", "month").orderBy("workout_date", "plan"))
     per_user = (

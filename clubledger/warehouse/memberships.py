@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clubledger.functions.dates import Day, day_column, month_start
 from clubledger.operators.joins import growing
+from clubledger.operators.partitions import spread, tasks_for
 
 
 def membership_totals(subscriptions: DataFrame) -> DataFrame:
@@ -49,9 +50,20 @@ def paid_spans(subscriptions: DataFrame, snapshot: date) -> DataFrame:
     return cut.where(F.col("user_id").isNotNull() & (F.col("start_date") <= F.col("end_date")))
 
 
-def training_days(workouts: DataFrame) -> DataFrame:
-    """Workouts per user and day. Even a shared account has no more rows than days here, so this is safe to join."""
-    return workouts.groupBy("user_id", "workout_date").agg(F.count("*").alias("workouts"))
+def training_days(workouts: DataFrame, tasks: int | None = None) -> DataFrame:
+    """Workouts per user and day. Even a shared account has no more rows than days here, so this is safe to join.
+
+    The result is spread by user over ``tasks``, by default as many as the workouts call for.
+    """
+    tasks, keys = tasks_for(workouts) if tasks is None else tasks, ["user_id", "workout_date"]
+    days = spread(workouts, tasks, *keys).groupBy(*keys).agg(F.count("*").alias("workouts"))
+    return spread(days, tasks, "user_id")
+
+
+def covered_days(workouts: DataFrame, spans: DataFrame) -> DataFrame:
+    """:func:`training_days`, once beside each of the user's ``spans`` that covers the day."""
+    tasks = tasks_for(workouts)
+    return training_days(workouts, tasks).join(spread(spans, tasks, "user_id"), "user_id").where(covers("workout_date"))
 
 
 def training_months(workouts: DataFrame) -> DataFrame:
@@ -84,9 +96,7 @@ def trained_between(first: Day, last: Day) -> Column:
 def member_workouts(workouts: DataFrame, spans: DataFrame) -> DataFrame:
     """Workouts per user, month, branch and plan. A workout counts under each of ``spans`` that covers its day."""
     return (
-        training_days(workouts)
-        .join(spans, "user_id")
-        .where(covers("workout_date"))
+        covered_days(workouts, spans)
         .groupBy("user_id", month_start("workout_date").alias("month"), "branch_id", "plan")
         .agg(F.sum("workouts").alias("workouts"))
     )

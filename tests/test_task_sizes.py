@@ -61,3 +61,7 @@ def test_class_demand_counts_each_user_and_day_once_over_many_years(spark, tmp_p
 
 def test_the_churn_backtest_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(models.churn_prediction)
+
+
+def test_the_active_users_rollup_runs_in_small_tasks(assert_small_tasks):
+    assert_small_tasks(analytics.active_users_rollup)
