@@ -27,13 +27,24 @@ def club_dir(tmp_path_factory) -> str:
     )
 
 
+@pytest.fixture(scope="module")
+def crowd_dir(tmp_path_factory) -> str:
+    """3,000 users with a short history, so that even one row per user is too much for a task."""
+    ids = range(3000)
+    bills = [(id_, "Pro", "2024-08-01", "2024-11-30", "30") for id_ in ids]
+    bills += [(id_, "Pro", start, None, "35") for id_ in ids if id_ % 10 for start in ("2024-12-01", "2025-01-01")]
+    return write_tables(
+        tmp_path_factory.mktemp("crowd"), gym_users=[user(id_) for id_ in ids], gym_subscriptions=numbered(bills)
+    )
+
+
 @pytest.fixture
 def assert_small_tasks(spark, club_dir, tmp_path, monkeypatch):
-    def check(job) -> None:
-        expected = sorted(job(spark, club_dir).collect(), key=str)
+    def check(job, data_dir: str = club_dir) -> None:
+        expected = sorted(job(spark, data_dir).collect(), key=str)
         monkeypatch.setattr(partitions, "ROWS_PER_TASK", ROWS_PER_TASK)
         with recording_events(spark, tmp_path / "log") as events:
-            assert expected and sorted(job(spark, club_dir).collect(), key=str) == expected
+            assert expected and sorted(job(spark, data_dir).collect(), key=str) == expected
         tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
         assert max(task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks) < 4 * ROWS_PER_TASK
 
@@ -48,6 +59,21 @@ def test_the_revenue_backtest_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(models.ltv_prediction)
 
 
+def test_the_revenue_backtest_of_many_users_runs_in_small_tasks(assert_small_tasks, crowd_dir):
+    assert_small_tasks(models.ltv_prediction, crowd_dir)
+
+
+def test_workouts_of_users_without_bills_run_in_small_tasks(assert_small_tasks, tmp_path_factory):
+    ids = range(1000)
+    data = write_tables(
+        tmp_path_factory.mktemp("guests"),
+        gym_users=[user(id_) for id_ in ids],
+        gym_subscriptions=numbered([(1, "Pro", "2024-08-01", None, "30")]),
+        gym_workouts=numbered((id_, date(2024, month, 1), "10:00:00", "Yoga") for id_ in ids for month in range(1, 6)),
+    )
+    assert_small_tasks(models.ltv_prediction, data)
+
+
 def test_class_demand_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(analytics.class_demand_by_hour)
 
