@@ -89,5 +89,9 @@ def test_the_churn_backtest_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(models.churn_prediction)
 
 
+def test_the_churn_backtest_of_many_users_runs_in_small_tasks(assert_small_tasks, crowd_dir):
+    assert_small_tasks(models.churn_prediction, crowd_dir)
+
+
 def test_the_active_users_rollup_runs_in_small_tasks(assert_small_tasks):
     assert_small_tasks(analytics.active_users_rollup)
